@@ -29,3 +29,12 @@ def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Col
 def broken_rules(rules: Mapping[str, Column]) -> Column:
     """The names of the conditions that are true, in ascending order."""
     return F.array_compact(F.array(*[F.when(rules[name], name) for name in sorted(rules)]))
+
+
+def compiled_apart(columns: Mapping[str, Column]) -> dict[str, Column]:
+    """The same expressions, for a projection so wide that the JVM would not compile its code.
+
+    Spark generates one method for a whole stage, but gives an expression that occurs twice a
+    method of its own and still evaluates it once. Filters do not, so do not filter on these.
+    """
+    return {name: F.greatest(value, value) for name, value in columns.items()}

@@ -1,4 +1,7 @@
-"""Lenient readers for all-text loan fields: what cannot be read becomes null, never an error."""
+"""Lenient readers for all-text loan fields: what cannot be read becomes null, never an error.
+
+They run on every field of every record, so they use no regular expression and cast only once.
+"""
 
 import math
 
@@ -7,11 +10,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.columns import ColumnOrName, as_column
 
-_MONTH_SHAPE = r"\A *[A-Za-z]{3}-(?!0000)[0-9]{2}(?:[0-9]{2})? *\z"
-_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-_FIRST_TWO_DIGIT_YEAR = 1969
-# The contract lengths on offer, in months.
-_TERMS = "36|60"
+_MONTH_PREFIXES = "jan-,feb-,mar-,apr-,may-,jun-,jul-,aug-,sep-,oct-,nov-,dec-"
 
 
 def is_blank(field: ColumnOrName) -> Column:
@@ -41,20 +40,18 @@ def parse_label(field: ColumnOrName) -> Column:
 
 
 def parse_number(field: ColumnOrName) -> Column:
-    """Finite decimal text, with optional sign, point and exponent, as a double.
-
-    The cast alone also accepts ``NaN``, ``inf``, ``12d``, ``0x1p3`` and surrounding control
-    characters. Looking at both ends of the text rules these out for much less than a pattern.
-    """
-    text = F.trim(field)
-    value = text.try_cast("double")
+    """Finite decimal text, with optional sign, point and exponent, as a double."""
+    field = as_column(field)
+    # The cast alone also accepts NaN, inf, 12d, 0x1p3 and control characters at either end.
     is_decimal = (
-        (text >= "+")
-        & F.substring(text, -1, 1).between(".", "9")
-        & ~text.contains("x")
-        & ~text.contains("X")
+        (F.ltrim(field) >= "+")
+        & F.lit("0123456789.").contains(F.substring(F.rtrim(field), -1, 1))
+        & ~field.contains("x")
+        & ~field.contains("X")
     )
-    return F.when(is_decimal & (F.abs(value) < math.inf), value)
+    # The remainder leaves a finite value as it is, and turns an overflow such as 1e999 into NaN.
+    finite = F.nanvl(field.try_cast("double") % math.inf, F.lit(None))
+    return F.when(is_decimal, finite)
 
 
 def parse_percent(field: ColumnOrName) -> Column:
@@ -63,16 +60,18 @@ def parse_percent(field: ColumnOrName) -> Column:
 
 
 def parse_term(field: ColumnOrName) -> Column:
-    """The first 36 or 60 anywhere in the text."""
-    return F.regexp_substr(field, F.lit(_TERMS)).cast("int")
+    """The first 36 or 60, the contract lengths on offer, anywhere in the text."""
+    sixty_comes_first = F.substring_index(field, "36", 1).contains("60")
+    return F.when(sixty_comes_first, 60).when(as_column(field).contains("36"), 36)
 
 
 def parse_month(field: ColumnOrName) -> Column:
     """The first day of a ``Mon-YYYY`` or ``Mon-YY`` month; two digits mean 1969 to 2068."""
     text = F.trim(field)
-    month = F.find_in_set(F.lower(F.substring(text, 1, 3)), F.lit(_MONTH_NAMES))
-    digits = F.substring(text, 5, 4).try_cast("int")
-    in_century = F.pmod(digits - _FIRST_TWO_DIGIT_YEAR, 100) + _FIRST_TWO_DIGIT_YEAR
-    year = F.when(F.octet_length(text) == len("Mon-YY"), in_century).otherwise(digits)
-    is_month = as_column(field).rlike(_MONTH_SHAPE) & (month > 0)
-    return F.when(is_month, F.make_date(year, month, F.lit(1)))
+    month = F.find_in_set(F.lower(F.substring(text, 1, 4)), F.lit(_MONTH_PREFIXES))
+    year, size = F.substring(text, 5, 4), F.octet_length(text)
+    century = F.when((size == len("Mon-YYYY")) & ~text.endswith("0000"), "").when(
+        size == len("Mon-YY"), F.when(year >= "69", "19").otherwise("20")
+    )
+    # The cast refuses a year that is not all digits, and the month 0 of an unknown name.
+    return F.concat(century, year, F.lit("-"), month.cast("string")).try_cast("date")

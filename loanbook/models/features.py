@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.columns import clamp, named
+from loanbook.functions.columns import clamp, compiled_apart, named
 from loanbook.functions.dates import calendar_months
 from loanbook.functions.parsing import parse_code, parse_month
 from loanbook.functions.rates import safe_rate
@@ -31,20 +31,20 @@ _MIN_LEVEL_LOANS = 20
 def with_features(loans: DataFrame) -> DataFrame:
     """Add the feature columns. Placeholders, such as a DTI of -1 or 999, count as unknown."""
     rate, dti, income = F.col("interest_rate"), F.col("dti"), F.col("annual_income")
-    history = calendar_months(parse_month("earliest_credit_line"), "issue_date") / 12
+    history = calendar_months("first_credit", "issue_date") / 12
     burden = safe_rate("funded_amount", income)
     has_housing = "home_ownership" in loans.columns
-    return loans.withColumns(
-        {
-            "rate": F.when(rate.between(0, 100), rate),
-            "debt_to_income": F.when(dti.between(0, 100), dti),
-            "log_income": F.when(income > 0, F.log(clamp(income, 5_000, 1_000_000))),
-            "loan_to_income": F.when(burden >= 0, clamp(burden, 0, 2)),
-            "term_years": F.col("term_months") / 12,
-            "history_years": F.when(history >= 0, clamp(history, 0, 40)),
-            "housing": parse_code("home_ownership") if has_housing else F.lit(None).cast("string"),
-        }
-    )
+    features = {
+        "rate": F.when(rate.between(0, 100), rate),
+        "debt_to_income": F.when(dti.between(0, 100), dti),
+        "log_income": F.when(income > 0, F.log(clamp(income, 5_000, 1_000_000))),
+        "loan_to_income": F.when(burden >= 0, clamp(burden, 0, 2)),
+        "term_years": F.col("term_months") / 12,
+        "history_years": F.when(history >= 0, clamp(history, 0, 40)),
+        "housing": parse_code("home_ownership") if has_housing else F.lit(None).cast("string"),
+    }
+    first_credit = compiled_apart({"first_credit": parse_month("earliest_credit_line")})
+    return loans.withColumns(first_credit).withColumns(compiled_apart(features))
 
 
 def period() -> Column:

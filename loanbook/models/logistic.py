@@ -44,7 +44,7 @@ def _base_log_odds(outcomes: Outcomes) -> float:
 def _regress(examples: DataFrame, vector: Column, penalty: float) -> list[float]:
     """The intercept and coefficients of a logistic regression of ``is_default`` on a vector."""
     data = examples.select(*named(features=vector, label=F.col("is_default").cast("double")))
-    fitted = LogisticRegression(regParam=penalty, tol=1e-8).fit(data)
+    fitted = LogisticRegression(regParam=penalty).fit(data)
     return [round(float(value), DECIMALS) for value in (fitted.intercept, *fitted.coefficients)]
 
 

@@ -6,18 +6,21 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.errors import InvalidSettings
 from loanbook.functions.aggregates import weighted_average
 from loanbook.functions.columns import named
 from loanbook.functions.rates import expected_loss, stressed_pd
 from loanbook.models.evaluation import calibration_report, score_quality
-from loanbook.models.features import TRAIN, labelled_examples, with_features
+from loanbook.models.features import OPTIONAL_COLUMNS, TRAIN, labelled_examples, with_features
 from loanbook.models.forest import ForestModel
 from loanbook.models.grade_model import GradeModel
 from loanbook.models.logistic import Calibration, LogisticModel
 from loanbook.operators.expected_loss import apply_scenarios, benchmark_lookup
+from loanbook.operators.fact import classify_loans
 from loanbook.operators.joins import stack
 from loanbook.operators.populations import open_loans
 from loanbook.policy import STANDARD_POLICY, Policy, Scenario
+from loanbook.storage import files
 from loanbook.storage.concurrent import run_together
 
 MODELS = ("benchmark", "logistic", "tree")
@@ -25,14 +28,14 @@ _LOAN = ("source_pos", "issue_year", "period", "is_default")
 
 
 class ModelRun:
-    """Fits each model when it is first needed. ``folder`` must not hold an earlier run.
-
-    ``loans`` are classified loans that kept their ``source_pos``.
-    """
-
-    def __init__(self, loans: DataFrame, folder: str, policy: Policy = STANDARD_POLICY) -> None:
-        self._spark = loans.sparkSession
-        self._loans = loans
+    """Fits each model, when it is first needed, on an all-text extract with ``source_pos``."""
+
+    def __init__(self, records: DataFrame, folder: str, policy: Policy = STANDARD_POLICY) -> None:
+        self._spark = records.sparkSession
+        if files.list_names(self._spark, folder):
+            raise InvalidSettings(f"{folder} is not empty; each run needs a folder of its own")
+        optional = [name for name in OPTIONAL_COLUMNS if name in records.columns]
+        self._loans = classify_loans(records, policy, keep=["source_pos", *optional])
         self._policy = policy
         self.folder = folder
 

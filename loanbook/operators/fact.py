@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.bands import BANDS
-from loanbook.functions.columns import or_zero
+from loanbook.functions.columns import compiled_apart, named, or_zero
 from loanbook.functions.dates import calendar_months
 from loanbook.operators.ordering import number_rows
 from loanbook.policy import STANDARD_POLICY, Policy
-from loanbook.schema import LOAN_COLUMNS, LOAN_FIELDS, require_columns
+from loanbook.schema import LOAN_COLUMNS, require_columns, typed_fields, typed_record
 
 # The columns of the fact table, in published order.
 FACT_COLUMNS = """
@@ -48,11 +48,9 @@ def classify_loans(
     ``loan_id``.
     """
     require_columns(records.columns, (*LOAN_COLUMNS, *keep))
-    typed, *derived = _layers(policy)
-    loans = records.select(*keep, *typed.values())
-    for columns in derived:
-        loans = loans.withColumns(columns)
-    return loans
+    from_fields, from_those = _derived_columns(policy)
+    typed = records.select(*keep, *named(typed_fields()))
+    return typed.withColumns(from_fields).withColumns(from_those)
 
 
 def fact_loan(records: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -61,10 +59,13 @@ def fact_loan(records: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame
     Records that already have a ``source_row_number`` keep it; others are numbered by
     ``source_pos``. One with a blank id is called ``row-<number>``.
     """
+    require_columns(records.columns)
     if "source_row_number" not in records.columns:
-        require_columns(records.columns, ("source_pos", *LOAN_COLUMNS))
+        require_columns(records.columns, ["source_pos"])
         records = number_rows(records, "source_pos", "source_row_number")
-    loans = classify_loans(records, policy, keep=["source_row_number"])
+    loans = records.select("source_row_number", *named(typed_record()))
+    for columns in _derived_columns(policy):
+        loans = loans.withColumns(compiled_apart(columns))
     stand_in = F.concat(F.lit("row-"), F.col("source_row_number").cast("string"))
     return loans.withColumn("loan_id", F.coalesce("loan_id", stand_in)).select(FACT_COLUMNS)
 
@@ -86,13 +87,11 @@ def unpaid_principal() -> Column:
 
 
 @lru_cache(maxsize=16)
-def _layers(policy: Policy) -> tuple[dict[str, Column], ...]:
-    """Projections, each reading the one before; cached because they take many JVM calls."""
-    typed = {field.name: field.typed() for field in LOAN_FIELDS}
+def _derived_columns(policy: Policy) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Two projections, the second reading the first; cached because they take many JVM calls."""
     bands = {name: banding.label() for name, banding in BANDS.items()}
     identity = {"loan_id": F.when(F.col("loan_id") != "", F.col("loan_id"))}
     return (
-        typed,
         {**identity, **_status_flags(policy), **_calendar(policy), **bands},
         {**_maturity(policy), **_loss_waterfall()},
     )

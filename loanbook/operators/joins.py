@@ -1,7 +1,6 @@
 """Ways to combine tables that stay safe as they grow."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,11 @@ def join_null_safe(
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables; a column that one of them lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+    first, *others = tables
+    rows = first.select("*")
+    for table in others:
+        rows = rows.unionByName(table, allowMissingColumns=True)
+    return rows
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:

@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import ColumnOrName, as_column, named, or_zero
-from loanbook.operators.joins import join_null_safe
+from loanbook.operators.joins import broadcast_if_small, join_null_safe
 from loanbook.storage.scratch import materialize
 
-_BLOCK_BITS = 12
-
 
 def running_totals(
     rows: DataFrame,
@@ -54,18 +52,20 @@ def running_totals(
 def number_rows(rows: DataFrame, position: str, name: str) -> DataFrame:
     """Number rows from 1, without gaps, by a unique whole-number column that may have gaps.
 
-    Positions that share their high bits form a block, which uniqueness keeps small. Blocks are
-    counted from that column alone, so the wide rows are read and shuffled once.
+    The positions in use are gathered into one bitmap per 64, from that column alone. A row's
+    number is then the count of set bits up to its own, so the rows themselves are never sorted,
+    and are shuffled only if the bitmaps are too many to broadcast.
     """
-    blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
-    blocks = running_totals(blocked.groupBy("_block").count(), ["_block"], {"rows": "count"})
-    offsets = blocks.select("_block", (F.col("running_rows") - F.col("count")).alias("_offset"))
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position))
+    bit = F.pmod(position, 64).cast("int")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    placed = rows.withColumn("_word", F.shiftright(position, 6))
+    words = placed.groupBy("_word").agg(F.bit_or(own_bit).alias("_used"))
+    words = running_totals(words, ["_word"], {"rows": F.bit_count("_used")}).drop("total_rows")
+    from_here_on = F.bit_count(F.call_function("shiftrightunsigned", F.col("_used"), bit))
     return (
-        blocked.withColumn(name, in_block)
-        .join(offsets, "_block")
-        .withColumn(name, F.col("_offset") + F.col(name))
-        .drop("_block", "_offset")
+        placed.join(broadcast_if_small(words), "_word")
+        .withColumn(name, F.col("running_rows") - from_here_on + 1)
+        .drop("_word", "_used", "running_rows")
     )
 
 

@@ -12,7 +12,7 @@ from loanbook.operators.fact import is_cash_break
 from loanbook.operators.joins import stack
 from loanbook.operators.populations import is_open
 from loanbook.policy import STANDARD_POLICY, Policy
-from loanbook.schema import LOAN_COLUMNS, LOAN_FIELDS, require_columns
+from loanbook.schema import LOAN_COLUMNS, LOAN_FIELDS, require_columns, typed_record
 
 
 def data_quality_summary(loans: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
@@ -35,10 +35,8 @@ def data_quality_summary(loans: DataFrame, metrics: Sequence[str] | None = None)
 def column_parse_profile(records: DataFrame) -> DataFrame:
     """Per loan column: blank, unreadable and readable fields, and the distinct values read."""
     require_columns(records.columns)
-    values = _typed_fields(records).groupBy("column_name", "blank", "text", "number").count()
-    every_column = records.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(LOAN_COLUMNS))).alias("column_name")
-    )
+    values = _one_row_per_field(records).groupBy("field", "blank", "text", "number").count()
+    every_field = records.sparkSession.range(len(LOAN_FIELDS), numPartitions=1).toDF("field")
     filled = ~F.col("blank")
     has_value = F.col("text").isNotNull() | F.col("number").isNotNull()
     profile = named(
@@ -47,29 +45,25 @@ def column_parse_profile(records: DataFrame) -> DataFrame:
         readable_values=or_zero(sum_if(filled & has_value, "count")),
         distinct_values=F.count_if(filled & has_value),
     )
-    return stack([values, every_column]).groupBy("column_name").agg(*profile)
+    name = F.lit(list(LOAN_COLUMNS))[F.col("field")].alias("column_name")
+    return stack([values, every_field]).groupBy(name).agg(*profile)
 
 
-def _typed_fields(records: DataFrame) -> DataFrame:
-    """One row per field, with its value as ``text`` or, for amounts and months, as ``number``."""
+def _one_row_per_field(records: DataFrame) -> DataFrame:
+    """Each field's number and its value as ``text`` or, for amounts and months, as ``number``."""
     typed = records.select(
-        *[field.typed() for field in LOAN_FIELDS],
+        *named(typed_record()),
         *[is_blank(field.source).alias(f"{field.name}_blank") for field in LOAN_FIELDS],
     )
     types = dict(typed.dtypes)
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    fields = []
-    for field in LOAN_FIELDS:
+    cells = []
+    for index, field in enumerate(LOAN_FIELDS):
         value = F.unix_date(field.name) if types[field.name] == "date" else F.col(field.name)
         is_text = types[field.name] == "string"
-        parts = named(
-            column_name=F.lit(field.source),
-            blank=f"{field.name}_blank",
-            text=value if is_text else no_text,
-            number=no_number if is_text else value.cast("double"),
-        )
-        fields.append(F.struct(*parts))
-    return typed.select(F.inline(F.array(*fields)))
+        text, number = (value, None) if is_text else (None, value.cast("double"))
+        cells += [F.lit(index), F.col(f"{field.name}_blank"), F.lit(text), F.lit(number)]
+    fields = F.stack(F.lit(len(LOAN_FIELDS)), *cells)
+    return typed.select(fields.alias("field", "blank", "text", "number"))
 
 
 def observation_month_audit(loans: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

@@ -33,7 +33,7 @@ def raked_default_rate(loans: DataFrame, passes: int = 50) -> DataFrame:
         rate = (weight * history["defaults"]).sum() / total if total else None
         return history.drop(columns="open_loans").assign(weight=weight, raked_default_rate=rate)
 
-    cells = loans.dropna(subset=MARGINS).groupBy(*MARGINS).agg(*counts)
+    cells = loans.dropna(subset=["grade", "term_months", "dti"]).groupBy(*MARGINS).agg(*counts)
     return cells.groupBy().applyInPandas(fit, _RESULT)
 
 

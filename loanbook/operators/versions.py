@@ -15,7 +15,7 @@ from loanbook.functions.parsing import is_blank
 from loanbook.operators.fact import classify_loans
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.policy import STANDARD_POLICY, Policy
-from loanbook.schema import LOAN_COLUMNS, LOAN_FIELDS
+from loanbook.schema import LOAN_COLUMNS, LOAN_FIELDS, typed_record
 
 VERSION_COLUMNS = ("as_of_date", "is_update", "sequence")
 HISTORY_FIELDS = ("loan_status", "grade", "outstanding_principal")
@@ -61,12 +61,30 @@ def typed_versions(
 def latest_versions(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each loan's last version, or its last for each value of the ``per`` columns.
 
-    This is an aggregate and not a window, so a much-restated loan shrinks before the shuffle.
+    Spark applies the filter on the rank before the shuffle as well as after it, so each task sends
+    on just one version of even the most restated loan.
     """
-    keys = ("loan_id", *per)
-    version = F.struct(*[name for name in versions.columns if name not in keys])
-    latest = versions.groupBy(*keys).agg(F.max_by(version, version_order()).alias("latest"))
-    return latest.select(*keys, "latest.*")
+    last_first = Window.partitionBy("loan_id", *per).orderBy(*map(F.desc, VERSION_COLUMNS))
+    ranked = versions.withColumn("_recency", F.row_number().over(last_first))
+    return ranked.where(F.col("_recency") == 1).drop("_recency")
+
+
+def extract_book(extract: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Each loan's last record in the extract, as an all-text version.
+
+    Few ids repeat, so these are found from the ids alone and the records stay where they are.
+    """
+    versions = extract_versions(extract, policy)
+    repeated = (
+        versions.groupBy("loan_id")
+        .agg(*named(_last=F.max("sequence"), _records=F.count("*")))
+        .where(F.col("_records") > 1)
+    )
+    return (
+        versions.join(broadcast_if_small(repeated), "loan_id", "left")
+        .where(F.col("sequence") == F.coalesce("_last", "sequence"))
+        .drop("_last", "_records")
+    )
 
 
 def mark_periods(versions: DataFrame) -> DataFrame:
@@ -105,7 +123,7 @@ def book_version_diff(versions: DataFrame, policy: Policy = STANDARD_POLICY) ->
     can differ, so the rest of the old book is neither shuffled nor parsed.
     """
     compared = [field for field in LOAN_FIELDS if field.name != "loan_id"]
-    values = F.struct(*[field.typed() for field in compared])
+    values = F.struct(*[typed_record()[field.name].alias(field.name) for field in compared])
     is_later = F.col("as_of_date") > policy.source_observation_date
     later = versions.where(is_later)
     restated = broadcast_if_small(later.select("loan_id").distinct())

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.models import evaluation, training
-from loanbook.models.features import OPTIONAL_COLUMNS, labelled_examples
+from loanbook.models.features import labelled_examples
 from loanbook.models.grade_model import GradeModel
 from loanbook.operators import drift
 from loanbook.operators.benchmark import grade_risk_benchmark
-from loanbook.operators.fact import classify_loans
 from loanbook.operators.populations import is_graded
 from loanbook.plans.inputs import read_loans, read_scenarios
 from loanbook.sources.tables import read_table
@@ -16,9 +15,7 @@ from loanbook.storage.scratch import scratch_folder
 
 def _new_run(spark: SparkSession, data_dir: str) -> training.ModelRun:
     records = read_table(spark, data_dir, "raw_loans")
-    optional = [name for name in OPTIONAL_COLUMNS if name in records.columns]
-    loans = classify_loans(records, keep=["source_pos", *optional])
-    return training.ModelRun(loans, scratch_folder(spark, "models"))
+    return training.ModelRun(records, scratch_folder(spark, "models"))
 
 
 def benchmark_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

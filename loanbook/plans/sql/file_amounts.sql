@@ -1,7 +1,7 @@
 -- The ids and amounts of the records in valid delivered files.
 -- needs: ingest_source_files
 SELECT file_path, record_number, nullif(trim(id, ' '), '') AS id,
-    try_cast(regexp_extract(
-        COLUMNS('^(funded_amnt|total_.*|recoveries)$'), '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$'
-    ) AS DOUBLE) AS "\1"
-FROM ingest_source_files
+    CASE WHEN regexp_full_match(COLUMNS('^n_(.*)'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            AND isfinite(try_cast(COLUMNS('^n_(.*)') AS DOUBLE))
+        THEN try_cast(COLUMNS('^n_(.*)') AS DOUBLE) END AS "\1"
+FROM (SELECT *, COLUMNS('^(funded_amnt|total_.*|recoveries)$') AS "n_\1" FROM ingest_source_files)

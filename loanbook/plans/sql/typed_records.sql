@@ -3,9 +3,9 @@ SELECT
     source_pos, update_id, received_at, deliveries,
     coalesce(as_of_date, DATE '2019-04-01') AS as_of_date,
     nullif(trim(id, ' '), '') AS id,
-    CASE WHEN regexp_full_match(COLUMNS('^number_(.*)'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-            AND isfinite(try_cast(COLUMNS('^number_(.*)') AS DOUBLE))
-        THEN try_cast(COLUMNS('^number_(.*)') AS DOUBLE) END AS "\1",
+    CASE WHEN regexp_full_match(COLUMNS('^n_(.*)'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            AND isfinite(try_cast(COLUMNS('^n_(.*)') AS DOUBLE))
+        THEN try_cast(COLUMNS('^n_(.*)') AS DOUBLE) END AS "\1",
     CASE WHEN regexp_full_match(COLUMNS('^(.*_d)$'), ' *[A-Za-z]{3}-\d\d *')
             THEN try_strptime(trim(COLUMNS('^(.*_d)$')), '%b-%y')
         WHEN regexp_full_match(COLUMNS('^(.*_d)$'), ' *[A-Za-z]{3}-\d{4} *')
@@ -17,8 +17,8 @@ SELECT
 FROM (
     SELECT *,
         COLUMNS('^(.*_amnt|out_prncp|annual_inc|dti|total_.*|recoveries|collection_.*)$')
-            AS "number_\1",
-        replace(int_rate, '%', '') AS number_int_rate
+            AS "n_\1",
+        replace(int_rate, '%', '') AS n_int_rate
     FROM (
         SELECT * FROM raw_loans
         UNION ALL BY NAME

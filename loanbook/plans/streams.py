@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators.benchmark import grade_risk_benchmark
-from loanbook.operators.what_if import scope_lookup
-from loanbook.plans.inputs import read_loans, read_scenarios
-from loanbook.sources.tables import read_table
 from loanbook.storage.scratch import scratch_folder
-from loanbook.streaming.book import BookJob, CurrentLoans, StatusHistory
+from loanbook.streaming.book import CurrentLoans, StatusHistory
 from loanbook.streaming.book_marts import OpenBookMonitor, SegmentLosses
+from loanbook.streaming.catalog import open_job
 from loanbook.streaming.extract import LoanIngest, VintageMonitor
 from loanbook.streaming.feed import ArrearsEpisodes, ChargeOffWindows, FeedControls, UpdateScoring
 from loanbook.streaming.file_intake import FileIntake
@@ -17,12 +14,8 @@ from loanbook.streaming.requests import SavedScenarios, ScenarioPricing
 from loanbook.streaming.sources import replay_table
 
 
-def _backfill(
-    spark: SparkSession, data_dir: str, kind: type[StreamJob], *settings: object
-) -> DataFrame:
-    job = kind(spark, scratch_folder(spark, "stream"), *settings)
-    if isinstance(job, BookJob):
-        job.load(read_table(spark, data_dir, "raw_loans"))
+def _backfill(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
+    job = open_job(spark, kind, data_dir, scratch_folder(spark, "stream"))
     return job.run(replay_table(spark, data_dir, job.source))
 
 
@@ -68,8 +61,7 @@ def stream_open_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving update's expected loss under every scenario."""
-    benchmark = grade_risk_benchmark(read_loans(spark, data_dir))
-    return _backfill(spark, data_dir, UpdateScoring, benchmark, read_scenarios(spark, data_dir))
+    return _backfill(spark, data_dir, UpdateScoring)
 
 
 def stream_feed_controls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +81,4 @@ def stream_charge_off_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scenario_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to each what-if request: its expected loss, or why it was refused."""
-    loans = read_loans(spark, data_dir)
-    scopes = scope_lookup(loans, grade_risk_benchmark(loans))
-    return _backfill(spark, data_dir, ScenarioPricing, scopes)
+    return _backfill(spark, data_dir, ScenarioPricing)

@@ -1,11 +1,13 @@
 """The 23 columns that every loan source must have, and how each one is read."""
 
 from collections.abc import Callable, Iterable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
 
 from loanbook.errors import InvalidSource
+from loanbook.functions.columns import compiled_apart
 from loanbook.functions.parsing import (
     parse_code,
     parse_label,
@@ -24,9 +26,6 @@ class LoanField(NamedTuple):
     name: str
     parse: Callable[[str], Column]
 
-    def typed(self) -> Column:
-        return self.parse(self.source).alias(self.name)
-
 
 LOAN_FIELDS = (
     LoanField("id", "loan_id", parse_text),
@@ -57,6 +56,18 @@ LOAN_FIELDS = (
 LOAN_COLUMNS = tuple(field.source for field in LOAN_FIELDS)
 
 
+@cache
+def typed_fields() -> dict[str, Column]:
+    """The expression that types each loan column, by its name in the fact table."""
+    return {field.name: field.parse(field.source) for field in LOAN_FIELDS}
+
+
+@cache
+def typed_record() -> dict[str, Column]:
+    """:func:`typed_fields` for a step that uses all of them and filters on none."""
+    return compiled_apart(typed_fields())
+
+
 def require_columns(present: Iterable[str], required: Iterable[str] = LOAN_COLUMNS) -> None:
     """Refuse a source that lacks a required column. Extra columns and order do not matter."""
     if missing := sorted(set(required) - set(present)):

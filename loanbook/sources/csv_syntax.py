@@ -87,14 +87,13 @@ def column_positions(names: ColumnOrName) -> Column:
 
 def pick_loan_columns(records: DataFrame, *keep: str) -> DataFrame:
     """Cut each ``record`` into the loan columns at its ``positions``; an empty field is null."""
-    fields = records.select(*keep, "positions", split_fields("record").alias("fields"))
-    picked = fields.select(
-        *keep,
-        *[
-            F.get("fields", F.get("positions", index)).alias(name)
-            for index, name in enumerate(LOAN_COLUMNS)
-        ],
-    )
-    return picked.withColumns(
-        {name: F.when(~F.col(name).isin("", '""'), unquote(F.col(name))) for name in LOAN_COLUMNS}
+
+    def value_at(position: Column) -> Column:
+        field = F.get("fields", position)
+        return F.when(~field.isin("", '""'), unquote(field))
+
+    return (
+        records.withColumn("fields", split_fields("record"))
+        .withColumn("values", F.transform("positions", value_at))
+        .select(*keep, *[F.get("values", at).alias(name) for at, name in enumerate(LOAN_COLUMNS)])
     )

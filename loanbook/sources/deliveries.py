@@ -13,12 +13,20 @@ from loanbook.operators.fact import classify_loans, is_cash_break
 from loanbook.operators.joins import stack
 from loanbook.sources import csv_syntax
 from loanbook.sources.listing import decode_uri, list_files, relative_to, scan_files
+from loanbook.sources.tables import is_table_path, read_parquet
 from loanbook.storage.scratch import materialize
 
 # A file's records are dealt to tasks in runs of 2^10.
 _RUN_BITS = 10
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Deliveries from a table, if the path ends in ``.parquet``, or else from a folder."""
+    if is_table_path(path):
+        return read_parquet(spark, path, "source_files")
+    return read_folder(spark, path)
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a folder as deliveries, named by their path inside it."""
     filled = scan_files(spark, [folder], "binaryFile").select(

@@ -112,7 +112,7 @@ def _in_truth(name: str) -> Column:
 
 
 def _join_lines(among: Column | None = None) -> Column:
-    line = F.struct("line_number", "line")
+    line = F.struct("block_start", "line_number", "line")
     lines = F.collect_list(line if among is None else F.when(among, line))
     return F.array_join(F.sort_array(lines)["line"], "\n")
 

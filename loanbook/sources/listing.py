@@ -23,7 +23,8 @@ def scan_files(
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``uri`` of every file in Spark's own listing of the paths, empty files included."""
     uris = scan_files(spark, paths, "binaryFile").inputFiles() if paths else []
-    return text_table(spark, "uri", uris)
+    # Spelled as in a scan's ``_metadata.file_path``, so that the two can be joined.
+    return text_table(spark, "uri", [uri.replace(":///", ":/", 1) for uri in uris])
 
 
 def text_table(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:

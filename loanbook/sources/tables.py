@@ -52,6 +52,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def is_table_path(path: str) -> bool:
+    """Whether a path that a user gives names a Parquet table, as opposed to CSV files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def table_schema(table: str) -> str:
     """The declared schema of a table, for reading it as a stream."""
     return ", ".join(f"{name} {kind}" for name, kind in TABLE_COLUMNS[table].items())

@@ -4,7 +4,9 @@ Files are only read. One bad file never stops the others from being checked.
 """
 
 import hashlib
+import string
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
@@ -15,11 +17,12 @@ from loanbook.errors import InvalidSource
 from loanbook.functions.columns import named, or_zero
 from loanbook.functions.parsing import is_blank
 from loanbook.operators.joins import broadcast_if_small, stack
-from loanbook.schema import LOAN_COLUMNS
+from loanbook.schema import LOAN_COLUMNS, require_columns
 from loanbook.sources import csv_syntax
 from loanbook.sources.deliveries import check_headers
 from loanbook.sources.large_csv import CsvScan
-from loanbook.sources.listing import decode_uri, list_files, text_table
+from loanbook.sources.listing import decode_uri, list_files, relative_to, scan_files, text_table
+from loanbook.sources.tables import TABLE_COLUMNS, is_table_path, read_parquet
 from loanbook.storage import files as file_system
 from loanbook.storage.scratch import materialize
 
@@ -85,7 +88,8 @@ def inspect_files(spark: SparkSession, paths: Sequence[str], with_digest: bool)
 
 
 def _inspect_file(uri: str, with_digest: bool) -> dict[str, object]:
-    storage, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    in_ascii = quote(uri, safe=string.punctuation)
+    storage, path = fs.FileSystem.from_uri(in_ascii.replace("s3a://", "s3://", 1))
     info = storage.get_file_info(path)
     with storage.open_input_stream(path, compression=None) as stream:
         start = stream.read(_READ_BYTES)
@@ -159,6 +163,22 @@ def verify_checksums(digests: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def verify_folder(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """:func:`verify_checksums` for files of any size, named by their path inside a folder."""
+    digests = inspect_files(spark, [folder], with_digest=True)
+    name = relative_to(spark, folder, F.col("file_path"))
+    return verify_checksums(digests.withColumn("file_path", name), manifest)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path`` and ``pinned_sha256`` from a Parquet table or a headered CSV file."""
+    if is_table_path(path):
+        return read_parquet(spark, path, "source_manifest")
+    manifest = scan_files(spark, [path], "csv", header="true", escape='"')
+    require_columns(manifest.columns, TABLE_COLUMNS["source_manifest"])
+    return manifest
+
+
 def require_valid(results: DataFrame) -> None:
     """Fail, naming the files, if a validation result is invalid."""
     _refuse(results.where(~F.col("valid")), "invalid source files")

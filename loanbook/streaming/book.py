@@ -15,7 +15,7 @@ from loanbook.functions.parsing import is_blank
 from loanbook.operators.versions import (
     HISTORY_FIELDS,
     VERSION_COLUMNS,
-    extract_versions,
+    extract_book,
     latest_versions,
     mark_periods,
     status_periods,
@@ -63,7 +63,7 @@ class CurrentLoans(BookJob):
     """The latest book, with every field as it was sent. Records with a blank id are set aside."""
 
     def write_extract(self, extract: DataFrame, version: Version) -> None:
-        loans = latest_versions(extract_versions(extract, self.policy).drop("id"))
+        loans = extract_book(extract, self.policy).drop("id")
         unidentified = extract.where(is_blank("id")).select("source_pos", *LOAN_COLUMNS)
         run_together(
             self.spark,
@@ -105,8 +105,9 @@ class StatusHistory(BookJob):
     """
 
     def write_extract(self, extract: DataFrame, version: Version) -> None:
-        records = typed_versions(extract_versions(extract, self.policy), HISTORY_FIELDS)
-        self.loans.replace(version, mark_periods(latest_versions(records)))
+        loans = typed_versions(extract_book(extract, self.policy), HISTORY_FIELDS)
+        only_period = {"valid_from": F.col("as_of_date"), "valid_to": F.lit(None).cast("date")}
+        self.loans.replace(version, loans.withColumns(only_period))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return typed_versions(update_versions(stream), HISTORY_FIELDS)

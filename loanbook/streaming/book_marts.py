@@ -17,12 +17,7 @@ from loanbook.operators.segments import (
     stack_segments,
     without_null_segments,
 )
-from loanbook.operators.versions import (
-    extract_versions,
-    latest_versions,
-    typed_versions,
-    update_versions,
-)
+from loanbook.operators.versions import extract_book, typed_versions, update_versions
 from loanbook.storage.store import Version
 from loanbook.streaming.book import BookJob
 
@@ -49,8 +44,8 @@ class BookMart(BookJob):
         """The keys, counts and exact amounts of loans that carry a ``sign`` of 1 or -1."""
 
     def write_extract(self, extract: DataFrame, version: Version) -> None:
-        records = typed_versions(extract_versions(extract, self.policy), self.fields, self.policy)
-        loans = self.loans.replace(version, latest_versions(records))
+        records = typed_versions(extract_book(extract, self.policy), self.fields, self.policy)
+        loans = self.loans.replace(version, records)
         self._write_totals(version, loans.withColumn("sign", F.lit(1)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:

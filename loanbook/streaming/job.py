@@ -9,9 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loanbook.operators.joins import stack
 from loanbook.policy import STANDARD_POLICY, Policy
 from loanbook.schema import require_columns
+from loanbook.session import default_settings
 from loanbook.sources.tables import TABLE_COLUMNS
 from loanbook.storage.store import Store, Version
 
+# State grows with the distinct rows seen, so it lives on disk and only its changes are saved.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job whose tables and stream checkpoint live in one folder.
@@ -39,7 +48,8 @@ class StreamJob(ABC):
         require_columns(stream.columns, TABLE_COLUMNS[self.source])
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/_checkpoint")
-        return writer.trigger(**trigger).start()
+        with default_settings(self.spark, _STATE_SETTINGS):
+            return writer.trigger(**trigger).start()
 
     def run(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has arrived and return the result."""

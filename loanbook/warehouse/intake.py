@@ -67,12 +67,12 @@ def quarantine_updates(
     updates: DataFrame, folder: str, policy: Policy = STANDARD_POLICY
 ) -> ScreenedFeed:
     """Store every distinct update in either the ``accepted`` or the ``quarantine`` table."""
-    screened = screen_updates(updates, policy).persist()
+    spark = updates.sparkSession
+    screened = screen_updates(updates, policy)
     is_clean = F.size("reasons") == 0
-    try:
-        with Store(updates.sparkSession, folder).new_version() as version:
-            accepted = version.write("accepted", screened.where(is_clean).drop("reasons"))
-            quarantined = version.write("quarantine", screened.where(~is_clean))
-    finally:
-        screened.unpersist()
-    return ScreenedFeed(accepted, quarantined)
+    with Store(spark, folder).new_version() as version:
+        writes = [
+            lambda: version.write("accepted", screened.where(is_clean).drop("reasons")),
+            lambda: version.write("quarantine", screened.where(~is_clean)),
+        ]
+        return ScreenedFeed(*run_together(spark, writes))
