@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -31,12 +32,19 @@ def dicts(result: DataFrame) -> list[dict]:
     return [row.asDict() for row in result.collect()]
 
 
+def grouped(rows: Iterable, *key: str) -> dict[object, list]:
+    """Rows by some of their columns; a one-column key is not wrapped in a tuple."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(itemgetter(*key)(row), []).append(row)
+    return groups
+
+
 def by_key(result: DataFrame, *key: str) -> dict:
-    """Rows by their key, which must be unique; a one-column key is not wrapped in a tuple."""
-    rows = result.collect()
-    keyed = {tuple(row[name] for name in key) if key[1:] else row[key[0]]: row for row in rows}
-    assert len(keyed) == len(rows), f"{key} is not unique"
-    return keyed
+    """The rows of a result by their key, which must be unique."""
+    groups = grouped(result.collect(), *key)
+    assert all(len(rows) == 1 for rows in groups.values()), f"{key} is not unique"
+    return {value: row for value, (row,) in groups.items()}
 
 
 def is_close(actual: object, expected: object) -> bool:
