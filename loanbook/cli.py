@@ -21,7 +21,7 @@ from loanbook.storage.scratch import materialize
 from loanbook.streaming.catalog import JOBS, open_job
 from loanbook.streaming.sources import watch_folder
 from loanbook.warehouse import release
-from loanbook.warehouse.build import Build
+from loanbook.warehouse.build import Build, write_fact_table
 from loanbook.warehouse.bundle import export_bundle
 from loanbook.warehouse.extracts import export_extracts
 from loanbook.warehouse.intake import RawLoanTable, quarantine_updates
@@ -58,6 +58,12 @@ def ingest(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     _print_rows(table.rejected())
 
 
+def fact(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Store the typed fact table of an extract, without any mart."""
+    stored = write_fact_table(release.read_source(spark, args.source), args.output, settings.policy)
+    print(f"{stored.count():,} loans stored")
+
+
 def build(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Rebuild the warehouse from an extract and publish what its checks allow."""
     records = release.read_source(spark, args.source)
@@ -162,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--deep", action="store_true", help="also count records and hash bytes")
     add(verify, "folder", "manifest")
     add(ingest, "deliveries", "output")
+    add(fact, "source", "output")
     command = add(build, "source", "output")
     command.add_argument("--publish", nargs="*", choices=release.OUTPUTS, default=["extracts"])
     add(build_from_files, "deliveries", "output")

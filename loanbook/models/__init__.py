@@ -1 +1 @@
-"""Borrower-level default models, trained on early vintages and judged on later ones."""
+"""Borrower-level default models, trained on early vintages and tested on later ones."""

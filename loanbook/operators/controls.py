@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.columns import named
 from loanbook.functions.exact import exact_total
 from loanbook.operators.fact import is_cash_break
 from loanbook.operators.joins import side_by_side

@@ -41,12 +41,17 @@ def running_totals(
 
     so_far = Window.partitionBy(*slice_key).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        f"running_{name}": F.col(f"_before_{name}") + total.over(so_far)
-        for name, total in sums.items()
+    in_slice = {f"running_{name}": total.over(so_far) for name, total in sums.items()}
+    overall = {
+        f"running_{name}": F.col(f"_before_{name}") + F.col(f"running_{name}") for name in measures
     }
-    joined = join_null_safe(sliced, slices, slice_key)
-    return joined.withColumns(running).drop("_slice", *[f"_before_{name}" for name in measures])
+    # Hashing the slice numbers would put several slices in some tasks and none in others.
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    return (
+        join_null_safe(one_per_task.withColumns(in_slice), broadcast_if_small(slices), slice_key)
+        .withColumns(overall)
+        .drop("_slice", *[f"_before_{name}" for name in measures])
+    )
 
 
 def number_rows(rows: DataFrame, position: str, name: str) -> DataFrame:

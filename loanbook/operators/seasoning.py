@@ -115,7 +115,7 @@ def remaining_life_pd(loans: DataFrame) -> DataFrame:
 
     def one_month_earlier(later_pd: Column, month: Column) -> Column:
         survival = F.greatest(1 - month["default_hazard"] - month["payoff_hazard"], F.lit(0.0))
-        return month["default_hazard"] + survival * later_pd
+        return F.least(month["default_hazard"] + survival * later_pd, F.lit(1.0))
 
     months_ahead = F.collect_list(F.struct("default_hazard", "payoff_hazard")).over(from_term_down)
     return (

@@ -140,6 +140,25 @@ def segment_risk_spread(segments: DataFrame, min_loans: int = MIN_SEGMENT_LOANS)
     )
 
 
+def concentration_matrix(segments: DataFrame) -> DataFrame:
+    """Place each row of :func:`segment_performance` by its size and its risk.
+
+    A segment is large if it holds more than an even part of its type's exposure, and risky if it
+    defaults more often than the portfolio. ``excess_defaults`` are those beyond the portfolio rate.
+    """
+    even_share = 1 / total_over(F.lit(1), "segment_type")
+    size = F.when(F.col("exposure_share") > even_share, "large").otherwise("small")
+    risk = F.when(F.col("vs_portfolio_pp") > 0, "risky").otherwise("sound")
+    return segments.select(
+        *SEGMENT,
+        "loans",
+        "exposure_share",
+        "default_rate",
+        F.concat_ws("_", size, risk).alias("quadrant"),
+        (F.col("loans") * F.col("vs_portfolio_pp") / 100).alias("excess_defaults"),
+    )
+
+
 def top_default_contributor(
     segments: DataFrame, segment_type: str = "purpose", top: int = 1
 ) -> DataFrame:

@@ -67,7 +67,7 @@ def vintage_grade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vintage_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative charge-offs and losses by loan age, so that young vintages can be judged."""
+    """Cumulative charge-offs and losses by loan age, to compare young vintages with old."""
     return seasoning.vintage_loss_curves(read_loans(spark, data_dir))
 
 

@@ -6,7 +6,12 @@ from loanbook.operators.fact import classify_loans
 from loanbook.operators.scenarios import scenarios_from_table
 from loanbook.operators.versions import all_versions
 from loanbook.policy import Scenario
-from loanbook.sources.tables import read_table
+from loanbook.sources.tables import read_extract_table, read_table, table_path
+
+
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract as text, for the jobs that store its fact table."""
+    return read_extract_table(spark, table_path(data_dir, "raw_loans"))
 
 
 def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,3 +31,8 @@ def ingest_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_file_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated ids and cash breaks in each file, found before they can block a build."""
     return deliveries.source_file_controls(read_table(spark, data_dir, "source_files"))
+
+
+def source_record_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The very records behind those faults, each repeat pointing to its first occurrence."""
+    return deliveries.source_record_exceptions(read_table(spark, data_dir, "source_files"))

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.functions.bands import BANDS
 from loanbook.operators import fact, populations, quality, sketches
-from loanbook.plans.inputs import read_loans
+from loanbook.plans.inputs import read_loans, read_records
 from loanbook.sources.tables import read_table
+from loanbook.storage.scratch import scratch_folder
+from loanbook.warehouse.build import write_fact_table
 
 
 def fact_loan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, classified fact table that every mart reads: one row per record."""
-    return fact.fact_loan(read_table(spark, data_dir, "raw_loans"))
+    """The typed, classified fact table that every mart reads, as stored: one row per record."""
+    return write_fact_table(read_records(spark, data_dir), scratch_folder(spark, "fact"))
 
 
 def loan_loss_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:

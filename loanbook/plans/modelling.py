@@ -1,4 +1,4 @@
-"""Queries that train default models and judge them out of time."""
+"""Queries that train default models and test them out of time."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.plans.inputs import read_loans, read_scenarios
+from loanbook.plans.inputs import read_loans, read_records, read_scenarios
 from loanbook.sources.tables import read_table
 from loanbook.storage.scratch import scratch_folder
 from loanbook.warehouse.extracts import reconcile_extracts
+from loanbook.warehouse.headlines import headlines
 from loanbook.warehouse.release import Release, release, release_from_files
 
 
 def _release(spark: SparkSession, data_dir: str, *outputs: str) -> Release:
     return release(
-        read_table(spark, data_dir, "raw_loans"),
+        read_records(spark, data_dir),
         scratch_folder(spark, "release"),
         scenarios=read_scenarios(spark, data_dir),
         outputs=outputs,
@@ -50,6 +51,11 @@ def executive_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return _release(spark, data_dir, "review").review_figures()
 
 
+def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the figures of the dashboard's front page, from a build's marts."""
+    return headlines(_release(spark, data_dir).build)
+
+
 def gated_build_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole run from delivered files: its checks, and what they let it publish."""
     result, _ = release_from_files(

@@ -29,6 +29,11 @@ def segment_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_risk.segment_risk_spread(segments)
 
 
+def concentration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments sorted into large or small and risky or sound, with their excess defaults."""
+    return segment_risk.concentration_matrix(segment_performance(spark, data_dir))
+
+
 def tail_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of exposure in grades E to G beside their share of defaults."""
     return segment_risk.tail_concentration(read_loans(spark, data_dir))

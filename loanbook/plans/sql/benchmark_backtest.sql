@@ -2,7 +2,8 @@
 WITH scored AS (
     SELECT issue_year, bad,
         round(
-            (count(*) FILTER (early AND bad) OVER peers + 100 * avg(bad::INT) FILTER (early) OVER ())
+            (count(*) FILTER (early AND bad) OVER peers
+                    + 100 * avg(bad::INT) FILTER (early) OVER ())
                 / (count(*) FILTER (early) OVER peers + 100),
             14
         ) AS pd

@@ -23,7 +23,8 @@ SELECT scenario_key,
         WHEN a.grade <> z.grade THEN 'regraded'
         ELSE 'stayed' END AS movement,
     count(*) AS loans,
-    ifnull(sum(a.out_prncp), 0) AS opening_exposure, ifnull(sum(z.out_prncp), 0) AS closing_exposure,
+    ifnull(sum(a.out_prncp), 0) AS opening_exposure,
+    ifnull(sum(z.out_prncp), 0) AS closing_exposure,
     ifnull(sum(a.el), 0) AS opening_expected_loss, ifnull(sum(z.el), 0) AS closing_expected_loss
 FROM (SELECT * FROM books WHERE side = 'closing') AS z
 LEFT JOIN (SELECT * FROM books WHERE side = 'opening') AS a USING (id, scenario_key)

@@ -5,7 +5,8 @@ SELECT file_path, record_number,
         FOR field IN regexp_extract_all(',' || record, ',((?:[^",]|"[^"]*")*)', 1)
     ] AS fields
 FROM (
-    SELECT file_path, unnest(records) AS record, generate_subscripts(records, 1) - 1 AS record_number
+    SELECT file_path, unnest(records) AS record,
+        generate_subscripts(records, 1) - 1 AS record_number
     FROM (
         SELECT file_path,
             regexp_extract_all(ltrim(decode(file_bytes), chr(65279)), '(?:[^"\r\n]|"[^"]*")+')

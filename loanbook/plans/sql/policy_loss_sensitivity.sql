@@ -8,7 +8,8 @@ WITH scored AS (
             fallback_lgd
         ) AS prior_lgd,
         ifnull(
-            (count(*) FILTER (is_matured AND is_bad) OVER peers + pd_smoothing_observations * prior_pd)
+            (count(*) FILTER (is_matured AND is_bad) OVER peers
+                    + pd_smoothing_observations * prior_pd)
                 / nullif(count(*) FILTER (is_matured) OVER peers + pd_smoothing_observations, 0),
             prior_pd
         ) AS pd,

@@ -3,16 +3,11 @@ SELECT file_path,
     count(record_number) AS records,
     records - count(id) AS blank_ids,
     count(id) - count(DISTINCT id) AS duplicate_ids,
-    count(*) FILTER (
-        round(abs(total_rec_prncp + total_rec_int + total_rec_late_fee + recoveries - total_pymnt), 8)
-            > 0.02
-    ) AS cash_breaks,
-    count(DISTINCT id) FILTER (
-        id IN (SELECT id FROM file_amounts GROUP BY id HAVING count(DISTINCT file_path) > 1)
-    ) AS ids_in_other_files,
-    duplicate_ids + cash_breaks = 0 AND NOT bool_or(
-        id IN (SELECT id FROM file_amounts GROUP BY id HAVING count(DISTINCT file_path) > 1) IS TRUE
-    ) AS passed
-FROM file_headers LEFT JOIN file_amounts USING (file_path)
+    count(*) FILTER (breaks) AS cash_breaks,
+    count(DISTINCT id) FILTER (files > 1) AS ids_in_other_files,
+    duplicate_ids + cash_breaks + ids_in_other_files = 0 AS passed
+FROM file_headers
+LEFT JOIN file_amounts USING (file_path)
+LEFT JOIN (SELECT id, count(DISTINCT file_path) AS files FROM file_amounts GROUP BY id) USING (id)
 WHERE len(missing) = 0
 GROUP BY file_path

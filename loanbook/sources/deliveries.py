@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.columns import named, or_zero
+from loanbook.functions.columns import broken_rules, named, or_zero
 from loanbook.operators.fact import classify_loans, is_cash_break
-from loanbook.operators.joins import stack
+from loanbook.operators.joins import broadcast_if_small, stack
 from loanbook.sources import csv_syntax
 from loanbook.sources.listing import decode_uri, list_files, relative_to, scan_files
 from loanbook.sources.tables import is_table_path, read_parquet
@@ -105,3 +105,36 @@ def source_file_controls(files: DataFrame) -> DataFrame:
         .agg(*named(records=records, blank_ids=blank_ids, **faults))
         .withColumn("passed", F.greatest(*faults) == 0)
     )
+
+
+def source_record_exceptions(files: DataFrame) -> DataFrame:
+    """The records that would fail a build, so that their senders can correct them.
+
+    The first record with an id, by path and number, is taken as right; later ones repeat it.
+    """
+    place = F.struct("file_path", "record_number")
+    records = materialize(
+        classify_loans(loan_records(files), keep=["file_path", "record_number"]).select(
+            "file_path", "record_number", "loan_id", is_cash_break().alias("cash_break")
+        )
+    )
+    repeated = (
+        records.dropna(subset="loan_id")
+        .groupBy("loan_id")
+        .agg(*named(original=F.min(place), records=F.count("*")))
+        .where(F.col("records") > 1)
+    )
+    repeats = F.when(F.col("original") != place, F.col("original"))
+    reasons = broken_rules({"cash_break": F.col("cash_break"), "repeated_id": repeats.isNotNull()})
+    return (
+        records.join(broadcast_if_small(repeated), "loan_id", "left")
+        .select(
+            "file_path",
+            "record_number",
+            "loan_id",
+            reasons.alias("reasons"),
+            repeats["file_path"].alias("first_file_path"),
+            repeats["record_number"].alias("first_record_number"),
+        )
+        .where(F.size("reasons") > 0)
+    )

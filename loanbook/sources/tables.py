@@ -1,6 +1,7 @@
 """The input tables: ``<name>.parquet``, a file or a folder of files, under one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.errors import InvalidSource
 from loanbook.schema import LOAN_COLUMNS, require_columns
@@ -74,3 +75,14 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table of a data folder."""
     return read_parquet(spark, table_path(data_dir, table), table)
+
+
+def read_extract_table(spark: SparkSession, path: str) -> DataFrame:
+    """The extract, for a job that parses and stores every field of it.
+
+    One that is too small to give each core a part is dealt out first, in runs of neighbours.
+    """
+    records, cores = read_parquet(spark, path, "raw_loans"), spark.sparkContext.defaultParallelism
+    if 2 * records.rdd.getNumPartitions() > cores:
+        return records
+    return records.repartition(cores, F.shiftright("source_pos", 10))

@@ -178,7 +178,8 @@ class ArrearsEpisodes(FeedJob):
         return first_deliveries(reports.where(F.col("loan_id").isNotNull() & (F.col("stage") > 0)))
 
     def write(self, batch: DataFrame, version: Version) -> None:
-        days = batch.groupBy("loan_id", *named(first_date="as_of_date", last_date="as_of_date")).agg(
+        one_day = named(first_date="as_of_date", last_date="as_of_date")
+        days = batch.groupBy("loan_id", *one_day).agg(
             F.count("*").alias("updates"),
             F.max("stage").alias("worst_stage"),
             F.max("outstanding_principal").alias("peak_balance"),

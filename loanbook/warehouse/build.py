@@ -33,9 +33,9 @@ from loanbook.policy import (
     require_comparable,
 )
 from loanbook.storage import files
+from loanbook.storage.concurrent import run_together
 from loanbook.storage.scratch import materialize
 from loanbook.storage.store import Store, Version
-from loanbook.storage.concurrent import run_together
 from loanbook.warehouse.marts import MARTS
 
 FACT = "fact_loan"
@@ -115,6 +115,15 @@ class Build:
             raise PublicationBlocked(output, unproven)
 
 
+def write_fact_table(
+    records: DataFrame, folder: str, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Store just the fact table, in place of an earlier one, and return it as stored."""
+    fact = fact_loan(records, policy)
+    with Store(records.sparkSession, folder).new_version() as version:
+        return version.write(FACT, fact)
+
+
 def build_warehouse(
     records: DataFrame,
     warehouse: str,

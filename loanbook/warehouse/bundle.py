@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.errors import PublicationBlocked
-from loanbook.functions.columns import broken_rules
-from loanbook.operators.joins import side_by_side
+from loanbook.functions.columns import named, or_zero
+from loanbook.operators.joins import side_by_side, stack
 from loanbook.sources.listing import scan_files
 from loanbook.storage.files import publish_file
-from loanbook.storage.scratch import materialize
 from loanbook.warehouse.build import Build
 from loanbook.warehouse.marts import MARTS, Mart, row_key
 
 SCHEMA_VERSION = "1.0.0"
+# Far more than a browser can use; a mart this long means that a segment column holds free text.
+MAX_TABLE_ROWS = 500_000
 BUNDLE_ROWS = "table_key string, position long, row_key string, json_record string"
 _OUTPUT = "dashboard bundle"
 
@@ -40,15 +41,11 @@ BUNDLE_TABLES = {
 def export_bundle(build: Build, path: str) -> None:
     """Write the document, with sorted keys and explicit nulls.
 
-    It is refused unless every check has passed and every number is finite.
+    It is refused unless every check has passed, every number is finite and every mart is small.
     """
     build.require_all_checks_passed(_OUTPUT)
-    arrays = (_as_array(build, name, mart) for name, mart in BUNDLE_TABLES.items())
-    tables = materialize(side_by_side(*arrays))
-    faults = {f"a non-finite number in {name}": F.col(f"{name}_unfit") for name in BUNDLE_TABLES}
-    if reasons := tables.select(broken_rules(faults)).first()[0]:
-        raise PublicationBlocked(_OUTPUT, reasons)
-
+    _require_publishable(build)
+    tables = side_by_side(*[_as_array(build, name, mart) for name, mart in BUNDLE_TABLES.items()])
     document = {
         "schema_version": SCHEMA_VERSION,
         "project": "loanbook",
@@ -77,16 +74,31 @@ def _members(document: Mapping[str, object]) -> list[Column]:
     ]
 
 
+def _require_publishable(build: Build) -> None:
+    """Refuse numbers that JSON cannot spell, and marts too long to be gathered into one value."""
+    numbers = []
+    for name, mart in BUNDLE_TABLES.items():
+        rows = build.mart(mart.name)
+        sizes = F.array(*[F.abs(column) for column, kind in rows.dtypes if kind == "double"])
+        numbers.append(rows.select(*named(table=F.lit(name), largest=F.array_max(sizes))))
+    reasons = []
+    for table, rows, largest in sorted(
+        stack(numbers).groupBy("table").agg(F.count("*"), or_zero(F.max("largest"))).collect()
+    ):
+        if not math.isfinite(largest):
+            reasons.append(f"a non-finite number in {table}")
+        if rows > MAX_TABLE_ROWS:
+            reasons.append(f"more than {MAX_TABLE_ROWS} rows in {table}")
+    if reasons:
+        raise PublicationBlocked(_OUTPUT, reasons)
+
+
 def _as_array(build: Build, name: str, mart: Mart) -> DataFrame:
-    """One row with a mart as an ordered array, and whether JSON cannot spell one of its numbers."""
+    """One row with a mart as an ordered array."""
     rows = build.mart(mart.name)
     nulls_last = [part for key in mart.sort_keys() for part in (key.isNull(), key)]
     sortable = F.struct(*nulls_last, F.struct(*sorted(rows.columns)).alias("row"))
-    sizes = [F.abs(column) for column, kind in rows.dtypes if kind == "double"]
-    return rows.agg(
-        F.sort_array(F.collect_list(sortable))["row"].alias(name),
-        (F.max(F.array_max(F.array(*sizes))) >= math.inf).alias(f"{name}_unfit"),
-    )
+    return rows.coalesce(1).agg(F.sort_array(F.collect_list(sortable))["row"].alias(name))
 
 
 def read_bundle(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from loanbook.policy import (
     require_comparable,
 )
 from loanbook.sources.large_csv import read_extract
-from loanbook.sources.tables import is_table_path, read_parquet
+from loanbook.sources.tables import is_table_path, read_extract_table
 from loanbook.warehouse.build import Build, build_warehouse
 from loanbook.warehouse.bundle import BUNDLE_ROWS, export_bundle, read_bundle
 from loanbook.warehouse.extracts import EXTRACT_ROWS, export_extracts, read_extracts
@@ -99,7 +99,7 @@ class Release:
 def read_source(spark: SparkSession, path: str) -> DataFrame:
     """An all-text extract: a table if the path ends in ``.parquet``, otherwise headered CSV."""
     if is_table_path(path):
-        return read_parquet(spark, path, "raw_loans")
+        return read_extract_table(spark, path)
     return read_extract(spark, [path])
 
 

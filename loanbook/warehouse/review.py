@@ -156,6 +156,13 @@ SECTIONS = (
             ),
         ),
     ),
+    Section(
+        "Limits",
+        "The data holds only loans that were granted, so it says nothing about refused "
+        "applicants. Matured loans are older and shorter than the open book, which may therefore "
+        "behave differently. Balances are those of today, not of the day a loan would default.",
+        (),
+    ),
 )
 
 
@@ -218,4 +225,4 @@ def _markdown(build: Build, findings: DataFrame, min_loans: int) -> str:
             statements += [row.finding for row in rows] or [finding.if_empty]
         bullets = "\n".join(f"- {statement}" for statement in statements if statement)
         blocks += [f"## {section.title}", section.introduction.format(**settings), bullets]
-    return "\n\n".join(blocks) + "\n"
+    return "\n\n".join(filter(None, blocks)) + "\n"

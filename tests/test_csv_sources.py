@@ -28,7 +28,8 @@ def awkward_file(seed, records=150):
     columns = rng.sample([*LOAN_COLUMNS, "note"], len(LOAN_COLUMNS) + 1)
     rows = [
         {
-            **loan(id=f"{seed}-{number}", purpose="".join(rng.choices(pieces, k=rng.randint(0, 3)))),
+            **loan(id=f"{seed}-{number}"),
+            "purpose": "".join(rng.choices(pieces, k=rng.randint(0, 3))),
             "note": rng.choice([None, "line\n" * 300, "".join(rng.choices(pieces, k=40))]),
         }
         for number in range(records)
@@ -70,7 +71,12 @@ def test_a_very_long_quoted_field_is_kept_whole(spark):
 def test_broken_files_do_not_disturb_the_others(spark):
     # Deliberately corrupt: bytes that are not UTF-8, and a quote that is never closed.
     good = csv_bytes([loan()])
-    contents = {"good": good, "bytes": good + b"\xff\xfe,\xc3", "quote": good + b'"a\nb', "x": b"\xff"}
+    contents = {
+        "good": good,
+        "bytes": good + b"\xff\xfe,\xc3",
+        "quote": good + b'"a\nb',
+        "junk": b"\xff",
+    }
     files = frame(spark, "source_files", [delivery(*file) for file in contents.items()])
     results = by_key(validation.validate_deliveries(files), "file_path")
     assert [results[name].valid for name in contents] == [True, True, True, False]

@@ -65,7 +65,7 @@ def test_samples_have_their_exact_size_and_estimate_the_rate(spark, data_dir):
 
 def test_a_sample_depends_on_its_seed_and_not_on_storage(spark, sample_dir):
     def draw(book, seed):
-        return sorted(row[0] for row in audit_sample(book, seed=seed).select("source_pos").collect())
+        return sorted(audit_sample(book, seed=seed).select("source_pos").collect())
 
     book = read_loans(spark, sample_dir)
     drawn = draw(book, 0)

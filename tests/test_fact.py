@@ -34,8 +34,9 @@ def test_status_flags(spark):
 
 def test_maturity_cutoff(spark):
     records = [loan(issue_d="Dec-2015"), loan(issue_d="Jan-2016"), loan(term="48 months")]
-    loans = classified(spark, records).select("is_contractually_mature", "remaining_contract_months")
-    assert loans.collect() == [(True, 0), (False, 0), (None, 0)]
+    loans = classified(spark, records)
+    maturity = loans.select("is_contractually_mature", "remaining_contract_months")
+    assert maturity.collect() == [(True, 0), (False, 0), (None, 0)]
 
 
 def test_loss_waterfall(spark):

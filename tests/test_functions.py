@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from decimal import Decimal
 
 import pyarrow as pa
@@ -65,7 +65,7 @@ def test_months_agree_with_a_pattern_on_scrambled_text(spark):
             year += 1900 if year >= 69 else 2000
         return date(year, MONTHS.index(match[1].lower()) + 1, 1)
 
-    years = scrambles([*"0169", "20", "68", "69", "00", "+", "-", " ", "T", "\t", ".", "é"], 4, 2_000)
+    years = scrambles([*"0169", "20", "68", "69", "00", *"+- T\t.é"], 4, 2_000)
     texts = [month + year for month in ("Feb-", " dEC-", "Sept-", "Foo-", "Jan ") for year in years]
     assert_maps(spark, parsing.parse_month, {text: by_pattern(text) for text in texts})
 
@@ -105,8 +105,8 @@ def test_calendar_months_count_boundaries(spark):
 
 
 def test_utc_day_ignores_the_session_time_zone(spark):
-    instants = [datetime(2019, 4, 1, 23, 59, 59, 999_999, UTC), datetime(1969, 12, 31, 1, tzinfo=UTC)]
-    assert apply(spark, utc_day, instants) == [date(2019, 4, 1), date(1969, 12, 31)]
+    days = [date(2019, 4, 1), date(1969, 12, 31)]
+    assert apply(spark, utc_day, [datetime.combine(day, time.max, UTC) for day in days]) == days
 
 
 def test_rate_comparison(spark):

@@ -208,11 +208,12 @@ class TestEvaluation:
         periods = dict(list(tied_scores.groupby("period")))
         ranked, test = sorted(periods["validation"]["pd"], reverse=True), periods["test"]
         scores = spark.createDataFrame(tied_scores)
-        rows = by_key(evaluation.review_capacity_thresholds(scores, (1, 20, 60)), "capacity_percent")
+        thresholds = evaluation.review_capacity_thresholds(scores, (1, 20, 60))
+        rows, bad = by_key(thresholds, "capacity_percent"), test["is_default"].sum()
         assert sorted(rows) == [1, 20, 60]
         for percent, row in rows.items():
             slots = math.ceil(len(ranked) * percent / 100)
-            hits, bad = test["is_default"][test["pd"] >= ranked[slots - 1]], test["is_default"].sum()
+            hits = test["is_default"][test["pd"] >= ranked[slots - 1]]
             catch = (len(hits), hits.sum(), hits.mean(), hits.sum() / bad)
             assert row[1:] == approx((slots, ranked[slots - 1], len(test), bad, *catch))
         assert evaluation.review_capacity_thresholds(scores.where("period = 'test'")).isEmpty()
@@ -227,7 +228,8 @@ class TestEvaluation:
             counts = np.bincount(np.searchsorted(cuts, scores, side="right"), minlength=10)
             return np.maximum(counts / len(scores), 0.0001)
 
-        rows = by_key(evaluation.yearly_monitoring(spark.createDataFrame(tied_scores)), "issue_year")
+        years = evaluation.yearly_monitoring(spark.createDataFrame(tied_scores))
+        rows = by_key(years, "issue_year")
         assert len(rows) == 5 and rows[2011].roc_auc is None
         for year, scores in tied_scores.groupby("issue_year"):
             assert_has_quality(rows[year], scores)

@@ -23,7 +23,8 @@ def test_discounted_receipts_repay_each_cohort(spark, data_dir):
         if row["matured"] and row["grade"] is not None and row["funded_amnt"] > 0
     ]
     cohorts = grouped(loans, "issue_year", "grade", "term")
-    result = by_key(history.cohort_cash_yield(spark, data_dir), "issue_year", "grade", "term_months")
+    yields = history.cohort_cash_yield(spark, data_dir)
+    result = by_key(yields, "issue_year", "grade", "term_months")
     assert result.keys() == cohorts.keys()
     for key, members in cohorts.items():
         row, funded = result[key], sum(member["funded_amnt"] for member in members)
@@ -36,7 +37,8 @@ def test_discounted_receipts_repay_each_cohort(spark, data_dir):
         for member in members:
             paid = member["term"] if member["months_paid"] is None else member["months_paid"]
             months = np.arange(1, min(max(paid, 1), 120) + 1)
-            value += max(member["receipts"], 0) * np.mean(row.annual_growth_factor ** (-months / 12))
+            discount = np.mean(row.annual_growth_factor ** (-months / 12))
+            value += max(member["receipts"], 0) * discount
         assert value == approx(funded, rel=1e-9)
 
 
@@ -79,7 +81,7 @@ def test_raking_matches_reweighting_loan_by_loan(spark, data_dir):
 
 
 def test_reverse_stress_matches_bisection(spark, data_dir):
-    scored = [row for row in sql_rows(data_dir, "scored_loans") if row["scenario_key"] == "baseline"]
+    scored = grouped(sql_rows(data_dir, "scored_loans"), "scenario_key")["baseline"]
     result = by_key(losses.reverse_stress_multiplier(spark, data_dir), "state", "target_percent")
     states = grouped(scored, "addr_state")
     assert len(result) == 6 * len(states)
@@ -118,7 +120,8 @@ def test_lifetime_charge_off_matches_stepping_the_chain(spark, data_dir):
         for origin in np.flatnonzero(moves):
             chances = [np.linalg.matrix_power(step, n)[origin, 5] for n in (12, 36, 10**6)]
             expected[grade, states[origin]] = approx((moves[origin], *chances), abs=1e-9)
-    result = by_key(servicing.roll_rate_lifetime_charge_off(spark, data_dir), "grade", "from_status")
+    projected = servicing.roll_rate_lifetime_charge_off(spark, data_dir)
+    result = by_key(projected, "grade", "from_status")
     assert {key: row[2:] for key, row in result.items()} == expected
 
 
@@ -128,7 +131,8 @@ def test_a_status_that_is_never_left_is_never_charged_off(spark):
         update(1, "2019-04-10", loan("Charged Off", id=2)),
         update(2, "2019-04-10", loan("In Grace Period", id=3, out_prncp=0)),
     ]
-    versions = all_versions(frame(spark, "raw_loans", extract), frame(spark, "loan_updates", updates))
+    feed = frame(spark, "loan_updates", updates)
+    versions = all_versions(frame(spark, "raw_loans", extract), feed)
     rows = by_key(roll_rate_lifetime_charge_off(monthly_moves(versions)), "from_status")
     assert {status: row[2:] for status, row in rows.items()} == {
         "Current": (9, 0, 0, 0),

@@ -115,7 +115,8 @@ def test_a_late_update_splits_corrects_and_joins_periods(spark, tmp_path, delive
 def test_a_late_report_joins_two_episodes(spark, tmp_path, deliver):
     job = ArrearsEpisodes(spark, str(tmp_path / "job"))
     first = update(1, "2019-05-01", loan("Default", id=1))
-    assert deliver(job, [first, update(2, "2019-07-30", loan("In Grace Period", id=1))]).count() == 2
+    last = update(2, "2019-07-30", loan("In Grace Period", id=1))
+    assert deliver(job, [first, last]).count() == 2
     between = update(3, "2019-06-15", loan("In Grace Period", id=1, out_prncp=900))
     assert deliver(job, [between, first]).collect() == [
         ("1", date(2019, 5, 1), date(2019, 7, 30), 3, "Default", 900)
@@ -125,8 +126,9 @@ def test_a_late_report_joins_two_episodes(spark, tmp_path, deliver):
 def test_a_loan_that_moves_leaves_nothing_in_its_old_segment(spark, tmp_path, deliver):
     extract = [loan("Charged Off", funded, id=funded, grade="A") for funded in (0.1, 0.2, 1e9)]
     job = SegmentLosses(spark, str(tmp_path / "job"))
-    job.load(frame(spark, "raw_loans", [*extract, loan(funded=0, id="x", purpose="boat", grade="A")]))
-    moves = [update(n, "2019-05-01", {**row, "loan_status": "Sold"}) for n, row in enumerate(extract)]
+    staying = loan(funded=0, id="x", purpose="boat", grade="A")
+    job.load(frame(spark, "raw_loans", [*extract, staying]))
+    moves = [update(n, "2019-05-01", loan("Sold", id=row["id"])) for n, row in enumerate(extract)]
     deliver(job, moves[:1])
     rows = deliver(job, moves).collect()
     assert {row.segment_value for row in rows} == {"A", "36", "boat", "AA"}
@@ -164,7 +166,8 @@ def test_an_invalid_request_is_set_aside_and_replaces_nothing(spark, tmp_path, d
 def test_a_file_sent_again_is_loaded_once_and_rejects_are_listed(spark, tmp_path, deliver):
     job = FileIntake(spark, str(tmp_path / "job"))
     content = csv_bytes([loan(), loan()])
-    deliver(job, [delivery("b.csv", content, day=2), delivery("x", csv_bytes([], LOAN_COLUMNS[1:]))])
+    without_id = delivery("x", csv_bytes([], LOAN_COLUMNS[1:]))
+    deliver(job, [delivery("b.csv", content, day=2), without_id])
     contents = deliver(job, [delivery("z.csv", content, day=1), delivery("a.csv", content, day=3)])
     assert contents.where("valid").first()[1:] == ("z.csv", 3, True, 2, 2_000)
     assert job.records().count() == 2

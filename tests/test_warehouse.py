@@ -121,7 +121,8 @@ def test_the_bundle_holds_every_mart_with_sorted_keys_and_nulls(sample):
         assert tables[name] == rows
         for position, row in enumerate(rows, 1):
             entry = read_back.pop((name, position))
-            assert (entry.row_key, json.loads(entry.json_record)) == (joined_key(row, mart.key), row)
+            assert entry.row_key == joined_key(row, mart.key)
+            assert json.loads(entry.json_record) == row
     assert not read_back
 
 
