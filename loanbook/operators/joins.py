@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import or_zero
 from loanbook.storage.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

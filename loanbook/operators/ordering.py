@@ -27,33 +27,40 @@ def running_totals(
     sliced = materialize(
         rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
     )
-    slice_key = [*within, "_slice"]
+    slice_count, slice_key = sliced.rdd.getNumPartitions(), [*within, "_slice"]
+    whole_slice = Window.partitionBy(*slice_key)
+    so_far = whole_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(measure) for name, measure in measures.items()}
+    running = {f"running_{name}": total.over(so_far) for name, total in sums.items()}
+    if slice_count <= 1:
+        totals = {f"total_{name}": total.over(whole_slice) for name, total in sums.items()}
+        return sliced.withColumns({**running, **totals}).drop("_slice")
 
-    group = Window.partitionBy(*within)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = sliced.groupBy(*slice_key).agg(*named(sums))
-    slices = slices.select(
-        *slice_key,
-        *[or_zero(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in measures],
-        *[F.sum(name).over(group).alias(f"total_{name}") for name in measures],
-    )
-
-    so_far = Window.partitionBy(*slice_key).orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_slice = {f"running_{name}": total.over(so_far) for name, total in sums.items()}
+    # Hashing the slice numbers would put several slices in some tasks and none in others.
+    in_slices = sliced.repartitionById(slice_count, "_slice").withColumns(running)
+    carried = _carry_over(sliced.groupBy(*slice_key).agg(*named(sums)), within, list(measures))
     overall = {
         f"running_{name}": F.col(f"_before_{name}") + F.col(f"running_{name}") for name in measures
     }
-    # Hashing the slice numbers would put several slices in some tasks and none in others.
-    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     return (
-        join_null_safe(one_per_task.withColumns(in_slice), broadcast_if_small(slices), slice_key)
+        join_null_safe(in_slices, broadcast_if_small(carried), slice_key)
         .withColumns(overall)
         .drop("_slice", *[f"_before_{name}" for name in measures])
     )
 
 
+def _carry_over(slices: DataFrame, within: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """For each slice of a group, the totals of the slices before it and of all of them."""
+    group = Window.partitionBy(*within)
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return slices.select(
+        *within,
+        "_slice",
+        *[or_zero(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in measures],
+        *[F.sum(name).over(group).alias(f"total_{name}") for name in measures],
+    )
+
+
 def number_rows(rows: DataFrame, position: str, name: str) -> DataFrame:
     """Number rows from 1, without gaps, by a unique whole-number column that may have gaps.
 

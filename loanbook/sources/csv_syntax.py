@@ -6,10 +6,12 @@ expressions instead. A quote opens a quoted field only as the field's first char
 one cannot swallow the records after it.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.columns import ColumnOrName, as_column
+from loanbook.functions.columns import ColumnOrName, as_column, compiled_apart, named
 from loanbook.schema import LOAN_COLUMNS
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -49,12 +51,16 @@ def is_blank_record(record: ColumnOrName) -> Column:
     return as_column(record).rlike(rf"\A{_BLANK_FIELD}(?:,{_BLANK_FIELD})*+\z")
 
 
-def split_fields(record: ColumnOrName) -> Column:
-    """A record's fields, still quoted, without the carriage return of a CRLF line end."""
+def split_fields(record: ColumnOrName, needed: Column | None = None) -> Column:
+    """A record's fields, still quoted, without the carriage return of a CRLF line end.
+
+    If only the first so many are ``needed``, the rest may stay uncut in one last element.
+    """
     record = as_column(record)
     text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    plain = F.split(text, ",", -1 if needed is None else needed + 1)
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD))
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(text, ","))
+    return F.when(record.contains('"'), quote_aware).otherwise(plain)
 
 
 def unquote(field: Column) -> Column:
@@ -87,13 +93,14 @@ def column_positions(names: ColumnOrName) -> Column:
 
 def pick_loan_columns(records: DataFrame, *keep: str) -> DataFrame:
     """Cut each ``record`` into the loan columns at its ``positions``; an empty field is null."""
+    fields = split_fields("record", needed=F.array_max("positions") + 1)
+    return records.withColumn("fields", fields).select(*keep, *named(_loan_values()))
 
-    def value_at(position: Column) -> Column:
-        field = F.get("fields", position)
-        return F.when(~field.isin("", '""'), unquote(field))
 
-    return (
-        records.withColumn("fields", split_fields("record"))
-        .withColumn("values", F.transform("positions", value_at))
-        .select(*keep, *[F.get("values", at).alias(name) for at, name in enumerate(LOAN_COLUMNS)])
-    )
+@cache
+def _loan_values() -> dict[str, Column]:
+    values = {}
+    for index, name in enumerate(LOAN_COLUMNS):
+        field = F.get("fields", F.get("positions", index))
+        values[name] = F.when((field != "") & (field != '""'), unquote(field))
+    return compiled_apart(values)

@@ -25,7 +25,8 @@ from loanbook.storage.scratch import materialize
 # A record longer than this is taken for a quote that was never closed.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 _FILES_NAMED_IN_ERROR = 10
-_BLOCK = ["uri", "block_start"]
+_BLOCK = ["uri", "block_start", "block_bytes"]
+_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 _PROGRESS = (
     "line_number long, ends_run boolean, "
     "continues_if_outside boolean, records_if_outside long, "
@@ -70,16 +71,19 @@ class CsvScan:
     ) -> None:
         self._lines = _read_lines(spark, paths)
         self._blocks = materialize(_chain_blocks(_summarize_blocks(self._lines)))
-        runaway = self._blocks.where(F.col("bytes_in_one_record") > max_record_bytes).first()
+        is_runaway = F.col("bytes_in_one_record") > max_record_bytes
+        runaway, self._may_span_lines = self._blocks.agg(
+            F.min(F.when(is_runaway, F.col("uri"))),
+            F.bool_or((F.col("lines") != F.col("records")) | _in_truth("ends_open")),
+        ).first()
         if runaway:
-            raise InvalidSource(f"{runaway.uri} has a quote that is not closed")
+            raise InvalidSource(f"{runaway} has a quote that is not closed")
 
     def files(self) -> DataFrame:
         """Per non-empty file: ``uri``, ``header`` names and the count of ``records`` after it."""
+        start_if_used = F.when(F.col("records") > 0, F.col("block_start"))
         files = self._blocks.groupBy("uri").agg(
-            F.min_by("first_record", F.when(F.col("records") > 0, F.col("block_start"))).alias(
-                "header"
-            ),
+            F.min_by("first_record", start_if_used).alias("header"),
             F.greatest(F.sum("records") - 1, F.lit(0)).alias("records"),
         )
         return files.withColumn("header", csv_syntax.header_names("header"))
@@ -94,13 +98,17 @@ class CsvScan:
         if per_file is not None:
             blocks = blocks.join(per_file, "uri")
             key += [name for name in per_file.columns if name != "uri"]
+        recut = F.raise_error("the file split settings changed while a CSV extract was being read")
+        earlier_records = F.coalesce("records_before", recut)
         lines = (
-            self._lines.join(broadcast_if_small(blocks), _BLOCK)
-            .withColumn("record_number", F.col("records_before") + _in_truth("records") - 1)
+            self._lines.join(broadcast_if_small(blocks), _BLOCK, "left")
+            .withColumn("record_number", earlier_records + _in_truth("records") - 1)
             .where(F.col("record_number") > 0)
         )
         is_part = _in_truth("continues") | F.col("opens")
         whole = lines.where(~is_part & ~F.col("is_empty")).select(*key, *named(record="line"))
+        if not self._may_span_lines:
+            return whole
         joined = lines.where(is_part).groupBy(*key).agg(_join_lines().alias("record"))
         return whole.unionByName(joined)
 
@@ -119,6 +127,10 @@ def _join_lines(among: Column | None = None) -> Column:
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every line with its block and its progress through it under both assumptions."""
+    # Every pass must cut the same blocks, but by default their size follows the number of cores,
+    # which changes when an executor is lost. So that default is frozen.
+    if spark.conf.get(_MIN_PARTITIONS, None) is None:
+        spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
     line = F.col("value")
     lines = scan_files(spark, paths, "text", lineSep="\n").select(
         *named(
@@ -175,14 +187,14 @@ def _summarize_blocks(lines: DataFrame) -> DataFrame:
     """One row per block: how it ends and how many records start in it, under both assumptions."""
     has_text = F.col("continues_if_outside") | ~F.col("is_empty")
     in_first_record = (F.col("records_if_outside") == 1) & has_text
-    summary = {"first_record": _join_lines(among=in_first_record)}
+    summary = {"first_record": _join_lines(in_first_record), "lines": F.max("line_number") + 1}
     for assumption in ("outside", "inside"):
         continues = F.col(f"continues_if_{assumption}")
         is_open = F.when(continues, F.col("stays_open")).otherwise(F.col("opens"))
         summary[f"ends_open_if_{assumption}"] = F.max_by(is_open, "line_number")
         summary[f"records_if_{assumption}"] = F.max(f"records_if_{assumption}")
     telling = lines.where(F.col("ends_run") | in_first_record)
-    return telling.groupBy(*_BLOCK, "block_bytes").agg(*named(summary))
+    return telling.groupBy(*_BLOCK).agg(*named(summary))
 
 
 def _chain_blocks(blocks: DataFrame) -> DataFrame:

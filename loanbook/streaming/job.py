@@ -65,6 +65,8 @@ class VersionedJob(StreamJob):
     """
 
     output_mode: ClassVar[str] = "append"
+    # Whether ``write`` reads its batch only once, so that there is no point in caching it.
+    single_pass: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY) -> None:
         super().__init__(spark, folder, policy)
@@ -87,7 +89,8 @@ class VersionedJob(StreamJob):
             # The batch still has to be computed, for that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
+        if not self.single_pass:
+            batch.persist()
         try:
             with self.store.new_version(batch_id + 1) as version:
                 self.write(batch, version)

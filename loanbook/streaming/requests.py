@@ -51,6 +51,7 @@ class ScenarioPricing(VersionedJob):
 
     source = "scenario_requests"
     output_mode = "update"
+    single_pass = True
 
     def __init__(self, spark: SparkSession, folder: str, scopes: DataFrame) -> None:
         super().__init__(spark, folder)

@@ -10,41 +10,63 @@ from loanbook.operators.joins import broadcast_if_small
 from loanbook.operators.ordering import running_totals
 from loanbook.policy import STANDARD_POLICY, Policy
 from loanbook.sources.deliveries import check_headers, loan_records
+from loanbook.sources.validation import digest
 from loanbook.storage.concurrent import run_together
 from loanbook.storage.store import Store
 
 
 class RawLoanTable:
-    """The all-text records of every file taken in so far, and a register of those files."""
+    """The all-text records of delivered files, and a register that says which load holds each."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._store = Store(spark, folder)
 
-    def ingest(self, files: DataFrame) -> None:
-        """Add the records of valid files. A path is loaded once, so a rerun adds nothing twice.
+    def ingest(self, files: DataFrame, keep_others: bool = True) -> None:
+        """Load the valid files that are new or have changed, so a rerun adds nothing twice.
 
-        A rejected file is looked at again each time, in case it has been corrected.
+        A changed file replaces its earlier records. Without ``keep_others``, files of earlier
+        runs that are not among these leave the table.
         """
-        if not self._store.is_empty():
-            loaded = self._store.read("files").where("valid").select("file_path")
-            files = files.join(broadcast_if_small(loaded), "file_path", "left_anti")
         with self._store.new_version() as version:
-            register = check_headers(files).select("file_path", "valid", "missing_columns")
-            run_together(
-                self._store.spark,
-                [
-                    lambda: version.write("files", register),
-                    lambda: version.write("records", loan_records(files)),
-                ],
+            this_load = F.lit(version.number).alias("load")
+            register = check_headers(files).select(
+                "file_path", digest().alias("sha256"), "valid", "missing_columns", this_load
             )
+            if self._store.is_empty():
+                version.write("files", register)
+            else:
+                register = version.write("files", self._with_earlier_loads(register, keep_others))
+                due = register.where(F.col("load") == version.number).select("file_path")
+                files = files.join(broadcast_if_small(due), "file_path", "left_semi")
+            version.write("records", loan_records(files).select("*", this_load))
+
+    def _register(self) -> DataFrame:
+        return self._store.latest().read("files")
+
+    def _with_earlier_loads(self, delivered: DataFrame, keep_others: bool) -> DataFrame:
+        """Let an unchanged file keep its earlier load."""
+        earlier = self._register()
+        loads = earlier.select("file_path", "sha256", F.col("load").alias("earlier_load"))
+        register = (
+            delivered.join(loads, ["file_path", "sha256"], "left")
+            .withColumn("load", F.coalesce("earlier_load", "load"))
+            .drop("earlier_load")
+        )
+        if not keep_others:
+            return register
+        return register.unionByName(earlier.join(delivered, "file_path", "left_anti"))
 
     def records(self) -> DataFrame:
         """``file_path``, ``record_number`` and the loan columns."""
-        return self._store.read("records")
+        records = self._store.read("records")
+        if len(self._store.versions()) > 1:
+            current = broadcast_if_small(self._register().select("file_path", "load"))
+            records = records.join(current, current.columns, "left_semi")
+        return records.drop("load")
 
     def rejected(self) -> DataFrame:
-        """The files that the last run refused, with their ``missing_columns``."""
-        return self._store.latest().read("files").where(~F.col("valid")).drop("valid")
+        """The files that were refused, with their ``missing_columns``."""
+        return self._register().where(~F.col("valid")).select("file_path", "missing_columns")
 
     def as_extract(self) -> DataFrame:
         """All records with a ``source_row_number`` that runs through the files in path order."""

@@ -124,8 +124,12 @@ def release_from_files(
     policy: Policy = STANDARD_POLICY,
     scenarios: Sequence[Scenario] = STANDARD_SCENARIOS,
 ) -> tuple[Release, DataFrame]:
-    """Take in delivered files, then :func:`release`. Also returns the rejected files."""
+    """A :func:`release` of exactly these delivered files. Also returns the rejected ones.
+
+    After a blocked run, correct or withdraw the faulty files and run again; only changed files
+    are parsed anew.
+    """
     require_comparable(scenarios)
     raw = RawLoanTable(files.sparkSession, location(folder, "raw"))
-    raw.ingest(files)
+    raw.ingest(files, keep_others=False)
     return release(raw.as_extract(), folder, policy, scenarios), raw.rejected()

@@ -8,6 +8,7 @@ import json
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from loanbook.errors import InvalidSource
 from loanbook.schema import LOAN_COLUMNS
@@ -96,6 +97,13 @@ def test_a_large_extract_reads_the_same_in_blocks_of_any_size(
     assert sorted(rows) == [(number, *row) for number, row in enumerate(expected, 1)]
 
 
+def test_blocks_recut_between_passes_fail_rather_than_lose_records(spark, tmp_path, configure):
+    records = read_extract(spark, [write_files(tmp_path, {"loans.csv": awkward_file(1)})])
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    with pytest.raises(PySparkException, match="split settings changed"):
+        records.collect()
+
+
 def test_a_compressed_extract_is_read_too(spark, tmp_path):
     folder = write_files(tmp_path, {"loans.csv.gz": gzip.compress(awkward_file(3))})
     rows = sorted(read_extract(spark, [folder]).collect())
@@ -198,3 +206,16 @@ def test_a_folder_is_ingested_once_and_corrected_files_are_taken_later(spark, tm
     table.ingest(read_folder(spark, folder))
     numbers = dict(table.as_extract().select("source_row_number", "id").collect())
     assert numbers == {**{n: str(n) for n in range(1, 7)}, 7: None, 8: "late"}
+
+
+def test_a_changed_file_replaces_its_records_and_others_stay_unless_told(spark, tmp_path):
+    def ids_after(keep_others=True, **contents):
+        loans = {name: [loan(id=digit) for digit in digits] for name, digits in contents.items()}
+        files = [delivery(name, csv_bytes(records)) for name, records in loans.items()]
+        table.ingest(frame(spark, "source_files", files), keep_others)
+        return "".join(sorted(row.id for row in table.records().collect()))
+
+    table = RawLoanTable(spark, str(tmp_path))
+    assert ids_after(a="12", b="3", c="4") == "1234"
+    assert ids_after(a="5", c="") == "35"
+    assert ids_after(b="3", keep_others=False) == "3"

@@ -223,6 +223,9 @@ def test_a_failed_check_leaves_earlier_outputs_untouched(spark, tmp_path):
     assert inventory[FACT].row_count == 9
     assert [row.extract_rows for row in inventory.values()] == [None] * 14
 
+    after_withdrawal, _ = release_from_files(files, str(tmp_path))
+    after_withdrawal.raise_if_blocked()
+
 
 def test_an_undecided_check_blocks_only_the_bundle(spark, tmp_path):
     policy = Policy(snapshot_date=date(2017, 6, 30))
