@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.errors import LoanBookError, PublicationBlocked
+from loanbook.errors import InvalidSettings, LoanBookError, PublicationBlocked
 from loanbook.models.training import ModelRun
 from loanbook.operators.segment_risk import MIN_SEGMENT_LOANS
 from loanbook.plans.catalog import QUERIES
@@ -18,7 +18,7 @@ from loanbook.sources import validation
 from loanbook.sources.deliveries import read_deliveries
 from loanbook.sources.tables import read_parquet, table_path
 from loanbook.storage.scratch import materialize
-from loanbook.streaming.catalog import JOBS, open_job
+from loanbook.streaming.catalog import JOBS
 from loanbook.streaming.sources import watch_folder
 from loanbook.warehouse import release
 from loanbook.warehouse.build import Build, write_fact_table
@@ -104,6 +104,12 @@ def review(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     write_review(Build.latest(spark, args.warehouse), args.output, args.min_segment_loans)
 
 
+def sql(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Run a Spark SQL query on the tables of the last build."""
+    Build.latest(spark, args.warehouse).create_views()
+    _print_rows(spark.sql(args.statement))
+
+
 def screen_feed(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Split servicing updates into an accepted and a quarantine table."""
     updates = read_parquet(spark, args.updates, "loan_updates")
@@ -113,7 +119,7 @@ def screen_feed(spark: SparkSession, args: Namespace, settings: Settings) -> Non
 
 def stream(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Run or resume a stream job on the files that land in its input table's folder."""
-    job = open_job(spark, JOBS[args.job], args.data, args.output, settings.policy)
+    job = JOBS[args.job].from_tables(spark, args.data, args.output, settings.policy)
     rows = watch_folder(spark, table_path(args.data, job.source), job.source, args.files_per_batch)
     job.start(rows, args.interval).awaitTermination()
 
@@ -128,6 +134,8 @@ def train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 
 def query(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Run a ready-made query under the standard policy; print its rows or store them."""
+    if settings != Settings():
+        raise InvalidSettings("ready-made queries use the standard policy; use build for another")
     rows = QUERIES[args.name](spark, args.data)
     if args.output:
         rows.write.parquet(args.output)
@@ -143,6 +151,7 @@ _OPERANDS = {
     "folder": "the folder that the manifest's paths are relative to",
     "manifest": "a CSV file or .parquet table with file_path and pinned_sha256",
     "warehouse": "the warehouse folder inside the output of a build",
+    "statement": "a query such as: SELECT * FROM mart_executive_summary",
     "data": "the folder that holds the input tables",
     "output": "where to write",
 }
@@ -177,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     add(bundle, "warehouse", "output")
     command = add(review, "warehouse", "output")
     command.add_argument("--min-segment-loans", type=int, default=MIN_SEGMENT_LOANS)
+    add(sql, "warehouse", "statement")
     add(screen_feed, "updates", "output")
     command = add(stream, "data", "output", job=list(JOBS))
     command.add_argument("--interval", help='keep running, such as every "5 minutes"')

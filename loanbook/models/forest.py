@@ -26,7 +26,7 @@ class ForestModel:
     trees: RandomForestClassificationModel | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, size: int = 32, depth: int = 7) -> "ForestModel":
+    def fit(cls, examples: DataFrame, size: int = 24, depth: int = 6) -> "ForestModel":
         """Learn from the train period alone.
 
         Equal examples become one weighted row, laid out by their values only. The forest then

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.aggregates import total_over
-from loanbook.functions.columns import named
+from loanbook.functions.columns import named, or_zero
 from loanbook.functions.rates import safe_rate
 from loanbook.models.features import TRAIN, in_period
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.operators.populations import is_graded
 from loanbook.policy import STANDARD_POLICY, Policy
+from loanbook.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -25,17 +25,16 @@ class GradeModel:
     def fit(cls, examples: DataFrame, policy: Policy = STANDARD_POLICY) -> "GradeModel":
         """Learn from the graded loans of the train period; without any, every score is null."""
         counts = named(loans=F.count("*").cast("double"), defaults=F.count_if("is_default"))
-        grades = in_period(examples, TRAIN).where(is_graded()).groupBy("grade").agg(*counts)
-        loans, defaults = total_over("loans"), total_over("defaults")
+        graded = in_period(examples, TRAIN).where(is_graded())
+        grades = materialize(graded.groupBy("grade").agg(*counts))
+        loans, defaults = grades.agg(or_zero(F.sum("loans")), or_zero(F.sum("defaults"))).first()
         weight = policy.pd_smoothing_observations
         # A single division, so that grades whose rates are equal tie exactly when ranked.
         rate = safe_rate(
             F.col("defaults") * loans + weight * defaults, (F.col("loans") + weight) * loans
         )
-        rates = broadcast_if_small(
-            grades.select("grade", *named(pd=rate, overall_rate=defaults / loans))
-        )
-        return cls(rates.drop("overall_rate"), rates.agg(F.max("overall_rate")).first()[0])
+        rates = broadcast_if_small(grades.select("grade", rate.alias("pd")))
+        return cls(rates, defaults / loans if loans else None)
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add ``pd`` to loans."""

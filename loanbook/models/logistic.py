@@ -25,6 +25,8 @@ from loanbook.storage import files
 
 # The ridge penalty on standardised coefficients, in loans: it matters only in a small book.
 _PENALTY_IN_LOANS = 30
+# Settles the coefficients to about four digits, in half the passes of Spark's default.
+_TOLERANCE = 1e-4
 _ALMOST_CERTAIN = 1 - 1e-12
 
 
@@ -44,7 +46,7 @@ def _base_log_odds(outcomes: Outcomes) -> float:
 def _regress(examples: DataFrame, vector: Column, penalty: float) -> list[float]:
     """The intercept and coefficients of a logistic regression of ``is_default`` on a vector."""
     data = examples.select(*named(features=vector, label=F.col("is_default").cast("double")))
-    fitted = LogisticRegression(regParam=penalty).fit(data)
+    fitted = LogisticRegression(regParam=penalty, tol=_TOLERANCE).fit(data)
     return [round(float(value), DECIMALS) for value in (fitted.intercept, *fitted.coefficients)]
 
 

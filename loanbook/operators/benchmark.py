@@ -1,6 +1,6 @@
 """Probability of default (PD) and loss given default (LGD) per grade, from matured history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +25,29 @@ def _history(among: Column) -> list[Column]:
     )
 
 
+def pooled_priors(total: Callable[[str], Column], fallback_lgd: Column) -> Column:
+    """A struct of the PD and LGD of a whole history, given how to ``total`` its columns."""
+    lgd = F.coalesce(safe_rate(total(_LOSS), total(_SHORTFALL)), fallback_lgd)
+    pd = safe_rate(total("defaults"), total("reference_loans"))
+    return F.struct(*named(overall_pd=pd, overall_lgd=lgd))
+
+
+def smooth_grades(
+    grades: DataFrame, priors: Column, pd_weight: Column, lgd_weight: Column
+) -> DataFrame:
+    """Add benchmarks, and the :func:`pooled_priors` behind them, to each grade's history."""
+    benchmarks = named(
+        benchmark_pd=smoothed_rate("defaults", "reference_loans", "priors.overall_pd", pd_weight),
+        benchmark_lgd=smoothed_rate(_LOSS, _SHORTFALL, "priors.overall_lgd", lgd_weight),
+    )
+    return grades.withColumn("priors", priors).select(*grades.columns, *benchmarks, "priors.*")
+
+
 def portfolio_priors(loans: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """One row with the PD and LGD that all grades are pulled toward, and the totals behind them."""
-    priors = {
-        "overall_pd": safe_rate("defaults", "reference_loans"),
-        "overall_lgd": F.coalesce(safe_rate(_LOSS, _SHORTFALL), F.lit(policy.fallback_lgd)),
-    }
-    return benchmark_loans(loans).agg(*_history(F.lit(True))).withColumns(priors)
+    history = benchmark_loans(loans).agg(*_history(F.lit(True)))
+    priors = pooled_priors(F.col, F.lit(policy.fallback_lgd))
+    return history.withColumn("priors", priors).select(*history.columns, "priors.*")
 
 
 def grade_risk_benchmark(loans: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -44,36 +60,12 @@ def grade_risk_benchmark(loans: DataFrame, policy: Policy = STANDARD_POLICY) ->
     )
     return smooth_grades(
         grades,
-        fallback_lgd=F.lit(policy.fallback_lgd),
+        priors=pooled_priors(total_over, F.lit(policy.fallback_lgd)),
         pd_weight=F.lit(policy.pd_smoothing_observations),
         lgd_weight=F.lit(policy.lgd_smoothing_exposure),
     )
 
 
-def smooth_grades(
-    grades: DataFrame,
-    fallback_lgd: Column,
-    pd_weight: Column,
-    lgd_weight: Column,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Add benchmarks to one row of history per grade, separately for each ``within`` group."""
-
-    def pooled(events: str, base: str) -> Column:
-        return safe_rate(total_over(events, *within), total_over(base, *within))
-
-    overall_pd = pooled("defaults", "reference_loans")
-    overall_lgd = F.coalesce(pooled(_LOSS, _SHORTFALL), fallback_lgd)
-    return grades.withColumns(
-        {
-            "benchmark_pd": smoothed_rate("defaults", "reference_loans", overall_pd, pd_weight),
-            "benchmark_lgd": smoothed_rate(_LOSS, _SHORTFALL, overall_lgd, lgd_weight),
-            "overall_pd": overall_pd,
-            "overall_lgd": overall_lgd,
-        }
-    )
-
-
 def benchmark_rates(benchmark: DataFrame) -> DataFrame:
     """Just the columns of a benchmark that scoring needs."""
     return benchmark.select("grade", "benchmark_pd", "benchmark_lgd")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.bands import BANDS
 from loanbook.functions.columns import compiled_apart, named, or_zero
 from loanbook.functions.dates import calendar_months
-from loanbook.operators.ordering import number_rows
+from loanbook.operators.numbering import number_rows
 from loanbook.policy import STANDARD_POLICY, Policy
 from loanbook.schema import LOAN_COLUMNS, require_columns, typed_fields, typed_record
 

@@ -11,15 +11,20 @@ from loanbook.storage.scratch import materialize
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def fits_in_broadcast(materialized: DataFrame) -> bool:
+    """Measure a table that has been computed already, by the size of its rows as JSON."""
+    size = or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return materialized.agg(size).first()[0] <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a lookup table, measure it, and mark it for broadcast only if it fits.
 
     Adaptive execution alone learns the size only after it has shuffled the other, loan-level
     side. A lookup over the limit is joined by shuffle, where Spark splits any hot key.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
-    return F.broadcast(lookup) if size <= limit_bytes else lookup
+    return F.broadcast(lookup) if fits_in_broadcast(lookup) else lookup
 
 
 def join_null_safe(

@@ -61,26 +61,6 @@ def _carry_over(slices: DataFrame, within: Sequence[str], measures: Sequence[str
     )
 
 
-def number_rows(rows: DataFrame, position: str, name: str) -> DataFrame:
-    """Number rows from 1, without gaps, by a unique whole-number column that may have gaps.
-
-    The positions in use are gathered into one bitmap per 64, from that column alone. A row's
-    number is then the count of set bits up to its own, so the rows themselves are never sorted,
-    and are shuffled only if the bitmaps are too many to broadcast.
-    """
-    bit = F.pmod(position, 64).cast("int")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    placed = rows.withColumn("_word", F.shiftright(position, 6))
-    words = placed.groupBy("_word").agg(F.bit_or(own_bit).alias("_used"))
-    words = running_totals(words, ["_word"], {"rows": F.bit_count("_used")}).drop("total_rows")
-    from_here_on = F.bit_count(F.call_function("shiftrightunsigned", F.col("_used"), bit))
-    return (
-        placed.join(broadcast_if_small(words), "_word")
-        .withColumn(name, F.col("running_rows") - from_here_on + 1)
-        .drop("_word", "_used", "running_rows")
-    )
-
-
 def place_at_percent(count: ColumnOrName, percent: Column | int) -> Column:
     """``percent`` of ``count``, rounded up, in whole-number arithmetic."""
     return F.call_function("div", as_column(count) * percent + 99, F.lit(100))

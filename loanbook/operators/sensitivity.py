@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions.aggregates import sum_if
+from loanbook.functions.aggregates import sum_if, total_over
 from loanbook.functions.columns import broken_rules, named, or_zero
 from loanbook.functions.rates import expected_loss, percentage_point_change, safe_rate, stressed_pd
-from loanbook.operators.benchmark import smooth_grades
+from loanbook.operators.benchmark import pooled_priors, smooth_grades
 from loanbook.operators.fact import unpaid_principal
 from loanbook.operators.populations import is_graded
 from loanbook.operators.scenarios import for_each_scenario
@@ -134,4 +134,6 @@ def _benchmarks_by_policy(loans: DataFrame, policies: DataFrame) -> DataFrame:
         .groupBy("policy_key", *settings, "grade")
         .agg(*[or_zero(sum_if(*part)).alias(name) for name, part in parts.items()])
     )
-    return smooth_grades(grades, *map(F.col, settings), within=["policy_key"])
+    fallback_lgd, pd_weight, lgd_weight = map(F.col, settings)
+    priors = pooled_priors(lambda column: total_over(column, "policy_key"), fallback_lgd)
+    return smooth_grades(grades, priors, pd_weight, lgd_weight)

@@ -32,23 +32,23 @@ def reconciliation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_mart_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the published CSV extracts; none if a check has failed."""
-    return _release(spark, data_dir, "extracts").extract_rows().drop("values")
+    return _release(spark, data_dir, "extracts").rows("extracts").drop("values")
 
 
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published breakdowns tied back to the loans, with what each leaves out."""
-    extracts = _release(spark, data_dir, "extracts").extract_rows()
+    extracts = _release(spark, data_dir, "extracts").rows("extracts")
     return reconcile_extracts(extracts, read_loans(spark, data_dir))
 
 
 def dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the published JSON document; none unless all checks have passed."""
-    return _release(spark, data_dir, "bundle").bundle_rows()
+    return _release(spark, data_dir, "bundle").rows("bundle")
 
 
 def executive_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the written credit review, with the statement that shows it."""
-    return _release(spark, data_dir, "review").review_figures()
+    return _release(spark, data_dir, "review").rows("review")
 
 
 def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:

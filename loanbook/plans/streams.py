@@ -6,7 +6,6 @@ from loanbook.session import default_settings
 from loanbook.storage.scratch import scratch_folder
 from loanbook.streaming.book import CurrentLoans, StatusHistory
 from loanbook.streaming.book_marts import OpenBookMonitor, SegmentLosses
-from loanbook.streaming.catalog import open_job
 from loanbook.streaming.extract import LoanIngest, VintageMonitor
 from loanbook.streaming.feed import ArrearsEpisodes, ChargeOffWindows, FeedControls, UpdateScoring
 from loanbook.streaming.file_intake import FileIntake
@@ -16,7 +15,7 @@ from loanbook.streaming.sources import replay_table
 
 
 def _backfill(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
-    job = open_job(spark, kind, data_dir, scratch_folder(spark, "stream"))
+    job = kind.from_tables(spark, data_dir, scratch_folder(spark, "stream"))
     # Stream state is saved per shuffle partition, and Spark cannot merge those when they are small.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, one_per_core):

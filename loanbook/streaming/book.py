@@ -8,7 +8,7 @@ from abc import abstractmethod
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.parsing import is_blank
@@ -23,7 +23,9 @@ from loanbook.operators.versions import (
     update_versions,
     version_order,
 )
+from loanbook.policy import STANDARD_POLICY, Policy
 from loanbook.schema import LOAN_COLUMNS
+from loanbook.sources.tables import read_table
 from loanbook.storage.concurrent import run_together
 from loanbook.storage.keyed import KeyedTable
 from loanbook.storage.store import Version
@@ -35,6 +37,12 @@ class BookJob(VersionedJob):
 
     source = "loan_updates"
 
+    @classmethod
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, folder: str, policy: Policy = STANDARD_POLICY
+    ) -> Self:
+        return cls(spark, folder, policy).load(read_table(spark, data_dir, "raw_loans"))
+
     @cached_property
     def loans(self) -> KeyedTable:
         return KeyedTable(self.store, "loans", key="loan_id")

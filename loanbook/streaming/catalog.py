@@ -1,14 +1,6 @@
-"""The stream jobs by name, each set up from the tables of a data folder."""
+"""The stream jobs by name."""
 
-from pyspark.sql import SparkSession
-
-from loanbook.operators.benchmark import grade_risk_benchmark
-from loanbook.operators.fact import classify_loans
-from loanbook.operators.scenarios import scenarios_from_table
-from loanbook.operators.what_if import scope_lookup
-from loanbook.policy import STANDARD_POLICY, Policy
-from loanbook.sources.tables import read_table
-from loanbook.streaming.book import BookJob, CurrentLoans, StatusHistory
+from loanbook.streaming.book import CurrentLoans, StatusHistory
 from loanbook.streaming.book_marts import OpenBookMonitor, SegmentLosses
 from loanbook.streaming.extract import LoanIngest, VintageMonitor
 from loanbook.streaming.feed import ArrearsEpisodes, ChargeOffWindows, FeedControls, UpdateScoring
@@ -31,25 +23,3 @@ JOBS: dict[str, type[StreamJob]] = {
     "saved-scenarios": SavedScenarios,
     "scenario-pricing": ScenarioPricing,
 }
-
-
-def open_job(
-    spark: SparkSession,
-    kind: type[StreamJob],
-    data_dir: str,
-    folder: str,
-    policy: Policy = STANDARD_POLICY,
-) -> StreamJob:
-    """A job that is ready to start, with whatever it needs from the extract in ``data_dir``."""
-    if kind is UpdateScoring or kind is ScenarioPricing:
-        loans = classify_loans(read_table(spark, data_dir, "raw_loans"), policy)
-        benchmark = grade_risk_benchmark(loans, policy)
-        if kind is ScenarioPricing:
-            return ScenarioPricing(spark, folder, scope_lookup(loans, benchmark))
-        scenarios = scenarios_from_table(read_table(spark, data_dir, "stress_scenarios"))
-        return UpdateScoring(spark, folder, benchmark, scenarios, policy)
-
-    job = kind(spark, folder, policy)
-    if isinstance(job, BookJob):
-        job.load(read_table(spark, data_dir, "raw_loans"))
-    return job

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import named, or_zero
 from loanbook.functions.dates import utc_day
 from loanbook.functions.rates import safe_rate
+from loanbook.operators.benchmark import grade_risk_benchmark
 from loanbook.operators.expected_loss import benchmark_lookup, score_open_loans
 from loanbook.operators.fact import classify_loans, is_cash_break
 from loanbook.operators.feed import delay_days
 from loanbook.operators.populations import open_loans
+from loanbook.operators.scenarios import scenarios_from_table
 from loanbook.policy import DEFAULT, DELINQUENT, STANDARD_POLICY, Policy, Scenario
+from loanbook.sources.tables import read_table
 from loanbook.storage.keyed import KeyedTable
 from loanbook.storage.store import Version
 from loanbook.streaming.job import VersionedJob
@@ -111,6 +115,14 @@ class UpdateScoring(FeedJob):
         self._lookup = benchmark_lookup(benchmark)
         self._scenarios = scenarios
 
+    @classmethod
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, folder: str, policy: Policy = STANDARD_POLICY
+    ) -> Self:
+        loans = classify_loans(read_table(spark, data_dir, "raw_loans"), policy)
+        scenarios = scenarios_from_table(read_table(spark, data_dir, "stress_scenarios"))
+        return cls(spark, folder, grade_risk_benchmark(loans, policy), scenarios, policy)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         fields = ("grade", "is_open_book", "is_default_strict", "outstanding_principal")
         scorable = open_loans(self.classify(stream), graded=True)

@@ -1,7 +1,7 @@
 """What every stream job shares: one folder, one commit per batch, and safe restarts."""
 
 from abc import ABC, abstractmethod
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,6 +35,13 @@ class StreamJob(ABC):
         self.folder = folder
         self.policy = policy
 
+    @classmethod
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, folder: str, policy: Policy = STANDARD_POLICY
+    ) -> Self:
+        """A job that is ready to start, with whatever it needs from the tables in ``data_dir``."""
+        return cls(spark, folder, policy)
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The streaming query, short of its checkpoint and trigger."""

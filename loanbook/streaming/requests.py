@@ -1,16 +1,22 @@
 """Jobs on users' what-if requests. An invalid request is recorded and never stops the stream."""
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.operators.benchmark import grade_risk_benchmark
+from loanbook.operators.fact import classify_loans
 from loanbook.operators.what_if import (
     answer_requests,
     as_revisions,
     current_revisions,
     merge_revisions,
     rejection_reason,
+    scope_lookup,
 )
+from loanbook.policy import STANDARD_POLICY, Policy
+from loanbook.sources.tables import read_table
 from loanbook.storage.keyed import KeyedTable
 from loanbook.storage.store import Version
 from loanbook.streaming.job import VersionedJob
@@ -57,6 +63,13 @@ class ScenarioPricing(VersionedJob):
         super().__init__(spark, folder)
         self._scopes = scopes
 
+    @classmethod
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, folder: str, policy: Policy = STANDARD_POLICY
+    ) -> Self:
+        loans = classify_loans(read_table(spark, data_dir, "raw_loans"), policy)
+        return cls(spark, folder, scope_lookup(loans, grade_risk_benchmark(loans, policy)))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream.drop("submitted_at", "scenario_name"))
 

@@ -75,6 +75,11 @@ class Build:
     def mart(self, name: str) -> DataFrame:
         return self.table(MARTS[name].table)
 
+    def create_views(self) -> None:
+        """Make all fourteen tables available to ``spark.sql`` under their names."""
+        for name in TABLES:
+            self.table(name).createOrReplaceTempView(name)
+
     @cached_property
     def policy(self) -> Policy:
         """The policy that the tables were built under."""

@@ -38,8 +38,8 @@ BUNDLE_TABLES = {
 }
 
 
-def export_bundle(build: Build, path: str) -> None:
-    """Write the document, with sorted keys and explicit nulls.
+def export_bundle(build: Build, path: str) -> DataFrame:
+    """Write the document, with sorted keys and explicit nulls, and return its rows as read back.
 
     It is refused unless every check has passed, every number is finite and every mart is small.
     """
@@ -64,6 +64,7 @@ def export_bundle(build: Build, path: str) -> None:
     }
     writer = tables.select(*_members(document)).coalesce(1).write
     publish_file(build.spark, path, writer.option("ignoreNullFields", "false").json)
+    return read_bundle(build.spark, path)
 
 
 def _members(document: Mapping[str, object]) -> list[Column]:

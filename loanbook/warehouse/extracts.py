@@ -42,10 +42,14 @@ _COVERAGE = {
 }
 
 
-def export_extracts(build: Build, folder: str) -> None:
-    """Write each mart as one ordered ``<name>.csv``; nothing at all if a check has failed."""
+def export_extracts(build: Build, folder: str) -> DataFrame:
+    """Write each mart as one ordered ``<name>.csv``, and return the rows as they read back.
+
+    Nothing at all is written if a check has failed.
+    """
     build.require_no_failed_check("CSV extracts")
     run_together(build.spark, [partial(_export, build, mart, folder) for mart in MARTS.values()])
+    return read_extracts(build.spark, folder)
 
 
 def _export(build: Build, mart: Mart, folder: str) -> None:
@@ -93,15 +97,11 @@ def reconcile_extracts(extracts: DataFrame, loans: DataFrame) -> DataFrame:
     exposure = first_of(
         "exposure", "funded_exposure", "outstanding_exposure", "exposure_at_default"
     )
+    breakdown = first_of("population_scope", "segment_type", "scenario_key")
+    covers = F.coalesce(first_of("population_scope", "segment_type"), F.lit("scenario"))
     published = (
         extracts.where(F.col("extract_name").isin(*_COVERAGE))
-        .groupBy(
-            "extract_name",
-            first_of("population_scope", "segment_type", "scenario_key").alias("breakdown"),
-            F.coalesce(first_of("population_scope", "segment_type"), F.lit("scenario")).alias(
-                "covers"
-            ),
-        )
+        .groupBy("extract_name", *named(breakdown=breakdown, covers=covers))
         .agg(
             F.sum(first_of("loans").try_cast("long")).alias("extract_loans"),
             F.sum(exposure.try_cast("double")).alias("extract_exposure"),

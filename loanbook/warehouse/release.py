@@ -1,8 +1,9 @@
 """Whole runs, from a source to everything that the checks allow to be published."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,27 +20,27 @@ from loanbook.policy import (
 from loanbook.sources.large_csv import read_extract
 from loanbook.sources.tables import is_table_path, read_extract_table
 from loanbook.warehouse.build import Build, build_warehouse
-from loanbook.warehouse.bundle import BUNDLE_ROWS, export_bundle, read_bundle
-from loanbook.warehouse.extracts import EXTRACT_ROWS, export_extracts, read_extracts
+from loanbook.warehouse.bundle import BUNDLE_ROWS, export_bundle
+from loanbook.warehouse.extracts import EXTRACT_ROWS, export_extracts
 from loanbook.warehouse.intake import RawLoanTable
 from loanbook.warehouse.review import REVIEW_FIGURES, write_review
 
 log = logging.getLogger(__name__)
 
-# Where each part of a release lies inside its output folder.
-LAYOUT = {
-    "raw": "raw",
-    "warehouse": "warehouse",
-    "extracts": "extracts",
-    "review": "executive_review.md",
-    "bundle": "dashboard.json",
-}
-_PUBLISHERS = {"extracts": export_extracts, "review": write_review, "bundle": export_bundle}
-OUTPUTS = tuple(_PUBLISHERS)
 
+class Output(NamedTuple):
+    """Something a release publishes: its name in the output folder, and how it is written."""
+
+    file_name: str
+    write: Callable[[Build, str], DataFrame]
+    row_schema: str
 
-def location(folder: str, part: str) -> str:
-    return f"{folder}/{LAYOUT[part]}"
+
+OUTPUTS = {
+    "extracts": Output("extracts", export_extracts, EXTRACT_ROWS),
+    "review": Output("executive_review.md", write_review, REVIEW_FIGURES),
+    "bundle": Output("dashboard.json", export_bundle, BUNDLE_ROWS),
+}
 
 
 @dataclass
@@ -48,13 +49,16 @@ class Release:
 
     build: Build
     folder: str
-    written: dict[str, DataFrame | None] = field(default_factory=dict)
+    written: dict[str, DataFrame] = field(default_factory=dict)
     blocked: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
+    def path(self, output: str) -> str:
+        return f"{self.folder}/{OUTPUTS[output].file_name}"
+
     def publish(self, output: str) -> None:
         """Write one output if its gate allows; otherwise the earlier one stays as it is."""
         try:
-            self.written[output] = _PUBLISHERS[output](self.build, location(self.folder, output))
+            self.written[output] = OUTPUTS[output].write(self.build, self.path(output))
         except PublicationBlocked as refusal:
             log.warning("%s", refusal)
             self.blocked[output] = refusal.reasons
@@ -64,26 +68,16 @@ class Release:
             reasons = sorted({reason for reasons in self.blocked.values() for reason in reasons})
             raise PublicationBlocked(", ".join(self.blocked), reasons)
 
-    def extract_rows(self) -> DataFrame:
-        """The rows of the CSV extracts that this run wrote, read back."""
-        if "extracts" not in self.written:
-            return self._no_rows(EXTRACT_ROWS)
-        return read_extracts(self.build.spark, location(self.folder, "extracts"))
-
-    def bundle_rows(self) -> DataFrame:
-        """The rows of the bundle that this run wrote, read back."""
-        if "bundle" not in self.written:
-            return self._no_rows(BUNDLE_ROWS)
-        return read_bundle(self.build.spark, location(self.folder, "bundle"))
-
-    def review_figures(self) -> DataFrame:
-        """The figures of the review that this run wrote."""
-        return self.written["review"] if "review" in self.written else self._no_rows(REVIEW_FIGURES)
+    def rows(self, output: str) -> DataFrame:
+        """The rows or figures that this run published in an output; none if it was blocked."""
+        if output in self.written:
+            return self.written[output]
+        return self.build.spark.createDataFrame([], OUTPUTS[output].row_schema).limit(0)
 
     def inventory(self) -> DataFrame:
         """Each table's stored rows, and the rows of its CSV extract if this run wrote one."""
         table_name = F.concat(F.lit("mart_"), "extract_name").alias("table_name")
-        exported = self.extract_rows().groupBy(table_name).count()
+        exported = self.rows("extracts").groupBy(table_name).count()
         has_extract = F.col("table_name").startswith("mart_") & F.lit("extracts" in self.written)
         return (
             self.build.row_counts()
@@ -92,9 +86,6 @@ class Release:
             .drop("count")
         )
 
-    def _no_rows(self, schema: str) -> DataFrame:
-        return self.build.spark.createDataFrame([], schema).limit(0)
-
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:
     """An all-text extract: a table if the path ends in ``.parquet``, otherwise headered CSV."""
@@ -108,10 +99,10 @@ def release(
     folder: str,
     policy: Policy = STANDARD_POLICY,
     scenarios: Sequence[Scenario] = STANDARD_SCENARIOS,
-    outputs: Collection[str] = OUTPUTS,
+    outputs: Collection[str] = tuple(OUTPUTS),
 ) -> Release:
     """Build the warehouse in an output folder and publish what the checks allow."""
-    build = build_warehouse(records, location(folder, "warehouse"), policy, scenarios)
+    build = build_warehouse(records, f"{folder}/warehouse", policy, scenarios)
     result = Release(build, folder)
     for output in outputs:
         result.publish(output)
@@ -130,6 +121,6 @@ def release_from_files(
     are parsed anew.
     """
     require_comparable(scenarios)
-    raw = RawLoanTable(files.sparkSession, location(folder, "raw"))
+    raw = RawLoanTable(files.sparkSession, f"{folder}/raw")
     raw.ingest(files, keep_others=False)
     return release(raw.as_extract(), folder, policy, scenarios), raw.rejected()

@@ -7,6 +7,7 @@ import pytest
 
 from loanbook.cli import main
 from loanbook.schema import LOAN_COLUMNS
+from loanbook.storage.store import Store
 from loanbook.streaming.feed import FeedControls
 from tests.builders import csv_bytes, land, loan, six_loans, update
 
@@ -63,6 +64,8 @@ def test_build_from_csv_and_publish_later(command, source, tmp_path):
 
     code, checks, _ = command("reconcile", warehouse)
     assert (code, [check["passed"] for check in checks]) == (0, [True] * 6)
+    open_loans = "SELECT count(*) AS n FROM fact_loan WHERE is_open_book"
+    assert command("sql", warehouse, open_loans)[:2] == (0, [{"n": 3}])
     assert command("extracts", warehouse, tmp_path / "csv")[0] == 0
     assert len(list((tmp_path / "csv").iterdir())) == 11
     assert command("review", warehouse, tmp_path / "review.md", "--min-segment-loans", 1)[0] == 0
@@ -94,6 +97,21 @@ def test_stream_takes_in_only_new_files(spark, command, tmp_path):
     assert command("screen-feed", feed, tmp_path / "screened")[0] == 0
 
 
-def test_query(command, sample_dir):
+def test_fact(spark, command, source, tmp_path):
+    for _ in range(2):
+        assert command("fact", source, tmp_path / "fact")[0] == 0
+    assert Store(spark, str(tmp_path / "fact")).latest().read("fact_loan").count() == 6
+
+
+def test_train(command, messy_dir, tmp_path):
+    code, rows, _ = command("train", f"{messy_dir}/raw_loans.parquet", tmp_path)
+    assert (code, len(rows)) == (0, 9 + 4)
+    assert (tmp_path / "logistic" / "calibration.json").exists()
+
+
+def test_query(command, sample_dir, tmp_path):
     code, (funnel,), _ = command("query", "population_funnel", sample_dir)
     assert (code, funnel["raw_rows"]) == (0, 15_000)
+    settings = tmp_path / "settings.toml"
+    settings.write_text("fallback_lgd = 0.5")
+    assert command("--settings", settings, "query", "population_funnel", sample_dir)[0] == 1

@@ -4,21 +4,62 @@ import random
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook.operators import joins
 from loanbook.operators.joins import broadcast_if_small, join_null_safe, side_by_side
-from loanbook.operators.ordering import number_rows, running_totals
+from loanbook.operators.numbering import number_rows
+from loanbook.operators.ordering import running_totals
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-def test_rows_are_numbered_by_position_whatever_the_gaps(spark):
+@pytest.fixture
+def broadcast_limit(configure, monkeypatch):
+    """Set the size up to which a lookup is broadcast, and let Spark broadcast nothing else."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    return lambda size: monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", size)
+
+
+def scattered_positions():
     rng = random.Random(0)
     positions = [-(2**63), 2**63 - 1, 2**40, *range(-70, 200), *rng.sample(range(200, 10**6), 900)]
     rng.shuffle(positions)
-    numbered = number_rows(spark.createDataFrame(pa.table({"at": positions})), "at", "number")
-    assert dict(numbered.collect()) == {at: n for n, at in enumerate(sorted(positions), 1)}
+    return positions
+
+
+def assert_numbered_in_order(numbered):
+    expected = {at: number for number, at in enumerate(sorted(scattered_positions()), 1)}
+    assert dict(numbered.collect()) == expected
+
+
+def executed_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_rows_are_numbered_by_position_whatever_the_gaps(spark, broadcast_limit, limit):
+    broadcast_limit(limit)
+    rows = spark.createDataFrame(pa.table({"at": scattered_positions()}))
+    assert_numbered_in_order(number_rows(rows, "at", "number"))
+
+
+@pytest.mark.parametrize("layout", ["runs", "interleaved", "one swap"])
+def test_only_files_in_disorder_are_shuffled(spark, tmp_path, broadcast_limit, layout):
+    broadcast_limit(2_000)
+    at = sorted(scattered_positions())
+    files = {
+        "runs": [at[700:], at[:300], at[300:700]],
+        "interleaved": [at[0::2], at[1::2]],
+        "one swap": [[*at[:5], at[6], at[5], *at[7:]]],
+    }[layout]
+    for number, positions in enumerate(files):
+        pq.write_table(pa.table({"at": positions}), tmp_path / f"{number}.parquet", 100)
+    numbered = number_rows(spark.read.parquet(str(tmp_path)), "at", "number")
+    assert_numbered_in_order(numbered)
+    assert ("hashpartitioning" in executed_plan(numbered)) == (layout != "runs")
 
 
 def test_running_totals_span_slices_and_restart_in_each_group(spark):
@@ -36,11 +77,11 @@ def test_running_totals_span_slices_and_restart_in_each_group(spark):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
-def test_a_lookup_is_broadcast_only_within_its_limit(spark, configure, limit, is_broadcast):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    joined = spark.range(1_000).join(broadcast_if_small(spark.range(50), limit), "id")
+def test_a_lookup_is_broadcast_only_within_its_limit(spark, broadcast_limit, limit, is_broadcast):
+    broadcast_limit(limit)
+    joined = spark.range(1_000).join(broadcast_if_small(spark.range(50)), "id")
     assert len(joined.collect()) == 50
-    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert ("Broadcast" in executed_plan(joined)) == is_broadcast
 
 
 def test_null_keys_match_each_other(spark):

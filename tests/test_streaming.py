@@ -10,7 +10,6 @@ from loanbook.schema import LOAN_COLUMNS
 from loanbook.sources.tables import read_table
 from loanbook.streaming.book import CurrentLoans, StatusHistory
 from loanbook.streaming.book_marts import OpenBookMonitor, SegmentLosses
-from loanbook.streaming.catalog import open_job
 from loanbook.streaming.extract import LoanIngest, VintageMonitor
 from loanbook.streaming.feed import ArrearsEpisodes, ChargeOffWindows, FeedControls, UpdateScoring
 from loanbook.streaming.file_intake import FileIntake
@@ -64,7 +63,7 @@ def test_a_job_resumes_from_a_stop_before_and_after_its_commit(
     spark, messy_dir, tmp_path, deliver, kind
 ):
     def reopen():
-        return open_job(spark, kind, messy_dir, str(tmp_path / "job"))
+        return kind.from_tables(spark, messy_dir, str(tmp_path / "job"))
 
     rows = messy_tables()[kind.source]
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):

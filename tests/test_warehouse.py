@@ -20,7 +20,7 @@ from loanbook.warehouse.build import FACT, TABLES, Build, build_warehouse
 from loanbook.warehouse.bundle import BUNDLE_TABLES
 from loanbook.warehouse.extracts import export_extracts, read_extracts, reconcile_extracts
 from loanbook.warehouse.marts import MARTS
-from loanbook.warehouse.release import location, release, release_from_files
+from loanbook.warehouse.release import OUTPUTS, release, release_from_files
 from loanbook.warehouse.review import write_review
 from tests.builders import csv_bytes, delivery, frame, loan, six_loans, write_tables
 from tests.compare import assert_same_rows, by_key, dicts, is_close, sql_rows
@@ -34,7 +34,7 @@ def sample(spark, sample_dir, tmp_path_factory):
 
 
 def published(result, part):
-    return Path(location(result.folder, part))
+    return Path(result.path(part))
 
 
 def published_bytes(result):
@@ -70,7 +70,7 @@ def test_all_fourteen_tables_hold_the_right_rows(sample, sample_dir):
 def test_extracts_parse_back_to_the_marts_in_published_order(sample):
     folder = published(sample, "extracts")
     assert {path.name for path in folder.iterdir()} == {f"{name}.csv" for name in MARTS}
-    read_back = by_key(sample.extract_rows(), "extract_name", "position")
+    read_back = by_key(sample.rows("extracts"), "extract_name", "position")
     for name, mart in MARTS.items():
         rows = in_published_order(name, dicts(sample.build.mart(name)), mart.key)
         with open(folder / f"{name}.csv", newline="", encoding="utf-8") as file:
@@ -115,7 +115,7 @@ def test_the_bundle_holds_every_mart_with_sorted_keys_and_nulls(sample):
         },
     }
     assert len(tables) == 11
-    read_back = by_key(sample.bundle_rows(), "table_key", "position")
+    read_back = by_key(sample.rows("bundle"), "table_key", "position")
     for name, mart in BUNDLE_TABLES.items():
         rows = in_published_order(name, dicts(sample.build.mart(mart.name)), mart.key)
         assert tables[name] == rows
@@ -132,7 +132,7 @@ def test_the_review_shows_every_figure_of_its_sources(sample, sample_dir):
         "top_default_contributor": "purpose",
         "expected_loss_summary": "scenario_key",
     }
-    figures = by_key(sample.review_figures(), "source_query", "item", "metric")
+    figures = by_key(sample.rows("review"), "source_query", "item", "metric")
     partly_shown = {"executive_summary": 6, "credit_economics_summary": 8}
     sources = {source for source, _, _ in figures}
     assert len(sources) == 10
@@ -214,11 +214,9 @@ def test_a_failed_check_leaves_earlier_outputs_untouched(spark, tmp_path):
         second.raise_if_blocked()
     assert not second.written
     assert published_bytes(second) == before
-    for rows in (second.extract_rows(), second.bundle_rows(), second.review_figures()):
-        assert rows.isEmpty()
-    assert second.extract_rows().dtypes == first.extract_rows().dtypes
-    assert second.bundle_rows().dtypes == first.bundle_rows().dtypes
-    assert second.review_figures().dtypes == first.review_figures().dtypes
+    for output in OUTPUTS:
+        assert second.rows(output).isEmpty()
+        assert second.rows(output).dtypes == first.rows(output).dtypes
     inventory = by_key(second.inventory(), "table_name")
     assert inventory[FACT].row_count == 9
     assert [row.extract_rows for row in inventory.values()] == [None] * 14
