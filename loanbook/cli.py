@@ -120,8 +120,13 @@ def screen_feed(spark: SparkSession, args: Namespace, settings: Settings) -> Non
 def stream(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Run or resume a stream job on the files that land in its input table's folder."""
     job = JOBS[args.job].from_tables(spark, args.data, args.output, settings.policy)
-    rows = watch_folder(spark, table_path(args.data, job.source), job.source, args.files_per_batch)
-    job.start(rows, args.interval).awaitTermination()
+    if args.backfill:
+        job.backfill(args.data)
+    else:
+        inbox = table_path(args.data, job.source)
+        rows = watch_folder(spark, inbox, job.source, args.files_per_batch)
+        job.start(rows, args.interval).awaitTermination()
+    print(f"{job.result().count():,} rows in the result")
 
 
 def train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
@@ -189,7 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     add(sql, "warehouse", "statement")
     add(screen_feed, "updates", "output")
     command = add(stream, "data", "output", job=list(JOBS))
-    command.add_argument("--interval", help='keep running, such as every "5 minutes"')
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--interval", help='keep running, such as every "5 minutes"')
+    mode.add_argument("--backfill", action="store_true", help="replay a table that is complete")
     command.add_argument("--files-per-batch", type=int)
     add(train, "extract", "output")
     command = add(query, "data", name=list(QUERIES))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.sources import deliveries, validation
+from loanbook.sources import deliveries, file_controls, validation
 from loanbook.sources.tables import read_table
 from loanbook.storage.scratch import scratch_folder
 from loanbook.warehouse.intake import RawLoanTable
@@ -17,22 +17,22 @@ def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_source_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files against their pinned digests: missing, unannounced, altered or re-sent."""
-    digests = read_table(spark, data_dir, "source_files").withColumn("sha256", validation.digest())
+    digests = read_table(spark, data_dir, "source_files").withColumn("sha256", deliveries.digest())
     return validation.verify_checksums(digests, read_table(spark, data_dir, "source_manifest"))
 
 
 def ingest_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all valid files, loaded into one all-text table."""
     table = RawLoanTable(spark, scratch_folder(spark, "raw"))
-    table.ingest(read_table(spark, data_dir, "source_files"))
+    table.ingest(deliveries.TableDeliveries(read_table(spark, data_dir, "source_files")))
     return table.records()
 
 
 def source_file_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated ids and cash breaks in each file, found before they can block a build."""
-    return deliveries.source_file_controls(read_table(spark, data_dir, "source_files"))
+    return file_controls.source_file_controls(read_table(spark, data_dir, "source_files"))
 
 
 def source_record_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The very records behind those faults, each repeat pointing to its first occurrence."""
-    return deliveries.source_record_exceptions(read_table(spark, data_dir, "source_files"))
+    return file_controls.source_record_exceptions(read_table(spark, data_dir, "source_files"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.plans.inputs import read_loans, read_records, read_scenarios
+from loanbook.sources.deliveries import TableDeliveries
 from loanbook.sources.tables import read_table
 from loanbook.storage.scratch import scratch_folder
 from loanbook.warehouse.extracts import reconcile_extracts
@@ -59,7 +60,7 @@ def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_build_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole run from delivered files: its checks, and what they let it publish."""
     result, _ = release_from_files(
-        read_table(spark, data_dir, "source_files"),
+        TableDeliveries(read_table(spark, data_dir, "source_files")),
         scratch_folder(spark, "release"),
         scenarios=read_scenarios(spark, data_dir),
     )

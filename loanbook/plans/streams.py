@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.session import default_settings
 from loanbook.storage.scratch import scratch_folder
 from loanbook.streaming.book import CurrentLoans, StatusHistory
 from loanbook.streaming.book_marts import OpenBookMonitor, SegmentLosses
@@ -11,15 +10,10 @@ from loanbook.streaming.feed import ArrearsEpisodes, ChargeOffWindows, FeedContr
 from loanbook.streaming.file_intake import FileIntake
 from loanbook.streaming.job import StreamJob
 from loanbook.streaming.requests import SavedScenarios, ScenarioPricing
-from loanbook.streaming.sources import replay_table
 
 
 def _backfill(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
-    job = kind.from_tables(spark, data_dir, scratch_folder(spark, "stream"))
-    # Stream state is saved per shuffle partition, and Spark cannot merge those when they are small.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, one_per_core):
-        return job.run(replay_table(spark, data_dir, job.source))
+    return kind.from_tables(spark, data_dir, scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def merge_loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Use many small generated methods rather than one too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A build or a stream batch generates hundreds of classes; let the next one reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

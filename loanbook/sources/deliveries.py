@@ -1,44 +1,33 @@
-"""Delivered loan files, one per row: ``file_path``, ``delivered_at`` and ``file_bytes``.
+"""Delivered loan files, each read by its own header. One that lacks a column gives no records.
 
-A row holds at most 2 GB. For larger files, see :mod:`loanbook.sources.large_csv`.
+An argument called ``files`` has a row per file, with its ``file_path`` and ``file_bytes``.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.columns import broken_rules, named, or_zero
-from loanbook.operators.fact import classify_loans, is_cash_break
-from loanbook.operators.joins import broadcast_if_small, stack
+from loanbook.errors import InvalidSource
+from loanbook.functions.columns import named
+from loanbook.operators.joins import broadcast_if_small
 from loanbook.sources import csv_syntax
-from loanbook.sources.listing import decode_uri, list_files, relative_to, scan_files
+from loanbook.sources.large_csv import CsvScan
+from loanbook.sources.listing import inspect_files, relative_to
 from loanbook.sources.tables import is_table_path, read_parquet
+from loanbook.storage.files import is_folder
 from loanbook.storage.scratch import materialize
 
 # A file's records are dealt to tasks in runs of 2^10.
 _RUN_BITS = 10
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Deliveries from a table, if the path ends in ``.parquet``, or else from a folder."""
-    if is_table_path(path):
-        return read_parquet(spark, path, "source_files")
-    return read_folder(spark, path)
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as deliveries, named by their path inside it."""
-    filled = scan_files(spark, [folder], "binaryFile").select(
-        *named(uri="_metadata.file_path", delivered_at="modificationTime", file_bytes="content")
-    )
-    # Spark skips files of zero bytes, but they are deliveries that must be reported.
-    empty = list_files(spark, [folder]).join(filled.select("uri"), "uri", "left_anti")
-    return stack([filled, empty.withColumn("file_bytes", F.lit(b""))]).select(
-        relative_to(spark, folder, decode_uri("uri")).alias("file_path"),
-        "delivered_at",
-        "file_bytes",
-    )
+def digest() -> Column:
+    """The SHA-256 of a file's bytes, in lower-case hex."""
+    return F.sha2("file_bytes", 256)
 
 
 def check_headers(files: DataFrame, content: str = "file_bytes") -> DataFrame:
@@ -71,70 +60,71 @@ def loan_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return csv_syntax.pick_loan_columns(numbered, "file_path", *keep, "record_number")
 
 
-def source_file_controls(files: DataFrame) -> DataFrame:
-    """Per valid file, the repeated ids and cash breaks that would fail a build.
+class Deliveries(Protocol):
+    """A set of delivered files, wherever they are kept."""
 
-    A file's shared ids are its distinct ids less those that only it has. Counting it that way
-    takes aggregates alone, however many files an id occurs in.
-    """
-    loan_id = F.col("loan_id")
-    ids = materialize(
-        classify_loans(loan_records(files), keep=["file_path"])
-        .groupBy("file_path", loan_id)
-        .agg(*named(records=F.count("*"), cash_breaks=F.count_if(is_cash_break())))
-    )
-    own_ids = (
-        ids.where(loan_id.isNotNull())
-        .groupBy(loan_id)
-        .agg(*named(files=F.count("*"), file_path=F.min("file_path")))
-        .where(F.col("files") == 1)
-        .select("file_path", F.lit(True).alias("is_own_id"))
-    )
-    valid_files = check_headers(files).where("valid").select("file_path")
-
-    records = or_zero(F.sum("records"))
-    blank_ids = or_zero(F.sum(F.when(loan_id.isNull(), F.col("records"))))
-    faults = {
-        "duplicate_ids": records - blank_ids - F.count(loan_id),
-        "cash_breaks": or_zero(F.sum("cash_breaks")),
-        "ids_in_other_files": F.count(loan_id) - F.count("is_own_id"),
-    }
-    return (
-        stack([ids, own_ids, valid_files])
-        .groupBy("file_path")
-        .agg(*named(records=records, blank_ids=blank_ids, **faults))
-        .withColumn("passed", F.greatest(*faults) == 0)
-    )
+    @property
+    def spark(self) -> SparkSession: ...
 
+    def describe(self) -> DataFrame:
+        """``file_path``, ``sha256``, ``valid`` and ``missing_columns`` of every file."""
 
-def source_record_exceptions(files: DataFrame) -> DataFrame:
-    """The records that would fail a build, so that their senders can correct them.
+    def records(self, only: DataFrame | None = None) -> DataFrame:
+        """Like :func:`loan_records`, for all files or for those whose ``file_path`` is listed."""
 
-    The first record with an id, by path and number, is taken as right; later ones repeat it.
-    """
-    place = F.struct("file_path", "record_number")
-    records = materialize(
-        classify_loans(loan_records(files), keep=["file_path", "record_number"]).select(
-            "file_path", "record_number", "loan_id", is_cash_break().alias("cash_break")
-        )
-    )
-    repeated = (
-        records.dropna(subset="loan_id")
-        .groupBy("loan_id")
-        .agg(*named(original=F.min(place), records=F.count("*")))
-        .where(F.col("records") > 1)
-    )
-    repeats = F.when(F.col("original") != place, F.col("original"))
-    reasons = broken_rules({"cash_break": F.col("cash_break"), "repeated_id": repeats.isNotNull()})
-    return (
-        records.join(broadcast_if_small(repeated), "loan_id", "left")
-        .select(
-            "file_path",
-            "record_number",
-            "loan_id",
-            reasons.alias("reasons"),
-            repeats["file_path"].alias("first_file_path"),
-            repeats["record_number"].alias("first_record_number"),
+
+@dataclass
+class TableDeliveries:
+    """Files held in the rows of a table, and so of at most 2 GB each."""
+
+    files: DataFrame
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.files.sparkSession
+
+    def describe(self) -> DataFrame:
+        checked = check_headers(self.files)
+        return checked.select("file_path", digest().alias("sha256"), "valid", "missing_columns")
+
+    def records(self, only: DataFrame | None = None) -> DataFrame:
+        return loan_records(_among(self.files, only))
+
+
+@dataclass
+class FolderDeliveries:
+    """Files of any size under a folder, named by their path inside it and read in blocks."""
+
+    spark: SparkSession
+    folder: str
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        found = check_headers(inspect_files(self.spark, [self.folder], with_digest=True), "start")
+        name = relative_to(self.spark, self.folder, F.col("file_path"))
+        return materialize(found.withColumn("file_path", name).drop("start"))
+
+    def describe(self) -> DataFrame:
+        return self._files.select("file_path", "sha256", "valid", "missing_columns")
+
+    def records(self, only: DataFrame | None = None) -> DataFrame:
+        layouts = _among(self._files.where("valid"), only).select(
+            "uri", "file_path", *named(positions=csv_syntax.column_positions("header"))
         )
-        .where(F.size("reasons") > 0)
-    )
+        records = CsvScan(self.spark, [self.folder]).records(layouts)
+        return csv_syntax.pick_loan_columns(records, "file_path", "record_number")
+
+
+def _among(files: DataFrame, only: DataFrame | None) -> DataFrame:
+    if only is None:
+        return files
+    return files.join(broadcast_if_small(only.select("file_path")), "file_path", "left_semi")
+
+
+def read_deliveries(spark: SparkSession, path: str) -> Deliveries:
+    """Deliveries from a table, if the path ends in ``.parquet``, or else from a folder."""
+    if is_table_path(path):
+        return TableDeliveries(read_parquet(spark, path, "source_files"))
+    if not is_folder(spark, path):
+        raise InvalidSource(f"{path} is not a folder of delivered files")
+    return FolderDeliveries(spark, path)

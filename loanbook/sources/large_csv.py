@@ -91,20 +91,20 @@ class CsvScan:
     def records(self, per_file: DataFrame | None = None) -> DataFrame:
         """``uri``, ``record_number`` and ``record`` after each header.
 
-        The columns of ``per_file``, which has one row per ``uri``, are carried along.
+        ``per_file`` has one row for each ``uri`` to be read; its columns are carried along.
         """
-        blocks = self._blocks.select(*_BLOCK, "starts_inside", "records_before")
-        key = ["uri", "record_number"]
-        if per_file is not None:
-            blocks = blocks.join(per_file, "uri")
-            key += [name for name in per_file.columns if name != "uri"]
+        per_file = self.files().select("uri") if per_file is None else per_file
+        blocks = self._blocks.select(*_BLOCK, "starts_inside", "records_before").join(
+            per_file.withColumn("is_wanted", F.lit(True)), "uri", "left"
+        )
         recut = F.raise_error("the file split settings changed while a CSV extract was being read")
-        earlier_records = F.coalesce("records_before", recut)
+        number = F.coalesce("records_before", recut) + _in_truth("records") - 1
         lines = (
             self._lines.join(broadcast_if_small(blocks), _BLOCK, "left")
-            .withColumn("record_number", earlier_records + _in_truth("records") - 1)
-            .where(F.col("record_number") > 0)
+            .withColumn("record_number", number)
+            .where(F.when(F.col("record_number") > 0, F.col("is_wanted")))
         )
+        key = [*per_file.columns, "record_number"]
         is_part = _in_truth("continues") | F.col("opens")
         whole = lines.where(~is_part & ~F.col("is_empty")).select(*key, *named(record="line"))
         if not self._may_span_lines:

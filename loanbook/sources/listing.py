@@ -1,8 +1,13 @@
-"""Finding source files under the paths that a user names."""
+"""Finding and inspecting the files under the paths that a user names."""
 
-from collections.abc import Sequence
+import hashlib
+import string
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +15,8 @@ from loanbook.errors import InvalidSource
 from loanbook.functions.columns import ColumnOrName
 from loanbook.storage import files
 
+_READ_BYTES = 4 * 1024 * 1024
+
 
 def scan_files(
     spark: SparkSession, paths: Sequence[str], source_format: str, **options: str
@@ -39,3 +46,37 @@ def decode_uri(uri: ColumnOrName) -> Column:
 def relative_to(spark: SparkSession, folder: str, path: Column) -> Column:
     """The part of a decoded path that lies inside a folder."""
     return F.substr(path, F.lit(len(files.qualify(spark, folder).rstrip("/")) + 2))
+
+
+def inspect_files(spark: SparkSession, paths: Sequence[str], with_digest: bool) -> DataFrame:
+    """Size, time, first bytes and optionally the SHA-256 of every file under some paths.
+
+    A digest cannot be split, so files are spread over tasks and each is streamed by one.
+    """
+
+    def inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for uri in batch["uri"]:
+                yield pd.DataFrame([_inspect_file(uri, with_digest)])
+
+    schema = "uri string, file_size_bytes long, delivered_at timestamp, start binary, sha256 string"
+    uris = list_files(spark, paths).repartition(spark.sparkContext.defaultParallelism, "uri")
+    return uris.mapInPandas(inspect, schema).withColumn("file_path", decode_uri("uri"))
+
+
+def _inspect_file(uri: str, with_digest: bool) -> dict[str, object]:
+    in_ascii = quote(uri, safe=string.punctuation)
+    storage, path = fs.FileSystem.from_uri(in_ascii.replace("s3a://", "s3://", 1))
+    info = storage.get_file_info(path)
+    with storage.open_input_stream(path, compression=None) as stream:
+        start = stream.read(_READ_BYTES)
+        checksum = hashlib.sha256(start)
+        while with_digest and (chunk := stream.read(_READ_BYTES)):
+            checksum.update(chunk)
+    return {
+        "uri": uri,
+        "file_size_bytes": info.size,
+        "delivered_at": info.mtime,
+        "start": start,
+        "sha256": checksum.hexdigest() if with_digest else None,
+    }

@@ -3,13 +3,8 @@
 Files are only read. One bad file never stops the others from being checked.
 """
 
-import hashlib
-import string
-from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from collections.abc import Sequence
 
-import pandas as pd
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,22 +14,16 @@ from loanbook.functions.parsing import is_blank
 from loanbook.operators.joins import broadcast_if_small, stack
 from loanbook.schema import LOAN_COLUMNS, require_columns
 from loanbook.sources import csv_syntax
-from loanbook.sources.deliveries import check_headers
+from loanbook.sources.deliveries import check_headers, digest
 from loanbook.sources.large_csv import CsvScan
-from loanbook.sources.listing import decode_uri, list_files, relative_to, scan_files, text_table
+from loanbook.sources.listing import inspect_files, relative_to, scan_files, text_table
 from loanbook.sources.tables import TABLE_COLUMNS, is_table_path, read_parquet
 from loanbook.storage import files as file_system
 from loanbook.storage.scratch import materialize
 
-_READ_BYTES = 4 * 1024 * 1024
 _FILES_NAMED_IN_ERROR = 100
 
 
-def digest() -> Column:
-    """The SHA-256 of a delivery, in lower-case hex."""
-    return F.sha2("file_bytes", 256)
-
-
 def validate_deliveries(
     files: DataFrame, manifest: DataFrame | None = None, deep: bool = True
 ) -> DataFrame:
@@ -71,40 +60,6 @@ def validate_paths(spark: SparkSession, paths: Sequence[str], deep: bool = False
     return _results(stack([found, absent]))
 
 
-def inspect_files(spark: SparkSession, paths: Sequence[str], with_digest: bool) -> DataFrame:
-    """Size, time, first bytes and optionally the SHA-256 of every file under some paths.
-
-    A digest cannot be split, so files are spread over tasks and each is streamed by one.
-    """
-
-    def inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for uri in batch["uri"]:
-                yield pd.DataFrame([_inspect_file(uri, with_digest)])
-
-    schema = "uri string, file_size_bytes long, delivered_at timestamp, start binary, sha256 string"
-    uris = list_files(spark, paths).repartition(spark.sparkContext.defaultParallelism, "uri")
-    return uris.mapInPandas(inspect, schema).withColumn("file_path", decode_uri("uri"))
-
-
-def _inspect_file(uri: str, with_digest: bool) -> dict[str, object]:
-    in_ascii = quote(uri, safe=string.punctuation)
-    storage, path = fs.FileSystem.from_uri(in_ascii.replace("s3a://", "s3://", 1))
-    info = storage.get_file_info(path)
-    with storage.open_input_stream(path, compression=None) as stream:
-        start = stream.read(_READ_BYTES)
-        checksum = hashlib.sha256(start)
-        while with_digest and (chunk := stream.read(_READ_BYTES)):
-            checksum.update(chunk)
-    return {
-        "uri": uri,
-        "file_size_bytes": info.size,
-        "delivered_at": info.mtime,
-        "start": start,
-        "sha256": checksum.hexdigest() if with_digest else None,
-    }
-
-
 def _results(files: DataFrame) -> DataFrame:
     """The report's columns; a row that has nothing but its path is a file that does not exist."""
     exists, column_count = F.col("header").isNotNull(), F.array_size("header")

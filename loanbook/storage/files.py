@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """A path made absolute, with its scheme."""
     file_system, location = _locate(spark, path)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import named, or_zero
 from loanbook.functions.parsing import parse_number
 from loanbook.operators.joins import broadcast_if_small, stack
-from loanbook.sources.deliveries import check_headers, loan_records
-from loanbook.sources.validation import digest
+from loanbook.sources.deliveries import check_headers, digest, loan_records
 from loanbook.storage.store import Version
 from loanbook.streaming.job import VersionedJob
 

@@ -12,6 +12,7 @@ from loanbook.schema import require_columns
 from loanbook.session import default_settings
 from loanbook.sources.tables import TABLE_COLUMNS
 from loanbook.storage.store import Store, Version
+from loanbook.streaming.sources import replay_table
 
 # State grows with the distinct rows seen, so it lives on disk and only its changes are saved.
 _STATE_SETTINGS = {
@@ -63,6 +64,14 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def backfill(self, data_dir: str) -> DataFrame:
+        """:meth:`run` on the whole of the job's input table, in several batches."""
+        # State is saved per shuffle partition, and Spark cannot merge those when they are small.
+        cores = self.spark.sparkContext.defaultParallelism
+        stream = replay_table(self.spark, data_dir, self.source, f"{self.folder}/replay")
+        with default_settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            return self.run(stream)
+
 
 class VersionedJob(StreamJob):
     """A job that commits all the tables of a batch as one version of a store.

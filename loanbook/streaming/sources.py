@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.errors import InvalidSource
 from loanbook.sources.tables import (
     TABLE_COLUMNS,
     read_parquet,
@@ -12,7 +13,7 @@ from loanbook.sources.tables import (
     table_schema,
 )
 from loanbook.storage import files
-from loanbook.storage.scratch import scratch_folder
+from loanbook.storage.store import Store
 
 REPLAY_BATCHES = 3
 
@@ -25,24 +26,31 @@ def watch_folder(
     A declared schema would read an absent column as nulls, so files that are already there are
     checked first.
     """
+    if not files.is_folder(spark, folder):
+        raise InvalidSource(f"{folder} is not a folder that new files can land in")
     if any(name[0] not in "._" for name in files.list_names(spark, folder)):
         read_parquet(spark, folder, table)
     return _stream(spark, folder, table, files_per_batch)
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, table: str, work_folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream a stored table in about so many batches, to backfill a job.
+    """Stream a stored table in about so many batches.
 
-    The table is read in place. Only one with too few files is first copied into more.
+    The table is read in place. Only one with too few files is first copied into more, once, in
+    ``work_folder``, where a resumed stream finds the same files again.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     file_count = len(rows.inputFiles())
     if file_count < batches:
-        folder = f"{scratch_folder(spark, 'replay')}/{table}"
-        writer = rows.select(*TABLE_COLUMNS[table]).write
-        writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        copies = Store(spark, work_folder)
+        if copies.is_empty():
+            writer = rows.select(*TABLE_COLUMNS[table]).write
+            writer = writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            with copies.new_version() as version:
+                writer.parquet(version.path(table))
+        folder = copies.latest().path(table)
         file_count = sum(name.startswith("part-") for name in files.list_names(spark, folder))
     return _stream(spark, folder, table, max(file_count // batches, 1))
 

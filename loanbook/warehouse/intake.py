@@ -9,8 +9,7 @@ from loanbook.operators.feed import screen_updates
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.operators.ordering import running_totals
 from loanbook.policy import STANDARD_POLICY, Policy
-from loanbook.sources.deliveries import check_headers, loan_records
-from loanbook.sources.validation import digest
+from loanbook.sources.deliveries import Deliveries
 from loanbook.storage.concurrent import run_together
 from loanbook.storage.store import Store
 
@@ -21,7 +20,7 @@ class RawLoanTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._store = Store(spark, folder)
 
-    def ingest(self, files: DataFrame, keep_others: bool = True) -> None:
+    def ingest(self, deliveries: Deliveries, keep_others: bool = True) -> None:
         """Load the valid files that are new or have changed, so a rerun adds nothing twice.
 
         A changed file replaces its earlier records. Without ``keep_others``, files of earlier
@@ -29,16 +28,13 @@ class RawLoanTable:
         """
         with self._store.new_version() as version:
             this_load = F.lit(version.number).alias("load")
-            register = check_headers(files).select(
-                "file_path", digest().alias("sha256"), "valid", "missing_columns", this_load
-            )
+            register, due = deliveries.describe().select("*", this_load), None
             if self._store.is_empty():
                 version.write("files", register)
             else:
                 register = version.write("files", self._with_earlier_loads(register, keep_others))
-                due = register.where(F.col("load") == version.number).select("file_path")
-                files = files.join(broadcast_if_small(due), "file_path", "left_semi")
-            version.write("records", loan_records(files).select("*", this_load))
+                due = register.where(F.col("load") == version.number)
+            version.write("records", deliveries.records(only=due).select("*", this_load))
 
     def _register(self) -> DataFrame:
         return self._store.latest().read("files")

@@ -17,6 +17,7 @@ from loanbook.policy import (
     Scenario,
     require_comparable,
 )
+from loanbook.sources.deliveries import Deliveries
 from loanbook.sources.large_csv import read_extract
 from loanbook.sources.tables import is_table_path, read_extract_table
 from loanbook.warehouse.build import Build, build_warehouse
@@ -110,7 +111,7 @@ def release(
 
 
 def release_from_files(
-    files: DataFrame,
+    deliveries: Deliveries,
     folder: str,
     policy: Policy = STANDARD_POLICY,
     scenarios: Sequence[Scenario] = STANDARD_SCENARIOS,
@@ -121,6 +122,6 @@ def release_from_files(
     are parsed anew.
     """
     require_comparable(scenarios)
-    raw = RawLoanTable(files.sparkSession, f"{folder}/raw")
-    raw.ingest(files, keep_others=False)
+    raw = RawLoanTable(deliveries.spark, f"{folder}/raw")
+    raw.ingest(deliveries, keep_others=False)
     return release(raw.as_extract(), folder, policy, scenarios), raw.rejected()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators.fact import classify_loans
 from loanbook.schema import LOAN_COLUMNS
+from loanbook.sources.deliveries import TableDeliveries
 from loanbook.sources.tables import TABLE_COLUMNS
 
 _ARROW_TYPES = {
@@ -107,6 +108,10 @@ def classified(spark: SparkSession, records: Sequence[dict]) -> DataFrame:
     return classify_loans(frame(spark, "raw_loans", records), keep=["source_pos"])
 
 
+def delivered(spark: SparkSession, *files: dict) -> TableDeliveries:
+    return TableDeliveries(frame(spark, "source_files", files))
+
+
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """A data folder with all the input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

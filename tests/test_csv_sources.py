@@ -13,10 +13,10 @@ from pyspark.errors import PySparkException
 from loanbook.errors import InvalidSource
 from loanbook.schema import LOAN_COLUMNS
 from loanbook.sources import validation
-from loanbook.sources.deliveries import loan_records, read_folder
+from loanbook.sources.deliveries import FolderDeliveries, loan_records
 from loanbook.sources.large_csv import CsvScan, read_extract
 from loanbook.warehouse.intake import RawLoanTable
-from tests.builders import csv_bytes, delivery, frame, loan, six_loans
+from tests.builders import csv_bytes, delivered, delivery, frame, loan, six_loans
 from tests.compare import by_key
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -53,10 +53,15 @@ def write_files(folder, contents):
     return str(folder)
 
 
-def test_delivered_files_are_read_by_their_own_headers(spark):
+@pytest.mark.parametrize("kept_in", ["table", "folder"])
+def test_delivered_files_are_read_by_their_own_headers(spark, tmp_path, configure, kept_in):
+    configure("spark.sql.files.maxPartitionBytes", 30_000)
     contents = {f"{seed}.csv": awkward_file(seed) for seed in range(4)}
-    files = frame(spark, "source_files", [delivery(*file) for file in contents.items()])
-    assert sorted(loan_records(files).collect()) == [
+    if kept_in == "table":
+        files = delivered(spark, *[delivery(*file) for file in contents.items()])
+    else:
+        files = FolderDeliveries(spark, write_files(tmp_path, contents))
+    assert sorted(files.records().collect()) == [
         (name, number, *row)
         for name, content in contents.items()
         for number, row in enumerate(python_reads(content), 1)
@@ -190,8 +195,10 @@ def test_a_wrong_pin_is_named(spark, inbox):
 
 def test_a_folder_is_ingested_once_and_corrected_files_are_taken_later(spark, tmp_path, inbox):
     folder, contents = inbox
-    files = read_folder(spark, folder)
-    assert dict(files.select("file_path", "file_bytes").collect()) == contents
+    files = FolderDeliveries(spark, folder)
+    assert dict(files.describe().select("file_path", "sha256").collect()) == {
+        name: hashlib.sha256(content).hexdigest() for name, content in contents.items()
+    }
 
     table = RawLoanTable(spark, str(tmp_path / "raw"))
     table.ingest(files)
@@ -203,7 +210,7 @@ def test_a_folder_is_ingested_once_and_corrected_files_are_taken_later(spark, tm
     }
 
     write_files(tmp_path / "inbox", {"lacking.csv": csv_bytes([loan(id="late")])})
-    table.ingest(read_folder(spark, folder))
+    table.ingest(FolderDeliveries(spark, folder))
     numbers = dict(table.as_extract().select("source_row_number", "id").collect())
     assert numbers == {**{n: str(n) for n in range(1, 7)}, 7: None, 8: "late"}
 
@@ -212,7 +219,7 @@ def test_a_changed_file_replaces_its_records_and_others_stay_unless_told(spark,
     def ids_after(keep_others=True, **contents):
         loans = {name: [loan(id=digit) for digit in digits] for name, digits in contents.items()}
         files = [delivery(name, csv_bytes(records)) for name, records in loans.items()]
-        table.ingest(frame(spark, "source_files", files), keep_others)
+        table.ingest(delivered(spark, *files), keep_others)
         return "".join(sorted(row.id for row in table.records().collect()))
 
     table = RawLoanTable(spark, str(tmp_path))

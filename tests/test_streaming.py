@@ -14,7 +14,7 @@ from loanbook.streaming.extract import LoanIngest, VintageMonitor
 from loanbook.streaming.feed import ArrearsEpisodes, ChargeOffWindows, FeedControls, UpdateScoring
 from loanbook.streaming.file_intake import FileIntake
 from loanbook.streaming.requests import SavedScenarios, ScenarioPricing
-from loanbook.streaming.sources import replay_table, watch_folder
+from loanbook.streaming.sources import watch_folder
 from loanbook.warehouse.intake import quarantine_updates
 from tests.builders import csv_bytes, delivery, frame, land, loan, request, update
 from tests.compare import assert_same_rows, sql_rows
@@ -86,11 +86,10 @@ def test_a_source_that_lacks_a_column_is_refused(spark, tmp_path):
         watch_folder(spark, str(tmp_path / "inbox"), "raw_loans")
 
 
-def test_a_replayed_table_comes_in_several_batches_each_of_which_is_stored(
-    spark, sample_dir, tmp_path
-):
+def test_a_backfill_stores_several_batches_and_a_rerun_adds_none(spark, sample_dir, tmp_path):
     job = VintageMonitor(spark, str(tmp_path))
-    job.run(replay_table(spark, sample_dir, job.source))
+    for _ in range(2):
+        assert_same_rows(job.backfill(sample_dir), sql_rows(sample_dir, "vintage_performance"))
     totals = [v.read("vintages").groupBy().sum("loans").first()[0] for v in job.store.versions()]
     assert len(totals) >= 3 and totals == sorted(set(totals))
 

@@ -22,7 +22,7 @@ from loanbook.warehouse.extracts import export_extracts, read_extracts, reconcil
 from loanbook.warehouse.marts import MARTS
 from loanbook.warehouse.release import OUTPUTS, release, release_from_files
 from loanbook.warehouse.review import write_review
-from tests.builders import csv_bytes, delivery, frame, loan, six_loans, write_tables
+from tests.builders import csv_bytes, delivered, delivery, frame, loan, six_loans, write_tables
 from tests.compare import assert_same_rows, by_key, dicts, is_close, sql_rows
 
 
@@ -202,14 +202,14 @@ def test_rounding_noise_fails_no_check_on_a_vast_book(spark, tmp_path):
 
 def test_a_failed_check_leaves_earlier_outputs_untouched(spark, tmp_path):
     good = delivery("a.csv", csv_bytes(six_loans()))
-    files = frame(spark, "source_files", [good, delivery("bad.csv", b"id;grade\n")])
+    files = delivered(spark, good, delivery("bad.csv", b"id;grade\n"))
     first, rejected = release_from_files(files, str(tmp_path))
     first.raise_if_blocked()
     assert [row.file_path for row in rejected.collect()] == ["bad.csv"]
     before = published_bytes(first)
 
     faulty = delivery("b.csv", csv_bytes([loan(id="1"), loan(total_pymnt=5), loan()]))
-    second, _ = release_from_files(frame(spark, "source_files", [good, faulty]), str(tmp_path))
+    second, _ = release_from_files(delivered(spark, good, faulty), str(tmp_path))
     with pytest.raises(PublicationBlocked, match="cash_flow_identity, unique_loan_grain"):
         second.raise_if_blocked()
     assert not second.written
