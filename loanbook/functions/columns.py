@@ -28,7 +28,8 @@ def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Col
 
 def broken_rules(rules: Mapping[str, Column]) -> Column:
     """The names of the conditions that are true, in ascending order."""
-    return F.array_compact(F.array(*[F.when(rules[name], name) for name in sorted(rules)]))
+    names = [F.when(rules[name], name).otherwise("") for name in sorted(rules)]
+    return F.array_remove(F.array(*names), "")
 
 
 def compiled_apart(columns: Mapping[str, Column]) -> dict[str, Column]:

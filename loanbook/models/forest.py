@@ -1,11 +1,15 @@
-"""A random forest, as challenger to the logistic model."""
+"""A random forest, as challenger to the logistic model.
+
+The trees regress the 0 or 1 outcome. Spark's classification trees merge leaves that predict the
+same class, which erases the ranking where default is everywhere the less likely outcome.
+"""
 
 import json
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ class ForestModel:
 
     encoder: FeatureEncoder
     base_rate: float
-    trees: RandomForestClassificationModel | None = None
+    trees: RandomForestRegressionModel | None = None
 
     @classmethod
     def fit(cls, examples: DataFrame, size: int = 24, depth: int = 6) -> "ForestModel":
@@ -44,7 +48,7 @@ class ForestModel:
             .sortWithinPartitions("values", "label")
             .withColumn("features", array_to_vector("values"))
         )
-        forest = RandomForestClassifier(
+        forest = RandomForestRegressor(
             weightCol="count",
             numTrees=size,
             maxDepth=depth,
@@ -60,7 +64,7 @@ class ForestModel:
         if self.trees is None:
             return loans.withColumn("pd", F.lit(self.base_rate))
         voted = self.trees.transform(loans.withColumn("features", self.encoder.vector()))
-        return voted.select(*loans.columns, vector_to_array("probability")[1].alias("pd"))
+        return voted.select(*loans.columns, F.col("prediction").alias("pd"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write ``model.json`` and the trees into a new folder."""
@@ -74,5 +78,5 @@ class ForestModel:
         saved = json.loads(files.read_note(spark, f"{folder}/model.json"))
         trees = None
         if files.exists(spark, f"{folder}/trees"):
-            trees = RandomForestClassificationModel.read().session(spark).load(f"{folder}/trees")
+            trees = RandomForestRegressionModel.read().session(spark).load(f"{folder}/trees")
         return cls(FeatureEncoder(**saved["encoder"]), saved["base_rate"], trees)

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.columns import clamp, named
+from loanbook.functions.columns import clamp, compiled_apart, named
 from loanbook.models.features import (
     DECIMALS,
     TRAIN,
@@ -72,7 +72,8 @@ class LogisticModel:
         """Add ``pd`` to loans that have their features."""
         encoded = self.encoder.columns()
         terms = [encoded[name] * weight for name, weight in self.coefficients.items()]
-        return loans.withColumn("pd", _probability(_add_up([F.lit(self.intercept), *terms])))
+        log_odds = _add_up([F.lit(self.intercept), *terms])
+        return loans.withColumns(compiled_apart({"pd": _probability(log_odds)}))
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """Each feature's coefficient, and the factor on the odds per unit of it."""

@@ -4,10 +4,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.errors import InvalidSource
 from loanbook.functions.columns import named
 from loanbook.operators.populations import is_matured, is_open
+from loanbook.storage.scratch import materialize
 
 MARGINS = ["grade", "term_months", "dti_band"]
+# One task fits the table of cells. Beyond this size, grades are free text rather than categories.
+MAX_CELLS = 1_000_000
 _RESULT = (
     "grade string, term_months int, dti_band string, loans long, defaults long, "
     "weight double, raked_default_rate double"
@@ -33,7 +37,10 @@ def raked_default_rate(loans: DataFrame, passes: int = 50) -> DataFrame:
         rate = (weight * history["defaults"]).sum() / total if total else None
         return history.drop(columns="open_loans").assign(weight=weight, raked_default_rate=rate)
 
-    cells = loans.dropna(subset=["grade", "term_months", "dti"]).groupBy(*MARGINS).agg(*counts)
+    placed = loans.dropna(subset=["grade", "term_months", "dti"])
+    cells = materialize(placed.groupBy(*MARGINS).agg(*counts))
+    if cells.count() > MAX_CELLS:
+        raise InvalidSource("the grade column has too many values to be raked over")
     return cells.groupBy().applyInPandas(fit, _RESULT)
 
 

@@ -7,6 +7,7 @@ from loanbook.plans.inputs import read_loans, read_records, read_scenarios
 from loanbook.sources.deliveries import TableDeliveries
 from loanbook.sources.tables import read_table
 from loanbook.storage.scratch import scratch_folder
+from loanbook.warehouse.build import trial_build
 from loanbook.warehouse.extracts import reconcile_extracts
 from loanbook.warehouse.headlines import headlines
 from loanbook.warehouse.release import Release, release, release_from_files
@@ -28,7 +29,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciliation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six control totals between a build's stored marts and its fact table."""
-    return _release(spark, data_dir).build.mart("reconciliation_checks")
+    records, scenarios = read_records(spark, data_dir), read_scenarios(spark, data_dir)
+    return trial_build(records, scratch_folder(spark, "trial"), scenarios=scenarios)
 
 
 def export_mart_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The warehouse build: one fact table, two dimensions and eleven marts, replaced as a whole."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,16 +141,41 @@ def build_warehouse(
     needs from there. The new tables replace the earlier ones together, when the last is written.
     """
     require_comparable(scenarios)
+    return _build(records, warehouse, policy, scenarios, _FACT_MARTS)
+
+
+def trial_build(
+    records: DataFrame,
+    folder: str,
+    policy: Policy = STANDARD_POLICY,
+    scenarios: Sequence[Scenario] = STANDARD_SCENARIOS,
+) -> DataFrame:
+    """The checks that a build would get, from storing only the tables that they read.
+
+    ``folder`` is for scratch and must not be a warehouse. Without a baseline scenario, the checks
+    on expected loss are undecided.
+    """
+    checked = ("credit_economics_summary", "open_book_summary")
+    return _build(records, folder, policy, scenarios, checked).mart("reconciliation_checks")
+
+
+def _build(
+    records: DataFrame,
+    folder: str,
+    policy: Policy,
+    scenarios: Sequence[Scenario],
+    fact_marts: Iterable[str],
+) -> Build:
     spark = records.sparkSession
     loans = fact_loan(records, policy)
-    with Store(spark, warehouse).new_version() as version:
+    with Store(spark, folder).new_version() as version:
         fact = version.write(FACT, loans)
         run_together(
             spark,
             [
                 partial(_write_loss_tables, version, fact, policy, scenarios),
                 partial(version.write, SCENARIO_DIMENSION, scenario_dimension(spark, scenarios)),
-                *[_mart_writer(version, name, mart, fact) for name, mart in _FACT_MARTS.items()],
+                *[_mart_writer(version, name, _FACT_MARTS[name], fact) for name in fact_marts],
             ],
         )
         build = Build(version)

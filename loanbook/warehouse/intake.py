@@ -5,12 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.operators.feed import screen_updates
+from loanbook.operators.feed import distinct_updates, failing_updates
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.operators.ordering import running_totals
 from loanbook.policy import STANDARD_POLICY, Policy
 from loanbook.sources.deliveries import Deliveries
-from loanbook.storage.concurrent import run_together
 from loanbook.storage.store import Store
 
 
@@ -84,13 +83,11 @@ class ScreenedFeed(NamedTuple):
 def quarantine_updates(
     updates: DataFrame, folder: str, policy: Policy = STANDARD_POLICY
 ) -> ScreenedFeed:
-    """Store every distinct update in either the ``accepted`` or the ``quarantine`` table."""
-    spark = updates.sparkSession
-    screened = screen_updates(updates, policy)
-    is_clean = F.size("reasons") == 0
-    with Store(spark, folder).new_version() as version:
-        writes = [
-            lambda: version.write("accepted", screened.where(is_clean).drop("reasons")),
-            lambda: version.write("quarantine", screened.where(~is_clean)),
-        ]
-        return ScreenedFeed(*run_together(spark, writes))
+    """Store each distinct update, unchanged, in the ``accepted`` or the ``quarantine`` table."""
+    failing = broadcast_if_small(failing_updates(updates, policy))
+    distinct = distinct_updates(updates)
+    with Store(updates.sparkSession, folder).new_version() as version:
+        return ScreenedFeed(
+            accepted=version.write("accepted", distinct.join(failing, "update_id", "left_anti")),
+            quarantined=version.write("quarantine", distinct.join(failing, "update_id")),
+        )

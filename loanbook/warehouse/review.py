@@ -22,6 +22,9 @@ from loanbook.warehouse.build import FACT, Build
 
 REVIEW_FIGURES = "source_query string, item string, metric string, value double, finding string"
 
+# What the review calls the segment types whose names are not plain words.
+_DIMENSIONS = {"interest_rate_band": "interest rate", "dti_band": "debt to income"}
+
 
 class Finding(NamedTuple):
     """What the review says for each row of a result, which ``item`` names and ``rank`` orders."""
@@ -114,7 +117,7 @@ SECTIONS = (
         (
             Finding(
                 "segment_risk_spread",
-                "By {segment_type}, the default rate runs from {low_rate:percent} for "
+                "By {dimension}, the default rate runs from {low_rate:percent} for "
                 "{low_segment} ({low_loans:count} loans) to {high_rate:percent} for "
                 "{high_segment} ({high_loans:count} loans): {gap_pp:decimal} pp apart, a "
                 "multiple of {risk_multiple:decimal}.",
@@ -159,8 +162,8 @@ SECTIONS = (
     Section(
         "Limits",
         "The data holds only loans that were granted, so it says nothing about refused "
-        "applicants. Matured loans are older and shorter than the open book, which may therefore "
-        "behave differently. Balances are those of today, not of the day a loan would default.",
+        "applicants. Matured loans tend to be older and shorter than open ones, which may behave "
+        "differently. Balances are those of today, not of the day a loan would default.",
         (),
     ),
 )
@@ -170,6 +173,7 @@ def executive_findings(build: Build, min_loans: int = MIN_SEGMENT_LOANS) -> Data
     """The review's statements, each with the ``figures`` it shows."""
     summary, segments = build.mart("executive_summary"), build.mart("segment_performance")
     losses = build.mart("expected_loss_summary")
+    spreads = segment_risk_spread(segments, min_loans).selectExpr("*", "segment_type AS dimension")
     results = {
         "population_funnel": population_funnel(build.mart("data_quality_summary"), summary),
         "executive_summary": summary,
@@ -177,7 +181,7 @@ def executive_findings(build: Build, min_loans: int = MIN_SEGMENT_LOANS) -> Data
         "credit_economics_summary": build.mart("credit_economics_summary"),
         "open_book_summary": build.mart("open_book_summary"),
         "delinquency_spread": delinquency_spread(build.mart("open_book_segments"), min_loans),
-        "segment_risk_spread": segment_risk_spread(segments, min_loans),
+        "segment_risk_spread": spreads.replace(_DIMENSIONS, subset="dimension"),
         "tail_concentration": tail_concentration(build.table(FACT)),
         "top_default_contributor": top_default_contributor(segments),
         "expected_loss_summary": losses.withColumn("direction", change_direction()),

@@ -132,6 +132,17 @@ def test_training_without_both_outcomes_gives_a_constant(spark, tmp_path, kind):
     assert [row.pd for row in scores.collect()] == approx([0.25, 0.25])
 
 
+def test_the_forest_ranks_loans_that_all_mostly_repay(spark):
+    def book(rate, defaults):
+        statuses = ["Charged Off"] * defaults + ["Fully Paid"] * (200 - defaults)
+        return [loan(status, int_rate=rate, dti=n * 7 % 90) for n, status in enumerate(statuses)]
+
+    examples = labelled_examples(classified(spark, book(6, 10) + book(20, 60)))
+    scores = ForestModel.fit(examples).score(examples)
+    by_rate = dict(scores.groupBy("rate").avg("pd").collect())
+    assert by_rate[20] > by_rate[6] + 0.05
+
+
 def test_a_run_never_writes_over_another(spark, run, sample_dir):
     run.scores()
     with pytest.raises(InvalidSettings, match="not empty"):
@@ -170,6 +181,15 @@ def test_the_comparison_agrees_with_the_written_scores(spark, run):
     assert rows["logistic", "test"].roc_auc > rows["benchmark", "test"].roc_auc
 
 
+def test_reviewing_the_riskiest_loans_pays_off_out_of_time(run):
+    scores = run.scores()
+    assert by_key(evaluation.risk_decile_lift(scores), "decile")[1].lift > 1.3
+    fifth = by_key(evaluation.review_capacity_thresholds(scores), "capacity_percent")[20]
+    assert fifth.precision > fifth.test_defaults / fifth.test_loans
+    years = evaluation.yearly_monitoring(scores).where("loans >= 1000").collect()
+    assert years and all(year.roc_auc > 0.55 for year in years)
+
+
 def test_model_expected_loss_adds_up_the_written_probabilities(spark, run, sample_dir):
     open_scores = run.score_open_book()
     chance = dict(open_scores.select("source_pos", "pd").collect())

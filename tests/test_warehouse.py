@@ -16,7 +16,7 @@ from loanbook.plans.inputs import read_scenarios
 from loanbook.policy import STANDARD_SCENARIOS, Policy
 from loanbook.sources.tables import read_table
 from loanbook.warehouse import build as build_module
-from loanbook.warehouse.build import FACT, TABLES, Build, build_warehouse
+from loanbook.warehouse.build import FACT, TABLES, Build, build_warehouse, trial_build
 from loanbook.warehouse.bundle import BUNDLE_TABLES
 from loanbook.warehouse.extracts import export_extracts, read_extracts, reconcile_extracts
 from loanbook.warehouse.marts import MARTS
@@ -200,6 +200,16 @@ def test_rounding_noise_fails_no_check_on_a_vast_book(spark, tmp_path):
     assert all(build.verdicts.values())
 
 
+def test_a_trial_without_a_baseline_leaves_the_loss_checks_undecided(spark, tmp_path):
+    records = frame(spark, "raw_loans", six_loans())
+    checks = trial_build(records, str(tmp_path), scenarios=STANDARD_SCENARIOS[1:]).collect()
+    assert len(checks) == 6
+    assert {row.check_name: row.passed for row in checks if not row.passed} == {
+        "expected_loss_population_ead": None,
+        "scenario_ead_consistency": None,
+    }
+
+
 def test_a_failed_check_leaves_earlier_outputs_untouched(spark, tmp_path):
     good = delivery("a.csv", csv_bytes(six_loans()))
     files = delivered(spark, good, delivery("bad.csv", b"id;grade\n"))
