@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import or_zero
 from loanbook.storage.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.loanbook.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date", "timestamp")
 
 
 def fits_in_broadcast(materialized: DataFrame) -> bool:
-    """Measure a table that has been computed already, by the size of its rows as JSON."""
-    size = or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return materialized.agg(size).first()[0] <= BROADCAST_LIMIT_BYTES
+    """Measure a table that has been computed already: eight bytes a field, plus its text."""
+    row_bytes = F.lit(8 * (len(materialized.columns) + 1))
+    for name, kind in materialized.dtypes:
+        if kind not in _FIXED_WIDTH:
+            row_bytes += or_zero(F.octet_length(F.col(name).cast("string")))
+    limit = materialized.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+    size = materialized.agg(or_zero(F.sum(row_bytes))).first()[0]
+    return size <= int(limit or DEFAULT_BROADCAST_LIMIT)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

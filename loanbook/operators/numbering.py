@@ -47,8 +47,10 @@ def _number_by_file(
     rows: DataFrame, bitmaps: DataFrame, position: str, name: str
 ) -> DataFrame | None:
     """Add one offset per file to each row's index in it, if numbering the positions proves it."""
+    # Hashed paths keep a million files broadcastable; a collision would only fail the proof.
+    place = named(_file=F.xxhash64("_metadata.file_path"), _index="_metadata.row_index")
     try:
-        placed = rows.select("*", *named(_file="_metadata.file_path", _index="_metadata.row_index"))
+        placed = rows.select("*", *place)
     except AnalysisException:
         return None
     places = _number_by_bitmaps(placed.select(position, "_file", "_index"), bitmaps, position, name)

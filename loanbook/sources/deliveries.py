@@ -21,7 +21,8 @@ from loanbook.sources.tables import is_table_path, read_parquet
 from loanbook.storage.files import is_folder
 from loanbook.storage.scratch import materialize
 
-# A file's records are dealt to tasks in runs of 2^10.
+# The records of a file over this size are dealt to many tasks, in runs of 2^10.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
 _RUN_BITS = 10
 
 
@@ -43,21 +44,24 @@ def check_headers(files: DataFrame, content: str = "file_bytes") -> DataFrame:
 def loan_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The records of every valid file as text, found by its own header and numbered from 1.
 
-    Records are dealt out before they are cut into fields, so one big file does not leave that
-    work, and all that follows, to a single task.
+    Small files are parsed where they lie. The records of a large one are dealt out before they are
+    cut into fields, so that it does not leave that work, and all that follows, to a single task.
     """
-    records = F.when(F.col("valid"), csv_syntax.split_records("file_bytes"))
-    numbered = (
+    is_large = F.octet_length("file_bytes") > LARGE_FILE_BYTES
+    small, large = (_numbered_records(files.where(part), keep) for part in (~is_large, is_large))
+    dealt = large.repartition("file_path", F.shiftright("record_number", _RUN_BITS))
+    return csv_syntax.pick_loan_columns(small.union(dealt), "file_path", *keep, "record_number")
+
+
+def _numbered_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    records = F.posexplode(F.when(F.col("valid"), csv_syntax.split_records("file_bytes")))
+    return (
         check_headers(files)
         .withColumn("positions", csv_syntax.column_positions("header"))
-        .select(
-            "file_path", *keep, "positions", F.posexplode(records).alias("record_number", "record")
-        )
+        .select("file_path", *keep, "positions", records.alias("record_number", "record"))
         .where(F.col("record_number") > 0)
         .withColumn("record_number", F.col("record_number").cast("long"))
-        .repartition("file_path", F.shiftright("record_number", _RUN_BITS))
     )
-    return csv_syntax.pick_loan_columns(numbered, "file_path", *keep, "record_number")
 
 
 class Deliveries(Protocol):

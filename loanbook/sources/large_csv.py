@@ -93,18 +93,20 @@ class CsvScan:
 
         ``per_file`` has one row for each ``uri`` to be read; its columns are carried along.
         """
-        per_file = self.files().select("uri") if per_file is None else per_file
-        blocks = self._blocks.select(*_BLOCK, "starts_inside", "records_before").join(
-            per_file.withColumn("is_wanted", F.lit(True)), "uri", "left"
-        )
+        # Without its path a block takes 32 bytes, so those of 100 TB can still be broadcast.
+        blocks = self._blocks.select(_block_key().alias("block"), "starts_inside", "records_before")
         recut = F.raise_error("the file split settings changed while a CSV extract was being read")
         number = F.coalesce("records_before", recut) + _in_truth("records") - 1
         lines = (
-            self._lines.join(broadcast_if_small(blocks), _BLOCK, "left")
+            self._lines.withColumn("block", _block_key())
+            .join(broadcast_if_small(blocks), "block", "left")
             .withColumn("record_number", number)
-            .where(F.when(F.col("record_number") > 0, F.col("is_wanted")))
+            .where(F.col("record_number") > 0)
         )
-        key = [*per_file.columns, "record_number"]
+        key = ["uri", "record_number"]
+        if per_file is not None:
+            lines = lines.join(broadcast_if_small(per_file), "uri")
+            key = [*per_file.columns, "record_number"]
         is_part = _in_truth("continues") | F.col("opens")
         whole = lines.where(~is_part & ~F.col("is_empty")).select(*key, *named(record="line"))
         if not self._may_span_lines:
@@ -113,6 +115,10 @@ class CsvScan:
         return whole.unionByName(joined)
 
 
+def _block_key() -> Column:
+    return F.xxhash64(*_BLOCK)
+
+
 def _in_truth(name: str) -> Column:
     """The one of a pair of ``_if_inside`` and ``_if_outside`` columns that applies."""
     if_inside, if_outside = F.col(f"{name}_if_inside"), F.col(f"{name}_if_outside")
@@ -145,7 +151,7 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     # Declared non-deterministic so that no filter is moved ahead of it: it must see every line.
     follow = F.pandas_udf(_follow_lines, _PROGRESS).asNondeterministic()
-    progress = follow(F.xxhash64(*_BLOCK), "opens", "stays_open", "is_empty")
+    progress = follow(_block_key(), "opens", "stays_open", "is_empty")
     return lines.withColumn("progress", progress).select(*lines.columns, "progress.*")
 
 

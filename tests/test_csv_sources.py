@@ -9,11 +9,12 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from loanbook.errors import InvalidSource
 from loanbook.schema import LOAN_COLUMNS
 from loanbook.sources import validation
-from loanbook.sources.deliveries import FolderDeliveries, loan_records
+from loanbook.sources.deliveries import LARGE_FILE_BYTES, FolderDeliveries, loan_records
 from loanbook.sources.large_csv import CsvScan, read_extract
 from loanbook.warehouse.intake import RawLoanTable
 from tests.builders import csv_bytes, delivered, delivery, frame, loan, six_loans
@@ -74,6 +75,16 @@ def test_a_very_long_quoted_field_is_kept_whole(spark):
     assert [row.purpose for row in loan_records(files).collect()] == [text]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_large_delivery_is_spread_over_tasks(spark):
+    content = csv_bytes([loan(id=number, purpose="x" * 500) for number in range(1, 8_001)])
+    assert len(content) > LARGE_FILE_BYTES
+    records = delivered(spark, delivery("large.csv", content)).records()
+    rows = records.select("record_number", "id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in rows) == [(number, str(number)) for number in range(1, 8_001)]
+    assert len({row.task for row in rows}) > 2
+
+
 def test_broken_files_do_not_disturb_the_others(spark):
     # Deliberately corrupt: bytes that are not UTF-8, and a quote that is never closed.
     good = csv_bytes([loan()])

@@ -17,10 +17,10 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 @pytest.fixture
-def broadcast_limit(configure, monkeypatch):
+def broadcast_limit(configure):
     """Set the size up to which a lookup is broadcast, and let Spark broadcast nothing else."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    return lambda size: monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", size)
+    return lambda size: configure(joins.BROADCAST_LIMIT_SETTING, size)
 
 
 def scattered_positions():
