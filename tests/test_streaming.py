@@ -80,6 +80,19 @@ def test_loans_are_appended_once_across_restarts(spark, messy_dir, tmp_path, del
     assert_same_rows(stored, sql_rows(messy_dir, "stream_loan_ingest"))
 
 
+def test_a_running_job_follows_files_as_they_land(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", VintageMonitor(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    query = job.start(watch_folder(spark, str(inbox), job.source), interval="200 milliseconds")
+    try:
+        for count in (1, 2):
+            frame(spark, "raw_loans", [loan()]).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert {row.loans for row in job.result().collect()} == {count}
+    finally:
+        query.stop()
+
+
 def test_a_source_that_lacks_a_column_is_refused(spark, tmp_path):
     frame(spark, "raw_loans", [loan()]).drop("dti").write.parquet(str(tmp_path / "inbox"))
     with pytest.raises(InvalidSource, match="dti"):
