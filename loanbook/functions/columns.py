@@ -39,3 +39,12 @@ def compiled_apart(columns: Mapping[str, Column]) -> dict[str, Column]:
     method of its own and still evaluates it once. Filters do not, so do not filter on these.
     """
     return {name: F.greatest(value, value) for name, value in columns.items()}
+
+
+def ahead_of_filters(value: Column) -> Column:
+    """The same value, for a projection so costly that later filters should use its results.
+
+    Spark would move such a filter first, with its own copy of every expression that it tests. It
+    does not if the projection seems to depend on the partition.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)

@@ -25,6 +25,19 @@ def duplicate_count(rows: DataFrame, key: str) -> DataFrame:
     return rows.agg((F.count("*") - F.count_distinct(key)).alias("duplicates"))
 
 
+def control_totals(fact: DataFrame) -> DataFrame:
+    """One row with the fact table's side of the checks, which needs no mart."""
+    balance = F.col("outstanding_principal")
+    return side_by_side(
+        duplicate_count(fact, "loan_id"),
+        fact.agg(
+            F.count_if(is_cash_break()).alias("cash_breaks"),
+            exact_total(F.when(is_open(), balance)).alias("open_balance"),
+            exact_total(F.when(is_open() & is_graded(), balance)).alias("graded_balance"),
+        ),
+    )
+
+
 def reconciliation_checks(
     fact: DataFrame, economics: DataFrame, open_book: DataFrame, losses: DataFrame
 ) -> DataFrame:
@@ -33,15 +46,17 @@ def reconciliation_checks(
     Expected balances are added up anew from the fact, so an altered mart fails. ``passed`` is
     null when there is nothing to compare, as in a book without charge-offs.
     """
-    balance, exposure = F.col("outstanding_principal"), F.col("exposure_at_default")
+    return check_marts(control_totals(fact), economics, open_book, losses)
+
+
+def check_marts(
+    totals: DataFrame, economics: DataFrame, open_book: DataFrame, losses: DataFrame
+) -> DataFrame:
+    """:func:`reconciliation_checks` from :func:`control_totals` that have been taken already."""
+    exposure = F.col("exposure_at_default")
     loss_and_recovery = F.col("observed_lgd_proxy") + F.col("observed_recovery_rate")
     figures = side_by_side(
-        duplicate_count(fact, "loan_id"),
-        fact.agg(
-            F.count_if(is_cash_break()).alias("cash_breaks"),
-            exact_total(F.when(is_open(), balance)).alias("open_balance"),
-            exact_total(F.when(is_open() & is_graded(), balance)).alias("graded_balance"),
-        ),
+        totals,
         open_book.select("outstanding_exposure"),
         losses.agg(
             F.max(F.when(F.col("scenario_key") == BASELINE, exposure)).alias("scored_balance"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.bands import BANDS
-from loanbook.functions.columns import compiled_apart, named, or_zero
+from loanbook.functions.columns import ahead_of_filters, compiled_apart, named, or_zero
 from loanbook.functions.dates import calendar_months
 from loanbook.operators.numbering import number_rows
 from loanbook.policy import STANDARD_POLICY, Policy
@@ -44,12 +44,14 @@ def classify_loans(
     """Type the loan columns and derive status, maturity, loss and band columns from them.
 
     This is a pure projection, so it works on streams, and Spark parses only the fields that a
-    query goes on to use. ``keep`` names other columns to carry along. A blank id gives a null
-    ``loan_id``.
+    query goes on to use, each once. ``keep`` names other columns to carry along; filter on those
+    beforehand if the scan should skip files. A blank id gives a null ``loan_id``.
     """
     require_columns(records.columns, (*LOAN_COLUMNS, *keep))
     from_fields, from_those = _derived_columns(policy)
-    typed = records.select(*keep, *named(typed_fields()))
+    # Every population tests the status first, so other fields are parsed only for loans that pass.
+    status = ahead_of_filters(typed_fields()["loan_status"])
+    typed = records.select(*keep, *named(typed_fields(), loan_status=status))
     return typed.withColumns(from_fields).withColumns(from_those)
 
 

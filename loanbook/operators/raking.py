@@ -1,24 +1,28 @@
 """The historical default rate at the open book's mix, by iterative proportional fitting."""
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.errors import InvalidSource
-from loanbook.functions.columns import named
+from loanbook.functions.aggregates import total_over
+from loanbook.functions.columns import named, or_zero
+from loanbook.functions.rates import safe_rate
+from loanbook.operators.joins import broadcast_if_small
 from loanbook.operators.populations import is_matured, is_open
 from loanbook.storage.scratch import materialize
 
 MARGINS = ["grade", "term_months", "dti_band"]
-# One task fits the table of cells. Beyond this size, grades are free text rather than categories.
-MAX_CELLS = 1_000_000
+# A table of up to this many cells is fitted in one step, which saves three jobs a pass.
+SMALL_TABLE_CELLS = 100_000
 _RESULT = (
     "grade string, term_months int, dti_band string, loans long, defaults long, "
     "weight double, raked_default_rate double"
 )
 
 
-def raked_default_rate(loans: DataFrame, passes: int = 50) -> DataFrame:
+def raked_default_rate(
+    loans: DataFrame, passes: int = 50, small_table_cells: int = SMALL_TABLE_CELLS
+) -> DataFrame:
     """Weight matured loans to match the open book's counts by grade, term and affordability.
 
     Loans with the same three values get the same weight, so one scan counts both populations into
@@ -39,8 +43,8 @@ def raked_default_rate(loans: DataFrame, passes: int = 50) -> DataFrame:
 
     placed = loans.dropna(subset=["grade", "term_months", "dti"])
     cells = materialize(placed.groupBy(*MARGINS).agg(*counts))
-    if cells.count() > MAX_CELLS:
-        raise InvalidSource("the grade column has too many values to be raked over")
+    if cells.count() > small_table_cells:
+        return _fit_across_tasks(cells, passes)
     return cells.groupBy().applyInPandas(fit, _RESULT)
 
 
@@ -57,3 +61,41 @@ def _fit_weights(history: pd.DataFrame, cells: pd.DataFrame, passes: int) -> pd.
             current = (weight * history["loans"]).groupby(history[margin]).transform("sum")
             weight = (weight * target / current).where(current > 0, 0.0)
     return weight
+
+
+def _fit_across_tasks(cells: DataFrame, passes: int) -> DataFrame:
+    """The same fit for any number of grades.
+
+    A grade is scaled within its own eight cells. Only the totals of the two terms and of the four
+    bands are collected.
+    """
+    weight = F.col("weight")
+    mass = weight * F.col("loans")
+
+    def scaled(rows: DataFrame, margin: str, current: Column) -> DataFrame:
+        return rows.withColumn("weight", weight * or_zero(safe_rate(f"{margin}_target", current)))
+
+    history = _history_with_targets(cells).withColumn("weight", F.lit(1.0))
+    for _ in range(passes):
+        history = materialize(scaled(history, "grade", total_over(mass, "grade")))
+        for margin in MARGINS[1:]:
+            current = F.lit(0.0)
+            for value, total in history.groupBy(margin).agg(F.sum(mass)).collect():
+                current = F.when(F.col(margin) == value, total).otherwise(current)
+            history = scaled(history, margin, current)
+    rate = history.agg(safe_rate(F.sum(weight * F.col("defaults")), F.sum(mass))).first()[0]
+    return history.select(
+        *MARGINS, "loans", "defaults", weight, *named(raked_default_rate=F.lit(rate).cast("double"))
+    )
+
+
+def _history_with_targets(cells: DataFrame) -> DataFrame:
+    """The cells with matured loans, each with the open loans that its three values must match."""
+    history, matchable = cells.where(F.col("loans") > 0), cells
+    for margin in MARGINS:
+        known = broadcast_if_small(history.select(margin).distinct())
+        matchable = matchable.join(known, margin, "left_semi")
+    for margin in MARGINS:
+        targets = matchable.groupBy(margin).agg(F.sum("open_loans").alias(f"{margin}_target"))
+        history = history.join(broadcast_if_small(targets), margin, "left")
+    return history

@@ -56,7 +56,7 @@ def saved_scenarios(requests: DataFrame) -> DataFrame:
     return current_revisions(merge_revisions(as_revisions(requests.distinct())))
 
 
-def scope_lookup(loans: DataFrame, benchmark: DataFrame) -> DataFrame:
+def scope_totals(loans: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The open book added up for every scope that a scenario can name.
 
     A scenario then finds its few pools by equality, however many loans and scenarios there are.
@@ -65,7 +65,7 @@ def scope_lookup(loans: DataFrame, benchmark: DataFrame) -> DataFrame:
     def own_or_all(column: str) -> Column:
         return F.explode(F.array_distinct(F.array(column, F.lit(None))))
 
-    return broadcast_if_small(
+    return (
         open_pools(loans, benchmark, by=["state"])
         .withColumn("grade", own_or_all("grade"))
         .withColumn("addr_state", own_or_all("state"))
@@ -74,6 +74,11 @@ def scope_lookup(loans: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def scope_lookup(loans: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """:func:`scope_totals` made ready to be joined to any number of scenarios."""
+    return broadcast_if_small(scope_totals(loans, benchmark))
+
+
 def price_scenarios(scenarios: DataFrame, scopes: DataFrame, *key: str) -> DataFrame:
     """Expected loss of valid scenarios against a :func:`scope_lookup`, beside the unstressed."""
 

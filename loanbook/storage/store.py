@@ -5,7 +5,8 @@ follow markers only, so a run that stops half way is never seen and can simply b
 Nothing is overwritten or renamed, which makes this safe on object stores too.
 """
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanbook.errors import MissingOutput
+from loanbook.policy import Policy
 from loanbook.storage import files
 
+_POLICY_NOTE = "policy.json"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -39,6 +43,14 @@ class Version:
         self.store.schemas[table] = rows.schema
         return self.read(table)
 
+    def write_policy(self, policy: Policy) -> None:
+        """Record the policy that this version's results follow."""
+        files.write_note(self.store.spark, self.path(_POLICY_NOTE), json.dumps(policy.to_mapping()))
+
+    def read_policy(self) -> Policy:
+        note = files.read_note(self.store.spark, self.path(_POLICY_NOTE))
+        return Policy.from_mapping(json.loads(note))
+
 
 class Store:
     """The committed versions under one folder. It expects one writer at a time."""
@@ -76,6 +88,13 @@ class Store:
         yield Version(self, number, f"{self.root}/{name}")
         files.write_note(self.spark, f"{self.root}/_commits/{name}")
 
+    def write_once(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """A table that the first run computes and stores, and that later runs only read back."""
+        if self.is_empty():
+            with self.new_version() as version:
+                version.write(table, compute())
+        return self.latest().read(table)
+
     def read(self, table: str, versions: Sequence[Version] | None = None) -> DataFrame:
         """The rows that the given versions, by default all, added to a table."""
         versions = self.versions() if versions is None else versions

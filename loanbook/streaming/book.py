@@ -29,7 +29,7 @@ from loanbook.sources.tables import read_table
 from loanbook.storage.concurrent import run_together
 from loanbook.storage.keyed import KeyedTable
 from loanbook.storage.store import Version
-from loanbook.streaming.job import VersionedJob
+from loanbook.streaming.job import VersionedJob, pin_policy
 
 
 class BookJob(VersionedJob):
@@ -49,6 +49,7 @@ class BookJob(VersionedJob):
 
     def load(self, extract: DataFrame) -> Self:
         """Store the starting position, unless an earlier run has."""
+        pin_policy(self.spark, self.folder, self.policy)
         if self.store.is_empty():
             with self.store.new_version(0) as version:
                 self.write_extract(extract, version)

@@ -19,8 +19,8 @@ from loanbook.operators.scenarios import scenarios_from_table
 from loanbook.policy import DEFAULT, DELINQUENT, STANDARD_POLICY, Policy, Scenario
 from loanbook.sources.tables import read_table
 from loanbook.storage.keyed import KeyedTable
-from loanbook.storage.store import Version
-from loanbook.streaming.job import VersionedJob
+from loanbook.storage.store import Store, Version
+from loanbook.streaming.job import VersionedJob, pin_policy
 from loanbook.streaming.replays import first_deliveries, is_new_in_batch, with_batch_time
 
 LATE_AFTER_DAYS = 7
@@ -119,9 +119,16 @@ class UpdateScoring(FeedJob):
     def from_tables(
         cls, spark: SparkSession, data_dir: str, folder: str, policy: Policy = STANDARD_POLICY
     ) -> Self:
-        loans = classify_loans(read_table(spark, data_dir, "raw_loans"), policy)
+        """The first run stores the benchmarks, so a restart does not read the extract again."""
+
+        def estimate() -> DataFrame:
+            loans = classify_loans(read_table(spark, data_dir, "raw_loans"), policy)
+            return grade_risk_benchmark(loans, policy)
+
+        pin_policy(spark, folder, policy)
+        benchmark = Store(spark, f"{folder}/inputs").write_once("benchmark", estimate)
         scenarios = scenarios_from_table(read_table(spark, data_dir, "stress_scenarios"))
-        return cls(spark, folder, grade_risk_benchmark(loans, policy), scenarios, policy)
+        return cls(spark, folder, benchmark, scenarios, policy)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         fields = ("grade", "is_open_book", "is_default_strict", "outstanding_principal")

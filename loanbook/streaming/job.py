@@ -6,6 +6,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanbook.errors import InvalidSettings
 from loanbook.operators.joins import stack
 from loanbook.policy import STANDARD_POLICY, Policy
 from loanbook.schema import require_columns
@@ -23,10 +24,20 @@ _STATE_SETTINGS = {
 }
 
 
+def pin_policy(spark: SparkSession, folder: str, policy: Policy) -> None:
+    """Record the policy of a job's first run, and refuse to add to its results under another."""
+    pinned = Store(spark, f"{folder}/policy")
+    if pinned.is_empty():
+        with pinned.new_version() as version:
+            version.write_policy(policy)
+    elif pinned.latest().read_policy() != Policy.from_mapping(policy.to_mapping()):
+        raise InvalidSettings(f"{folder} was started under another policy; use a new folder")
+
+
 class StreamJob(ABC):
     """A job whose tables and stream checkpoint live in one folder.
 
-    Started again on the same folder and source, it goes on where it stopped.
+    Started again on the same folder and source, under the same policy, it goes on where it stopped.
     """
 
     source: ClassVar[str]
@@ -54,6 +65,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new rows every ``interval``; without one, take what has arrived and stop."""
         require_columns(stream.columns, TABLE_COLUMNS[self.source])
+        pin_policy(self.spark, self.folder, self.policy)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/_checkpoint")
         with default_settings(self.spark, _STATE_SETTINGS):

@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators.benchmark import grade_risk_benchmark
 from loanbook.operators.fact import classify_loans
+from loanbook.operators.joins import broadcast_if_small
 from loanbook.operators.what_if import (
     answer_requests,
     as_revisions,
     current_revisions,
     merge_revisions,
     rejection_reason,
-    scope_lookup,
+    scope_totals,
 )
 from loanbook.policy import STANDARD_POLICY, Policy
 from loanbook.sources.tables import read_table
 from loanbook.storage.keyed import KeyedTable
-from loanbook.storage.store import Version
-from loanbook.streaming.job import VersionedJob
+from loanbook.storage.store import Store, Version
+from loanbook.streaming.job import VersionedJob, pin_policy
 from loanbook.streaming.replays import first_deliveries
 
 
@@ -53,22 +54,31 @@ class SavedScenarios(VersionedJob):
 
 
 class ScenarioPricing(VersionedJob):
-    """One answer per request, from a ``scope_lookup`` of the open book that stays fixed."""
+    """One answer per request, from ``scope_totals`` of the open book that stay fixed."""
 
     source = "scenario_requests"
     output_mode = "update"
     single_pass = True
 
-    def __init__(self, spark: SparkSession, folder: str, scopes: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self._scopes = scopes
+    def __init__(
+        self, spark: SparkSession, folder: str, scopes: DataFrame, policy: Policy = STANDARD_POLICY
+    ) -> None:
+        super().__init__(spark, folder, policy)
+        self._scopes = broadcast_if_small(scopes)
 
     @classmethod
     def from_tables(
         cls, spark: SparkSession, data_dir: str, folder: str, policy: Policy = STANDARD_POLICY
     ) -> Self:
-        loans = classify_loans(read_table(spark, data_dir, "raw_loans"), policy)
-        return cls(spark, folder, scope_lookup(loans, grade_risk_benchmark(loans, policy)))
+        """The first run stores the totals, so a restart does not read the extract again."""
+
+        def add_up() -> DataFrame:
+            loans = classify_loans(read_table(spark, data_dir, "raw_loans"), policy)
+            return scope_totals(loans, grade_risk_benchmark(loans, policy))
+
+        pin_policy(spark, folder, policy)
+        scopes = Store(spark, f"{folder}/inputs").write_once("scopes", add_up)
+        return cls(spark, folder, scopes, policy)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream.drop("submitted_at", "scenario_name"))

@@ -3,8 +3,10 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.errors import InvalidSource
+from loanbook.functions.columns import or_zero
 from loanbook.sources.tables import (
     TABLE_COLUMNS,
     read_parquet,
@@ -39,15 +41,18 @@ def replay_table(
     """Stream a stored table in about so many batches.
 
     The table is read in place. Only one with too few files is first copied into more, once, in
-    ``work_folder``, where a resumed stream finds the same files again.
+    ``work_folder``, where a resumed stream finds the same files again. Each batch then has as many
+    files as the table had splits, so that it keeps as many tasks busy.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     file_count = len(rows.inputFiles())
     if file_count < batches:
         copies = Store(spark, work_folder)
         if copies.is_empty():
+            splits = rows.groupBy(F.spark_partition_id()).count()
+            longest = splits.agg(or_zero(F.max("count"))).first()[0]
             writer = rows.select(*TABLE_COLUMNS[table]).write
-            writer = writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            writer = writer.option("maxRecordsPerFile", math.ceil(longest / batches))
             with copies.new_version() as version:
                 writer.parquet(version.path(table))
         folder = copies.latest().path(table)

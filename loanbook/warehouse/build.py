@@ -1,6 +1,5 @@
 """The warehouse build: one fact table, two dimensions and eleven marts, replaced as a whole."""
 
-import json
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, partial
 
@@ -10,7 +9,12 @@ from pyspark.sql import functions as F
 from loanbook.errors import PublicationBlocked
 from loanbook.functions.columns import named
 from loanbook.operators.benchmark import grade_risk_benchmark
-from loanbook.operators.controls import TOLERANCES, reconciliation_checks
+from loanbook.operators.controls import (
+    TOLERANCES,
+    check_marts,
+    control_totals,
+    reconciliation_checks,
+)
 from loanbook.operators.economics import credit_economics_summary, segment_economics
 from loanbook.operators.expected_loss import (
     expected_loss_scenarios,
@@ -32,7 +36,6 @@ from loanbook.policy import (
     Scenario,
     require_comparable,
 )
-from loanbook.storage import files
 from loanbook.storage.concurrent import run_together
 from loanbook.storage.scratch import materialize
 from loanbook.storage.store import Store, Version
@@ -42,7 +45,6 @@ FACT = "fact_loan"
 SCENARIO_DIMENSION = "dim_scenario"
 BENCHMARK_DIMENSION = "dim_grade_risk_benchmark"
 TABLES = (FACT, SCENARIO_DIMENSION, BENCHMARK_DIMENSION, *(mart.table for mart in MARTS.values()))
-_POLICY_NOTE = "policy.json"
 
 # The marts that need nothing but the fact table.
 _FACT_MARTS = {
@@ -56,6 +58,16 @@ _FACT_MARTS = {
     "open_book_segments": open_book_segments,
 }
 
+# The marts that the checks read, and the fact columns that those and the checks are made from.
+_CHECKED_MARTS = ("credit_economics_summary", "open_book_summary", "expected_loss_summary")
+_CHECKED_COLUMNS = """
+    loan_id funded_amount outstanding_principal interest_rate grade issue_year
+    is_contractually_mature months_on_book loan_status total_payment principal_received
+    interest_received late_fees_received recoveries collection_recovery_fee net_recovery
+    principal_recovery_applied gross_principal_shortfall net_credit_loss net_cash_return
+    is_default_strict is_delinquent is_open_book is_model_eligible
+""".split()
+
 
 class Build:
     """The stored tables of one build, and the gates on publishing them."""
@@ -83,8 +95,7 @@ class Build:
     @cached_property
     def policy(self) -> Policy:
         """The policy that the tables were built under."""
-        note = files.read_note(self.spark, self.version.path(_POLICY_NOTE))
-        return Policy.from_mapping(json.loads(note))
+        return self.version.read_policy()
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of all fourteen tables."""
@@ -95,12 +106,7 @@ class Build:
 
     def reconcile(self) -> DataFrame:
         """Check the marts as they are stored now against totals taken anew from the fact."""
-        return reconciliation_checks(
-            self.table(FACT),
-            economics=self.mart("credit_economics_summary"),
-            open_book=self.mart("open_book_summary"),
-            losses=self.mart("expected_loss_summary"),
-        )
+        return reconciliation_checks(self.table(FACT), *map(self.mart, _CHECKED_MARTS))
 
     @cached_property
     def verdicts(self) -> dict[str, bool | None]:
@@ -141,7 +147,7 @@ def build_warehouse(
     needs from there. The new tables replace the earlier ones together, when the last is written.
     """
     require_comparable(scenarios)
-    return _build(records, warehouse, policy, scenarios, _FACT_MARTS)
+    return _build(fact_loan(records, policy), warehouse, policy, scenarios, _FACT_MARTS)
 
 
 def trial_build(
@@ -150,37 +156,39 @@ def trial_build(
     policy: Policy = STANDARD_POLICY,
     scenarios: Sequence[Scenario] = STANDARD_SCENARIOS,
 ) -> DataFrame:
-    """The checks that a build would get, from storing only the tables that they read.
+    """The checks that a build would get, from storing only the tables and columns they read.
 
     ``folder`` is for scratch and must not be a warehouse. Without a baseline scenario, the checks
     on expected loss are undecided.
     """
-    checked = ("credit_economics_summary", "open_book_summary")
-    return _build(records, folder, policy, scenarios, checked).mart("reconciliation_checks")
+    loans = fact_loan(records, policy).select(_CHECKED_COLUMNS)
+    checked = [name for name in _CHECKED_MARTS if name in _FACT_MARTS]
+    return _build(loans, folder, policy, scenarios, checked).mart("reconciliation_checks")
 
 
 def _build(
-    records: DataFrame,
+    loans: DataFrame,
     folder: str,
     policy: Policy,
     scenarios: Sequence[Scenario],
     fact_marts: Iterable[str],
 ) -> Build:
-    spark = records.sparkSession
-    loans = fact_loan(records, policy)
+    spark = loans.sparkSession
     with Store(spark, folder).new_version() as version:
         fact = version.write(FACT, loans)
-        run_together(
+        totals, *_ = run_together(
             spark,
             [
+                lambda: materialize(control_totals(fact)),
                 partial(_write_loss_tables, version, fact, policy, scenarios),
                 partial(version.write, SCENARIO_DIMENSION, scenario_dimension(spark, scenarios)),
                 *[_mart_writer(version, name, _FACT_MARTS[name], fact) for name in fact_marts],
             ],
         )
         build = Build(version)
-        version.write(MARTS["reconciliation_checks"].table, build.reconcile())
-        files.write_note(spark, version.path(_POLICY_NOTE), json.dumps(policy.to_mapping()))
+        checks = check_marts(totals, *map(build.mart, _CHECKED_MARTS))
+        version.write(MARTS["reconciliation_checks"].table, checks)
+        version.write_policy(policy)
     return build
 
 

@@ -64,6 +64,12 @@ def test_only_the_fields_in_use_are_read(spark, sample_dir):
     assert set(re.findall(r"(\w+):", read)) == {"funded_amnt", "term", "issue_d", "loan_status"}
 
 
+@pytest.mark.parametrize("name", ["executive_summary", "vintage_loss_curves", "remaining_life_pd"])
+def test_population_filters_parse_no_field_again(spark, sample_dir, name):
+    filters = re.findall(r"Condition : (.*)", physical_plan(QUERIES[name](spark, sample_dir)))
+    assert filters and not any(re.search(r"issue_d#|funded_amnt#", text) for text in filters)
+
+
 def test_marts_push_their_population_into_the_stored_fact(spark, sample_dir, tmp_path):
     fact = write_fact_table(read_table(spark, sample_dir, "raw_loans"), str(tmp_path))
     pushed = re.search(r"PushedFilters: (.*)", physical_plan(executive_summary(fact)))[1]

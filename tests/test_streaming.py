@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loanbook.errors import InvalidSource
+from loanbook.errors import InvalidSettings, InvalidSource
+from loanbook.policy import Policy
 from loanbook.schema import LOAN_COLUMNS
 from loanbook.sources.tables import read_table
 from loanbook.streaming.book import CurrentLoans, StatusHistory
@@ -16,9 +17,9 @@ from loanbook.streaming.file_intake import FileIntake
 from loanbook.streaming.requests import SavedScenarios, ScenarioPricing
 from loanbook.streaming.sources import watch_folder
 from loanbook.warehouse.intake import quarantine_updates
-from tests.builders import csv_bytes, delivery, frame, land, loan, request, update
+from tests.builders import csv_bytes, delivery, frame, land, loan, request, update, write_tables
 from tests.compare import assert_same_rows, sql_rows
-from tests.messy_book import messy_tables
+from tests.messy_book import SCENARIOS, messy_tables
 
 STATEMENTS = {
     CurrentLoans: "merge_loan_updates",
@@ -80,6 +81,31 @@ def test_loans_are_appended_once_across_restarts(spark, messy_dir, tmp_path, del
     assert_same_rows(stored, sql_rows(messy_dir, "stream_loan_ingest"))
 
 
+@pytest.mark.parametrize("kind", [LoanIngest, OpenBookMonitor])
+def test_a_job_does_not_resume_under_another_policy(spark, empty_dir, tmp_path, deliver, kind):
+    folder = str(tmp_path / "job")
+    deliver(kind.from_tables(spark, empty_dir, folder), [])
+    with pytest.raises(InvalidSettings, match="another policy"):
+        deliver(kind.from_tables(spark, empty_dir, folder, Policy(open_statuses=("Current",))), [])
+
+
+@pytest.mark.parametrize(
+    ("kind", "row"),
+    [
+        (UpdateScoring, update(1, "2019-05-01", loan("Current", id=1))),
+        (ScenarioPricing, request(1, 1, 2.0)),
+    ],
+)
+def test_a_restart_keeps_the_benchmarks_of_the_first_run(
+    spark, empty_dir, tmp_path, deliver, kind, row
+):
+    book = [loan("Charged Off", total_rec_prncp=100), loan(), loan("Current")]
+    first_tables = write_tables(tmp_path, raw_loans=book, stress_scenarios=SCENARIOS)
+    kind.from_tables(spark, first_tables, str(tmp_path / "job"))
+    answers = deliver(kind.from_tables(spark, empty_dir, str(tmp_path / "job")), [row]).collect()
+    assert answers and all(answer.expected_loss > 0 for answer in answers)
+
+
 def test_a_running_job_follows_files_as_they_land(spark, tmp_path):
     inbox, job = tmp_path / "inbox", VintageMonitor(spark, str(tmp_path / "job"))
     inbox.mkdir()
