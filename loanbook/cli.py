@@ -23,6 +23,7 @@ from loanbook.streaming.sources import watch_folder
 from loanbook.warehouse import release
 from loanbook.warehouse.build import Build, write_fact_table
 from loanbook.warehouse.bundle import export_bundle
+from loanbook.warehouse.comparison import changed_figures
 from loanbook.warehouse.extracts import export_extracts
 from loanbook.warehouse.intake import RawLoanTable, quarantine_updates
 from loanbook.warehouse.review import write_review
@@ -89,6 +90,13 @@ def reconcile(spark: SparkSession, args: Namespace, settings: Settings) -> None:
         raise PublicationBlocked("publication", [row.check_name for row in failed])
 
 
+def compare(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Print the mart figures that the last build changed."""
+    later = Build.latest(spark, args.warehouse)
+    earlier = Build.latest(spark, args.against) if args.against else later.previous()
+    _print_rows(changed_figures(earlier, later).orderBy("mart", "row_key", "metric"))
+
+
 def extracts(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Write one CSV file per mart from the last build."""
     export_extracts(Build.latest(spark, args.warehouse), args.output)
@@ -187,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--publish", nargs="*", choices=release.OUTPUTS, default=["extracts"])
     add(build_from_files, "deliveries", "output")
     add(reconcile, "warehouse")
+    command = add(compare, "warehouse")
+    command.add_argument("--against", help="another warehouse, in place of the previous build")
     add(extracts, "warehouse", "output")
     add(bundle, "warehouse", "output")
     command = add(review, "warehouse", "output")

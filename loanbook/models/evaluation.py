@@ -9,14 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions.aggregates import total_over
-from loanbook.functions.columns import named
+from loanbook.functions.aggregates import share_of, total_over
+from loanbook.functions.columns import clamp, named
 from loanbook.functions.rates import safe_rate
 from loanbook.models.features import TEST, TRAIN, VALIDATION, in_period, period
 from loanbook.operators.drift import stability_index
 from loanbook.operators.ordering import holds_place, place_at_percent, running_totals
 
 REVIEW_CAPACITY_PERCENTS = (1, 5, 10, 20)
+RELIABILITY_BANDS = 20
 _DECILE_PERCENTS = tuple(range(10, 100, 10))
 
 
@@ -88,11 +89,10 @@ def review_capacity_thresholds(
         "struct<capacity_percent:int,review_slots:long,threshold:double,"
         "test_loans:long,test_defaults:long,flagged:long,caught:long>"
     )
-    rows = []
-    for cut in _score_cuts(in_period(scores, VALIDATION), F.desc("pd"), capacities):
-        is_flagged = F.col("pd") >= cut.pd
-        catch = (F.count_if(is_flagged), F.count_if(is_flagged & F.col("is_default")))
-        rows.append(F.struct(*map(F.lit, cut), *_outcome_counts(), *catch))
+    rows = [
+        F.struct(*map(F.lit, cut), *_outcome_counts(), *_flagged_and_caught(cut.pd))
+        for cut in _score_cuts(in_period(scores, VALIDATION), F.desc("pd"), capacities)
+    ]
     return (
         in_period(scores, TEST)
         .agg(F.count("*"), F.array(*rows).cast(f"array<{row_type}>").alias("rows"))
@@ -102,6 +102,36 @@ def review_capacity_thresholds(
     )
 
 
+def threshold_monitoring(
+    scores: DataFrame, capacities: Sequence[int] = REVIEW_CAPACITY_PERCENTS
+) -> DataFrame:
+    """Per issue year, the workload and catch of each of :func:`review_capacity_thresholds`.
+
+    ``capacity_used`` is above 1 in a year in which a threshold flags more than it was set for.
+    """
+    row_type = "struct<capacity_percent:int,threshold:double,flagged:long,caught:long>"
+    rows = [
+        F.struct(F.lit(cut.percent), F.lit(cut.pd), *_flagged_and_caught(cut.pd))
+        for cut in _score_cuts(in_period(scores, VALIDATION), F.desc("pd"), capacities)
+    ]
+    rates = {
+        "capacity_used": 100 * F.col("flagged") / F.col("loans") / F.col("capacity_percent"),
+        "precision": safe_rate("caught", "flagged"),
+        "capture": safe_rate("caught", "defaults"),
+    }
+    return (
+        scores.groupBy("issue_year", "period")
+        .agg(*_outcome_counts(), F.array(*rows).cast(f"array<{row_type}>").alias("rows"))
+        .select("issue_year", "period", "loans", "defaults", F.inline("rows"))
+        .withColumns(rates)
+    )
+
+
+def _flagged_and_caught(threshold: float) -> tuple[Column, Column]:
+    is_flagged = F.col("pd") >= threshold
+    return F.count_if(is_flagged), F.count_if(is_flagged & F.col("is_default"))
+
+
 def yearly_monitoring(scores: DataFrame) -> DataFrame:
     """Per issue year: actual against predicted defaults, ranking quality and score drift.
 
@@ -133,7 +163,31 @@ def calibration_report(calibrated: DataFrame) -> DataFrame:
     """Brier score and calibration gap of ``raw_pd`` and ``calibrated_pd`` in each period."""
     error = F.col("pd") - F.col("is_default").cast("double")
     return (
-        calibrated.unpivot(["period", "is_default"], ["raw_pd", "calibrated_pd"], "score", "pd")
+        _both_scores(calibrated)
         .groupBy("period", "score")
         .agg(*_outcome_counts(), *named(brier_score=F.avg(error**2), calibration_gap=F.avg(error)))
     )
+
+
+def reliability_table(calibrated: DataFrame, bands: int = RELIABILITY_BANDS) -> DataFrame:
+    """Predicted against observed defaults in equally wide bands of each score, per period.
+
+    Gaps of opposite sign cancel in :func:`calibration_report`. Here they do not: a score's
+    ``calibration_error`` is the mean absolute gap of its bands, weighted by their loans.
+    """
+    band_start = clamp(F.floor(F.col("pd") * bands), 0, bands - 1) / bands
+    rates = named(mean_pd=F.avg("pd"), default_rate=F.avg(F.col("is_default").cast("double")))
+    gap = F.col("mean_pd") - F.col("default_rate")
+    error = total_over(F.abs(gap) * F.col("weight"), "period", "score")
+    return (
+        _both_scores(calibrated)
+        .groupBy("period", "score", band_start.alias("band_start"))
+        .agg(*_outcome_counts(), *rates)
+        .withColumns({"calibration_gap": gap, "weight": share_of("loans", "period", "score")})
+        .withColumn("calibration_error", error)
+        .drop("weight")
+    )
+
+
+def _both_scores(calibrated: DataFrame) -> DataFrame:
+    return calibrated.unpivot(["period", "is_default"], ["raw_pd", "calibrated_pd"], "score", "pd")

@@ -1,11 +1,11 @@
-"""Why expected loss changed between the extract and the latest book."""
+"""What happened to the loans, and so to expected loss, between the extract and the latest book."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.aggregates import sum_if
+from loanbook.functions.aggregates import share_of, sum_if
 from loanbook.functions.columns import named, or_zero
 from loanbook.functions.rates import expected_loss, stressed_pd
 from loanbook.operators.populations import is_open
@@ -49,6 +49,32 @@ def expected_loss_bridge(
     )
 
 
+def grade_migration(versions: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Where each grade's open loans stand in the latest book, by count and by opening balance.
+
+    ``to_grade`` is null unless the ``outcome`` is ``open``. A loan that has lost its grade or its
+    balance, but is neither charged off nor repaid, is an ``other_exit``.
+    """
+    after = F.col("closing_status")
+    outcome = (
+        F.when(F.col("closing_grade").isNotNull(), "open")
+        .when(after.isin(*policy.charged_off_statuses), "charged_off")
+        .when(after.isin(*policy.non_default_statuses), "repaid")
+        .otherwise("other_exit")
+    )
+    shares = {
+        "loan_share": share_of("loans", "from_grade"),
+        "exposure_share": share_of("opening_exposure", "from_grade"),
+    }
+    return (
+        _pools_by_both_standings(versions, policy)
+        .dropna(subset="opening_grade")
+        .groupBy(*named(from_grade="opening_grade", outcome=outcome, to_grade="closing_grade"))
+        .agg(*named(loans=F.sum("loans"), opening_exposure=F.sum("opening_balance")))
+        .withColumns(shares)
+    )
+
+
 def _pools_by_both_standings(versions: DataFrame, policy: Policy) -> DataFrame:
     """Loans added up by status and grade in both books; the grade is null unless open."""
     fields = ("loan_status", "grade", "outstanding_principal", "is_open_book")

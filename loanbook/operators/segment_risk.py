@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from itertools import combinations
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.aggregates import share_of, total_over
-from loanbook.functions.columns import named, or_zero
+from loanbook.functions.columns import clamp, named, or_zero
 from loanbook.functions.rates import percentage_point_change, safe_rate
 from loanbook.operators.populations import default_measures, matured_loans, outcome_counts
 from loanbook.operators.segments import (
@@ -159,6 +160,23 @@ def concentration_matrix(segments: DataFrame) -> DataFrame:
     )
 
 
+def segment_confidence(segments: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Wilson bounds on the default rate of each row of :func:`segment_performance`.
+
+    A segment is ``riskier`` or ``safer`` if the portfolio's rate lies outside its bounds, and
+    otherwise ``undecided``. Each is judged alone, so among many a few will stand out by chance.
+    """
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    loans, rate, gap = F.col("loans"), F.col("default_rate"), F.col("vs_portfolio_pp") / 100
+    centre = (F.col("defaults") + z**2 / 2) / (loans + z**2)
+    margin = z * F.sqrt(loans * rate * (1 - rate) + z**2 / 4) / (loans + z**2)
+    portfolio_rate = rate - gap
+    is_within_chance = loans * gap**2 <= z**2 * portfolio_rate * (1 - portfolio_rate)
+    verdict = F.when(is_within_chance, "undecided").when(gap > 0, "riskier").otherwise("safer")
+    bounds = named(lower_rate=clamp(centre - margin, 0, 1), upper_rate=clamp(centre + margin, 0, 1))
+    return segments.select(*SEGMENT, loans, "defaults", rate, *bounds, verdict.alias("verdict"))
+
+
 def top_default_contributor(
     segments: DataFrame, segment_type: str = "purpose", top: int = 1
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import open_book
+from loanbook.operators import open_book, runoff
 from loanbook.plans.inputs import read_loans
 
 
@@ -30,3 +30,8 @@ def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def delinquent_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's 25 largest delinquent loans, to be worked first."""
     return open_book.delinquent_watchlist(read_loans(spark, data_dir))
+
+
+def open_book_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grade's balance, principal and interest by coming month, if loans pay as agreed."""
+    return runoff.open_book_runoff(read_loans(spark, data_dir))

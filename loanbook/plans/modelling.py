@@ -57,6 +57,12 @@ def pd_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def pd_reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed defaults by band of PD, and the calibration error they show."""
+    scores, _ = _new_run(spark, data_dir).calibrate()
+    return evaluation.reliability_table(scores)
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grade benchmark, the logistic model and the forest side by side in each period."""
     return _new_run(spark, data_dir).compare()
@@ -72,6 +78,11 @@ def review_capacity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.review_capacity_thresholds(_new_run(spark, data_dir).scores())
 
 
+def threshold_yearly_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether review thresholds stay within their capacity, and what they catch, by vintage."""
+    return evaluation.threshold_monitoring(_new_run(spark, data_dir).scores())
+
+
 def model_yearly_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model by vintage: actual against predicted, ranking and score drift."""
     return evaluation.yearly_monitoring(_new_run(spark, data_dir).scores())

@@ -34,6 +34,11 @@ def concentration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_risk.concentration_matrix(segment_performance(spark, data_dir))
 
 
+def segment_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounds on each segment's default rate, and whether it really differs from the portfolio's."""
+    return segment_risk.segment_confidence(segment_performance(spark, data_dir))
+
+
 def tail_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of exposure in grades E to G beside their share of defaults."""
     return segment_risk.tail_concentration(read_loans(spark, data_dir))

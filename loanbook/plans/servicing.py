@@ -48,6 +48,11 @@ def expected_loss_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def grade_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each grade that has kept it, been regraded or left since the extract."""
+    return bridge.grade_migration(read_versions(spark, data_dir))
+
+
 def approx_distinct_updated_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different loans the feed touches per month and state."""
     updates = classify_loans(read_table(spark, data_dir, "loan_updates"), keep=["as_of_date"])

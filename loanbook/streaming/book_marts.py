@@ -58,15 +58,15 @@ class BookMart(BookJob):
         self._write_totals(version, added.unionByName(replaced))
 
     def _write_totals(self, version: Version, signed_loans: DataFrame) -> None:
-        totals = (
-            self.with_previous("totals", self.contributions(signed_loans))
-            .groupBy(*self.keys)
-            .agg(
-                *[F.sum(name).alias(name) for name in self.counts],
-                *[sum_exact(name).alias(name) for name in self.amounts],
-            )
+        entries = self.with_previous("totals", self.contributions(signed_loans))
+        version.write("totals", self.add_up(entries, *self.keys).where(F.col("loans") > 0))
+
+    def add_up(self, entries: DataFrame, *by: str) -> DataFrame:
+        """Total the counts and exact amounts."""
+        return entries.groupBy(*by).agg(
+            *[F.sum(name).alias(name) for name in self.counts],
+            *[sum_exact(name).alias(name) for name in self.amounts],
         )
-        version.write("totals", totals.where(F.col("loans") > 0))
 
     def totals(self) -> DataFrame:
         stored = self.store.latest().read("totals")
@@ -95,7 +95,10 @@ class SegmentLosses(BookMart):
             "funded_exposure": to_exact(_signed("funded_amount")),
             "net_credit_loss": to_exact(_signed("net_credit_loss")),
         }
-        segmented = stack_segments(resolved_loans(loans).withColumns(measures), LOSS_SEGMENTS)
+        # Exact sums are costly, so a loan is added to one cell and not to each of its segments.
+        entries = resolved_loans(loans).withColumns(measures)
+        cells = self.add_up(entries, *map(segment_column, LOSS_SEGMENTS))
+        segmented = stack_segments(cells, LOSS_SEGMENTS)
         return without_null_segments(segmented).select(*self.keys, *measures)
 
     def result(self) -> DataFrame:

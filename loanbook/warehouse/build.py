@@ -6,7 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.errors import PublicationBlocked
+from loanbook.errors import MissingOutput, PublicationBlocked
 from loanbook.functions.columns import named
 from loanbook.operators.benchmark import grade_risk_benchmark
 from loanbook.operators.controls import (
@@ -81,6 +81,14 @@ class Build:
         """The last complete build in a warehouse folder; fails if there is none."""
         return cls(Store(spark, warehouse).latest())
 
+    def previous(self) -> "Build":
+        """The build that this one replaced; fails if it is the first."""
+        store = self.version.store
+        earlier = [version for version in store.versions() if version.number < self.version.number]
+        if not earlier:
+            raise MissingOutput(f"{store.root} holds no earlier build")
+        return Build(earlier[-1])
+
     def table(self, name: str) -> DataFrame:
         return self.version.read(name)
 

@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 from loanbook.plans.catalog import QUERIES
+from tests.documented import LAYOUTS
 
 ROOT = Path(__file__).parents[1]
 
@@ -15,6 +16,10 @@ def test_every_query_is_listed_with_its_description():
     assert listed == {name: inspect.getdoc(run).splitlines()[0] for name, run in QUERIES.items()}
 
 
+def test_every_query_has_its_columns_listed():
+    assert list(LAYOUTS) == list(QUERIES)
+
+
 def test_the_examples_in_the_readme_run(spark, sample_dir, tmp_path, capsys):
     examples = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)
     for example in examples:

@@ -240,6 +240,36 @@ class TestEvaluation:
         untested = evaluation.review_capacity_thresholds(scores.where("period != 'test'"))
         assert [row[3:] for row in untested.collect()] == [(0, 0, 0, 0, None, None)] * 4
 
+    def test_thresholds_are_followed_through_every_year(self, spark, tied_scores):
+        ranked = sorted(tied_scores["pd"][tied_scores["period"] == "validation"], reverse=True)
+        expected = {}
+        for (year, period), loans in tied_scores.groupby(["issue_year", "period"]):
+            for percent in (1, 60):
+                threshold = ranked[math.ceil(len(ranked) * percent / 100) - 1]
+                hits, bad = loans["is_default"][loans["pd"] >= threshold], loans["is_default"].sum()
+                counts = (len(loans), bad, percent, threshold, len(hits), hits.sum())
+                used = len(hits) / (len(loans) * percent / 100)
+                rates = (hits.mean() if len(hits) else None, hits.sum() / bad if bad else None)
+                expected[year, percent] = approx((year, period, *counts, used, *rates))
+        scores = spark.createDataFrame(tied_scores)
+        rows = evaluation.threshold_monitoring(scores, (1, 60)).collect()
+        assert {(row.issue_year, row.capacity_percent): tuple(row) for row in rows} == expected
+        assert evaluation.threshold_monitoring(scores.where("period = 'test'")).isEmpty()
+
+    def test_gaps_of_opposite_sign_do_not_cancel_in_the_calibration_error(self, spark):
+        loans = [(0.25, True), (0.25, False), (0.75, True), (0.75, False), (1.0, True)]
+        calibrated = spark.createDataFrame(
+            [("test", is_default, raw, 0.6) for raw, is_default in loans],
+            "period string, is_default boolean, raw_pd double, calibrated_pd double",
+        )
+        rows = by_key(evaluation.reliability_table(calibrated), "score", "band_start")
+        assert {key: row[3:] for key, row in rows.items()} == {
+            ("raw_pd", 0.25): approx((2, 1, 0.25, 0.5, -0.25, 0.2)),
+            ("raw_pd", 0.75): approx((2, 1, 0.75, 0.5, 0.25, 0.2)),
+            ("raw_pd", 0.95): approx((1, 1, 1, 1, 0, 0.2)),
+            ("calibrated_pd", 0.6): approx((5, 3, 0.6, 0.6, 0, 0)),
+        }
+
     def test_yearly_monitoring(self, spark, tied_scores):
         train = np.sort(tied_scores["pd"][tied_scores["period"] == "train"])
         cuts = [train[math.ceil(len(train) * tenth / 10) - 1] for tenth in range(1, 10)]

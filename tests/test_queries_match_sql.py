@@ -4,9 +4,13 @@ import pytest
 
 from loanbook.plans.catalog import QUERIES
 from loanbook.plans.sql import has_statement
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, dicts, sql_rows
+from tests.documented import LAYOUTS, assert_has_layout
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_rows(data_dir, name))
+    result = QUERIES[name](spark, data_dir)
+    rows = dicts(result)
+    assert_same_rows(rows, sql_rows(data_dir, name))
+    assert_has_layout(result, rows, *LAYOUTS[name])
