@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.errors import InvalidSettings, LoanBookError, PublicationBlocked
-from loanbook.models.training import ModelRun
+from loanbook.models.training import ModelRun, score_with_saved_model
 from loanbook.operators.segment_risk import MIN_SEGMENT_LOANS
 from loanbook.plans.catalog import QUERIES
 from loanbook.session import get_session
@@ -145,6 +145,12 @@ def train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     _print_rows(report.orderBy("period", "score"))
 
 
+def score(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Store the default probability of an extract's open loans under a trained model."""
+    records = read_parquet(spark, args.extract, "raw_loans")
+    score_with_saved_model(records, args.model, settings.policy).write.parquet(args.output)
+
+
 def query(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Run a ready-made query under the standard policy; print its rows or store them."""
     if settings != Settings():
@@ -159,6 +165,7 @@ def query(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 _OPERANDS = {
     "source": "an extract: a .parquet table, a CSV file or a folder of CSV files",
     "extract": "the extract as a .parquet table",
+    "model": "the output folder of the train command",
     "updates": "the servicing feed as a .parquet table",
     "deliveries": "a folder of CSV files, or a .parquet table of them",
     "folder": "the folder that the manifest's paths are relative to",
@@ -209,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--backfill", action="store_true", help="replay a table that is complete")
     command.add_argument("--files-per-batch", type=int)
     add(train, "extract", "output")
+    add(score, "model", "extract", "output")
     command = add(query, "data", name=list(QUERIES))
     command.add_argument("--output", help="a new folder for the result as Parquet")
     return parser

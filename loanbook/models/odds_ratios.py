@@ -3,17 +3,18 @@
 This is a logistic regression on indicators with a unit ridge penalty on every coefficient, the
 intercept included. Spark ML leaves the intercept unpenalised, and its solver stops before rare
 segments have settled, so the fit uses Newton's method: Spark adds up the gradient and curvature
-over groups of like loans, and only those sums, one per two coefficients that meet, are collected.
+over groups of like loans, into one sum per two coefficients that meet.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.errors import InvalidSource, LoanBookError
+from loanbook.errors import LoanBookError
 from loanbook.functions.columns import named, or_zero
 from loanbook.operators.joins import join_null_safe
 from loanbook.operators.populations import matured_loans, outcome_counts
@@ -21,28 +22,28 @@ from loanbook.operators.segments import SEGMENT, by_segments, segment_column, st
 from loanbook.storage.scratch import materialize
 
 ODDS_SEGMENTS = ("grade", "term", "purpose", "dti_band", "income_band", "vintage")
-# Beyond this many sums, a segment type is free text rather than a category.
-MAX_CURVATURE_ENTRIES = 5_000_000
+# Up to this many sums are fetched, which saves a job for every product with their matrix.
+SMALL_MATRIX_ENTRIES = 1_000_000
 _MAX_STEPS = 100
 _SETTLED = 1e-6
 
 
 class _Curvature(NamedTuple):
-    """The objective at some coefficients, its gradient, and its sparse second derivatives."""
+    """The penalised objective at some coefficients, with its gradient and second derivatives.
+
+    The matrix of the latter is known by its ``diagonal`` and by what it is ``times`` a vector.
+    """
 
     objective: float
     gradient: np.ndarray
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        """Multiply by the penalised matrix of second derivatives."""
-        return vector + np.bincount(self.rows, self.values * vector[self.columns], len(vector))
+    diagonal: np.ndarray
+    times: Callable[[np.ndarray], np.ndarray]
 
 
 def adjusted_odds_ratios(
-    loans: DataFrame, segment_types: Sequence[str] = ODDS_SEGMENTS
+    loans: DataFrame,
+    segment_types: Sequence[str] = ODDS_SEGMENTS,
+    small_matrix_entries: int = SMALL_MATRIX_ENTRIES,
 ) -> DataFrame:
     """The odds ratio of every segment of matured loans against its type's most frequent one."""
     profile = [segment_column(segment_type) for segment_type in segment_types]
@@ -66,20 +67,21 @@ def adjusted_odds_ratios(
         .agg(terms.alias("terms"))
         .select("terms", "loans", "defaults")
     )
-    coefficients = _minimize(design, size=segments.agg(F.count("coefficient")).first()[0] + 1)
+    measure = partial(_measure, design, small_matrix_entries=small_matrix_entries)
+    coefficients = _minimize(measure, size=segments.agg(F.count("coefficient")).first()[0] + 1)
     odds_ratio = F.exp(or_zero(F.lit(coefficients)[F.col("coefficient")]))
     return segments.withColumn("odds_ratio", odds_ratio).drop("coefficient")
 
 
-def _minimize(design: DataFrame, size: int) -> np.ndarray:
+def _minimize(measure: Callable[[np.ndarray], _Curvature], size: int) -> np.ndarray:
     """Newton's method, halving any step that makes the fit worse."""
     coefficients = np.zeros(size)
-    here = _measure(design, coefficients)
+    here = measure(coefficients)
     step = _newton_step(here)
     for _ in range(_MAX_STEPS):
         if np.abs(step).max() < _SETTLED:
             return coefficients + step
-        there = _measure(design, coefficients + step)
+        there = measure(coefficients + step)
         if there.objective > here.objective * (1 + 1e-12):
             step = step / 2
         else:
@@ -87,7 +89,7 @@ def _minimize(design: DataFrame, size: int) -> np.ndarray:
     raise LoanBookError(f"the odds ratios did not settle within {_MAX_STEPS} steps")
 
 
-def _measure(design: DataFrame, coefficients: np.ndarray) -> _Curvature:
+def _sums_by_entry(design: DataFrame, coefficients: np.ndarray) -> DataFrame:
     """One Spark aggregation over the groups."""
     known = F.lit(coefficients)
     log_odds, loans, defaults = F.col("log_odds"), F.col("loans"), F.col("defaults")
@@ -98,29 +100,51 @@ def _measure(design: DataFrame, coefficients: np.ndarray) -> _Curvature:
         "slope": loans * pd - defaults,
         "curvature": loans * pd * (1 - pd),
     }
-    sums = (
+    return (
         design.withColumn("log_odds", F.aggregate("terms", F.lit(0.0), lambda x, i: x + known[i]))
         .select("terms", *named(parts))
         .withColumn("row", F.explode("terms"))
         .withColumn("column", F.explode("terms"))
         .groupBy("row", "column")
         .agg(*[F.sum(name).alias(name) for name in parts])
-        .take(MAX_CURVATURE_ENTRIES + 1)
     )
-    if len(sums) > MAX_CURVATURE_ENTRIES:
-        raise InvalidSource("the segment types have too many values for a regression on them")
-    rows, columns, loss, slope, curvature = np.array(sorted(sums)).reshape(-1, 5).T
+
+
+def _measure(design: DataFrame, coefficients: np.ndarray, small_matrix_entries: int) -> _Curvature:
+    """A small matrix is fetched. A large one stays in Spark, which then does the multiplying."""
+    size, sums = len(coefficients), _sums_by_entry(design, coefficients)
+    entries = sums.take(small_matrix_entries + 1)
+    is_large = len(entries) > small_matrix_entries
+    if is_large:
+        sums = materialize(sums)
+        entries = sums.where(F.col("column").isin(0, F.col("row"))).collect()
+    rows, columns, loss, slope, curvature = np.array(sorted(entries)).reshape(-1, 5).T
     rows, columns = rows.astype(int), columns.astype(int)
-    with_intercept = columns == 0
-    gradient = np.bincount(rows[with_intercept], slope[with_intercept], len(coefficients))
-    objective = loss[with_intercept & (rows == 0)].sum() + coefficients @ coefficients / 2
-    return _Curvature(objective, gradient + coefficients, rows, columns, curvature)
+
+    def by_row(values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values, size)
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        product = _multiply(sums, vector) if is_large else by_row(curvature * vector[columns])
+        return vector + product
+
+    return _Curvature(
+        objective=loss[(rows == 0) & (columns == 0)].sum() + coefficients @ coefficients / 2,
+        gradient=by_row(slope * (columns == 0)) + coefficients,
+        diagonal=by_row(curvature * (columns == rows)) + 1,
+        times=times,
+    )
+
+
+def _multiply(sums: DataFrame, vector: np.ndarray) -> np.ndarray:
+    """The curvature times a vector; every coefficient has a row, since some loan has it."""
+    products = F.sum(F.col("curvature") * F.lit(vector)[F.col("column")])
+    return np.array([total for _, total in sorted(sums.groupBy("row").agg(products).collect())])
 
 
 def _newton_step(at: _Curvature) -> np.ndarray:
     """Solve for the step by conjugate gradients, scaled by the diagonal."""
-    size = len(at.gradient)
-    diagonal = 1 + np.bincount(at.rows, at.values * (at.rows == at.columns), size)
+    size, diagonal = len(at.gradient), at.diagonal
     step, residual = np.zeros(size), -at.gradient
     direction = residual / diagonal
     remaining = initial = residual @ direction

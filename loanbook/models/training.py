@@ -27,6 +27,11 @@ MODELS = ("benchmark", "logistic", "tree")
 _LOAN = ("source_pos", "issue_year", "period", "is_default")
 
 
+def _classify(records: DataFrame, policy: Policy) -> DataFrame:
+    optional = [name for name in OPTIONAL_COLUMNS if name in records.columns]
+    return classify_loans(records, policy, keep=["source_pos", *optional])
+
+
 class ModelRun:
     """Fits each model, when it is first needed, on an all-text extract with ``source_pos``."""
 
@@ -34,8 +39,7 @@ class ModelRun:
         self._spark = records.sparkSession
         if files.list_names(self._spark, folder):
             raise InvalidSettings(f"{folder} is not empty; each run needs a folder of its own")
-        optional = [name for name in OPTIONAL_COLUMNS if name in records.columns]
-        self._loans = classify_loans(records, policy, keep=["source_pos", *optional])
+        self._loans = _classify(records, policy)
         self._policy = policy
         self.folder = folder
 
@@ -109,6 +113,17 @@ class ModelRun:
         return self._store("open_book_scores", scored.select(*columns))
 
 
+def score_with_saved_model(
+    records: DataFrame, run_folder: str, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Raw and calibrated PD of an extract's open loans, from an earlier run's logistic model."""
+    spark, saved = records.sparkSession, f"{run_folder}/logistic"
+    book = with_features(open_loans(_classify(records, policy)))
+    scored = LogisticModel.load(spark, saved).score(book)
+    columns = ("source_pos", "loan_id", "grade", "loan_status", "outstanding_principal", "pd")
+    return Calibration.load(spark, saved).apply(scored.select(*columns))
+
+
 def model_expected_loss(
     open_scores: DataFrame, benchmark: DataFrame, scenarios: Sequence[Scenario]
 ) -> DataFrame:

@@ -4,6 +4,7 @@ The ratios are ratios of totals, before funding and operating costs.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ _SEGMENT_MEASURES = """
 """.split()
 
 
+@cache
 def _economics_measures() -> dict[str, Column]:
     risk = default_measures()
     totals = {name: F.sum(column) for name, column in _TOTALS.items()}

@@ -5,6 +5,7 @@ from *pools* of like loans, which are added up before they meet benchmarks and s
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,6 +89,7 @@ def loss_totals() -> dict[str, Column]:
     }
 
 
+@cache
 def _loss_measures() -> list[Column]:
     totals = loss_totals()
 

@@ -32,7 +32,8 @@ def _open_spells(versions: DataFrame, policy: Policy, books: int) -> DataFrame:
 
     Books are numbered from 0; a spell lasts from book ``since`` until just before ``until``, when
     the loan takes ``next_status``. Loans are never copied per month, and the window sees at most
-    one version per loan and book.
+    one version per loan and book. A closed version in the first book neither is a spell nor ends
+    one, so most of a mature book never reaches the window.
     """
     fields = ("grade", "loan_status", _BALANCE, "is_open_book")
     day_before = F.date_sub("as_of_date", 1)
@@ -45,6 +46,7 @@ def _open_spells(versions: DataFrame, policy: Policy, books: int) -> DataFrame:
     }
     return (
         latest_versions(dated.where(F.col("since") < books), per=["since"])
+        .where(is_open() | (F.col("since") > 0))
         .withColumns(following)
         .where(is_open())
         .groupBy("since", "until", "grade", "loan_status", "next_status")

@@ -1,6 +1,7 @@
 """The risk that is left: loans in an open status with principal still owed."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ WATCHLIST_LENGTH = 25
 _BALANCE = "outstanding_principal"
 
 
+@cache
 def _book_profile() -> dict[str, Column]:
     return {
         "delinquent_exposure_rate": safe_rate(sum_if("is_delinquent", _BALANCE), F.sum(_BALANCE)),

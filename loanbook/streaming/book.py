@@ -59,10 +59,13 @@ class BookJob(VersionedJob):
     def write_extract(self, extract: DataFrame, version: Version) -> None:
         """Store the job's tables as they stand before any update."""
 
-    def superseding(self, versions: DataFrame) -> DataFrame:
-        """Each loan's last version if it is later than the stored one, which is ``replaced``."""
-        stored = self.loans.rows_of(versions).drop("replaced")
-        stored = stored.select("loan_id", F.struct("*").alias("replaced"))
+    def superseding(self, versions: DataFrame, *stored_fields: str) -> DataFrame:
+        """Each loan's last version if it is later than the stored one, which is ``replaced``.
+
+        Only the ``stored_fields`` of that one are read, so a batch scans few of the table's columns.
+        """
+        replaced = F.struct(*VERSION_COLUMNS, *stored_fields).alias("replaced")
+        stored = self.loans.rows_of(versions).select("loan_id", replaced)
         stored_order = F.struct(*[f"replaced.{name}" for name in VERSION_COLUMNS])
         matched = latest_versions(versions).join(stored, "loan_id", "left")
         return matched.where(F.col("replaced").isNull() | (version_order() > stored_order))
@@ -71,6 +74,8 @@ class BookJob(VersionedJob):
 class CurrentLoans(BookJob):
     """The latest book, with every field as it was sent. Records with a blank id are set aside."""
 
+    caches_batch = False
+
     def write_extract(self, extract: DataFrame, version: Version) -> None:
         loans = extract_book(extract, self.policy).drop("id")
         unidentified = extract.where(is_blank("id")).select("source_pos", *LOAN_COLUMNS)
@@ -84,7 +89,7 @@ class CurrentLoans(BookJob):
 
     def write(self, batch: DataFrame, version: Version) -> None:
         version.write("updates_without_id", batch.where(is_blank("id")))
-        changes = self.superseding(update_versions(batch).drop("id"))
+        changes = self.superseding(update_versions(batch).drop("id"), "in_extract")
         in_extract = F.col("replaced.in_extract").eqNullSafe(True)
         self.loans.upsert(version, changes.withColumn("in_extract", in_extract).drop("replaced"))
 

@@ -52,7 +52,7 @@ class BookMart(BookJob):
         return typed_versions(update_versions(stream), self.fields, self.policy)
 
     def write(self, batch: DataFrame, version: Version) -> None:
-        changes = self.loans.upsert(version, self.superseding(batch))
+        changes = self.loans.upsert(version, self.superseding(batch, *self.fields))
         added = changes.select(*self.fields, F.lit(1).alias("sign"))
         replaced = changes.select("replaced.*").select(*self.fields, F.lit(-1).alias("sign"))
         self._write_totals(version, added.unionByName(replaced))

@@ -45,7 +45,7 @@ class VintageMonitor(VersionedJob):
 
     source = "raw_loans"
     output_mode = "complete"
-    single_pass = True
+    caches_batch = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return vintage_performance(classify_loans(stream, self.policy))

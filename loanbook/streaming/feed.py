@@ -44,7 +44,7 @@ class FeedJob(VersionedJob):
 class FeedControls(FeedJob):
     """Deliveries, replays, late rows, blank ids and cash breaks by day of arrival."""
 
-    single_pass = True
+    caches_batch = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """One aggregate at two levels: every delivery per day, and each distinct update."""
@@ -101,7 +101,7 @@ class FeedControls(FeedJob):
 class UpdateScoring(FeedJob):
     """Expected loss of each update's own record under every scenario, at fixed benchmarks."""
 
-    single_pass = True
+    caches_batch = False
 
     def __init__(
         self,

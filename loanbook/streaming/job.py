@@ -93,8 +93,8 @@ class VersionedJob(StreamJob):
     """
 
     output_mode: ClassVar[str] = "append"
-    # Whether ``write`` reads its batch only once, so that there is no point in caching it.
-    single_pass: ClassVar[bool] = False
+    # There is no point in caching a batch that ``write`` reads once, or that is a plain file scan.
+    caches_batch: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY) -> None:
         super().__init__(spark, folder, policy)
@@ -117,7 +117,7 @@ class VersionedJob(StreamJob):
             # The batch still has to be computed, for that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        if not self.single_pass:
+        if self.caches_batch:
             batch.persist()
         try:
             with self.store.new_version(batch_id + 1) as version:

@@ -58,7 +58,7 @@ class ScenarioPricing(VersionedJob):
 
     source = "scenario_requests"
     output_mode = "update"
-    single_pass = True
+    caches_batch = False
 
     def __init__(
         self, spark: SparkSession, folder: str, scopes: DataFrame, policy: Policy = STANDARD_POLICY

@@ -57,7 +57,7 @@ def replay_table(
                 writer.parquet(version.path(table))
         folder = copies.latest().path(table)
         file_count = sum(name.startswith("part-") for name in files.list_names(spark, folder))
-    return _stream(spark, folder, table, max(file_count // batches, 1))
+    return _stream(spark, folder, table, max(round(file_count / batches), 1))
 
 
 def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None) -> DataFrame:

@@ -2,14 +2,17 @@
 
 import hashlib
 import json
+import math
 
 import pytest
 
 from loanbook.cli import main
+from loanbook.models.features import FeatureEncoder
+from loanbook.models.logistic import Calibration, LogisticModel
 from loanbook.schema import LOAN_COLUMNS
 from loanbook.storage.store import Store
 from loanbook.streaming.feed import FeedControls
-from tests.builders import csv_bytes, land, loan, six_loans, update
+from tests.builders import csv_bytes, land, loan, six_loans, update, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -52,7 +55,7 @@ def test_verify(command, source, tmp_path):
     assert code == 1 and "loans.csv" in complaint
 
 
-def test_build_from_csv_and_publish_later(command, source, tmp_path):
+def test_build_from_csv_then_publish_and_compare(command, source, tmp_path):
     settings, warehouse = tmp_path / "settings.toml", tmp_path / "out" / "warehouse"
     assert command("review", warehouse, tmp_path / "review.md")[0] == 1
 
@@ -74,6 +77,16 @@ def test_build_from_csv_and_publish_later(command, source, tmp_path):
     document = json.loads((tmp_path / "web" / "all.json").read_text())
     assert document["population_contract"]["historical_maturity_cutoff"] == "2019-01-01"
 
+    code, _, complaint = command("compare", warehouse)
+    assert code == 1 and "no earlier build" in complaint
+    assert command("build", source, tmp_path / "out", "--publish")[0] == 0
+    code, changes, _ = command("compare", warehouse)
+    moved = {row["metric"]: row for row in changes if row["mart"] == "executive_summary"}
+    assert (code, moved["matured_loans"]["before"], moved["matured_loans"]["change"]) == (0, 4, -1)
+    assert "resolved_loans" not in moved
+    assert any(row["row_key"] and row["after"] is None for row in changes)
+    assert command("compare", warehouse, "--against", warehouse)[:2] == (0, [])
+
 
 def test_a_blocked_build_exits_with_the_names_of_its_checks(command, source, tmp_path):
     (source.parent / "again.csv").write_bytes(source.read_bytes())
@@ -115,3 +128,21 @@ def test_query(command, sample_dir, tmp_path):
     settings = tmp_path / "settings.toml"
     settings.write_text("fallback_lgd = 0.5")
     assert command("--settings", settings, "query", "population_funnel", sample_dir)[0] == 1
+
+
+def test_a_saved_model_scores_the_open_loans_of_another_extract(spark, command, tmp_path):
+    records = [loan("Current", id=1, int_rate=10), loan("Current", id=2, int_rate=None), loan(id=3)]
+    extract = f"{write_tables(tmp_path, raw_loans=records)}/raw_loans.parquet"
+    arguments = ("score", tmp_path / "run", extract, tmp_path / "scores")
+    assert command(*arguments)[0] == 1
+
+    saved, tripling = str(tmp_path / "run" / "logistic"), math.log(3)
+    model = LogisticModel(FeatureEncoder({"rate": 11.0}, {}), -10 * tripling, {"rate": tripling})
+    model.save(spark, saved)
+    Calibration(intercept=-tripling).save(spark, saved)
+    assert command(*arguments)[0] == 0
+    scores = spark.read.parquet(str(tmp_path / "scores")).collect()
+    assert {row.loan_id: (row.raw_pd, row.calibrated_pd) for row in scores} == {
+        "1": pytest.approx((0.5, 0.25)),
+        "2": pytest.approx((0.75, 0.5)),
+    }

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from loanbook.models.odds_ratios import adjusted_odds_ratios
 from loanbook.operators.economics import cohort_cash_yield
 from loanbook.operators.migration import monthly_moves, roll_rate_lifetime_charge_off
 from loanbook.operators.raking import raked_default_rate
@@ -184,6 +185,13 @@ def test_odds_ratios_minimise_the_penalised_likelihood(spark, data_dir):
     }
 
 
+def test_odds_ratios_are_the_same_when_the_matrix_is_too_large_to_fetch(spark):
+    records = [loan(), loan(), loan("Charged Off"), loan("Charged Off", grade="G", purpose=None)]
+    loans = classified(spark, [*records, loan(purpose=None)])
+    kept_in_spark = adjusted_odds_ratios(loans, ["grade", "purpose"], small_matrix_entries=0)
+    assert_same_rows(kept_in_spark, adjusted_odds_ratios(loans, ["grade", "purpose"]))
+
+
 @pytest.mark.parametrize(
     "query",
     [
