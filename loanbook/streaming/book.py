@@ -62,7 +62,7 @@ class BookJob(VersionedJob):
     def superseding(self, versions: DataFrame, *stored_fields: str) -> DataFrame:
         """Each loan's last version if it is later than the stored one, which is ``replaced``.
 
-        Only the ``stored_fields`` of that one are read, so a batch scans few of the table's columns.
+        Only the ``stored_fields`` of that one are read, so a batch scans few columns.
         """
         replaced = F.struct(*VERSION_COLUMNS, *stored_fields).alias("replaced")
         stored = self.loans.rows_of(versions).select("loan_id", replaced)

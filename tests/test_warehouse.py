@@ -261,7 +261,7 @@ def test_a_stopped_build_leaves_the_earlier_one_in_place(spark, tmp_path, monkey
     build_warehouse(frame(spark, "raw_loans", six_loans()), str(tmp_path))
     fewer = frame(spark, "raw_loans", six_loans()[:2])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(build_module, "reconciliation_checks", stop)
+        patch.setattr(build_module, "check_marts", stop)
         build_warehouse(fewer, str(tmp_path))
     assert Build.latest(spark, str(tmp_path)).table(FACT).count() == 6
     build_warehouse(fewer, str(tmp_path))
