@@ -7,10 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.errors import InvalidSettings
-from loanbook.llm import decontamination, packing, repetition, secret_scan
+from loanbook.llm import (
+    decontamination,
+    near_duplicates,
+    packing,
+    pii,
+    repetition,
+    secret_scan,
+)
+from loanbook.llm.pii_model import seed_model
 from loanbook.llm.tokenizing import tokenize_pieces
 from loanbook.sources.tables import table_path
 
+WORD_PAIRS = near_duplicates.MinHash(shingle_words=2)
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -48,6 +57,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates by pairs of words, and whether it is the one kept."""
+    return near_duplicates.near_duplicate_groups(read(spark, data_dir), WORD_PAIRS)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the certain personal data, and the spans of all."""
+    found = pii.find_personal_data(read(spark, data_dir), seed_model(spark))
+    certain = F.filter("spans", lambda span: span["certain"])
+    return _span_report(found.withColumn("base", certain), "spans", ["email", "ip", "card", "phone"])
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, its place in a training sequence and a checksum of its token ids."""
     return packing_manifest(read(spark, data_dir))
