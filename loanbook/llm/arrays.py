@@ -1,6 +1,7 @@
 """NumPy idioms for ragged data: many short lists held as one flat array and their offsets."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,12 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(run_starts(*columns), True))
 
 
+def runs_of_size(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut some items into runs; the sizes in a run exceed ``limit`` by one item at most."""
+    bounds = run_offsets(offsets_of(sizes)[:-1] // limit)
+    return [slice(*ends) for ends in pairwise(bounds.tolist())]
+
+
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open ranges, as maximal ranges in ascending order."""
     starts, ends = np.sort(starts), np.sort(ends)
@@ -85,6 +92,14 @@ def occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return counts, first
 
 
+def occurrence_numbers(keys: np.ndarray) -> np.ndarray:
+    """For each key, how often it has occurred before."""
+    order = np.argsort(keys, kind="stable")
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = np.arange(len(keys)) - np.searchsorted(keys[order], keys[order])
+    return numbers
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 

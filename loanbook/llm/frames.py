@@ -38,6 +38,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     return rows.join(repeated, "id", "left").withColumn("variant", variant).drop("count")
 
 
+def distinct_documents(rows: DataFrame) -> DataFrame:
+    """One of the :func:`keyed` rows per document. Only rows with a repeated id are shuffled."""
+    return rows.where("variant = 0").union(rows.where("variant != 0").dropDuplicates(KEY))
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a large intermediate result to the shared folder, and read it back.
 
@@ -50,14 +55,14 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def local_repeats(signatures: np.ndarray, salts: np.ndarray) -> np.ndarray:
+def local_repeats(signatures: np.ndarray) -> np.ndarray:
     """The ``repeat`` column that :func:`shared_signatures` needs, for one slice of rows.
 
     It is 0 for a signature that is alone in the slice and 1 for the first of several. The others
     are known to be shared already; they get a salt above 1, which sends them anywhere.
     """
     counts, first = occurrences(signatures)
-    return np.where(first, counts > 1, 2 + salts % 32_000).astype(np.int16)
+    return np.where(first, counts > 1, 2 + np.arange(len(first)) % 32_000).astype(np.int16)
 
 
 def shared_signatures(marks: DataFrame) -> DataFrame:

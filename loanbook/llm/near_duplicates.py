@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import named
 from loanbook.llm import arrays, one_permutation
 from loanbook.llm.components import connected_components
-from loanbook.llm.frames import KEY, keyed, store
+from loanbook.llm.frames import KEY, distinct_documents, keyed, store
 from loanbook.llm.texts import text_udf
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.storage.scratch import materialize
@@ -72,9 +72,8 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = STANDARD_MINHASH)
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns."""
     rows = keyed(docs)
     losers = _groups(rows, settings).where(~F.col("kept")).select(*KEY)
-    kept = rows.join(broadcast_if_small(losers), KEY, "left_anti")
-    unique_id = F.col("variant") == 0
-    return kept.where(unique_id).union(kept.where(~unique_id).dropDuplicates(KEY)).select("row.*")
+    kept = rows.select(*KEY, "row").join(broadcast_if_small(losers), KEY, "left_anti")
+    return distinct_documents(kept).select("row.*")
 
 
 def _groups(rows: DataFrame, settings: MinHash) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from loanbook.errors import InvalidSettings
 from loanbook.llm import (
     decontamination,
+    exact_repeats,
     near_duplicates,
     packing,
+    passages,
     pii,
     repetition,
     secret_scan,
@@ -28,6 +30,18 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the passages that nearly repeat earlier documents, and a digest of the rest."""
+    return passages.remove_repeated_passages(read(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        *_removal_counts(),
+        "spans",
+        "source_ids",
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the secrets in plain sight, and the spans of all."""
     found = secret_scan.find_secrets(read(spark, data_dir))
@@ -40,6 +54,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition.assess_quality(read(spark, data_dir))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes in 100-byte strings seen earlier, and a digest of the rest."""
+    return exact_repeats.remove_exact_repeats(read(spark, data_dir)).select(
+        "doc_id", "n_bytes", *_removal_counts(), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words it shares with benchmark items, and its longest verbatim match."""
     benchmark = read(spark, data_dir, "benchmark")
@@ -86,6 +107,12 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return packing.pack_pieces(listed, SEQUENCE_TOKENS)
 
 
+def _removal_counts() -> list[Column]:
+    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
+    removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b)
+    return [removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans")]
+
+
 def _span_report(found: DataFrame, spans: str, kinds: Sequence[str]) -> DataFrame:
     """Counts by kind and a digest of the ``base`` spans, and all spans as one string."""
 

@@ -1,7 +1,6 @@
 """Words, word hashes and n-gram hashes for a batch of texts at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +9,14 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanbook.llm.arrays import GOLDEN, eight_byte_view, expand, mix, offsets_of, run_offsets
+from loanbook.llm.arrays import GOLDEN, eight_byte_view, expand, mix, offsets_of, runs_of_size
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # Tasks work on this much text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 1 << 20
+# What a row adds to that besides its text, so that a slice of tiny texts stays small too.
+_ROW_BYTES = 128
 _SHORT_SPAN_BYTES = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -31,8 +32,7 @@ def utf8(name: str = "text") -> Column:
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut a batch into runs of whole texts; a run exceeds ``max_bytes`` by one text at most."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    return [slice(*bounds) for bounds in pairwise(run_offsets(starts // max_bytes).tolist())]
+    return runs_of_size(pc.binary_length(texts).to_numpy() + _ROW_BYTES, max_bytes)
 
 
 def sliced(
