@@ -1,6 +1,6 @@
 """NumPy idioms for ragged data: many short lists held as one flat array and their offsets."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -100,6 +100,24 @@ def occurrence_numbers(keys: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of each row of non-negative integers, in sorted order; and which of them each row is."""
+    keys = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        span = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * span >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * span + column
+    order = np.argsort(keys)
+    first = run_starts(keys[order])
+    keys[order] = np.cumsum(first) - 1
+    return order[first], keys
+
+
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 

@@ -55,6 +55,13 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_every_shard(messages: DataFrame, shards: int) -> DataFrame:
+    """Add a row of empty binary values for each ``shard``, so that each gets its task."""
+    empty = {name: F.lit(b"") for name, kind in messages.dtypes if kind == "binary"}
+    blanks = messages.sparkSession.range(shards, numPartitions=1).toDF("shard").withColumns(empty)
+    return messages.unionByName(blanks, allowMissingColumns=True)
+
+
 def local_repeats(signatures: np.ndarray) -> np.ndarray:
     """The ``repeat`` column that :func:`shared_signatures` needs, for one slice of rows.
 

@@ -10,6 +10,8 @@ from loanbook.errors import InvalidSettings
 from loanbook.llm import (
     decontamination,
     exact_repeats,
+    extraction,
+    language_model,
     near_duplicates,
     packing,
     passages,
@@ -42,6 +44,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its article without menus, adverts, comments and other boilerplate."""
+    pages = read(spark, data_dir, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.train_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the secrets in plain sight, and the spans of all."""
     found = secret_scan.find_secrets(read(spark, data_dir))
@@ -61,6 +70,12 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability under a trigram model of nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.train_and_score(read(spark, data_dir), held_out)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words it shares with benchmark items, and its longest verbatim match."""
     benchmark = read(spark, data_dir, "benchmark")

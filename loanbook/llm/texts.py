@@ -80,7 +80,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False):
-        data = b"\n".join([*texts.to_pylist(), b" " * 8])
+        data = b"\n".join([*texts.to_pylist(), b"\n" * 8])
         self.data = data.lower() if lower else data
         self.separators = separators
         self.text_offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)
