@@ -15,7 +15,7 @@ from loanbook.llm.html_blocks import BLOCK_TAGS, PATH_FEATURES, Block
 from loanbook.llm.texts import Words
 
 WORD_BUCKETS = 64
-_MEASURES, _EMBEDDING, _HIDDEN = 7, 32, 16
+_MEASURES, _EMBEDDING, _HIDDEN = 6, 32, 16
 _PAGES_PER_STEP, _LEARNING_RATE = 16, 0.02
 
 
@@ -91,9 +91,9 @@ def _vectors(pages: Sequence[Sequence[Block]]) -> _Vectors:
     bucket = (words.hashes() % WORD_BUCKETS).astype(np.int64)
     cells = arrays.owners(words.offsets) * WORD_BUCKETS + bucket
     bags = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
-    sizes = np.reshape([(block.depth, block.closed, block.opened) for block in blocks], (-1, 3))
+    sizes = np.reshape([(block.closed, block.opened) for block in blocks], (-1, 2))
     flags = np.reshape([(block.link_share, block.text[-1] in ".!?", 1) for block in blocks], (-1, 3))
     # Sizes level off, so that an extreme page looks like a large one and not like nothing known.
-    levelled = np.column_stack([words.counts / (words.counts + 20), sizes / (sizes + 3)])
+    levelled = np.column_stack([words.counts / (words.counts + 20), sizes.clip(0, 6) / 6])
     content = np.hstack([bags / (words.counts[:, None] + 5), levelled, flags], dtype=np.float32)
     return _Vectors(paths, path_of, content, arrays.offsets_of([len(page) for page in pages]))

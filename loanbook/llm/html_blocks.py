@@ -44,7 +44,6 @@ class Block(NamedTuple):
     # A bit for each tag and each name on the path from the root; and the same for the leaf's parent.
     path: int
     parent: int
-    depth: int
     link_share: float
     # Elements that ended, and that began, since the block before.
     closed: int
@@ -75,8 +74,8 @@ def parse_blocks(page: str, name_bit: Callable[[str], int] = name_bit) -> list[B
         nonlocal linked, depth_before, lowest
         raw, depth = "".join(parts), len(stack) - 1
         if text := " ".join(raw.split()):
-            moves = depth_before - lowest, depth - lowest
-            blocks.append(Block(text, *stack[-1][1:], depth, linked / len(raw), *moves))
+            moves = (depth_before - lowest, depth - lowest) if blocks else (0, 0)
+            blocks.append(Block(text, *stack[-1][1:], linked / len(raw), *moves))
             depth_before = lowest = depth
         parts.clear()
         linked = 0

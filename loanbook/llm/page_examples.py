@@ -65,13 +65,13 @@ class _PageWriter:
         middle += self.some(advert=0.2, comments=0.5, form=0.2, sidebar=0.4)
         middle = self.chance.choice([middle, f"<main>{middle}</main>", self.wrapped(middle)])
         body = self.wrapped(before + middle + self.some(form=0.2, footer=0.8, notice=0.2))
-        return self.maybe(0.9, "<body>") + (self.article() if self.chance.random() < 0.06 else body)
+        return self.maybe(0.9, "<body>") + (self.maybe(0.85, body) or self.wrapped(self.article()))
 
     def article(self) -> str:
         heading = self.chance.choice(["h1", "h1", "h2"])
         title = f"<{heading}>{_MAIN}{self.text(1, 12)}</{heading}>"
-        body = [self.maybe(0.85, self.chance.choice([title, title, f"<header>{title}</header>"]))]
-        for _ in range(self.chance.choice([1, 2, 3, 5, 8, 14, 25])):
+        body = [self.maybe(0.75, self.chance.choice([title, title, f"<header>{title}</header>"]))]
+        for _ in range(self.chance.choice([1, 1, 2, 3, 5, 8, 14, 25])):
             body.append(self.main_block())
             if self.chance.random() < 0.08 * self.telling:
                 body.append(self.part(self.chance.choice(["advert", "sidebar", "form", "notice"]), 1))
@@ -132,7 +132,7 @@ class _PageWriter:
         return f'<{tag} class="{name}">{inside}</{tag}>'
 
     def wrapped(self, inside: str) -> str:
-        while self.chance.random() < 0.3:
+        for _ in range(self.chance.choices([0, 1, 2, 4, 7], [14, 3, 1, 1, 1])[0]):
             inside = f'<div class="{self.chance.choice(_WRAPPER_NAMES)}">{inside}</div>'
         return inside
 
