@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import broken_rules, or_zero
 from loanbook.functions.dates import utc_day
 from loanbook.operators.fact import classify_loans, is_cash_break
-from loanbook.operators.joins import broadcast_if_small
 from loanbook.policy import STANDARD_POLICY, Policy
 
 
@@ -15,19 +14,8 @@ def delay_days() -> Column:
     return F.datediff(utc_day("received_at"), "as_of_date")
 
 
-def distinct_updates(updates: DataFrame) -> DataFrame:
-    """Each update once, with its number of ``deliveries``.
-
-    Replays are found from the ids alone, and only their rows are shuffled.
-    """
-    counts = updates.groupBy("update_id").agg(F.count("*").alias("deliveries"))
-    replayed = broadcast_if_small(counts.where(F.col("deliveries") > 1))
-    sent_once = updates.join(replayed, "update_id", "left_anti").withColumn("deliveries", F.lit(1))
-    return sent_once.unionByName(updates.join(replayed, "update_id").distinct())
-
-
-def failing_updates(updates: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """The ``update_id`` and ``loan_id`` of each update that breaks a rule, with all ``reasons``."""
+def screen_updates(updates: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Each distinct update as sent, with ``deliveries``, ``loan_id`` and ``reasons`` to refuse."""
     is_known = F.col("loan_status").isin(*policy.eligible_statuses, *policy.open_statuses)
     reasons = broken_rules(
         {
@@ -41,9 +29,7 @@ def failing_updates(updates: DataFrame, policy: Policy = STANDARD_POLICY) -> Dat
             "unknown_status": ~is_known.eqNullSafe(True),
         }
     )
-    typed = classify_loans(updates, policy, keep=["update_id", "as_of_date", "received_at"])
-    return (
-        typed.select("update_id", "loan_id", F.explode(reasons).alias("reason"))
-        .groupBy("update_id", "loan_id")
-        .agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
-    )
+    distinct = updates.groupBy(*updates.columns).agg(F.count("*").alias("deliveries"))
+    distinct = distinct.withColumn("as_sent", F.struct("*"))
+    typed = classify_loans(distinct, policy, keep=["as_sent", "as_of_date", "received_at"])
+    return typed.select("as_sent.*", "loan_id", reasons.alias("reasons"))

@@ -20,7 +20,6 @@ _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _RECORD = rf'\G(?:\r?\n)*+(?!\r?\z)((?:[^"\n]++|(?<![^,\n])"{_IN_QUOTES}"?|")*+)'
 _FIELD = rf',((?:"{_IN_QUOTES}"?)?+[^,]*+)'
-_BALANCED_REST = rf'(?:[^"]++|(?<![^,])"{_IN_QUOTES}"|(?<=[^,])")*+\z'
 _BLANK_FIELD = rf'(?:"{_SPACE}*+")?+{_SPACE}*+'
 
 
@@ -38,14 +37,6 @@ def first_record(content: ColumnOrName) -> Column:
     return F.regexp_extract(_decode(content), _RECORD, 1)
 
 
-def ends_in_quotes(line: ColumnOrName, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line."""
-    line = as_column(line)
-    closing = f'{_IN_QUOTES}"' if starts_in_quotes else ""
-    is_unbalanced = ~line.rlike(rf"\A{closing}{_BALANCED_REST}")
-    return F.when(line.contains('"'), is_unbalanced).otherwise(starts_in_quotes)
-
-
 def is_blank_record(record: ColumnOrName) -> Column:
     """Whether no field of a record holds more than white space."""
     return as_column(record).rlike(rf"\A{_BLANK_FIELD}(?:,{_BLANK_FIELD})*+\z")
@@ -84,6 +75,16 @@ def missing_columns(names: ColumnOrName) -> Column:
     return F.array_except(F.lit(sorted(LOAN_COLUMNS)), names)
 
 
+def check_header(files: DataFrame, record: Column) -> DataFrame:
+    """Add a first record's ``header`` names, ``missing_columns`` and whether it is ``valid``."""
+    return (
+        files.withColumn("header", record)
+        .withColumn("header", header_names("header"))
+        .withColumn("missing_columns", missing_columns("header"))
+        .withColumn("valid", F.size("missing_columns") == 0)
+    )
+
+
 def column_positions(names: ColumnOrName) -> Column:
     """Where each loan column first stands in a header, counted from 0."""
     return F.transform(

@@ -3,26 +3,23 @@
 An argument called ``files`` has a row per file, with its ``file_path`` and ``file_bytes``.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.errors import InvalidSource
-from loanbook.functions.columns import named
-from loanbook.operators.joins import broadcast_if_small
+from loanbook.operators.joins import broadcast_if_small, stack
 from loanbook.sources import csv_syntax
+from loanbook.sources.csv_records import MAX_RECORD_BYTES
 from loanbook.sources.large_csv import CsvScan
 from loanbook.sources.listing import inspect_files, relative_to
 from loanbook.sources.tables import is_table_path, read_parquet
 from loanbook.storage.files import is_folder
-from loanbook.storage.scratch import materialize
 
-# The records of a file over this size are dealt to many tasks, in runs of 2^10.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
+# The records of a file that is spread over tasks go in runs of 2^10.
 _RUN_BITS = 10
 
 
@@ -31,98 +28,118 @@ def digest() -> Column:
     return F.sha2("file_bytes", 256)
 
 
-def check_headers(files: DataFrame, content: str = "file_bytes") -> DataFrame:
+def check_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` names, its ``missing_columns`` and whether it is ``valid``."""
-    return (
-        files.withColumn("header", csv_syntax.first_record(content))
-        .withColumn("header", csv_syntax.header_names("header"))
-        .withColumn("missing_columns", csv_syntax.missing_columns("header"))
-        .withColumn("valid", F.size("missing_columns") == 0)
-    )
+    checked = csv_syntax.check_header(files, csv_syntax.first_record("file_bytes"))
+    return checked.withColumn("read_error", F.lit(None).cast("string"))
 
 
-def loan_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The records of every valid file as text, found by its own header and numbered from 1.
+def file_error() -> Column:
+    """Why a checked file cannot be used; null if it can."""
+    problem = F.when(F.size("header") == 0, "the file is empty")
+    return F.coalesce("read_error", problem.when(~F.col("valid"), "required columns are missing"))
 
-    Small files are parsed where they lie. The records of a large one are dealt out before they are
-    cut into fields, so that it does not leave that work, and all that follows, to a single task.
-    """
-    is_large = F.octet_length("file_bytes") > LARGE_FILE_BYTES
-    small, large = (_numbered_records(files.where(part), keep) for part in (~is_large, is_large))
-    dealt = large.repartition("file_path", F.shiftright("record_number", _RUN_BITS))
-    return csv_syntax.pick_loan_columns(small.union(dealt), "file_path", *keep, "record_number")
-
-
-def _numbered_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    records = F.posexplode(F.when(F.col("valid"), csv_syntax.split_records("file_bytes")))
-    return (
-        check_headers(files)
-        .withColumn("positions", csv_syntax.column_positions("header"))
-        .select("file_path", *keep, "positions", records.alias("record_number", "record"))
-        .where(F.col("record_number") > 0)
-        .withColumn("record_number", F.col("record_number").cast("long"))
+
+def loan_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The records of every valid file as text, found by its own header and numbered from 1."""
+    return file_entries(check_headers(files), F.col("valid"), keep).where("record_number > 0")
+
+
+def file_entries(
+    checked: DataFrame, is_wanted: Column, keep: Sequence[str] = (), spread: bool = False
+) -> DataFrame:
+    """From one scan: a row numbered 0 for every file, and the records of the wanted ones."""
+    records = F.when(is_wanted, csv_syntax.split_records("file_bytes"))
+    number = F.coalesce("record_number", F.lit(0)).cast("long")
+    rows = (
+        checked.withColumn("positions", csv_syntax.column_positions("header"))
+        .select("*", F.posexplode_outer(records).alias("record_number", "record"))
+        .withColumns({"record_number": number, "record": F.when(number > 0, F.col("record"))})
     )
+    if spread:
+        rows = rows.repartition("file_path", F.shiftright("record_number", _RUN_BITS))
+    return csv_syntax.pick_loan_columns(rows, "file_path", *keep, "record_number")
 
 
-class Deliveries(Protocol):
+class Deliveries(ABC):
     """A set of delivered files, wherever they are kept."""
 
-    @property
-    def spark(self) -> SparkSession: ...
+    spark: SparkSession
+
+    @abstractmethod
+    def entries(self, known: DataFrame | None = None) -> DataFrame:
+        """Like :func:`loan_records`, and for every file a row numbered 0 with its ``verdict``.
+
+        That holds ``sha256``, ``missing_columns`` and, for a file that is refused, its ``error``.
+        A file whose ``file_path`` and ``sha256`` are ``known`` is not parsed.
+        """
 
     def describe(self) -> DataFrame:
-        """``file_path``, ``sha256``, ``valid`` and ``missing_columns`` of every file."""
+        return verdicts_of(self.entries())
+
+    def records(self) -> DataFrame:
+        return records_of(self.entries())
+
 
-    def records(self, only: DataFrame | None = None) -> DataFrame:
-        """Like :func:`loan_records`, for all files or for those whose ``file_path`` is listed."""
+def verdicts_of(entries: DataFrame) -> DataFrame:
+    return entries.where("record_number = 0").select("file_path", "verdict.*")
+
+
+def records_of(entries: DataFrame) -> DataFrame:
+    return entries.where("record_number > 0").drop("verdict")
 
 
 @dataclass
-class TableDeliveries:
-    """Files held in the rows of a table, and so of at most 2 GB each."""
+class TableDeliveries(Deliveries):
+    """Files held in the rows of a table, and so of at most 2 GB each.
+
+    They are parsed where they lie. If a few files hold most records, ``spread`` pays for a shuffle
+    to share that work among all tasks.
+    """
 
     files: DataFrame
+    spread: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.files.sparkSession
 
-    def describe(self) -> DataFrame:
-        checked = check_headers(self.files)
-        return checked.select("file_path", digest().alias("sha256"), "valid", "missing_columns")
-
-    def records(self, only: DataFrame | None = None) -> DataFrame:
-        return loan_records(_among(self.files, only))
+    def entries(self, known: DataFrame | None = None) -> DataFrame:
+        checked = _mark_due(check_headers(self.files).withColumn("sha256", digest()), known)
+        checked = checked.withColumn("verdict", _verdict())
+        rows = file_entries(checked, F.col("is_due"), ["verdict"], self.spread)
+        return rows.withColumn("verdict", F.when(F.col("record_number") == 0, F.col("verdict")))
 
 
 @dataclass
-class FolderDeliveries:
+class FolderDeliveries(Deliveries):
     """Files of any size under a folder, named by their path inside it and read in blocks."""
 
     spark: SparkSession
     folder: str
+    max_record_bytes: int = MAX_RECORD_BYTES
+
+    def entries(self, known: DataFrame | None = None) -> DataFrame:
+        found = inspect_files(self.spark, [self.folder], True, self.max_record_bytes)
+        found = found.withColumn("file_path", relative_to(self.spark, self.folder, found.location))
+        scan = CsvScan(_mark_due(found, known).where("is_due"), self.max_record_bytes)
+        verdicts = scan.with_errors(found).select(
+            "file_path", _verdict().alias("verdict"), F.lit(0).alias("record_number")
+        )
+        records = csv_syntax.pick_loan_columns(scan.records(), "file_path", "record_number")
+        return stack([verdicts, records])
 
-    @cached_property
-    def _files(self) -> DataFrame:
-        found = check_headers(inspect_files(self.spark, [self.folder], with_digest=True), "start")
-        name = relative_to(self.spark, self.folder, F.col("file_path"))
-        return materialize(found.withColumn("file_path", name).drop("start"))
 
-    def describe(self) -> DataFrame:
-        return self._files.select("file_path", "sha256", "valid", "missing_columns")
-
-    def records(self, only: DataFrame | None = None) -> DataFrame:
-        layouts = _among(self._files.where("valid"), only).select(
-            "uri", "file_path", *named(positions=csv_syntax.column_positions("header"))
-        )
-        records = CsvScan(self.spark, [self.folder]).records(layouts)
-        return csv_syntax.pick_loan_columns(records, "file_path", "record_number")
+def _verdict() -> Column:
+    return F.struct("sha256", "missing_columns", file_error().alias("error"))
 
 
-def _among(files: DataFrame, only: DataFrame | None) -> DataFrame:
-    if only is None:
-        return files
-    return files.join(broadcast_if_small(only.select("file_path")), "file_path", "left_semi")
+def _mark_due(checked: DataFrame, known: DataFrame | None) -> DataFrame:
+    if known is None:
+        return checked.withColumn("is_due", F.col("valid"))
+    loaded = known.select("file_path", "sha256", F.lit(True).alias("is_known")).distinct()
+    matched = checked.join(broadcast_if_small(loaded), ["file_path", "sha256"], "left")
+    return matched.withColumn("is_due", F.col("valid") & F.col("is_known").isNull())
 
 
 def read_deliveries(spark: SparkSession, path: str) -> Deliveries:

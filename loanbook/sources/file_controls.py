@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import broken_rules, named, or_zero
 from loanbook.operators.fact import classify_loans, is_cash_break
 from loanbook.operators.joins import broadcast_if_small, stack
-from loanbook.sources.deliveries import check_headers, loan_records
+from loanbook.sources.deliveries import check_headers, file_entries, loan_records
 from loanbook.storage.scratch import materialize
 
 
@@ -17,10 +17,14 @@ def source_file_controls(files: DataFrame) -> DataFrame:
     takes aggregates alone, however many files an id occurs in.
     """
     loan_id = F.col("loan_id")
+    # Each file's own entry has no id and counts as no record, but keeps a file without any listed.
+    entries = file_entries(check_headers(files), F.col("valid"), keep=["valid"])
+    is_record = F.col("record_number") > 0
     ids = materialize(
-        classify_loans(loan_records(files), keep=["file_path"])
+        classify_loans(entries, keep=["file_path", "valid", "record_number"])
+        .where("valid")
         .groupBy("file_path", loan_id)
-        .agg(*named(records=F.count("*"), cash_breaks=F.count_if(is_cash_break())))
+        .agg(*named(records=F.count_if(is_record), cash_breaks=F.count_if(is_cash_break())))
     )
     own_ids = (
         ids.where(loan_id.isNotNull())
@@ -29,7 +33,6 @@ def source_file_controls(files: DataFrame) -> DataFrame:
         .where(F.col("files") == 1)
         .select("file_path", F.lit(True).alias("is_own_id"))
     )
-    valid_files = check_headers(files).where("valid").select("file_path")
 
     records = or_zero(F.sum("records"))
     blank_ids = or_zero(F.sum(F.when(loan_id.isNull(), F.col("records"))))
@@ -39,7 +42,7 @@ def source_file_controls(files: DataFrame) -> DataFrame:
         "ids_in_other_files": F.count(loan_id) - F.count("is_own_id"),
     }
     return (
-        stack([ids, own_ids, valid_files])
+        stack([ids, own_ids])
         .groupBy("file_path")
         .agg(*named(records=records, blank_ids=blank_ids, **faults))
         .withColumn("passed", F.greatest(*faults) == 0)

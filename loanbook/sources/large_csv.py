@@ -1,221 +1,193 @@
 """Very large CSV files, read in parallel although their fields may hold line breaks.
 
-Spark reads the files as lines, one block per task. A task cannot tell whether its block starts
-inside a quoted field, so it follows the lines under both assumptions. A first pass keeps one row
-per block, and chaining those rows settles each block's true start and first record number. After
-that, a line that is a whole record is parsed where it lies. Only the lines of multi-line records
-are shuffled.
+Files are cut into blocks of bytes. A task cannot tell whether its block starts inside a quoted
+field, so a first pass counts its records under both assumptions. Chaining those rows, one per
+block, settles each block's true start and first record number. The second pass then cuts out the
+records that start in each block. No text is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loanbook.errors import InvalidSource
 from loanbook.functions.columns import named, or_zero
-from loanbook.operators.joins import broadcast_if_small
 from loanbook.operators.ordering import running_totals
 from loanbook.sources import csv_syntax
-from loanbook.sources.listing import decode_uri, scan_files
+from loanbook.sources.csv_records import (
+    COMPRESSED,
+    MAX_RECORD_BYTES,
+    RECORD_TOO_LONG,
+    cut,
+    open_lines,
+)
+from loanbook.sources.listing import inspect_files
 from loanbook.storage.scratch import materialize
 
-# A record longer than this is taken for a quote that was never closed.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
 _FILES_NAMED_IN_ERROR = 10
-_BLOCK = ["uri", "block_start", "block_bytes"]
-_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
-_PROGRESS = (
-    "line_number long, ends_run boolean, "
-    "continues_if_outside boolean, records_if_outside long, "
-    "continues_if_inside boolean, records_if_inside long"
-)
+_BLOCK = ["location", "block_start", "block_end"]
+_ASSUMPTIONS = {"outside": False, "inside": True}
+# Under each assumption: the records that start in a block, whether a quote is open at its end, the
+# bytes before its first record, and the bytes of its last and of its longest one.
+_MEASURES = dict(records="long", open="boolean", rest="long", last="long", longest="long")
 
 
 def read_extract(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The loan columns of CSV files as text, with a gapless ``source_row_number``.
 
     Files follow each other in the order of their paths, and each is read by its own header. If a
-    header lacks a loan column, the whole extract is refused.
+    header lacks a loan column, or a file cannot be read, the whole extract is refused.
     """
-    scan = CsvScan(spark, paths)
-    files = scan.files().withColumn("missing", csv_syntax.missing_columns("header"))
-    files = running_totals(files, [decode_uri("uri")], {"records": "records"})
-    _require_headers(files, paths)
-    layouts = files.select(
-        "uri",
-        csv_syntax.column_positions("header").alias("positions"),
-        (F.col("running_records") - F.col("records")).alias("earlier_records"),
-    )
-    number = F.col("earlier_records") + F.col("record_number")
-    records = scan.records(layouts).withColumn("source_row_number", number)
-    return csv_syntax.pick_loan_columns(records, "source_row_number")
+    files = inspect_files(spark, paths, with_digest=False)
+    files = files.where((F.size("header") > 0) | F.col("read_error").isNotNull())
+    lacking = F.concat(F.lit("lacks "), F.array_join("missing_columns", ", "))
+    if not _count_sound(files, F.when(~F.col("valid"), F.coalesce("read_error", lacking))):
+        raise InvalidSource(f"no CSV header in {', '.join(paths)}")
+    scan = CsvScan(files)
+    _count_sound(scan.errors(), F.col("read_error"))
+    return csv_syntax.pick_loan_columns(scan.numbered_throughout(), "source_row_number")
 
 
-def _require_headers(files: DataFrame, paths: Sequence[str]) -> None:
-    worst_first = files.select("uri", "missing").orderBy(F.size("missing").desc(), "uri")
-    worst = worst_first.take(_FILES_NAMED_IN_ERROR)
-    if not worst:
-        raise InvalidSource(f"no CSV header in {', '.join(paths)}")
-    if faults := [f"{uri} lacks {', '.join(missing)}" for uri, missing in worst if missing]:
-        raise InvalidSource("; ".join(faults))
+def _count_sound(files: DataFrame, fault: Column) -> int:
+    """The number of files; fails if any of them has a fault."""
+    count, faulty = files.agg(F.count("*"), F.count(fault)).first()
+    if faulty:
+        faults = files.select(F.concat("location", F.lit(": "), fault).alias("fault")).dropna()
+        first = "; ".join(row.fault for row in faults.sort("fault").take(_FILES_NAMED_IN_ERROR))
+        raise InvalidSource(f"unusable files ({faulty} in all; see validate --deep): {first}")
+    return count
 
 
 class CsvScan:
-    """The headers and records of some CSV files. Creating it runs the first pass."""
-
-    def __init__(
-        self, spark: SparkSession, paths: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
-    ) -> None:
-        self._lines = _read_lines(spark, paths)
-        self._blocks = materialize(_chain_blocks(_summarize_blocks(self._lines)))
-        is_runaway = F.col("bytes_in_one_record") > max_record_bytes
-        runaway, self._may_span_lines = self._blocks.agg(
-            F.min(F.when(is_runaway, F.col("uri"))),
-            F.bool_or((F.col("lines") != F.col("records")) | _in_truth("ends_open")),
-        ).first()
-        if runaway:
-            raise InvalidSource(f"{runaway} has a quote that is not closed")
-
-    def files(self) -> DataFrame:
-        """Per non-empty file: ``uri``, ``header`` names and the count of ``records`` after it."""
-        start_if_used = F.when(F.col("records") > 0, F.col("block_start"))
-        files = self._blocks.groupBy("uri").agg(
-            F.min_by("first_record", start_if_used).alias("header"),
-            F.greatest(F.sum("records") - 1, F.lit(0)).alias("records"),
-        )
-        return files.withColumn("header", csv_syntax.header_names("header"))
-
-    def records(self, per_file: DataFrame | None = None) -> DataFrame:
-        """``uri``, ``record_number`` and ``record`` after each header.
-
-        ``per_file`` has one row for each ``uri`` to be read; its columns are carried along.
-        """
-        # Without its path a block takes 32 bytes, so those of 100 TB can still be broadcast.
-        blocks = self._blocks.select(_block_key().alias("block"), "starts_inside", "records_before")
-        recut = F.raise_error("the file split settings changed while a CSV extract was being read")
-        number = F.coalesce("records_before", recut) + _in_truth("records") - 1
-        lines = (
-            self._lines.withColumn("block", _block_key())
-            .join(broadcast_if_small(blocks), "block", "left")
-            .withColumn("record_number", number)
-            .where(F.col("record_number") > 0)
+    """The records of some rows of ``listing.inspect_files``. Creating it runs the first pass."""
+
+    def __init__(self, files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> None:
+        spark, size = files.sparkSession, F.col("file_size_bytes")
+        cores = spark.sparkContext.defaultParallelism
+        count, total = files.agg(F.count("*"), or_zero(F.sum(size))).first()
+        largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        block_bytes = min(largest, max(total // cores + 1, 1 << 20))
+        tasks = max(min(cores, count + total // block_bytes), total // block_bytes, 1)
+        self._tasks = min(tasks, int(spark.conf.get("spark.sql.files.maxPartitionNum") or tasks))
+        self._limit = max_record_bytes
+
+        step = F.when(F.col("location").rlike(COMPRESSED), 2**62).otherwise(block_bytes)
+        start = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step))
+        positions = csv_syntax.column_positions("header")
+        layout = named(positions=positions, block_start=start)
+        blocks = files.select("location", "file_path", *layout)
+        blocks = blocks.withColumn("block_end", F.col("block_start") + step)
+        measures = [f"{m}_if_{a} {kind}" for a in _ASSUMPTIONS for m, kind in _MEASURES.items()]
+        added = StructType.fromDDL(", ".join([*measures, "read_error string"]))
+        schema = StructType([*blocks.schema.toNullable(), *added])
+        summarize = partial(_summarize_blocks, to_arrow_schema(schema), max_record_bytes)
+        summaries = blocks.repartition(self._tasks).mapInArrow(summarize, schema)
+        self._blocks = materialize(_chain_blocks(summaries, max_record_bytes))
+
+    def errors(self) -> DataFrame:
+        """``location`` and ``read_error`` of each file that gives no records because of one."""
+        faulty = self._blocks.where("block_start = 0 AND read_error IS NOT NULL")
+        return faulty.select("location", "read_error")
+
+    def with_errors(self, files: DataFrame) -> DataFrame:
+        """Inspected files, with the ``read_error`` that this scan met where they had none."""
+        joined = files.join(self.errors().toDF("location", "met"), "location", "left")
+        return joined.withColumn("read_error", F.coalesce("read_error", "met")).drop("met")
+
+    def records(self) -> DataFrame:
+        """``file_path``, its header's ``positions``, ``record_number`` and ``record``."""
+        return self._read(self._blocks, F.lit(0), "record_number", ["file_path", "positions"])
+
+    def numbered_throughout(self) -> DataFrame:
+        """``positions``, ``record``, and a ``source_row_number`` that runs on from file to file."""
+        before, records = F.col("records_before"), F.col("records")
+        loans = {"loans": records - (before == 0).cast("int")}
+        blocks = running_totals(self._blocks.where(records > 0), _BLOCK, loans)
+        in_earlier_files = F.col("running_loans") - (before + records - 1)
+        return self._read(blocks, in_earlier_files, "source_row_number", ["positions"])
+
+    def _read(self, blocks: DataFrame, earlier: Column, number: str, keep: list[str]) -> DataFrame:
+        plans = blocks.where(F.col("read_error").isNull() & (F.col("records") > 0)).select(
+            *_BLOCK, *keep, "starts_inside", "records_before", earlier.alias("earlier")
         )
-        key = ["uri", "record_number"]
-        if per_file is not None:
-            lines = lines.join(broadcast_if_small(per_file), "uri")
-            key = [*per_file.columns, "record_number"]
-        is_part = _in_truth("continues") | F.col("opens")
-        whole = lines.where(~is_part & ~F.col("is_empty")).select(*key, *named(record="line"))
-        if not self._may_span_lines:
-            return whole
-        joined = lines.where(is_part).groupBy(*key).agg(_join_lines().alias("record"))
-        return whole.unionByName(joined)
-
-
-def _block_key() -> Column:
-    return F.xxhash64(*_BLOCK)
-
-
-def _in_truth(name: str) -> Column:
-    """The one of a pair of ``_if_inside`` and ``_if_outside`` columns that applies."""
-    if_inside, if_outside = F.col(f"{name}_if_inside"), F.col(f"{name}_if_outside")
-    return F.when(F.col("starts_inside"), if_inside).otherwise(if_outside)
-
-
-def _join_lines(among: Column | None = None) -> Column:
-    line = F.struct("block_start", "line_number", "line")
-    lines = F.collect_list(line if among is None else F.when(among, line))
-    return F.array_join(F.sort_array(lines)["line"], "\n")
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line with its block and its progress through it under both assumptions."""
-    # Every pass must cut the same blocks, but by default their size follows the number of cores,
-    # which changes when an executor is lost. So that default is frozen.
-    if spark.conf.get(_MIN_PARTITIONS, None) is None:
-        spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
-    line = F.col("value")
-    lines = scan_files(spark, paths, "text", lineSep="\n").select(
-        *named(
-            uri="_metadata.file_path",
-            block_start="_metadata.file_block_start",
-            block_bytes="_metadata.file_block_length",
-            line=line,
-            opens=csv_syntax.ends_in_quotes(line, starts_in_quotes=False),
-            stays_open=csv_syntax.ends_in_quotes(line, starts_in_quotes=True),
-            is_empty=line.isin("", "\r"),
+        added = StructType.fromDDL(f"{number} long, record binary")
+        records = plans.repartition(self._tasks).mapInArrow(
+            partial(_read_blocks, number, keep, self._limit),
+            StructType([*plans.select(keep).schema, *added]),
         )
-    )
-    # Declared non-deterministic so that no filter is moved ahead of it: it must see every line.
-    follow = F.pandas_udf(_follow_lines, _PROGRESS).asNondeterministic()
-    progress = follow(_block_key(), "opens", "stays_open", "is_empty")
-    return lines.withColumn("progress", progress).select(*lines.columns, "progress.*")
+        return records.withColumn("record", F.col("record").cast("string"))
 
 
-def _follow_lines(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-    """Count lines and records through each block. Only three flags per line come here, no text."""
-    current_block = None
+def _summarize_blocks(
+    schema: pa.Schema, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        block, *flags = (column.to_numpy() for column in batch)
-        for run in np.split(np.arange(len(block)), np.flatnonzero(block[1:] != block[:-1]) + 1):
-            opens, stays_open, is_empty = (flag[run] for flag in flags)
-            if block[run[0]] != current_block:
-                current_block, lines_seen = block[run[0]], 0
-                carried = {"outside": (False, 0), "inside": (True, 0)}
-            progress = {"line_number": lines_seen + np.arange(len(run)), "ends_run": run == run[-1]}
-            for assumption, (was_open, records_seen) in carried.items():
-                is_open = _open_after_each(opens, stays_open, was_open)
-                continues = np.append(was_open, is_open[:-1])
-                records = records_seen + np.cumsum(~continues & ~is_empty)
-                progress[f"continues_if_{assumption}"] = continues
-                progress[f"records_if_{assumption}"] = records
-                carried[assumption] = (is_open[-1], records[-1])
-            lines_seen += len(run)
-            yield pd.DataFrame(progress)
-
-
-def _open_after_each(opens: np.ndarray, stays_open: np.ndarray, was_open: bool) -> np.ndarray:
-    """Whether a quote is open after each line.
-
-    A line either keeps that state, flips it, or sets it whatever it was. So the state is the one
-    last set, flipped once for every flipping line since.
+        blocks = [block | _summarize(block, max_record_bytes) for block in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(blocks, schema)
+
+
+def _summarize(block: dict, max_record_bytes: int) -> dict[str, object]:
+    nothing = dict.fromkeys(_MEASURES, 0)
+    states = {assumption: nothing | {"open": quoted} for assumption, quoted in _ASSUMPTIONS.items()}
+    try:
+        with open_lines(block["location"], block["block_start"], max_record_bytes) as source:
+            for lines in source.up_to(block["block_end"]):
+                for state in states.values():
+                    rest, records, state["open"] = cut(lines, state["open"])
+                    state["last" if state["records"] else "rest"] += len(rest)
+                    sizes = [state["last"], *map(len, records)]
+                    state.update(last=sizes[-1], longest=max(state["longest"], *sizes))
+                    state["records"] += len(records)
+    except OSError as error:
+        return {"read_error": str(error)}
+    return {f"{name}_if_{a}": value for a, state in states.items() for name, value in state.items()}
+
+
+def _chain_blocks(blocks: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Settle how each block starts, and mark all blocks of a file that cannot be read.
+
+    A block either keeps the state of the quote, flips it, or sets it whatever it was. So the state
+    is the one last set, flipped once for every flipping block since.
     """
-    flips = np.cumsum(opens & ~stays_open)
-    last_set = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
-    origin = np.where(last_set >= 0, opens[last_set] + flips[last_set], was_open)
-    return (origin + flips) % 2 == 1
-
-
-def _summarize_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block: how it ends and how many records start in it, under both assumptions."""
-    has_text = F.col("continues_if_outside") | ~F.col("is_empty")
-    in_first_record = (F.col("records_if_outside") == 1) & has_text
-    summary = {"first_record": _join_lines(in_first_record), "lines": F.max("line_number") + 1}
-    for assumption in ("outside", "inside"):
-        continues = F.col(f"continues_if_{assumption}")
-        is_open = F.when(continues, F.col("stays_open")).otherwise(F.col("opens"))
-        summary[f"ends_open_if_{assumption}"] = F.max_by(is_open, "line_number")
-        summary[f"records_if_{assumption}"] = F.max(f"records_if_{assumption}")
-    telling = lines.where(F.col("ends_run") | in_first_record)
-    return telling.groupBy(*_BLOCK).agg(*named(summary))
-
-
-def _chain_blocks(blocks: DataFrame) -> DataFrame:
-    """Settle how each block starts, by the rule of :func:`_open_after_each` applied to blocks."""
-    in_file = Window.partitionBy("uri").orderBy("block_start")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays_open = F.col("ends_open_if_outside"), F.col("ends_open_if_inside")
+
+    def in_truth(name: str) -> Column:
+        if_inside, if_outside = F.col(f"{name}_if_inside"), F.col(f"{name}_if_outside")
+        return F.when(F.col("starts_inside"), if_inside).otherwise(if_outside)
+
+    file = Window.partitionBy("location")
+    earlier = file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open = F.col("open_if_outside"), F.col("open_if_inside")
     origin = F.when(opens == stays_open, opens.cast("int") + F.col("flips"))
     last_origin = or_zero(F.last(origin, ignorenulls=True).over(earlier))
-    all_one_record = F.when(F.col("starts_inside") & (F.col("records") == 0), F.col("block_bytes"))
-    same_record = Window.partitionBy("uri", "records_before")
+    begun = F.last(F.nullif(in_truth("last"), F.lit(0)), ignorenulls=True).over(earlier)
+    continued = F.sum(in_truth("rest")).over(Window.partitionBy("location", "records_before"))
+    too_long = F.when(F.col("longest") > max_record_bytes, RECORD_TOO_LONG)
     return (
         blocks.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
         .withColumn("starts_inside", (last_origin + F.col("flips")) % 2 == 1)
-        .withColumn("records", _in_truth("records"))
+        .withColumn("records", in_truth("records"))
         .withColumn("records_before", or_zero(F.sum("records").over(earlier)))
-        .withColumn("bytes_in_one_record", F.sum(all_one_record).over(same_record))
+        .withColumn("longest", F.greatest(in_truth("longest"), begun + continued))
+        .withColumn("read_error", F.max(F.coalesce("read_error", too_long)).over(file))
     )
+
+
+def _read_blocks(
+    number: str, keep: list[str], max_record_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, block in enumerate(batch.to_pylist()):
+            seen = block["records_before"]
+            with open_lines(block["location"], block["block_start"], max_record_bytes) as lines:
+                for records in lines.records(block["block_end"], block["starts_inside"]):
+                    in_file = seen + np.arange(len(records))
+                    seen += len(records)
+                    columns = {name: batch[name].take(np.full(len(records), row)) for name in keep}
+                    columns |= {number: block["earlier"] + in_file, "record": pa.array(records)}
+                    yield pa.record_batch(columns).slice(int(in_file[0] == 0))

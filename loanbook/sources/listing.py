@@ -1,82 +1,116 @@
-"""Finding and inspecting the files under the paths that a user names."""
+"""Finding and inspecting the files under the paths that a user names.
+
+Spark's own listing hides names that start with ``_`` or ``.`` and takes brackets for a pattern. A
+delivered file must never be passed over, so these are listed and opened by their literal names.
+"""
 
 import hashlib
-import string
+import re
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loanbook.errors import InvalidSource
-from loanbook.functions.columns import ColumnOrName
+from loanbook.sources import csv_syntax
+from loanbook.sources.csv_records import MAX_RECORD_BYTES, open_lines
 from loanbook.storage import files
+from loanbook.storage.scratch import materialize
+from loanbook.storage.task_files import locate
 
-_READ_BYTES = 4 * 1024 * 1024
+# What Hadoop writers leave beside their data.
+_MARKERS = re.compile(r"_SUCCESS|\..*\.crc")
+_FILE = "location string, file_size_bytes long, delivered_at timestamp"
 
 
 def scan_files(
     spark: SparkSession, paths: Sequence[str], source_format: str, **options: str
 ) -> DataFrame:
-    """Read files, and everything under folders, refusing a path that does not exist."""
-    if absent := [path for path in paths if not files.exists(spark, path)]:
-        raise InvalidSource(f"no such source: {', '.join(absent)}")
-    return spark.read.load(list(paths), source_format, recursiveFileLookup="true", **options)
+    """Read files, and everything under folders, with Spark; refuse a path that does not exist."""
+    require_paths(spark, paths)
+    literal = [files.escape_glob(path) for path in paths]
+    return spark.read.load(literal, source_format, recursiveFileLookup="true", **options)
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``uri`` of every file in Spark's own listing of the paths, empty files included."""
-    uris = scan_files(spark, paths, "binaryFile").inputFiles() if paths else []
-    # Spelled as in a scan's ``_metadata.file_path``, so that the two can be joined.
-    return text_table(spark, "uri", [uri.replace(":///", ":/", 1) for uri in uris])
+def require_paths(spark: SparkSession, paths: Sequence[str]) -> None:
+    if absent := [path for path in paths if not files.exists(spark, path)]:
+        raise InvalidSource(f"no such source: {', '.join(absent)}")
 
 
 def text_table(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({column: pa.array(values, pa.string())}))
 
 
-def decode_uri(uri: ColumnOrName) -> Column:
-    """A file's URI as the path that a person would write."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
 def relative_to(spark: SparkSession, folder: str, path: Column) -> Column:
-    """The part of a decoded path that lies inside a folder."""
+    """The part of a qualified path that lies inside a folder."""
     return F.substr(path, F.lit(len(files.qualify(spark, folder).rstrip("/")) + 2))
 
 
-def inspect_files(spark: SparkSession, paths: Sequence[str], with_digest: bool) -> DataFrame:
-    """Size, time, first bytes and optionally the SHA-256 of every file under some paths.
+def inspect_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    with_digest: bool,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """Every file under some paths: its ``location``, size, time, header check and maybe SHA-256.
 
-    A digest cannot be split, so files are spread over tasks and each is streamed by one.
+    A file that cannot be read has a ``read_error`` and is not ``valid``. A digest cannot be split,
+    so files are spread over tasks and each is streamed by one.
     """
+    listed = StructType.fromDDL(_FILE)
+    inspected = StructType.fromDDL(f"{_FILE}, header binary, sha256 string, read_error string")
+    listed_rows, inspected_rows = to_arrow_schema(listed), to_arrow_schema(inspected)
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for root in batch["root"].to_pylist():
+                for found in _files_by_folder(root):
+                    yield pa.RecordBatch.from_pylist(found, listed_rows)
 
-    def inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri in batch["uri"]:
-                yield pd.DataFrame([_inspect_file(uri, with_digest)])
-
-    schema = "uri string, file_size_bytes long, delivered_at timestamp, start binary, sha256 string"
-    uris = list_files(spark, paths).repartition(spark.sparkContext.defaultParallelism, "uri")
-    return uris.mapInPandas(inspect, schema).withColumn("file_path", decode_uri("uri"))
-
-
-def _inspect_file(uri: str, with_digest: bool) -> dict[str, object]:
-    in_ascii = quote(uri, safe=string.punctuation)
-    storage, path = fs.FileSystem.from_uri(in_ascii.replace("s3a://", "s3://", 1))
-    info = storage.get_file_info(path)
-    with storage.open_input_stream(path, compression=None) as stream:
-        start = stream.read(_READ_BYTES)
-        checksum = hashlib.sha256(start)
-        while with_digest and (chunk := stream.read(_READ_BYTES)):
-            checksum.update(chunk)
-    return {
-        "uri": uri,
-        "file_size_bytes": info.size,
-        "delivered_at": info.mtime,
-        "start": start,
-        "sha256": checksum.hexdigest() if with_digest else None,
-    }
+            for file in batch.to_pylist():
+                content = _inspect_file(file["location"], with_digest, max_record_bytes)
+                yield pa.RecordBatch.from_pylist([file | content], inspected_rows)
+
+    require_paths(spark, paths)
+    roots = text_table(spark, "root", [files.qualify(spark, path) for path in paths])
+    found = roots.mapInArrow(list_files, listed)
+    found = found.repartition(spark.sparkContext.defaultParallelism, "location").distinct()
+    checked = csv_syntax.check_header(
+        found.mapInArrow(inspect, inspected), F.col("header").cast("string")
+    )
+    return materialize(checked.withColumn("file_path", F.col("location")))
+
+
+def _files_by_folder(root: str) -> Iterator[list[dict]]:
+    storage, path = locate(root)
+    scheme, pending = root.removesuffix(path), [[path]]
+    while pending:
+        entries = storage.get_file_info(pending.pop())
+        folders = {entry.path for entry in entries if entry.type == fs.FileType.Directory}
+        pending += map(fs.FileSelector, folders)
+        yield [
+            dict(location=scheme + entry.path, file_size_bytes=entry.size, delivered_at=entry.mtime)
+            for entry in entries
+            if entry.path not in folders
+            and (entry.path == path or not _MARKERS.fullmatch(entry.base_name))
+        ]
+
+
+def _inspect_file(location: str, with_digest: bool, max_record_bytes: int) -> dict[str, object]:
+    found = {"header": b""}
+    try:
+        if with_digest:
+            storage, path = locate(location)
+            with storage.open_input_stream(path, compression=None) as stream:
+                found["sha256"] = hashlib.file_digest(stream, "sha256").hexdigest()
+        with open_lines(location, 0, max_record_bytes) as lines:
+            (found["header"],) = next(lines.records(float("inf"), False, step=1), [b""])
+    except OSError as error:
+        found["read_error"] = str(error)
+    return found

@@ -14,7 +14,8 @@ from loanbook.functions.parsing import is_blank
 from loanbook.operators.joins import broadcast_if_small, stack
 from loanbook.schema import LOAN_COLUMNS, require_columns
 from loanbook.sources import csv_syntax
-from loanbook.sources.deliveries import check_headers, digest
+from loanbook.sources.csv_records import MAX_RECORD_BYTES
+from loanbook.sources.deliveries import check_headers, digest, file_error
 from loanbook.sources.large_csv import CsvScan
 from loanbook.sources.listing import inspect_files, relative_to, scan_files, text_table
 from loanbook.sources.tables import TABLE_COLUMNS, is_table_path, read_parquet
@@ -45,18 +46,26 @@ def validate_deliveries(
     return _results(stack([found, absent]))
 
 
-def validate_paths(spark: SparkSession, paths: Sequence[str], deep: bool = False) -> DataFrame:
+def validate_paths(
+    spark: SparkSession,
+    paths: Sequence[str],
+    deep: bool = False,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
     """Like :func:`validate_deliveries`, for files of any size and for folders of them.
 
-    Without ``deep``, just the start of each file is fetched.
+    Without ``deep``, just the first record of each file is fetched. A file whose records cannot be
+    read has no ``row_count``, and its ``error`` says why.
     """
     present = [path for path in paths if file_system.exists(spark, path)]
     absent = text_table(spark, "file_path", [path for path in paths if path not in present])
-    found = check_headers(inspect_files(spark, present, deep), "start").drop("start")
-    if deep and present:
-        filled = CsvScan(spark, present).records().where(~csv_syntax.is_blank_record("record"))
-        found = found.join(filled.groupBy("uri").count(), "uri", "left")
-        found = found.withColumn("row_count", or_zero("count"))
+    found = inspect_files(spark, present, deep, max_record_bytes)
+    if deep:
+        scan = CsvScan(found.where("read_error IS NULL"), max_record_bytes)
+        filled = scan.records().where(~csv_syntax.is_blank_record("record"))
+        counts = filled.groupBy("file_path").count()
+        found = scan.with_errors(found).join(counts, "file_path", "left")
+        found = found.withColumn("row_count", F.when(F.isnull("read_error"), or_zero("count")))
     return _results(stack([found, absent]))
 
 
@@ -78,9 +87,7 @@ def _results(files: DataFrame) -> DataFrame:
             missing_columns=F.coalesce("missing_columns", F.lit(sorted(LOAN_COLUMNS))),
             row_count=if_measured("row_count").cast("long"),
             sha256=if_measured("sha256").cast("string"),
-            error=F.when(~exists, "the file does not exist")
-            .when(column_count == 0, "the file is empty")
-            .when(~F.col("valid"), "required columns are missing"),
+            error=F.when(~exists, "the file does not exist").otherwise(file_error()),
         ),
     )
 
@@ -135,8 +142,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def require_valid(results: DataFrame) -> None:
-    """Fail, naming the files, if a validation result is invalid."""
-    _refuse(results.where(~F.col("valid")), "invalid source files")
+    """Fail, naming the files, if a validation result has an error."""
+    _refuse(results.where(F.col("error").isNotNull()), "invalid source files")
 
 
 def require_matching_checksums(verdicts: DataFrame) -> None:
@@ -148,4 +155,6 @@ def _refuse(faulty: DataFrame, problem: str) -> None:
     first = faulty.select("file_path").orderBy("file_path").take(_FILES_NAMED_IN_ERROR)
     if first:
         names = ", ".join(row.file_path for row in first)
-        raise InvalidSource(f"{problem} ({faulty.count()} in all): {names}")
+        count = faulty.count()
+        others = f", and {count - len(first)} more; the results list every file"
+        raise InvalidSource(f"{problem} ({count} in all): {names}{others * (count > len(first))}")

@@ -1,7 +1,9 @@
 """Small file operations on whichever file system Spark itself uses for a path."""
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +36,16 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def escape_glob(path: str) -> str:
+    """A path as the pattern that matches just it; Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder in ascending order; none if there is no such folder."""
     file_system, location = _locate(spark, folder)
@@ -68,6 +80,24 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def join_files(spark: SparkSession, path: str, pieces: Iterable[bytes | tuple[str, int]]) -> None:
+    """Stream into a new file, one after another: bytes, and other files from some offset on."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as target:
+        for piece in pieces:
+            if isinstance(piece, bytes):
+                target.write(piece)
+                continue
+            with closing(file_system.open(_locate(spark, piece[0])[1])) as source:
+                source.seek(piece[1])
+                source.transferTo(target)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a new folder under ``parent`` that goes away when the application ends."""
     folder = f"{parent.rstrip('/')}/{unique_name(label)}"
@@ -77,6 +107,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new folder under ``parent`` that goes away when the block ends."""
+    folder = make_temporary_folder(spark, parent, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def publish_file(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
     """Give Spark's one-partition output a fixed file name.
 

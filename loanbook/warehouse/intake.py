@@ -5,11 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.operators.feed import distinct_updates, failing_updates
+from loanbook.operators.feed import screen_updates
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.operators.ordering import running_totals
 from loanbook.policy import STANDARD_POLICY, Policy
-from loanbook.sources.deliveries import Deliveries
+from loanbook.sources.deliveries import Deliveries, records_of, verdicts_of
 from loanbook.storage.store import Store
 
 
@@ -27,21 +27,21 @@ class RawLoanTable:
         """
         with self._store.new_version() as version:
             this_load = F.lit(version.number).alias("load")
-            register, due = deliveries.describe().select("*", this_load), None
-            if self._store.is_empty():
-                version.write("files", register)
-            else:
-                register = version.write("files", self._with_earlier_loads(register, keep_others))
-                due = register.where(F.col("load") == version.number)
-            version.write("records", deliveries.records(only=due).select("*", this_load))
+            known = None if self._store.is_empty() else self._register().where("error IS NULL")
+            entries = version.write("entries", deliveries.entries(known).select("*", this_load))
+            register = verdicts_of(entries).select("*", this_load)
+            if known is not None:
+                register = self._with_earlier_loads(register, known, keep_others)
+            version.write("files", register)
 
     def _register(self) -> DataFrame:
         return self._store.latest().read("files")
 
-    def _with_earlier_loads(self, delivered: DataFrame, keep_others: bool) -> DataFrame:
+    def _with_earlier_loads(
+        self, delivered: DataFrame, known: DataFrame, keep_others: bool
+    ) -> DataFrame:
         """Let an unchanged file keep its earlier load."""
-        earlier = self._register()
-        loads = earlier.select("file_path", "sha256", F.col("load").alias("earlier_load"))
+        loads = known.select("file_path", "sha256", F.col("load").alias("earlier_load"))
         register = (
             delivered.join(loads, ["file_path", "sha256"], "left")
             .withColumn("load", F.coalesce("earlier_load", "load"))
@@ -49,19 +49,20 @@ class RawLoanTable:
         )
         if not keep_others:
             return register
-        return register.unionByName(earlier.join(delivered, "file_path", "left_anti"))
+        return register.unionByName(self._register().join(delivered, "file_path", "left_anti"))
 
     def records(self) -> DataFrame:
         """``file_path``, ``record_number`` and the loan columns."""
-        records = self._store.read("records")
+        records = records_of(self._store.read("entries"))
         if len(self._store.versions()) > 1:
             current = broadcast_if_small(self._register().select("file_path", "load"))
             records = records.join(current, current.columns, "left_semi")
         return records.drop("load")
 
     def rejected(self) -> DataFrame:
-        """The files that were refused, with their ``missing_columns``."""
-        return self._register().where(~F.col("valid")).select("file_path", "missing_columns")
+        """The files that were refused, with their ``missing_columns`` and the ``error``."""
+        refused = self._register().where("error IS NOT NULL")
+        return refused.select("file_path", "missing_columns", "error")
 
     def as_extract(self) -> DataFrame:
         """All records with a ``source_row_number`` that runs through the files in path order."""
@@ -83,11 +84,17 @@ class ScreenedFeed(NamedTuple):
 def quarantine_updates(
     updates: DataFrame, folder: str, policy: Policy = STANDARD_POLICY
 ) -> ScreenedFeed:
-    """Store each distinct update, unchanged, in the ``accepted`` or the ``quarantine`` table."""
-    failing = broadcast_if_small(failing_updates(updates, policy))
-    distinct = distinct_updates(updates)
-    with Store(updates.sparkSession, folder).new_version() as version:
-        return ScreenedFeed(
-            accepted=version.write("accepted", distinct.join(failing, "update_id", "left_anti")),
-            quarantined=version.write("quarantine", distinct.join(failing, "update_id")),
-        )
+    """Store each distinct update, unchanged, in the ``accepted`` or the ``quarantine`` table.
+
+    The two are the partitions of one write, so the feed is read once.
+    """
+    spark = updates.sparkSession
+    verdict = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantine")
+    screened = screen_updates(updates, policy).withColumn("verdict", verdict)
+    with Store(spark, folder).new_version() as version:
+        screened.write.partitionBy("verdict").parquet(version.path("updates"))
+    stored = spark.read.schema(screened.schema).parquet(version.path("updates"))
+    return ScreenedFeed(
+        accepted=stored.where("verdict = 'accepted'").drop("verdict", "loan_id", "reasons"),
+        quarantined=stored.where("verdict = 'quarantine'").drop("verdict"),
+    )

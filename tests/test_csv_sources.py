@@ -8,17 +8,16 @@ import json
 import random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loanbook.errors import InvalidSource
 from loanbook.schema import LOAN_COLUMNS
-from loanbook.sources import validation
-from loanbook.sources.deliveries import LARGE_FILE_BYTES, FolderDeliveries, loan_records
+from loanbook.sources import deliveries, validation
+from loanbook.sources.deliveries import FolderDeliveries, TableDeliveries, loan_records
 from loanbook.sources.large_csv import CsvScan, read_extract
 from loanbook.warehouse.intake import RawLoanTable
 from tests.builders import csv_bytes, delivered, delivery, frame, loan, six_loans
-from tests.compare import by_key
+from tests.compare import assert_same_rows, by_key
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -78,8 +77,8 @@ def test_a_very_long_quoted_field_is_kept_whole(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_a_large_delivery_is_spread_over_tasks(spark):
     content = csv_bytes([loan(id=number, purpose="x" * 500) for number in range(1, 8_001)])
-    assert len(content) > LARGE_FILE_BYTES
-    records = delivered(spark, delivery("large.csv", content)).records()
+    files = frame(spark, "source_files", [delivery("large.csv", content)])
+    records = TableDeliveries(files, spread=True).records()
     rows = records.select("record_number", "id", F.spark_partition_id().alias("task")).collect()
     assert sorted(row[:2] for row in rows) == [(number, str(number)) for number in range(1, 8_001)]
     assert len({row.task for row in rows}) > 2
@@ -113,17 +112,18 @@ def test_a_large_extract_reads_the_same_in_blocks_of_any_size(
     assert sorted(rows) == [(number, *row) for number, row in enumerate(expected, 1)]
 
 
-def test_blocks_recut_between_passes_fail_rather_than_lose_records(spark, tmp_path, configure):
+def test_a_change_of_block_size_between_the_passes_loses_no_record(spark, tmp_path, configure):
     records = read_extract(spark, [write_files(tmp_path, {"loans.csv": awkward_file(1)})])
     configure("spark.sql.files.maxPartitionBytes", 20_000)
-    with pytest.raises(PySparkException, match="split settings changed"):
-        records.collect()
+    assert [row[1:] for row in sorted(records.collect())] == python_reads(awkward_file(1))
 
 
 def test_a_compressed_extract_is_read_too(spark, tmp_path):
     folder = write_files(tmp_path, {"loans.csv.gz": gzip.compress(awkward_file(3))})
     rows = sorted(read_extract(spark, [folder]).collect())
     assert [row[1:] for row in rows] == python_reads(awkward_file(3))
+    result = validation.validate_paths(spark, [folder], deep=True).first()
+    assert (result.valid, result.row_count) == (True, len(rows) - 1)
 
 
 @pytest.mark.parametrize(
@@ -140,11 +140,63 @@ def test_a_missing_extract_is_refused(spark, tmp_path):
         read_extract(spark, [str(tmp_path / "absent.csv")])
 
 
-def test_a_quote_that_is_never_closed_is_refused_before_it_fills_a_task(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", 2_000)
-    folder = write_files(tmp_path, {"loans.csv": csv_bytes([]) + b'"' + b"text\n" * 4_000})
-    with pytest.raises(InvalidSource, match="not closed"):
-        CsvScan(spark, [folder], max_record_bytes=10_000)
+@pytest.mark.parametrize("block_bytes", [6_000, 10**7])
+def test_a_file_that_cannot_be_read_is_named_and_stops_no_other(
+    spark, tmp_path, configure, block_bytes
+):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    # Deliberately corrupt, all but the first.
+    contents = {
+        "good.csv": csv_bytes([loan(purpose="line\n" * 1_900)] * 3),
+        "quote.csv": csv_bytes([loan()]) + b'"' + b"text\n" * 2_001,
+        "line.csv": csv_bytes([loan()]) + b"x" * 10_001,
+        "header.csv": b'"' + b"text\n" * 4_000,
+        "broken.csv.gz": b"not compressed",
+    }
+    folder = write_files(tmp_path / "inbox", contents)
+    results = validation.validate_paths(spark, [folder], deep=True, max_record_bytes=10_000)
+    by_name = {row.file_path.rpartition("/")[2]: row for row in results.collect()}
+    assert {name: (row.row_count, bool(row.error)) for name, row in by_name.items()} == {
+        **dict.fromkeys(contents, (None, True)),
+        "good.csv": (3, False),
+    }
+    table = RawLoanTable(spark, str(tmp_path / "raw"))
+    table.ingest(FolderDeliveries(spark, folder, max_record_bytes=10_000))
+    assert [row.file_path for row in table.records().collect()] == ["good.csv"] * 3
+    errors = dict(table.rejected().select("file_path", "error").collect())
+    assert errors.keys() == contents.keys() - {"good.csv"} and "not closed" in errors["quote.csv"]
+
+
+def test_a_folder_and_a_table_agree_on_every_awkward_file(spark, tmp_path):
+    good = csv_bytes([loan(), loan()])
+    contents = {
+        **dict.fromkeys(["_late.csv", ".dot.csv", "_desk/a[1].csv", "50%25 {*}?.csv"], good),
+        "long.csv": b"\r\n\n" + csv_bytes([loan()], ["x\n" * 99, "y" * 5_000_000, *LOAN_COLUMNS]),
+        "unclosed.csv": good + b'"never\nclosed\n',
+        "_junk.csv": b"junk",
+    }
+    folder = write_files(tmp_path, {**contents, "_SUCCESS": b"", ".good.csv.crc": b"crc"})
+    table = frame(spark, "source_files", [delivery(*file) for file in contents.items()])
+    in_table = TableDeliveries(table).entries()
+    assert in_table.count() == len(contents) + 12
+    assert_same_rows(FolderDeliveries(spark, folder).entries().select(in_table.columns), in_table)
+    name = F.substring_index("file_path", f"{tmp_path.name}/", -1)
+    for paths in ([folder], [f"{folder}/{each}" for each in contents]):
+        results = validation.validate_paths(spark, paths, deep=True).withColumn("file_path", name)
+        assert_same_rows(results, validation.validate_deliveries(table))
+
+
+def test_a_second_ingest_parses_only_new_files(spark, tmp_path, monkeypatch):
+    def recording(files, limit):
+        scanned.append([row.file_path for row in files.collect()])
+        return CsvScan(files, limit)
+
+    scanned, table = [], RawLoanTable(spark, str(tmp_path / "raw"))
+    monkeypatch.setattr(deliveries, "CsvScan", recording)
+    for name in ("a.csv", "b.csv"):
+        folder = write_files(tmp_path / "inbox", {name: csv_bytes([loan()]), "junk.csv": b"junk"})
+        table.ingest(FolderDeliveries(spark, folder))
+    assert scanned == [["a.csv"], ["b.csv"]] and table.records().count() == 2
 
 
 @pytest.fixture
@@ -215,7 +267,7 @@ def test_a_folder_is_ingested_once_and_corrected_files_are_taken_later(spark, tm
     table.ingest(files)
     table.ingest(files)
     assert table.records().count() == 7
-    assert dict(table.rejected().collect()) == {
+    assert dict(table.rejected().drop("error").collect()) == {
         "lacking.csv": ["id", "loan_amnt"],
         "empty.csv": sorted(LOAN_COLUMNS),
     }

@@ -5,10 +5,14 @@ import re
 import pytest
 
 from loanbook.operators.fact import fact_loan
+from loanbook.operators.feed import screen_updates
 from loanbook.operators.maturity import executive_summary
 from loanbook.plans.catalog import QUERIES
+from loanbook.sources.deliveries import TableDeliveries, loan_records
+from loanbook.sources.large_csv import read_extract
 from loanbook.sources.tables import read_table
 from loanbook.warehouse.build import write_fact_table
+from tests.builders import csv_bytes, loan
 
 # Queries that read the extract once, with the most shuffles that each may take. All but the first
 # shuffle of a query move only aggregated rows.
@@ -85,3 +89,18 @@ def test_numbering_the_fact_neither_sorts_nor_shuffles_it(spark, sample_dir):
 def test_a_hot_key_is_cut_down_before_the_shuffle(spark, sample_dir, name):
     operators = steps(QUERIES[name](spark, sample_dir))
     assert operators[operators.index("Exchange") - 1] == "WindowGroupLimit"
+
+
+def test_wide_tables_are_scanned_once(spark, sample_dir):
+    files = TableDeliveries(read_table(spark, sample_dir, "source_files"))
+    for rows in (files.entries(), files.entries(files.describe()), loan_records(files.files)):
+        assert steps(rows).count("Scan parquet") == 1 and "Exchange" not in steps(rows)
+    screening = steps(screen_updates(read_table(spark, sample_dir, "loan_updates")))
+    assert (screening.count("Scan parquet"), screening.count("Exchange")) == (1, 1)
+
+
+def test_a_large_extract_is_read_once_more_and_never_shuffled(spark, tmp_path):
+    (tmp_path / "loans.csv").write_bytes(csv_bytes([loan(purpose="two\nlines")]))
+    operators = steps(read_extract(spark, [str(tmp_path)]))
+    assert operators.count("MapInArrow") == 1
+    assert "Exchange" not in operators[operators.index("MapInArrow") :]
