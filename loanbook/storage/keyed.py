@@ -1,78 +1,127 @@
-"""Upserts into a stored table without rewriting it for every batch."""
+"""Upserts into a stored table, at a cost that follows the batch and not the table."""
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loanbook.errors import MissingOutput
 from loanbook.operators.joins import broadcast_if_small
+from loanbook.storage import files
 from loanbook.storage.store import Store, Version
 
+BUCKETS_SETTING = "spark.loanbook.keyBuckets"
 _WRITTEN_IN = "written_in_version"
+_BUCKET = "key_bucket"
+
+
+@dataclass
+class _Layout:
+    """Which folders hold each bucket: first a full copy of it, and then its changes in order."""
+
+    schema: dict
+    folders: list[list[str]]
 
 
 class KeyedTable:
     """A table in which a version replaces all the rows of the keys it writes.
 
-    A batch stores only its changes. Once ``compact_after`` of them have piled up, a full copy is
-    stored as well, so that readers never open more folders than that.
+    Rows lie in hash buckets of their key, sorted by it. A batch reads only the buckets of its keys
+    and stores only its changes. Once a bucket has ``compact_after`` of those, that bucket alone is
+    copied anew. The number of buckets is fixed by the first write: ``spark.loanbook.keyBuckets``,
+    or else one per core.
     """
 
     def __init__(self, store: Store, name: str, key: str, compact_after: int = 50) -> None:
         self._store = store
+        self._name = name
         self._key = key
-        self._full = name
-        self._changes = f"{name}_changes"
         self._compact_after = compact_after
 
     def replace(self, version: Version, rows: DataFrame) -> DataFrame:
         """Store a full copy of the table and return it as stored."""
-        return self._write(version, self._full, rows)
+        return self._commit(version, self._new_layout(rows), self._name, rows)
 
     def upsert(self, version: Version, rows: DataFrame) -> DataFrame:
         """Store new rows for some keys and return them as stored."""
-        if len(self._since_full_copy()[1]) >= self._compact_after:
-            version.write(self._full, self._current())
-        return self._write(version, self._changes, rows)
+        layout = self._stored_layout() or self._new_layout(rows)
+        due = [at for at, parts in enumerate(layout.folders) if len(parts) > self._compact_after]
+        if due:
+            current = self._current(layout, due)
+            for bucket in due:
+                layout.folders[bucket] = []
+            self._write(version, layout, self._name, current)
+        return self._commit(version, layout, f"{self._name}_changes", rows)
 
     def read(self) -> DataFrame:
         """The table as of the last committed version."""
-        return self._current().drop(_WRITTEN_IN)
+        layout = self._layout()
+        return self._current(layout, range(len(layout.folders))).drop(_WRITTEN_IN)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys. Unless these are many, the table is not shuffled."""
-        wanted = broadcast_if_small(keys.select(self._key).distinct())
-        stored = self._stored(*self._since_full_copy()).join(wanted, self._key, "left_semi")
-        newest_first = Window.partitionBy(self._key).orderBy(F.desc(_WRITTEN_IN))
+        """The current rows of some keys. Unless these are many, their buckets are not shuffled."""
+        layout, key = self._layout(), F.col(self._key)
+        wanted = broadcast_if_small(keys.select(key).distinct())
+        touched = F.collect_set(self._bucket(layout))
+        buckets, *span = wanted.agg(touched, F.min(key), F.max(key)).first()
+        stored = self._read(layout, [name for bucket in buckets for name in layout.folders[bucket]])
+        stored = stored.where(key.between(*map(F.lit, span))).join(wanted, self._key, "left_semi")
+        newest_first = Window.partitionBy(key).orderBy(F.desc(_WRITTEN_IN))
         ranked = stored.withColumn("_age", F.rank().over(newest_first))
         return ranked.where(F.col("_age") == 1).drop("_age", _WRITTEN_IN)
 
-    def _write(self, version: Version, table: str, rows: DataFrame) -> DataFrame:
-        stamped = rows.withColumn(_WRITTEN_IN, F.lit(version.number).cast("long"))
-        return version.write(table, stamped).drop(_WRITTEN_IN)
+    def _bucket(self, layout: _Layout) -> Column:
+        return F.pmod(F.hash(self._key), F.lit(len(layout.folders)))
+
+    def _new_layout(self, rows: DataFrame) -> _Layout:
+        spark = self._store.spark
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+        schema = StructType([*rows.schema]).add(_WRITTEN_IN, "long")
+        return _Layout(schema.jsonValue(), [[] for _ in range(buckets)])
 
-    def _since_full_copy(self) -> tuple[Version | None, list[Version]]:
-        """The version with the newest full copy, and those whose changes it does not include."""
-        changed = []
+    def _stored_layout(self) -> _Layout | None:
+        note = f"{self._name}.json"
         for version in reversed(self._store.versions()):
-            if version.holds(self._changes):
-                changed.append(version)
-            if version.holds(self._full):
-                return version, changed
-        return None, changed
-
-    def _stored(self, full: Version | None, changed: list[Version]) -> DataFrame:
-        if full is None:
-            return self._store.read(self._changes, changed)
-        rows = full.read(self._full)
-        if not changed:
-            return rows
-        return rows.unionByName(self._store.read(self._changes, changed).select(rows.columns))
+            if version.holds(note):
+                return _Layout(**json.loads(files.read_note(self._store.spark, version.path(note))))
+        return None
+
+    def _layout(self) -> _Layout:
+        if layout := self._stored_layout():
+            return layout
+        raise MissingOutput(f"no {self._name} table has been stored in {self._store.root}")
+
+    def _commit(self, version: Version, layout: _Layout, table: str, rows: DataFrame) -> DataFrame:
+        spark, stamp = self._store.spark, F.lit(version.number).cast("long")
+        self._write(version, layout, table, rows.withColumn(_WRITTEN_IN, stamp))
+        files.write_note(spark, version.path(f"{self._name}.json"), json.dumps(asdict(layout)))
+        return spark.read.schema(rows.schema).parquet(version.path(table)).drop(_BUCKET)
+
+    def _write(self, version: Version, layout: _Layout, table: str, rows: DataFrame) -> None:
+        """Write one sorted file per bucket that has rows, and add those to the layout."""
+        path = version.path(table)
+        placed = rows.withColumn(_BUCKET, self._bucket(layout))
+        placed = placed.repartitionById(len(layout.folders), _BUCKET)
+        placed.sortWithinPartitions(_BUCKET, self._key).write.partitionBy(_BUCKET).parquet(path)
+        for name in files.list_names(self._store.spark, path):
+            if name.startswith(f"{_BUCKET}="):
+                folder = f"{path}/{name}".removeprefix(f"{self._store.root}/")
+                layout.folders[int(name.partition("=")[2])].append(folder)
+
+    def _read(self, layout: _Layout, folders: Iterable[str]) -> DataFrame:
+        reader = self._store.spark.read.schema(StructType.fromJson(layout.schema))
+        return reader.parquet(*[f"{self._store.root}/{folder}" for folder in folders])
 
-    def _current(self) -> DataFrame:
-        full, changed = self._since_full_copy()
-        rows = self._stored(full, changed)
+    def _current(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+        histories = [layout.folders[bucket] for bucket in buckets]
+        rows = self._read(layout, [folder for history in histories for folder in history])
+        changed = [folder for history in histories for folder in history[1:]]
         if not changed:
             return rows
-        changes = self._store.read(self._changes, changed)
+        changes = self._read(layout, changed)
         newest = changes.groupBy(self._key).agg(F.max(_WRITTEN_IN).alias("_newest"))
         return (
             rows.join(broadcast_if_small(newest), self._key, "left")

@@ -59,9 +59,12 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas: dict[str, StructType] = {}
+        self._listed: list[Version] | None = None
 
     def versions(self) -> list[Version]:
         """Committed versions, oldest first."""
+        if self._listed is not None:
+            return self._listed
         folders: dict[int, str] = {}
         for name in files.list_names(self.spark, f"{self.root}/_commits"):
             folders.setdefault(int(name.partition("-")[0]), f"{self.root}/{name}")
@@ -82,10 +85,15 @@ class Store:
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
         """Open a version, by default the next, and commit it if the block ends without error."""
-        if number is None:
-            number = 0 if self.is_empty() else self.latest().number + 1
-        name = files.unique_name(f"{number:08d}")
-        yield Version(self, number, f"{self.root}/{name}")
+        # Nothing else commits while the one writer is at work, so one listing serves it throughout.
+        self._listed = self.versions()
+        try:
+            if number is None:
+                number = 0 if self.is_empty() else self.latest().number + 1
+            name = files.unique_name(f"{number:08d}")
+            yield Version(self, number, f"{self.root}/{name}")
+        finally:
+            self._listed = None
         files.write_note(self.spark, f"{self.root}/_commits/{name}")
 
     def write_once(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:

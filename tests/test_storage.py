@@ -8,7 +8,7 @@ import pytest
 
 from loanbook.errors import InvalidSettings, MissingOutput
 from loanbook.storage.files import publish_file, write_note
-from loanbook.storage.keyed import KeyedTable
+from loanbook.storage.keyed import BUCKETS_SETTING, KeyedTable
 from loanbook.storage.scratch import scratch_folder, shared_folder
 from loanbook.storage.store import Store
 
@@ -48,6 +48,29 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, compact_after)
     assert sorted(table.rows_of(wanted).collect()) == [("a", 2), ("c", 3)]
 
 
+def test_one_key_costs_one_bucket_to_read_and_to_compact(spark, tmp_path, configure):
+    configure(BUCKETS_SETTING, 16)
+    store = Store(spark, str(tmp_path))
+    table, one_key = KeyedTable(store, "rows", key="id", compact_after=2), spark.range(7, 8)
+    with store.new_version() as version:
+        table.replace(version, spark.range(1_000).selectExpr("id", "0 AS batch"))
+    configure(BUCKETS_SETTING, 3)
+    files_read = []
+    for batch in (1, 2, 3):
+        with store.new_version() as version:
+            table.upsert(version, one_key.selectExpr("id", f"{batch} AS batch"))
+        rows = table.rows_of(one_key)
+        assert rows.collect() == [(7, batch)]
+        assert len({Path(file).parent.name for file in rows.inputFiles()}) == 1
+        files_read.append(len(rows.inputFiles()))
+    assert files_read == [2, 3, 2]
+    assert 30 < version.read("rows").count() < 100
+    assert table.read().groupBy().agg({"batch": "sum", "id": "count"}).first().asDict() == {
+        "sum(batch)": 3,
+        "count(id)": 1_000,
+    }
+
+
 def test_a_published_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
     target = tmp_path / "out" / "numbers.csv"
 
