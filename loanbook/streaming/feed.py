@@ -1,6 +1,7 @@
 """Monitors of the servicing feed itself. Replays count once, and nothing waits on a watermark."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 from functools import cached_property
 from typing import Self
 
@@ -20,7 +21,7 @@ from loanbook.policy import DEFAULT, DELINQUENT, STANDARD_POLICY, Policy, Scenar
 from loanbook.sources.tables import read_table
 from loanbook.storage.keyed import KeyedTable
 from loanbook.storage.store import Store, Version
-from loanbook.streaming.job import VersionedJob, pin_policy
+from loanbook.streaming.job import VersionedJob, pin, pin_policy
 from loanbook.streaming.replays import first_deliveries, is_new_in_batch, with_batch_time
 
 LATE_AFTER_DAYS = 7
@@ -112,6 +113,7 @@ class UpdateScoring(FeedJob):
         policy: Policy = STANDARD_POLICY,
     ) -> None:
         super().__init__(spark, folder, policy)
+        pin(spark, folder, "set of scenarios", sorted(map(astuple, scenarios)))
         self._lookup = benchmark_lookup(benchmark)
         self._scenarios = scenarios
 

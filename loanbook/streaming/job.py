@@ -1,5 +1,6 @@
 """What every stream job shares: one folder, one commit per batch, and safe restarts."""
 
+import json
 from abc import ABC, abstractmethod
 from typing import ClassVar, Self
 
@@ -12,7 +13,9 @@ from loanbook.policy import STANDARD_POLICY, Policy
 from loanbook.schema import require_columns
 from loanbook.session import default_settings
 from loanbook.sources.tables import TABLE_COLUMNS
+from loanbook.storage import files
 from loanbook.storage.store import Store, Version
+from loanbook.streaming.replays import require_later_batch_time
 from loanbook.streaming.sources import replay_table
 
 # State grows with the distinct rows seen, so it lives on disk and only its changes are saved.
@@ -24,14 +27,18 @@ _STATE_SETTINGS = {
 }
 
 
-def pin_policy(spark: SparkSession, folder: str, policy: Policy) -> None:
-    """Record the policy of a job's first run, and refuse to add to its results under another."""
-    pinned = Store(spark, f"{folder}/policy")
+def pin(spark: SparkSession, folder: str, name: str, value: object) -> None:
+    """Record something about a job's first run, and refuse to add to its results under another."""
+    pinned, text = Store(spark, f"{folder}/pinned/{name.replace(' ', '_')}"), json.dumps(value)
     if pinned.is_empty():
         with pinned.new_version() as version:
-            version.write_policy(policy)
-    elif pinned.latest().read_policy() != Policy.from_mapping(policy.to_mapping()):
-        raise InvalidSettings(f"{folder} was started under another policy; use a new folder")
+            files.write_note(spark, version.path("value.json"), text)
+    elif json.loads(files.read_note(spark, pinned.latest().path("value.json"))) != json.loads(text):
+        raise InvalidSettings(f"{folder} was started under another {name}; use a new folder")
+
+
+def pin_policy(spark: SparkSession, folder: str, policy: Policy) -> None:
+    pin(spark, folder, "policy", policy.to_mapping())
 
 
 class StreamJob(ABC):
@@ -46,6 +53,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.policy = policy
+        self.checkpoint = f"{folder}/_checkpoint"
 
     @classmethod
     def from_tables(
@@ -64,12 +72,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new rows every ``interval``; without one, take what has arrived and stop."""
-        require_columns(stream.columns, TABLE_COLUMNS[self.source])
-        pin_policy(self.spark, self.folder, self.policy)
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/_checkpoint")
-        with default_settings(self.spark, _STATE_SETTINGS):
-            return writer.trigger(**trigger).start()
+        return self._start(stream, "arriving files", interval)
 
     def run(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has arrived and return the result."""
@@ -80,9 +83,25 @@ class StreamJob(ABC):
         """:meth:`run` on the whole of the job's input table, in several batches."""
         # State is saved per shuffle partition, and Spark cannot merge those when they are small.
         cores = self.spark.sparkContext.defaultParallelism
-        stream = replay_table(self.spark, data_dir, self.source, f"{self.folder}/replay")
+        stream = replay_table(self.spark, data_dir, self.source, f"{self.checkpoint}/replay")
         with default_settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            return self.run(stream)
+            self._start(stream, "backfill").awaitTermination()
+        return self.result()
+
+    def _start(self, stream: DataFrame, feed: str, interval: str | None = None) -> StreamingQuery:
+        require_columns(stream.columns, TABLE_COLUMNS[self.source])
+        pin_policy(self.spark, self.folder, self.policy)
+        # A new checkpoint would number its batches from 0 again, and those would be skipped as
+        # stored already. So the results are tied to one checkpoint, by a name kept inside it.
+        note = f"{self.checkpoint}/name"
+        if not files.exists(self.spark, note):
+            files.write_note(self.spark, note, files.unique_name("checkpoint"))
+        name = files.read_note(self.spark, note)
+        pin(self.spark, self.folder, "checkpoint or feed", [name, feed])
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.writer(stream).option("checkpointLocation", self.checkpoint)
+        with default_settings(self.spark, _STATE_SETTINGS):
+            return writer.trigger(**trigger).start()
 
 
 class VersionedJob(StreamJob):
@@ -117,6 +136,8 @@ class VersionedJob(StreamJob):
             # The batch still has to be computed, for that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
             return
+        if self.output_mode == "update":
+            require_later_batch_time(self.spark, self.checkpoint, batch_id)
         if self.caches_batch:
             batch.persist()
         try:

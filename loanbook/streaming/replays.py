@@ -5,9 +5,14 @@ aggregate keeps the same state, one entry per distinct row, but combines copies
 There is no watermark, because no replay may ever count twice. Use the ``update`` output mode.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.errors import LoanBookError
+from loanbook.storage.files import read_note
+
 _BATCH_TIME = "_batch_time"
 
 
@@ -16,6 +21,20 @@ def with_batch_time(stream: DataFrame) -> DataFrame:
     return stream.withColumn(_BATCH_TIME, F.current_timestamp())
 
 
+def require_later_batch_time(spark: SparkSession, checkpoint: str, batch_id: int) -> None:
+    """Fail a batch that the clock does not place after the last one; it would miscount replays."""
+
+    def logged_time(number: int) -> int:
+        _, details, *_ = read_note(spark, f"{checkpoint}/offsets/{number}").splitlines()
+        return json.loads(details)["batchTimestampMs"]
+
+    if batch_id and logged_time(batch_id) <= logged_time(batch_id - 1):
+        raise LoanBookError(
+            f"the clock did not advance before batch {batch_id}; "
+            f"once it is right, remove {checkpoint}/offsets/{batch_id} and restart"
+        )
+
+
 def is_new_in_batch() -> Column:
     """An aggregate over stamped rows: whether no earlier batch had any row of the group."""
     return F.min(_BATCH_TIME) == F.max(_BATCH_TIME)

@@ -1,7 +1,11 @@
 """Input tables as streams."""
 
 import math
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from loanbook.sources.tables import (
     table_schema,
 )
 from loanbook.storage import files
-from loanbook.storage.store import Store
+from loanbook.storage.task_files import locate
 
 REPLAY_BATCHES = 3
 
@@ -25,39 +29,40 @@ def watch_folder(
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the table's declared schema.
 
-    A declared schema would read an absent column as nulls, so files that are already there are
-    checked first.
+    A file that lacks a column fails its batch, which succeeds once the file has been corrected.
     """
     if not files.is_folder(spark, folder):
         raise InvalidSource(f"{folder} is not a folder that new files can land in")
     if any(name[0] not in "._" for name in files.list_names(spark, folder)):
         read_parquet(spark, folder, table)
-    return _stream(spark, folder, table, files_per_batch)
+    return _refuse_missing_columns(_stream(spark, folder, table, files_per_batch), table)
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, work_folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream a stored table in about so many batches.
+    """Stream a stored table in about so many batches, however many files it has.
 
-    The table is read in place. Only one with too few files is first copied into more, once, in
-    ``work_folder``, where a resumed stream finds the same files again. Each batch then has as many
-    files as the table had splits, so that it keeps as many tasks busy.
+    A file cannot be spread over batches, so a stream of its own first copies the table into smaller
+    ones in ``work_folder``. That stream records the files it has taken; a later call adds new ones.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    file_count = len(rows.inputFiles())
-    if file_count < batches:
-        copies = Store(spark, work_folder)
-        if copies.is_empty():
-            splits = rows.groupBy(F.spark_partition_id()).count()
-            longest = splits.agg(or_zero(F.max("count"))).first()[0]
-            writer = rows.select(*TABLE_COLUMNS[table]).write
-            writer = writer.option("maxRecordsPerFile", math.ceil(longest / batches))
-            with copies.new_version() as version:
-                writer.parquet(version.path(table))
-        folder = copies.latest().path(table)
-        file_count = sum(name.startswith("part-") for name in files.list_names(spark, folder))
-    return _stream(spark, folder, table, max(round(file_count / batches), 1))
+    path, copies = table_path(data_dir, table), f"{work_folder}/rows"
+    splits = read_table(spark, data_dir, table).groupBy(F.spark_partition_id()).count()
+    longest = splits.agg(or_zero(F.max("count"))).first()[0]
+    # A stream takes a single file only in the form of a pattern.
+    source = path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+    (
+        _refuse_missing_columns(_stream(spark, source, table, None), table)
+        .writeStream.option("checkpointLocation", f"{work_folder}/taken")
+        .option("maxRecordsPerFile", math.ceil(longest / batches))
+        .trigger(availableNow=True)
+        .start(copies, "parquet")
+        .awaitTermination()
+    )
+    files.make_folder(spark, copies)
+    copied = spark.read.schema(table_schema(table)).parquet(copies)
+    file_count = copied.where("_metadata.row_index = 0").count()
+    return _stream(spark, copies, table, max(file_count // batches, 1))
 
 
 def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None) -> DataFrame:
@@ -65,3 +70,21 @@ def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int |
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def _refuse_missing_columns(stream: DataFrame, table: str) -> DataFrame:
+    """Check each file's footer in its batch, since Spark reads an absent column as nulls."""
+    required = list(TABLE_COLUMNS[table])
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in map(unquote, batch["file_path"].to_pylist()):
+                storage, path = locate(file)
+                from_folders = [part.partition("=")[0] for part in path.split("/") if "=" in part]
+                present = [*pq.read_schema(path, filesystem=storage).names, *from_folders]
+                if missing := [name for name in required if name not in present]:
+                    raise InvalidSource(f"{file} lacks {', '.join(missing)}")
+        return iter(())
+
+    each_file = stream.where("_metadata.row_index = 0").select("_metadata.file_path")
+    return stream.union(each_file.mapInArrow(check, stream.schema))

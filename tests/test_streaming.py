@@ -1,23 +1,37 @@
 """Stream jobs across stops, retried batches and late or repeated rows."""
 
+import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loanbook.errors import InvalidSettings, InvalidSource
+from loanbook.errors import InvalidSettings, InvalidSource, LoanBookError
 from loanbook.policy import Policy
 from loanbook.schema import LOAN_COLUMNS
 from loanbook.sources.tables import read_table
+from loanbook.storage.files import write_note
 from loanbook.streaming.book import CurrentLoans, StatusHistory
 from loanbook.streaming.book_marts import OpenBookMonitor, SegmentLosses
 from loanbook.streaming.extract import LoanIngest, VintageMonitor
 from loanbook.streaming.feed import ArrearsEpisodes, ChargeOffWindows, FeedControls, UpdateScoring
 from loanbook.streaming.file_intake import FileIntake
+from loanbook.streaming.replays import require_later_batch_time
 from loanbook.streaming.requests import SavedScenarios, ScenarioPricing
 from loanbook.streaming.sources import watch_folder
 from loanbook.warehouse.intake import quarantine_updates
-from tests.builders import csv_bytes, delivery, frame, land, loan, request, update, write_tables
+from tests.builders import (
+    arrow_table,
+    csv_bytes,
+    delivery,
+    frame,
+    land,
+    loan,
+    request,
+    update,
+    write_tables,
+)
 from tests.compare import assert_same_rows, sql_rows
 from tests.messy_book import SCENARIOS, messy_tables
 
@@ -125,6 +139,52 @@ def test_a_source_that_lacks_a_column_is_refused(spark, tmp_path):
         watch_folder(spark, str(tmp_path / "inbox"), "raw_loans")
 
 
+@pytest.mark.parametrize("kind", [LoanIngest, VintageMonitor])
+def test_a_later_file_that_lacks_a_column_fails_until_corrected(spark, tmp_path, deliver, kind):
+    job, late = kind(spark, str(tmp_path / "job")), tmp_path / "inbox" / "z é.parquet"
+    before = deliver(job, [loan()]).collect()
+    whole = arrow_table("raw_loans", [{**loan("Charged Off"), "source_pos": 20}])
+    pq.write_table(whole.drop_columns("loan_status"), late)
+    with pytest.raises(StreamingQueryException, match="z é.parquet lacks loan_status"):
+        deliver(job, [])
+    assert job.result().collect() == before
+    pq.write_table(whole, late)
+    both = write_tables(tmp_path / "both", raw_loans=[loan(), *whole.to_pylist()])
+    assert_same_rows(deliver(job, []), sql_rows(both, STATEMENTS.get(kind, "stream_loan_ingest")))
+
+
+@pytest.mark.parametrize("kind", [LoanIngest, VintageMonitor])
+def test_results_without_their_checkpoint_are_not_added_to(spark, tmp_path, deliver, kind):
+    deliver(kind(spark, str(tmp_path / "job")), [loan()])
+    no_checkpoint = shutil.ignore_patterns("_checkpoint")
+    shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=no_checkpoint)
+    with pytest.raises(InvalidSettings, match="another checkpoint"):
+        deliver(kind(spark, str(tmp_path / "copy")), [loan()])
+
+
+def test_scoring_does_not_resume_under_other_scenarios(spark, empty_dir, tmp_path):
+    UpdateScoring.from_tables(spark, empty_dir, str(tmp_path / "job"))
+    fewer = write_tables(tmp_path, stress_scenarios=SCENARIOS[:-1])
+    with pytest.raises(InvalidSettings, match="another set of scenarios"):
+        UpdateScoring.from_tables(spark, fewer, str(tmp_path / "job"))
+
+
+def test_a_batch_needs_a_later_time_than_the_one_before(spark, tmp_path):
+    for number, time in enumerate([5, 6, 6]):
+        write_note(spark, f"{tmp_path}/offsets/{number}", f'v1\n{{"batchTimestampMs": {time}}}')
+    require_later_batch_time(spark, str(tmp_path), 1)
+    with pytest.raises(LoanBookError, match="clock did not advance"):
+        require_later_batch_time(spark, str(tmp_path), 2)
+
+
+def test_backfills_of_a_growing_table_store_each_row_once(spark, tmp_path):
+    for files in (1, 2, 3):
+        rows = [{**loan(), "source_pos": 100 * (files - 1) + n} for n in range(100)]
+        land(tmp_path / "raw_loans.parquet", "raw_loans", rows)
+        stored = LoanIngest(spark, str(tmp_path / "job")).backfill(str(tmp_path))
+        assert sorted(row.source_pos for row in stored.collect()) == list(range(100 * files))
+
+
 def test_a_backfill_stores_several_batches_and_a_rerun_adds_none(spark, sample_dir, tmp_path):
     job = VintageMonitor(spark, str(tmp_path))
     for _ in range(2):
