@@ -11,19 +11,18 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.errors import LoanBookError
 from loanbook.functions.columns import named, or_zero
 from loanbook.operators.joins import join_null_safe
+from loanbook.operators.ordering import running_totals
 from loanbook.operators.populations import matured_loans, outcome_counts
 from loanbook.operators.segments import SEGMENT, by_segments, segment_column, stack_segments
 from loanbook.storage.scratch import materialize
 
 ODDS_SEGMENTS = ("grade", "term", "purpose", "dti_band", "income_band", "vintage")
-# Up to this many sums are fetched, which saves a job for every product with their matrix.
-SMALL_MATRIX_ENTRIES = 1_000_000
 _MAX_STEPS = 100
 _SETTLED = 1e-6
 
@@ -41,21 +40,23 @@ class _Curvature(NamedTuple):
 
 
 def adjusted_odds_ratios(
-    loans: DataFrame,
-    segment_types: Sequence[str] = ODDS_SEGMENTS,
-    small_matrix_entries: int = SMALL_MATRIX_ENTRIES,
+    loans: DataFrame, segment_types: Sequence[str] = ODDS_SEGMENTS
 ) -> DataFrame:
     """The odds ratio of every segment of matured loans against its type's most frequent one."""
     profile = [segment_column(segment_type) for segment_type in segment_types]
     groups = materialize(matured_loans(loans).groupBy(*profile).agg(*outcome_counts()))
 
-    by_size = Window.partitionBy("segment_type")
-    by_size = by_size.orderBy(F.desc("loans"), F.asc_nulls_last("segment_value"))
-    number = F.row_number().over(Window.orderBy("is_reference", *SEGMENT))
+    sizes = by_segments(groups, segment_types, {"loans": F.sum("loans")})
+    standing = F.struct(*named(fewer=-F.col("loans"), blank=F.isnull(SEGMENT[1]), value=SEGMENT[1]))
+    largest = sizes.groupBy("segment_type").agg(F.min(standing).alias("largest"))
+    marked = sizes.join(largest, "segment_type").select(
+        *sizes.columns, (standing == F.col("largest")).alias("is_reference")
+    )
+    is_free = ~F.col("is_reference")
     segments = materialize(
-        by_segments(groups, segment_types, {"loans": F.sum("loans")})
-        .withColumn("is_reference", F.row_number().over(by_size) == 1)
-        .withColumn("coefficient", F.when(~F.col("is_reference"), number))
+        running_totals(marked, SEGMENT, {"free": is_free.cast("int")}).select(
+            *marked.columns, F.when(is_free, F.col("running_free")).cast("int").alias("coefficient")
+        )
     )
 
     # Coefficient 0 is the intercept, which every group has.
@@ -67,7 +68,7 @@ def adjusted_odds_ratios(
         .agg(terms.alias("terms"))
         .select("terms", "loans", "defaults")
     )
-    measure = partial(_measure, design, small_matrix_entries=small_matrix_entries)
+    measure = partial(_measure, design)
     coefficients = _minimize(measure, size=segments.agg(F.count("coefficient")).first()[0] + 1)
     odds_ratio = F.exp(or_zero(F.lit(coefficients)[F.col("coefficient")]))
     return segments.withColumn("odds_ratio", odds_ratio).drop("coefficient")
@@ -110,38 +111,23 @@ def _sums_by_entry(design: DataFrame, coefficients: np.ndarray) -> DataFrame:
     )
 
 
-def _measure(design: DataFrame, coefficients: np.ndarray, small_matrix_entries: int) -> _Curvature:
-    """A small matrix is fetched. A large one stays in Spark, which then does the multiplying."""
-    size, sums = len(coefficients), _sums_by_entry(design, coefficients)
-    entries = sums.take(small_matrix_entries + 1)
-    is_large = len(entries) > small_matrix_entries
-    if is_large:
-        sums = materialize(sums)
-        entries = sums.where(F.col("column").isin(0, F.col("row"))).collect()
-    rows, columns, loss, slope, curvature = np.array(sorted(entries)).reshape(-1, 5).T
-    rows, columns = rows.astype(int), columns.astype(int)
+def _measure(design: DataFrame, coefficients: np.ndarray) -> _Curvature:
+    """Fetch the model's sparse matrix, whose size follows the segments and not the loans."""
+    entries = _sums_by_entry(design, coefficients).toArrow()
+    entries = entries.sort_by([("row", "ascending"), ("column", "ascending")])
+    rows, columns, loss, slope, curvature = (column.to_numpy() for column in entries.columns)
 
     def by_row(values: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values, size)
-
-    def times(vector: np.ndarray) -> np.ndarray:
-        product = _multiply(sums, vector) if is_large else by_row(curvature * vector[columns])
-        return vector + product
+        return np.bincount(rows, values, len(coefficients))
 
     return _Curvature(
         objective=loss[(rows == 0) & (columns == 0)].sum() + coefficients @ coefficients / 2,
         gradient=by_row(slope * (columns == 0)) + coefficients,
         diagonal=by_row(curvature * (columns == rows)) + 1,
-        times=times,
+        times=lambda vector: vector + by_row(curvature * vector[columns]),
     )
 
 
-def _multiply(sums: DataFrame, vector: np.ndarray) -> np.ndarray:
-    """The curvature times a vector; every coefficient has a row, since some loan has it."""
-    products = F.sum(F.col("curvature") * F.lit(vector)[F.col("column")])
-    return np.array([total for _, total in sorted(sums.groupBy("row").agg(products).collect())])
-
-
 def _newton_step(at: _Curvature) -> np.ndarray:
     """Solve for the step by conjugate gradients, scaled by the diagonal."""
     size, diagonal = len(at.gradient), at.diagonal

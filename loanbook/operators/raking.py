@@ -1,101 +1,75 @@
-"""The historical default rate at the open book's mix, by iterative proportional fitting."""
+"""The historical default rate at the open book's mix, by iterative proportional fitting.
 
-import pandas as pd
+Loans with the same grade, term and affordability band get the same weight, which is a product of
+one factor for each. Any number of grades stay in Spark, since a grade's factor follows from its own
+eight cells. Each pass collects just eight totals, for the factors of the terms and the bands.
+"""
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.aggregates import total_over
 from loanbook.functions.columns import named, or_zero
 from loanbook.functions.rates import safe_rate
-from loanbook.operators.joins import broadcast_if_small
 from loanbook.operators.populations import is_matured, is_open
 from loanbook.storage.scratch import materialize
 
 MARGINS = ["grade", "term_months", "dti_band"]
-# A table of up to this many cells is fitted in one step, which saves three jobs a pass.
-SMALL_TABLE_CELLS = 100_000
-_RESULT = (
-    "grade string, term_months int, dti_band string, loans long, defaults long, "
-    "weight double, raked_default_rate double"
-)
 
 
-def raked_default_rate(
-    loans: DataFrame, passes: int = 50, small_table_cells: int = SMALL_TABLE_CELLS
-) -> DataFrame:
+def raked_default_rate(loans: DataFrame, passes: int = 50) -> DataFrame:
     """Weight matured loans to match the open book's counts by grade, term and affordability.
 
-    Loans with the same three values get the same weight, so one scan counts both populations into
-    a table of eight cells per grade, and only that table is fitted.
+    Open loans with a value that no matured loan has set no target.
     """
     counts = named(
         loans=F.count_if(is_matured()),
         defaults=F.count_if(is_matured() & F.col("is_default_strict")),
         open_loans=F.count_if(is_open()),
     )
-
-    def fit(cells: pd.DataFrame) -> pd.DataFrame:
-        history = cells[cells["loans"] > 0].sort_values(MARGINS)
-        weight = _fit_weights(history, cells, passes)
-        total = (weight * history["loans"]).sum()
-        rate = (weight * history["defaults"]).sum() / total if total else None
-        return history.drop(columns="open_loans").assign(weight=weight, raked_default_rate=rate)
-
-    placed = loans.dropna(subset=["grade", "term_months", "dti"])
-    cells = materialize(placed.groupBy(*MARGINS).agg(*counts))
-    if cells.count() > small_table_cells:
-        return _fit_across_tasks(cells, passes)
-    return cells.groupBy().applyInPandas(fit, _RESULT)
-
-
-def _fit_weights(history: pd.DataFrame, cells: pd.DataFrame, passes: int) -> pd.Series:
-    """Scale weights to each margin in turn; open loans unlike any in history set no target."""
-    matchable = cells[cells[MARGINS].isin(history[MARGINS].to_dict("list")).all(axis="columns")]
-    targets = {
-        margin: history[margin].map(matchable.groupby(margin)["open_loans"].sum()).fillna(0)
-        for margin in MARGINS
-    }
-    weight = pd.Series(1.0, index=history.index)
+    cells = loans.dropna(subset=["grade", "term_months", "dti"]).groupBy(*MARGINS).agg(*counts)
+    cells = materialize(cells.withColumn("known", total_over("loans", "grade") > 0).where("known"))
+    in_history = cells.where("loans > 0").agg(*[F.collect_set(name) for name in MARGINS[1:]])
+    terms, bands = map(sorted, in_history.first())
+    term = F.array_position(F.lit(terms).cast("array<int>"), F.col("term_months")) - 1
+    band = F.array_position(F.lit(bands).cast("array<string>"), F.col("dti_band")) - 1
+    cell = F.struct((term * len(bands) + band).alias("cell"), *MARGINS[1:], "loans", "defaults")
+    grades = cells.where(F.least(term, band) >= 0).groupBy("grade")
+    grades = materialize(grades.agg(*named(target=F.sum("open_loans"), cells=F.collect_list(cell))))
+
+    def table(rows: DataFrame, cell: Column, value: Column) -> np.ndarray:
+        totals = np.zeros((len(terms), len(bands)))
+        for place, total in rows.groupBy(cell).agg(F.sum(value)).collect():
+            totals.flat[place] = total
+        return totals
+
+    targets = table(cells.where(F.least(term, band) >= 0), cell["cell"], F.col("open_loans"))
+    before = factors = np.ones(targets.shape)
     for _ in range(passes):
-        for margin, target in targets.items():
-            current = (weight * history["loans"]).groupby(history[margin]).transform("sum")
-            weight = (weight * target / current).where(current > 0, 0.0)
-    return weight
-
-
-def _fit_across_tasks(cells: DataFrame, passes: int) -> DataFrame:
-    """The same fit for any number of grades.
-
-    A grade is scaled within its own eight cells. Only the totals of the two terms and of the four
-    bands are collected.
-    """
-    weight = F.col("weight")
-    mass = weight * F.col("loans")
-
-    def scaled(rows: DataFrame, margin: str, current: Column) -> DataFrame:
-        return rows.withColumn("weight", weight * or_zero(safe_rate(f"{margin}_target", current)))
-
-    history = _history_with_targets(cells).withColumn("weight", F.lit(1.0))
-    for _ in range(passes):
-        history = materialize(scaled(history, "grade", total_over(mass, "grade")))
-        for margin in MARGINS[1:]:
-            current = F.lit(0.0)
-            for value, total in history.groupBy(margin).agg(F.sum(mass)).collect():
-                current = F.when(F.col(margin) == value, total).otherwise(current)
-            history = scaled(history, margin, current)
-    rate = history.agg(safe_rate(F.sum(weight * F.col("defaults")), F.sum(mass))).first()[0]
-    return history.select(
-        *MARGINS, "loans", "defaults", weight, *named(raked_default_rate=F.lit(rate).cast("double"))
-    )
-
-
-def _history_with_targets(cells: DataFrame) -> DataFrame:
-    """The cells with matured loans, each with the open loans that its three values must match."""
-    history, matchable = cells.where(F.col("loans") > 0), cells
-    for margin in MARGINS:
-        known = broadcast_if_small(history.select(margin).distinct())
-        matchable = matchable.join(known, margin, "left_semi")
-    for margin in MARGINS:
-        targets = matchable.groupBy(margin).agg(F.sum("open_loans").alias(f"{margin}_target"))
-        history = history.join(broadcast_if_small(targets), margin, "left")
-    return history
+        before, weighted = factors, _weighted(grades, factors, factors)
+        masses = table(weighted, F.col("cell"), F.col("weight") * F.col("loans"))
+        for axis in (1, 0):
+            wanted, current = (each.sum(axis, keepdims=True) for each in (targets, masses))
+            scale = np.divide(wanted, current, out=np.zeros_like(current), where=current > 0)
+            factors, masses = factors * scale, masses * scale
+        # The remaining passes would change nothing but rounding.
+        if np.allclose(factors, before, rtol=1e-13, atol=0):
+            break
+
+    history = _weighted(grades, before, factors).where("loans > 0").drop("cell")
+    totals = [F.sum(F.col("weight") * F.col(name)) for name in ("defaults", "loans")]
+    rate = history.agg(safe_rate(*totals)).first()[0]
+    return history.withColumn("raked_default_rate", F.lit(rate).cast("double"))
+
+
+def _weighted(grades: DataFrame, before: np.ndarray, factors: np.ndarray) -> DataFrame:
+    """Cells under ``factors``, after each grade has been scaled to its target under ``before``."""
+
+    def add_mass(total: Column, cell: Column) -> Column:
+        return total + cell["loans"] * F.lit(before.ravel())[cell["cell"]]
+
+    scale = or_zero(safe_rate("target", F.aggregate("cells", F.lit(0.0), add_mass)))
+    weight = F.col("scale") * F.lit(factors.ravel())[F.col("cell")]
+    cells = grades.withColumn("scale", scale).select("grade", "scale", F.inline("cells"))
+    return cells.withColumn("weight", weight).drop("scale")

@@ -15,7 +15,7 @@ from loanbook.functions.columns import clamp, named
 from loanbook.functions.rates import safe_rate
 from loanbook.operators.joins import broadcast_if_small, join_null_safe
 from loanbook.operators.ordering import place_at_percent
-from loanbook.operators.populations import benchmark_loans, matured_loans, outcome_counts
+from loanbook.operators.populations import benchmark_loans, matured_loans
 
 # Lottery tickets are counted in 2^12 equal ranges.
 _RANGE_BITS = 12
@@ -73,38 +73,36 @@ def sampled_default_rates(sample: DataFrame) -> DataFrame:
 
 
 def bootstrap_grade_uncertainty(
-    loans: DataFrame,
-    resamples: int = 256,
-    lots: int = 1_024,
-    key: str = "source_pos",
-    seed: int = 0,
+    loans: DataFrame, resamples: int = 256, key: str = "source_pos", seed: int = 0
 ) -> DataFrame:
-    """Standard errors of each grade's default and loss rates, by a bucketed Poisson bootstrap.
+    """Standard errors of each grade's default and loss rates, by a Poisson bootstrap.
 
-    A grade's loans are dealt at random into ``lots``, and a resample takes each lot a Poisson(1)
-    number of times: about as many loans as the grade has, with replacement. Random lots vary
-    just as their loans do, and the cost of resampling no longer grows with the book.
+    A resample takes each loan a Poisson(1) number of times: about as many loans as the grade has,
+    with replacement. The draws are added up where they are made, so only totals are shuffled.
     """
-    lot = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(lots)).alias("lot")
-    amounts = named(funded=F.sum("funded_amount"), loss=F.sum("net_credit_loss"))
     is_original = F.col("resample") == 0
-    draws = _poisson_draw(F.xxhash64("grade", "lot", "resample", F.lit(seed)))
+    draws = _poisson_draw(F.xxhash64("ticket", "resample"))
+    per_loan = named(
+        ticket=F.xxhash64(key, F.lit(seed)),
+        defaults=F.col("is_default_strict").cast("int"),
+        funded="funded_amount",
+        loss="net_credit_loss",
+    )
 
     def drawn(measure: str) -> Column:
         return F.sum(F.col("draws") * F.col(measure))
 
     rates = {
-        "default_rate": safe_rate(drawn("defaults"), drawn("loans")),
+        "default_rate": safe_rate(drawn("defaults"), F.sum("draws")),
         "loss_rate": safe_rate(drawn("loss"), drawn("funded")),
     }
     return (
         benchmark_loans(loans)
-        .groupBy("grade", lot)
-        .agg(*outcome_counts(), *amounts)
+        .select("grade", *per_loan)
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("draws", F.when(is_original, 1).otherwise(draws))
         .groupBy("grade", "resample")
-        .agg(*named(rates, loans=drawn("loans")))
+        .agg(*named(rates, loans=F.sum("draws")))
         .groupBy("grade")
         .agg(
             *[F.max(F.when(is_original, F.col(name))).alias(name) for name in ("loans", *rates)],

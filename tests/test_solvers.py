@@ -7,16 +7,13 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from loanbook.models.odds_ratios import adjusted_odds_ratios
 from loanbook.operators.economics import cohort_cash_yield
 from loanbook.operators.migration import monthly_moves, roll_rate_lifetime_charge_off
-from loanbook.operators.raking import raked_default_rate
 from loanbook.operators.versions import all_versions
 from loanbook.plans import history, losses, segments, servicing
-from loanbook.plans.inputs import read_loans
 from loanbook.policy import CHARGED_OFF, REPAID, STANDARD_POLICY
-from tests.builders import classified, frame, loan, update
-from tests.compare import assert_same_rows, by_key, grouped, sql_rows
+from tests.builders import classified, frame, loan, update, write_tables
+from tests.compare import by_key, grouped, sql_rows
 
 
 def test_discounted_receipts_repay_each_cohort(spark, data_dir):
@@ -83,20 +80,6 @@ def test_raking_matches_reweighting_loan_by_loan(spark, data_dir):
         assert result[key][3:] == approx((len(members), defaults, members[0]["weight"], rate))
 
 
-def test_raking_a_large_table_gives_the_weights_of_a_small_one(spark, messy_dir, many_partitions):
-    lopsided = [
-        loan(grade="A"),
-        loan("Charged Off", grade="A", dti=35),
-        loan(grade="B", term="60 months"),
-        loan("Current", grade="A", dti=35),
-        loan("Current", grade="B"),
-        loan("Current", grade="new"),
-    ]
-    for loans in (read_loans(spark, messy_dir), classified(spark, lopsided)):
-        spread_out = raked_default_rate(loans, passes=3, small_table_cells=0)
-        assert_same_rows(spread_out, raked_default_rate(loans, passes=3))
-
-
 def test_reverse_stress_matches_bisection(spark, data_dir):
     scored = grouped(sql_rows(data_dir, "scored_loans"), "scenario_key")["baseline"]
     result = by_key(losses.reverse_stress_multiplier(spark, data_dir), "state", "target_percent")
@@ -185,11 +168,21 @@ def test_odds_ratios_minimise_the_penalised_likelihood(spark, data_dir):
     }
 
 
-def test_odds_ratios_are_the_same_when_the_matrix_is_too_large_to_fetch(spark):
-    records = [loan(), loan(), loan("Charged Off"), loan("Charged Off", grade="G", purpose=None)]
-    loans = classified(spark, [*records, loan(purpose=None)])
-    kept_in_spark = adjusted_odds_ratios(loans, ["grade", "purpose"], small_matrix_entries=0)
-    assert_same_rows(kept_in_spark, adjusted_odds_ratios(loans, ["grade", "purpose"]))
+def test_both_fits_hold_on_a_lopsided_book(spark, tmp_path, many_partitions):
+    """Raking cannot settle here, and so takes all its passes; grade G has only a default."""
+    lopsided = [
+        loan(grade="A"),
+        loan("Charged Off", grade="A", dti=35),
+        loan(grade="B", term="60 months", purpose=None),
+        loan("Charged Off", grade="G", purpose=None),
+        loan("Current", grade="A", dti=35),
+        loan("Current", grade="B"),
+        loan("Current", grade="B", term="60 months"),
+        loan("Current", grade="new"),
+    ]
+    data_dir = write_tables(tmp_path, raw_loans=lopsided)
+    test_raking_matches_reweighting_loan_by_loan(spark, data_dir)
+    test_odds_ratios_minimise_the_penalised_likelihood(spark, data_dir)
 
 
 @pytest.mark.parametrize(
