@@ -14,7 +14,9 @@ def format_money(amount: ColumnOrName) -> Column:
     amount = as_column(amount)
     text = F.format_number(amount, 0)
     for size, decimals, suffix in _MONEY_UNITS:
-        in_unit = F.concat(F.format_number(amount / size, decimals), F.lit(suffix))
+        # Counted in steps of the last digit shown, a half is exact; in the unit it need not be.
+        rounded = F.rint(amount / (size / 10**decimals)) / 10**decimals
+        in_unit = F.concat(F.format_number(rounded, decimals), F.lit(suffix))
         text = F.when(F.abs(amount) >= size, in_unit).otherwise(text)
     return F.concat(F.lit("$"), text)
 

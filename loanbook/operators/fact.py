@@ -34,8 +34,10 @@ WATERFALL_COLUMNS = (
 )
 
 CASH_TOLERANCE = 0.02
-# Keeps a gap of exactly two cents within tolerance although doubles cannot hold it exactly.
-_BINARY_SLACK = 1e-9
+_CASH_PARTS = ("principal_received", "interest_received", "late_fees_received", "recoveries")
+# The most that reading and adding five doubles can be off by, as a share of the largest. It keeps a
+# gap of exactly two cents within tolerance, whatever the size of the amounts.
+_BINARY_SLACK = 2.0**-49
 
 
 def classify_loans(
@@ -74,13 +76,9 @@ def fact_loan(records: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame
 
 def is_cash_break() -> Column:
     """Whether total cash differs from its four parts by over two cents; null if one is unknown."""
-    parts = (
-        F.col("principal_received")
-        + F.col("interest_received")
-        + F.col("late_fees_received")
-        + F.col("recoveries")
-    )
-    return F.abs(F.col("total_payment") - parts) > CASH_TOLERANCE + _BINARY_SLACK
+    total, parts = F.col("total_payment"), [F.col(name) for name in _CASH_PARTS]
+    largest = F.greatest(*map(F.abs, [total, *parts]))
+    return F.abs(total - sum(parts[1:], parts[0])) > CASH_TOLERANCE + _BINARY_SLACK * largest
 
 
 def unpaid_principal() -> Column:

@@ -7,9 +7,9 @@ FROM (
     SELECT *,
         [
             CASE WHEN abs(x) < 1e3 THEN format('${:,.0f}', x)
-                WHEN abs(x) < 1e6 THEN format('${:,.1f}K', x / 1e3)
-                WHEN abs(x) < 1e9 THEN format('${:,.1f}M', x / 1e6)
-                ELSE format('${:,.2f}B', x / 1e9) END
+                WHEN abs(x) < 1e6 THEN format('${:,.1f}K', round_even(x / 1e2, 0) / 10)
+                WHEN abs(x) < 1e9 THEN format('${:,.1f}M', round_even(x / 1e5, 0) / 10)
+                ELSE format('${:,.2f}B', round_even(x / 1e7, 0) / 100) END
             FOR x IN [expected_loss, expected_loss_change]
         ] AS money,
         [

@@ -60,6 +60,13 @@ def test_two_cents_are_not_a_cash_break(spark):
     assert [row[0] for row in loans.select(is_cash_break()).collect()] == [False, False, True, None]
 
 
+def test_two_cents_are_not_a_cash_break_on_huge_amounts_either(spark):
+    totals = ["50000000.02", "50000000.021", "900000000000.02", "900000000000.03"]
+    records = [loan(principal=int(float(total)), interest=0, total_pymnt=total) for total in totals]
+    breaks = classified(spark, records).select(is_cash_break()).collect()
+    assert [row[0] for row in breaks] == [False, True, False, True]
+
+
 def test_a_defaulted_loan_with_a_balance_is_in_every_population(spark):
     rows = loan_populations(classified(spark, [loan("Default", grade=" "), loan("Sold")])).collect()
     assert {row.population_scope: row.exposure for row in rows} == {

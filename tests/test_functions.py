@@ -166,6 +166,11 @@ def test_money_goes_by_size_before_rounding(spark):
     assert_maps(spark, format_money, {**small, **large, None: None})
 
 
+def test_exact_halves_of_money_go_to_the_even_digit(spark):
+    halves = {1_050.0: "$1.0K", 1_150.0: "$1.2K", 2_450_000.0: "$2.4M", -1.015e9: "$-1.02B"}
+    assert_maps(spark, format_money, {**halves, 1_050.01: "$1.1K"})
+
+
 def test_percent_and_count_formats(spark):
     cases = {0.1487: "14.87%", 0.00125: "0.12%", 12.5: "1250.00%", -0.15: "-15.00%", None: None}
     assert_maps(spark, format_percent, cases)
