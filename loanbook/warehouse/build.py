@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.errors import MissingOutput, PublicationBlocked
+from loanbook.functions.bands import BANDS
 from loanbook.functions.columns import named
 from loanbook.operators.benchmark import grade_risk_benchmark
 from loanbook.operators.controls import (
@@ -67,6 +68,8 @@ _CHECKED_COLUMNS = """
     principal_recovery_applied gross_principal_shortfall net_credit_loss net_cash_return
     is_default_strict is_delinquent is_open_book is_model_eligible
 """.split()
+_HEADLINE_MARTS = ("executive_summary", "vintage_performance", "segment_performance")
+_HEADLINE_COLUMNS = ("issue_date", "sub_grade", "purpose", "term_months", "state", *BANDS)
 
 
 class Build:
@@ -174,6 +177,19 @@ def trial_build(
     return _build(loans, folder, policy, scenarios, checked).mart("reconciliation_checks")
 
 
+def headline_build(
+    records: DataFrame,
+    folder: str,
+    policy: Policy = STANDARD_POLICY,
+    scenarios: Sequence[Scenario] = STANDARD_SCENARIOS,
+) -> Build:
+    """A :func:`trial_build` with the three more marts that the dashboard's front page reads."""
+    require_comparable(scenarios)
+    loans = fact_loan(records, policy).select(*_CHECKED_COLUMNS, *_HEADLINE_COLUMNS)
+    marts = [name for name in (*_CHECKED_MARTS, *_HEADLINE_MARTS) if name in _FACT_MARTS]
+    return _build(loans, folder, policy, scenarios, marts)
+
+
 def _build(
     loans: DataFrame,
     folder: str,

@@ -1,22 +1,24 @@
 """All marts and their metadata as one JSON document for a hosted dashboard. It holds no loans."""
 
+import json
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.errors import PublicationBlocked
-from loanbook.functions.columns import named, or_zero
-from loanbook.operators.joins import side_by_side, stack
+from loanbook.functions.columns import named
+from loanbook.operators.joins import stack
+from loanbook.operators.ordering import running_totals
 from loanbook.sources.listing import scan_files
-from loanbook.storage.files import publish_file
+from loanbook.storage import files
+from loanbook.storage.concurrent import run_together
 from loanbook.warehouse.build import Build
 from loanbook.warehouse.marts import MARTS, Mart, row_key
 
 SCHEMA_VERSION = "1.0.0"
-# Far more than a browser can use; a mart this long means that a segment column holds free text.
-MAX_TABLE_ROWS = 500_000
 BUNDLE_ROWS = "table_key string, position long, row_key string, json_record string"
 _OUTPUT = "dashboard bundle"
 
@@ -41,12 +43,49 @@ BUNDLE_TABLES = {
 def export_bundle(build: Build, path: str) -> DataFrame:
     """Write the document, with sorted keys and explicit nulls, and return its rows as read back.
 
-    It is refused unless every check has passed, every number is finite and every mart is small.
+    It is refused unless every check has passed and every number is finite. Marts of any length are
+    sorted and written in parallel, one row to a line, and their parts are then streamed together.
     """
     build.require_all_checks_passed(_OUTPUT)
-    _require_publishable(build)
-    tables = side_by_side(*[_as_array(build, name, mart) for name, mart in BUNDLE_TABLES.items()])
-    document = {
+    _require_finite(build)
+
+    def write(folder: str) -> None:
+        writers = [
+            partial(_write_lines, build, mart, f"{folder}/{name}")
+            for name, mart in BUNDLE_TABLES.items()
+        ]
+        run_together(build.spark, writers)
+        files.join_files(build.spark, f"{folder}/part-0", _pieces(build, folder))
+
+    files.publish_file(build.spark, path, write)
+    return read_bundle(build.spark, path)
+
+
+def _require_finite(build: Build) -> None:
+    """Refuse numbers that JSON cannot spell. Spark takes NaN to be larger even than infinity."""
+    numbers = []
+    for name, mart in BUNDLE_TABLES.items():
+        rows = build.mart(mart.name)
+        sizes = F.array(*[F.abs(column) for column, kind in rows.dtypes if kind == "double"])
+        numbers.append(rows.select(*named(table=F.lit(name), largest=F.array_max(sizes))))
+    faulty = stack(numbers).where(F.col("largest") >= math.inf).select("table").distinct().collect()
+    if faulty:
+        reasons = sorted(f"a non-finite number in {row.table}" for row in faulty)
+        raise PublicationBlocked(_OUTPUT, reasons)
+
+
+def _write_lines(build: Build, mart: Mart, folder: str) -> None:
+    """A mart's rows in their published order, each as a comma and a JSON object."""
+    rows = build.mart(mart.name)
+    record = F.to_json(F.struct(*sorted(rows.columns)), {"ignoreNullFields": "false"})
+    if keys := mart.sort_keys():
+        rows = rows.orderBy(*[key.asc_nulls_last() for key in keys])
+    rows.select(F.concat(F.lit(","), record)).write.text(folder, compression="none")
+
+
+def _pieces(build: Build, folder: str) -> Iterator[bytes | tuple[str, int]]:
+    """The document for ``files.join_files``. The first row of each table loses its comma."""
+    head = {
         "schema_version": SCHEMA_VERSION,
         "project": "loanbook",
         "quality": {
@@ -60,60 +99,35 @@ def export_bundle(build: Build, path: str) -> DataFrame:
             "open_book_ead": "outstanding_principal",
             "scenario_interpretation": "lifetime_benchmark_sensitivity",
         },
-        "tables": {name: F.col(name) for name in BUNDLE_TABLES},
     }
-    writer = tables.select(*_members(document)).coalesce(1).write
-    publish_file(build.spark, path, writer.option("ignoreNullFields", "false").json)
-    return read_bundle(build.spark, path)
-
-
-def _members(document: Mapping[str, object]) -> list[Column]:
-    """The columns of a JSON object in key order; a nested mapping becomes a nested object."""
-    return [
-        (F.struct(*_members(value)) if isinstance(value, Mapping) else F.lit(value)).alias(name)
-        for name, value in sorted(document.items())
-    ]
-
-
-def _require_publishable(build: Build) -> None:
-    """Refuse numbers that JSON cannot spell, and marts too long to be gathered into one value."""
-    numbers = []
-    for name, mart in BUNDLE_TABLES.items():
-        rows = build.mart(mart.name)
-        sizes = F.array(*[F.abs(column) for column, kind in rows.dtypes if kind == "double"])
-        numbers.append(rows.select(*named(table=F.lit(name), largest=F.array_max(sizes))))
-    reasons = []
-    for table, rows, largest in sorted(
-        stack(numbers).groupBy("table").agg(F.count("*"), or_zero(F.max("largest"))).collect()
-    ):
-        if not math.isfinite(largest):
-            reasons.append(f"a non-finite number in {table}")
-        if rows > MAX_TABLE_ROWS:
-            reasons.append(f"more than {MAX_TABLE_ROWS} rows in {table}")
-    if reasons:
-        raise PublicationBlocked(_OUTPUT, reasons)
-
-
-def _as_array(build: Build, name: str, mart: Mart) -> DataFrame:
-    """One row with a mart as an ordered array."""
-    rows = build.mart(mart.name)
-    nulls_last = [part for key in mart.sort_keys() for part in (key.isNull(), key)]
-    sortable = F.struct(*nulls_last, F.struct(*sorted(rows.columns)).alias("row"))
-    return rows.coalesce(1).agg(F.sort_array(F.collect_list(sortable))["row"].alias(name))
+    before = json.dumps(head, sort_keys=True).removesuffix("}") + ', "tables": {'
+    for name in sorted(BUNDLE_TABLES):
+        yield f'{before}"{name}": [\n'.encode()
+        listed = files.list_names(build.spark, f"{folder}/{name}")
+        names = [each for each in listed if each.startswith("part-")]
+        parts = [f"{folder}/{name}/{each}" for each in sorted(names, key=len)]
+        for number, part in enumerate(part for part in parts if files.size_of(build.spark, part)):
+            yield part, int(number == 0)
+        before = "], "
+    yield b"]}}\n"
 
 
 def read_bundle(spark: SparkSession, path: str) -> DataFrame:
-    """Every table row of a published document, with its place in its array."""
-    tables = F.from_json("value", "tables map<string, array<string>>")["tables"]
-    values = F.from_json("json_record", "map<string, string>")
-    return (
-        scan_files(spark, [path], "text", wholetext="true")
-        .select(F.explode(tables).alias("table_key", "rows"))
-        .select("table_key", F.posexplode("rows").alias("index", "json_record"))
-        .select(
-            "table_key",
-            (F.col("index") + 1).cast("long").alias("position"),
-            row_key(BUNDLE_TABLES, F.col("table_key"), values).alias("row_key"),
-            "json_record",
+    """Every table row of a published document, with its place in its array; read in parallel."""
+    line = F.col("value")
+    place = named(block="_metadata.file_block_start", line=F.monotonically_increasing_id())
+    is_row, opens_table = line.rlike(r"(?s)^,?\{.*\}$"), line.endswith("[")
+    counts = {"rows": is_row.cast("int"), "tables": opens_table.cast("int")}
+    lines = scan_files(spark, [path], "text").select(line, *place)
+    lines = running_totals(lines, ["block", "line"], counts)
+    starts = sorted(row.running_rows for row in lines.where(opens_table).take(len(BUNDLE_TABLES)))
+    table = F.col("running_tables") - 1
+    name, record = F.lit(sorted(BUNDLE_TABLES))[table], F.ltrim(line, F.lit(","))
+    return lines.where(is_row).select(
+        *named(
+            table_key=name,
+            position=F.col("running_rows") - F.lit(starts)[table],
+            row_key=row_key(BUNDLE_TABLES, name, F.from_json(record, "map<string, string>")),
+            json_record=record,
         )
     )

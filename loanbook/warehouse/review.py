@@ -1,8 +1,9 @@
 """The executive credit review: a Markdown document in which every figure traces to a mart."""
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import named
@@ -159,6 +160,12 @@ SECTIONS = (
             ),
         ),
     ),
+    Section(
+        "Suggested actions",
+        "These follow from the figures above. They are prompts for the credit committee, and not "
+        "proof that a change would pay.{actions}",
+        (),
+    ),
     Section(
         "Limits",
         "The data holds only loans that were granted, so it says nothing about refused "
@@ -213,13 +220,36 @@ def write_review(build: Build, path: str, min_loans: int = MIN_SEGMENT_LOANS) ->
     return findings.select("source_query", "item", figures, "finding")
 
 
+def _actions(stated: Sequence[Row]) -> Iterator[str]:
+    """One step for each finding that calls for one."""
+
+    def largest(source: str, metric: str, above: float) -> list[tuple[str, float]]:
+        rows = [row for row in stated if row.source_query == source]
+        values = [(row.item, row.figures[metric] or 0) for row in sorted(rows)]
+        return sorted((each for each in values if each[1] > above), key=lambda each: -each[1])[:1]
+
+    for dimension, gap in largest("segment_risk_spread", "gap_pp", 0):
+        yield (
+            f"Revisit limits and prices by {_DIMENSIONS.get(dimension, dimension)} first: at "
+            f"{gap:.2f} pp, no dimension separates default rates further."
+        )
+    for purpose, share in largest("top_default_contributor", "default_contribution", 0):
+        yield f"Audit a sample of {purpose} loans, which bring {share:.2%} of all defaults."
+    for _, rate in largest("open_book_summary", "delinquent_exposure_rate", 0):
+        yield f"Work the delinquency watchlist by balance; {rate:.2%} of open exposure is late."
+    for scenario, rise in largest("expected_loss_summary", "expected_loss_relative_change", 0):
+        yield f"Check that reserves could bear {rise:.2%} more loss, as in scenario {scenario}."
+    yield "Judge underwriting by matured loans, and follow young vintages by their loss curves."
+
+
 def _markdown(build: Build, findings: DataFrame, min_loans: int) -> str:
     """Lay out the findings, of which there are at most thirteen plus one per scenario."""
-    stated = findings.select("source_query", "rank", "item", "finding").collect()
+    stated = findings.select("source_query", "rank", "item", "finding", "figures").collect()
     settings = {
         "cutoff": build.policy.snapshot_date,
         "observed": build.policy.source_observation_date,
         "min_loans": min_loans,
+        "actions": "".join(f"\n- {action}" for action in _actions(stated)),
     }
     blocks = ["# Executive credit review"]
     for section in SECTIONS:

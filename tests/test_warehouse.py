@@ -17,7 +17,7 @@ from loanbook.policy import STANDARD_SCENARIOS, Policy
 from loanbook.sources.tables import read_table
 from loanbook.warehouse import build as build_module
 from loanbook.warehouse.build import FACT, TABLES, Build, build_warehouse, trial_build
-from loanbook.warehouse.bundle import BUNDLE_TABLES
+from loanbook.warehouse.bundle import BUNDLE_TABLES, export_bundle
 from loanbook.warehouse.extracts import export_extracts, read_extracts, reconcile_extracts
 from loanbook.warehouse.marts import MARTS
 from loanbook.warehouse.release import OUTPUTS, release, release_from_files
@@ -126,6 +126,21 @@ def test_the_bundle_holds_every_mart_with_sorted_keys_and_nulls(sample):
     assert not read_back
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_long_mart_is_bundled_whole_and_in_order(spark, sample, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 1_000_000)
+    long_mart = spark.range(510_000).selectExpr("lpad(id, 6, '0') AS metric", "double(id) AS value")
+    no_rows = sample.build.mart("segment_economics").limit(0)
+    others = {"data_quality_summary": long_mart, "segment_economics": no_rows}
+    build = Build(sample.build.version)
+    monkeypatch.setattr(build, "mart", lambda name: others.get(name) or sample.build.mart(name))
+    rows = export_bundle(build, str(tmp_path / "all.json")).where("table_key = 'data_quality'")
+    assert rows.where("position = int(row_key) + 1").count() == 510_000
+    tables = json.loads((tmp_path / "all.json").read_bytes())["tables"]
+    assert [row["value"] for row in tables["data_quality"]] == list(range(510_000))
+    assert tables["segment_economics"] == []
+
+
 def test_the_review_shows_every_figure_of_its_sources(sample, sample_dir):
     items = {
         "segment_risk_spread": "segment_type",
@@ -156,6 +171,8 @@ def test_the_review_shows_every_figure_of_its_sources(sample, sample_dir):
     for phrase in ("2018-12-31", "2019-04-01", "1,000 loans", "assumptions, not observed outcomes"):
         assert phrase in text
     assert text.count("\n## ") >= 5
+    (purpose,) = {item for source, item, _ in figures if source == "top_default_contributor"}
+    assert f"- Audit a sample of {purpose} loans" in text.partition("## Suggested actions")[2]
 
 
 def test_the_review_says_when_no_segment_is_large_enough(sample, tmp_path):
