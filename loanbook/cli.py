@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.errors import InvalidSettings, LoanBookError, PublicationBlocked
 from loanbook.models.training import ModelRun, score_with_saved_model
 from loanbook.operators.segment_risk import MIN_SEGMENT_LOANS
-from loanbook.plans.catalog import QUERIES
+from loanbook.operators.sensitivity import invalid_policies, policy_loss_sensitivity
+from loanbook.plans.catalog import QUERIES, run_query
+from loanbook.plans.inputs import read_loans, read_scenarios
 from loanbook.session import get_session
 from loanbook.settings import Settings, load_settings
 from loanbook.sources import validation
 from loanbook.sources.deliveries import read_deliveries
-from loanbook.sources.tables import read_parquet, table_path
+from loanbook.sources.tables import read_parquet, read_table, table_path
 from loanbook.storage.scratch import materialize
 from loanbook.streaming.catalog import JOBS
 from loanbook.streaming.sources import watch_folder
@@ -68,7 +70,9 @@ def fact(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 def build(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Rebuild the warehouse from an extract and publish what its checks allow."""
     records = release.read_source(spark, args.source)
-    result = release.release(records, args.output, *settings, outputs=args.publish)
+    result = release.release(
+        records, args.output, settings.policy, settings.scenarios, args.publish
+    )
     _print_rows(result.inventory())
     result.raise_if_blocked()
 
@@ -76,7 +80,9 @@ def build(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 def build_from_files(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Take in delivered files, build the warehouse from them and publish what its checks allow."""
     files = read_deliveries(spark, args.deliveries)
-    result, rejected = release.release_from_files(files, args.output, *settings)
+    result, rejected = release.release_from_files(
+        files, args.output, settings.policy, settings.scenarios
+    )
     _print_rows(rejected)
     _print_rows(result.build.mart("reconciliation_checks"))
     result.raise_if_blocked()
@@ -151,11 +157,18 @@ def score(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     score_with_saved_model(records, args.model, settings.policy).write.parquet(args.output)
 
 
+def policies(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Store expected loss under each alternative policy, and print the rules that any breaks."""
+    listed = read_table(spark, args.data, "risk_policies")
+    loans = read_loans(spark, args.data, settings)
+    scenarios = read_scenarios(spark, args.data, settings)
+    policy_loss_sensitivity(loans, listed, scenarios).write.parquet(args.output)
+    _print_rows(invalid_policies(listed).orderBy("policy_key"))
+
+
 def query(spark: SparkSession, args: Namespace, settings: Settings) -> None:
-    """Run a ready-made query under the standard policy; print its rows or store them."""
-    if settings != Settings():
-        raise InvalidSettings("ready-made queries use the standard policy; use build for another")
-    rows = QUERIES[args.name](spark, args.data)
+    """Run a ready-made query; print its rows or store them."""
+    rows = run_query(args.name, spark, args.data, settings)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -179,17 +192,17 @@ _OPERANDS = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanbook", description="Credit analytics on Spark.")
-    parser.add_argument("--settings", help="a TOML file with the policy and the scenarios")
+    parser.add_argument("--settings", help="a TOML file with the policy, scenarios and paths")
     commands = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
 
     def add(run: Command, *operands: str, **choice: Sequence[str]) -> argparse.ArgumentParser:
         about = inspect.getdoc(run)
         command = commands.add_parser(run.__name__.replace("_", "-"), help=about, description=about)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, operands=operands)
         for name, names in choice.items():
             command.add_argument(name, choices=names, metavar=name, help=", ".join(names))
         for operand in operands:
-            command.add_argument(operand, help=_OPERANDS[operand])
+            command.add_argument(operand, nargs="?", help=_OPERANDS[operand])
         return command
 
     command = add(validate)
@@ -217,15 +230,30 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     add(train, "extract", "output")
     add(score, "model", "extract", "output")
+    add(policies, "data", "output")
     command = add(query, "data", name=list(QUERIES))
     command.add_argument("--output", help="a new folder for the result as Parquet")
     return parser
 
 
+def _fill_in_paths(args: Namespace, settings: Settings) -> None:
+    """Operands that were typed are the last ones. The others come from the settings' paths."""
+    paths = {**settings.paths, "output": settings.paths.get(args.run.__name__)}
+    if "build" in paths:
+        paths.setdefault("warehouse", f"{paths['build']}/warehouse")
+    typed = [value for name in args.operands if (value := getattr(args, name)) is not None]
+    left_out = args.operands[: len(args.operands) - len(typed)]
+    for name, value in zip(args.operands, [*map(paths.get, left_out), *typed]):
+        if value is None:
+            raise InvalidSettings(f"give {' and '.join(args.operands)}, here or under [paths]")
+        setattr(args, name, value)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         settings = load_settings(args.settings) if args.settings else Settings()
+        _fill_in_paths(args, settings)
         args.run(SparkSession.getActiveSession() or get_session(), args, settings)
     except LoanBookError as error:
         print(f"loanbook: {error}", file=sys.stderr)

@@ -1,32 +1,27 @@
 """Configured stress scenarios as rows."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.errors import InvalidSettings
 from loanbook.policy import Scenario
 
 SCENARIO = ("scenario_key", "scenario_name", "pd_multiplier")
-MAX_SCENARIOS = 1_000
 _SCENARIO_LIST = "array<struct<scenario_key:string,scenario_name:string,pd_multiplier:double>>"
 
 
 def scenarios_from_table(table: DataFrame) -> tuple[Scenario, ...]:
-    """Read and validate a table of scenario settings; one too long to be settings is refused."""
-    rows = table.select(*SCENARIO).take(MAX_SCENARIOS + 1)
-    if len(rows) > MAX_SCENARIOS:
-        raise InvalidSettings(f"more than {MAX_SCENARIOS} stress scenarios are configured")
-    return tuple(Scenario(*row) for row in sorted(rows))
+    """Read and validate a table of scenarios. They are settings, and do not grow with the book."""
+    return tuple(Scenario(*row) for row in sorted(table.select(*SCENARIO).collect()))
 
 
 def _scenario_rows(scenarios: Sequence[Scenario]) -> Column:
-    entries = [
-        F.struct(F.lit(scenario.key), F.lit(scenario.name), F.lit(float(scenario.pd_multiplier)))
-        for scenario in scenarios
-    ]
-    return F.inline(F.array(*entries).cast(_SCENARIO_LIST))
+    """All scenarios as a single literal, which keeps the plan small however many there are."""
+    entries = [dict(zip(SCENARIO, astuple(scenario))) for scenario in scenarios]
+    return F.inline(F.from_json(F.lit(json.dumps(entries)), _SCENARIO_LIST))
 
 
 def scenario_dimension(spark: SparkSession, scenarios: Sequence[Scenario]) -> DataFrame:

@@ -37,6 +37,11 @@ def validate_policies(policies: DataFrame) -> DataFrame:
     return checked.withColumn("valid", F.size("broken_rules") == 0)
 
 
+def invalid_policies(policies: DataFrame) -> DataFrame:
+    """The ``policy_key`` and ``broken_rules`` of each policy that cannot be used."""
+    return validate_policies(policies).where(~F.col("valid")).select("policy_key", "broken_rules")
+
+
 def _lists(status_class: str) -> Column:
     """Whether the policy puts the row's status in a class."""
     return F.array_contains(f"{status_class}_statuses", F.col("loan_status")).eqNullSafe(True)

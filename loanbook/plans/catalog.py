@@ -17,6 +17,7 @@ from loanbook.plans import (
     servicing,
     streams,
 )
+from loanbook.settings import Settings
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -39,3 +40,11 @@ QUERIES: dict[str, Query] = {
     for name, member in vars(area).items()
     if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
 }
+
+
+def run_query(name: str, spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """Run a query under some settings. Those that look only at raw text take none."""
+    query = QUERIES[name]
+    if "settings" in inspect.signature(query).parameters:
+        return query(spark, data_dir, settings)
+    return query(spark, data_dir)

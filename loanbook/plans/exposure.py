@@ -4,34 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import open_book, runoff
 from loanbook.plans.inputs import read_loans
+from loanbook.settings import STANDARD, Settings
 
 
-def open_book_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_book_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Current, delinquent and defaulted exposure, with weighted rate and seasoning."""
-    return open_book.open_book_summary(read_loans(spark, data_dir))
+    return open_book.open_book_summary(read_loans(spark, data_dir, settings))
 
 
-def open_book_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_book_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Exposure and delinquency by grade, status, term, purpose and state."""
-    return open_book.open_book_segments(read_loans(spark, data_dir))
+    return open_book.open_book_segments(read_loans(spark, data_dir, settings))
 
 
-def delinquency_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_spread(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The grades with the lowest and the highest delinquent share of exposure."""
-    grades = open_book.open_book_segments(read_loans(spark, data_dir), ["grade"])
+    grades = open_book.open_book_segments(read_loans(spark, data_dir, settings), ["grade"])
     return open_book.delinquency_spread(grades)
 
 
-def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_concentration(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """How unevenly exposure is spread over the loans of each state."""
-    return open_book.exposure_concentration(read_loans(spark, data_dir))
+    return open_book.exposure_concentration(read_loans(spark, data_dir, settings))
 
 
-def delinquent_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquent_watchlist(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each state's 25 largest delinquent loans, to be worked first."""
-    return open_book.delinquent_watchlist(read_loans(spark, data_dir))
+    return open_book.delinquent_watchlist(read_loans(spark, data_dir, settings))
 
 
-def open_book_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_book_runoff(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each grade's balance, principal and interest by coming month, if loans pay as agreed."""
-    return runoff.open_book_runoff(read_loans(spark, data_dir))
+    return runoff.open_book_runoff(read_loans(spark, data_dir, settings), settings.policy)

@@ -13,85 +13,115 @@ from loanbook.operators import (
     vintages,
 )
 from loanbook.plans.inputs import read_loans
+from loanbook.settings import STANDARD, Settings
 from loanbook.sources.tables import read_table
 from loanbook.storage.scratch import scratch_folder
 from loanbook.warehouse.audit import write_audit_sample
 
 
-def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Resolved against fully matured loans: how far young loans distort the default rate."""
-    return maturity.executive_summary(read_loans(spark, data_dir))
+    return maturity.executive_summary(read_loans(spark, data_dir, settings))
 
 
-def population_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """How many records remain as resolved and as matured loans."""
-    loans = read_loans(spark, data_dir)
+    loans = read_loans(spark, data_dir, settings)
     raw_rows = quality.data_quality_summary(loans, metrics=["raw_rows"])
     return maturity.population_funnel(raw_rows, maturity.executive_summary(loans))
 
 
-def exposure_rate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_rate_shift(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Maturity bias by funded principal, in points and in relative terms."""
-    return maturity.exposure_rate_shift(executive_summary(spark, data_dir))
+    return maturity.exposure_rate_shift(executive_summary(spark, data_dir, settings))
 
 
-def maturity_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def maturity_cutoff_sweep(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The matured population and its default rate for every monthly cutoff since 2010."""
-    return maturity.maturity_cutoff_sweep(read_loans(spark, data_dir))
+    return maturity.maturity_cutoff_sweep(read_loans(spark, data_dir, settings))
 
 
-def policy_default_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_default_sensitivity(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Default rates under other definitions of default and other cutoffs."""
     policies = read_table(spark, data_dir, "risk_policies")
-    return sensitivity.policy_default_sensitivity(read_loans(spark, data_dir), policies)
+    return sensitivity.policy_default_sensitivity(read_loans(spark, data_dir, settings), policies)
 
 
-def vintage_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_performance(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Default rates by issue year, for resolved and for matured loans."""
-    return vintages.vintage_performance(read_loans(spark, data_dir))
+    return vintages.vintage_performance(read_loans(spark, data_dir, settings))
 
 
-def vintage_maturity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_maturity_bias(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """By issue year, the loans that the maturity rule keeps and how it moves the rate."""
-    return maturity.vintage_maturity_bias(read_loans(spark, data_dir))
+    return maturity.vintage_maturity_bias(read_loans(spark, data_dir, settings))
 
 
-def vintage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_trend(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each comparable vintage against earlier ones, with the largest deterioration marked."""
-    return vintages.vintage_trend(vintage_performance(spark, data_dir))
+    return vintages.vintage_trend(vintage_performance(spark, data_dir, settings))
 
 
-def vintage_grade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_grade_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Default, loss and pricing rates by grade within vintage, with subtotals."""
-    return vintages.vintage_grade_matrix(read_loans(spark, data_dir))
+    return vintages.vintage_grade_matrix(read_loans(spark, data_dir, settings))
 
 
-def vintage_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_loss_curves(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Cumulative charge-offs and losses by loan age, to compare young vintages with old."""
-    return seasoning.vintage_loss_curves(read_loans(spark, data_dir))
+    return seasoning.vintage_loss_curves(read_loans(spark, data_dir, settings))
 
 
-def credit_economics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_economics_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Whether interest paid for credit losses on matured loans."""
-    return economics.credit_economics_summary(read_loans(spark, data_dir))
+    return economics.credit_economics_summary(read_loans(spark, data_dir, settings))
 
 
-def cohort_cash_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_cash_yield(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The yearly yield of each vintage, grade and term, assuming level receipts."""
-    return economics.cohort_cash_yield(read_loans(spark, data_dir))
+    return economics.cohort_cash_yield(read_loans(spark, data_dir, settings))
 
 
-def raked_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def raked_default_rate(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The matured default rate, reweighted to the open book's mix."""
-    return raking.raked_default_rate(read_loans(spark, data_dir))
+    return raking.raked_default_rate(read_loans(spark, data_dir, settings))
 
 
-def sampled_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_default_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Default rates per grade, estimated from a stored, repeatable audit sample."""
-    sample = write_audit_sample(read_loans(spark, data_dir), scratch_folder(spark, "audit"))
+    loans = read_loans(spark, data_dir, settings)
+    sample = write_audit_sample(loans, scratch_folder(spark, "audit"))
     return sampling.sampled_default_rates(sample)
 
 
-def bootstrap_grade_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_grade_uncertainty(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each grade's default and loss rates with their bootstrap standard errors."""
-    return sampling.bootstrap_grade_uncertainty(read_loans(spark, data_dir))
+    return sampling.bootstrap_grade_uncertainty(read_loans(spark, data_dir, settings))

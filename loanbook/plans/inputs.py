@@ -6,6 +6,7 @@ from loanbook.operators.fact import classify_loans
 from loanbook.operators.scenarios import scenarios_from_table
 from loanbook.operators.versions import all_versions
 from loanbook.policy import Scenario
+from loanbook.settings import STANDARD, Settings
 from loanbook.sources.tables import read_extract_table, read_table, table_path
 
 
@@ -14,16 +15,22 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract_table(spark, table_path(data_dir, "raw_loans"))
 
 
-def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_loans(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The extract's records, typed and classified."""
-    return classify_loans(read_table(spark, data_dir, "raw_loans"), keep=["source_pos"])
+    records = read_table(spark, data_dir, "raw_loans")
+    return classify_loans(records, settings.policy, keep=["source_pos"])
 
 
-def read_scenarios(spark: SparkSession, data_dir: str) -> tuple[Scenario, ...]:
+def read_scenarios(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> tuple[Scenario, ...]:
+    """The scenarios that the settings list, or else those of the data folder."""
+    if settings.lists_scenarios:
+        return settings.scenarios
     return scenarios_from_table(read_table(spark, data_dir, "stress_scenarios"))
 
 
-def read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_versions(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Every version of every loan, from the extract and the feed."""
     extract = read_table(spark, data_dir, "raw_loans")
-    return all_versions(extract, read_table(spark, data_dir, "loan_updates"))
+    return all_versions(extract, read_table(spark, data_dir, "loan_updates"), settings.policy)

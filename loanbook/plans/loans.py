@@ -5,34 +5,42 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.functions.bands import BANDS
 from loanbook.operators import fact, populations, quality, sketches
 from loanbook.plans.inputs import read_loans, read_records
+from loanbook.settings import STANDARD, Settings
 from loanbook.sources.tables import read_table
 from loanbook.storage.scratch import scratch_folder
 from loanbook.warehouse.build import write_fact_table
 
 
-def fact_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_loan(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The typed, classified fact table that every mart reads, as stored: one row per record."""
-    return write_fact_table(read_records(spark, data_dir), scratch_folder(spark, "fact"))
+    records = read_records(spark, data_dir)
+    return write_fact_table(records, scratch_folder(spark, "fact"), settings.policy)
 
 
-def loan_loss_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_loss_waterfall(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each loan's unpaid principal, recovery, net credit loss and net cash return."""
-    return read_loans(spark, data_dir).select("source_pos", *fact.WATERFALL_COLUMNS)
+    return read_loans(spark, data_dir, settings).select("source_pos", *fact.WATERFALL_COLUMNS)
 
 
-def loan_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_bands(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each loan's band for interest rate, debt to income, income and size."""
-    return read_loans(spark, data_dir).select("source_pos", *BANDS)
+    return read_loans(spark, data_dir, settings).select("source_pos", *BANDS)
 
 
-def loan_populations(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_populations(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The records in each reporting population, to trace a published rate to its rows."""
-    return populations.loan_populations(read_loans(spark, data_dir))
+    return populations.loan_populations(read_loans(spark, data_dir, settings))
 
 
-def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_quality_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Counts of valid, reconciled and population rows."""
-    return quality.data_quality_summary(read_loans(spark, data_dir))
+    return quality.data_quality_summary(read_loans(spark, data_dir, settings))
 
 
 def column_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +48,15 @@ def column_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_parse_profile(read_table(spark, data_dir, "raw_loans"))
 
 
-def observation_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_month_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The month that the extract seems to describe, and the records that contradict it."""
-    return quality.observation_month_audit(read_loans(spark, data_dir))
+    return quality.observation_month_audit(read_loans(spark, data_dir, settings), settings.policy)
 
 
-def approx_loan_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_loan_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Approximate percentiles of the banded measures per state, to review the band cuts."""
-    return sketches.approx_loan_quantiles(read_loans(spark, data_dir))
+    return sketches.approx_loan_quantiles(read_loans(spark, data_dir, settings))

@@ -1,37 +1,51 @@
 """Queries on the open book's expected loss."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import benchmark, expected_loss, seasoning, sensitivity, statements, what_if
 from loanbook.plans.inputs import read_loans, read_scenarios
+from loanbook.settings import STANDARD, Settings
 from loanbook.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _scored_pools(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = expected_loss.DETAIL_GRAIN
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    by: Sequence[str] = expected_loss.DETAIL_GRAIN,
 ) -> DataFrame:
-    loans = read_loans(spark, data_dir)
-    grades = benchmark.grade_risk_benchmark(loans)
-    return expected_loss.score_pools(loans, grades, read_scenarios(spark, data_dir), by)
+    loans = read_loans(spark, data_dir, settings)
+    grades = benchmark.grade_risk_benchmark(loans, settings.policy)
+    return expected_loss.score_pools(loans, grades, read_scenarios(spark, data_dir, settings), by)
 
 
-def portfolio_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_priors(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The portfolio PD and LGD that grade benchmarks lean on, with the history behind them."""
-    return benchmark.portfolio_priors(read_loans(spark, data_dir))
+    return benchmark.portfolio_priors(read_loans(spark, data_dir, settings), settings.policy)
 
 
-def grade_risk_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_risk_benchmark(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each grade's PD and LGD from matured history, smoothed toward the portfolio."""
-    return benchmark.grade_risk_benchmark(read_loans(spark, data_dir))
+    return benchmark.grade_risk_benchmark(read_loans(spark, data_dir, settings), settings.policy)
 
 
-def score_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_open_loans(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """PD, LGD and expected loss of every open, graded loan under each scenario."""
-    loans = read_loans(spark, data_dir)
-    lookup = expected_loss.benchmark_lookup(benchmark.grade_risk_benchmark(loans))
-    return expected_loss.score_open_loans(loans, lookup, read_scenarios(spark, data_dir)).select(
+    loans = read_loans(spark, data_dir, settings)
+    lookup = expected_loss.benchmark_lookup(benchmark.grade_risk_benchmark(loans, settings.policy))
+    scenarios = read_scenarios(spark, data_dir, settings)
+    return expected_loss.score_open_loans(loans, lookup, scenarios).select(
         "source_pos",
         "scenario_key",
         "grade",
@@ -43,65 +57,88 @@ def score_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def expected_loss_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_loss_scenarios(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Expected loss by scenario, vintage, grade and status."""
-    return expected_loss.expected_loss_scenarios(_scored_pools(spark, data_dir))
+    return expected_loss.expected_loss_scenarios(_scored_pools(spark, data_dir, settings))
 
 
-def expected_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_loss_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Expected loss under each scenario and its change from the baseline."""
-    return expected_loss.expected_loss_summary(_scored_pools(spark, data_dir, by=()))
+    return expected_loss.expected_loss_summary(_scored_pools(spark, data_dir, settings, by=()))
 
 
-def scenario_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_statements(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each scenario's expected loss in the review's money and percent formats."""
-    return statements.scenario_statements(expected_loss_summary(spark, data_dir))
+    return statements.scenario_statements(expected_loss_summary(spark, data_dir, settings))
 
 
-def expected_loss_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_loss_contribution(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """What each grade, status and vintage contributes to each scenario's loss."""
-    return expected_loss.expected_loss_contribution(_scored_pools(spark, data_dir))
+    return expected_loss.expected_loss_contribution(_scored_pools(spark, data_dir, settings))
 
 
-def high_risk_open_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_open_exposure(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The states in which grades E to G, and their expected loss, are concentrated."""
-    return expected_loss.high_risk_open_exposure(_scored_pools(spark, data_dir, by=["state"]))
+    pools = _scored_pools(spark, data_dir, settings, by=["state"])
+    return expected_loss.high_risk_open_exposure(pools)
 
 
-def reverse_stress_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
+def reverse_stress_multiplier(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """How far PDs must rise before each state reaches a given loss capacity."""
-    loans = read_loans(spark, data_dir)
-    return expected_loss.reverse_stress_multiplier(loans, benchmark.grade_risk_benchmark(loans))
+    loans = read_loans(spark, data_dir, settings)
+    grades = benchmark.grade_risk_benchmark(loans, settings.policy)
+    return expected_loss.reverse_stress_multiplier(loans, grades)
 
 
-def remaining_life_pd(spark: SparkSession, data_dir: str) -> DataFrame:
+def remaining_life_pd(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The chance that a loan of a given grade, term and age still defaults."""
-    return seasoning.remaining_life_pd(read_loans(spark, data_dir))
+    return seasoning.remaining_life_pd(read_loans(spark, data_dir, settings))
 
 
-def remaining_life_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def remaining_life_expected_loss(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Expected loss when lifetime PD gives way to PD for each loan's remaining life."""
-    loans = read_loans(spark, data_dir)
+    loans = read_loans(spark, data_dir, settings)
     return seasoning.remaining_life_expected_loss(
         loans,
-        benchmark.grade_risk_benchmark(loans),
+        benchmark.grade_risk_benchmark(loans, settings.policy),
         seasoning.remaining_life_pd(loans),
-        read_scenarios(spark, data_dir),
+        read_scenarios(spark, data_dir, settings),
     )
 
 
-def saved_scenario_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_scenario_losses(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every saved what-if scenario, priced against its share of the open book."""
-    loans = read_loans(spark, data_dir)
-    scopes = what_if.scope_lookup(loans, benchmark.grade_risk_benchmark(loans))
+    loans = read_loans(spark, data_dir, settings)
+    scopes = what_if.scope_lookup(loans, benchmark.grade_risk_benchmark(loans, settings.policy))
     saved = what_if.saved_scenarios(read_table(spark, data_dir, "scenario_requests"))
     return what_if.price_scenarios(saved, scopes, "scenario_id")
 
 
-def policy_loss_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_loss_sensitivity(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Benchmarks and stressed expected loss recomputed under each alternative policy."""
-    return sensitivity.policy_loss_sensitivity(
-        read_loans(spark, data_dir),
-        read_table(spark, data_dir, "risk_policies"),
-        read_scenarios(spark, data_dir),
-    ).drop("broken_rules")
+    policies = read_table(spark, data_dir, "risk_policies")
+    for key, rules in sensitivity.invalid_policies(policies).toLocalIterator():
+        log.warning("policy %s breaks these rules: %s", key, "; ".join(rules))
+    loans = read_loans(spark, data_dir, settings)
+    scenarios = read_scenarios(spark, data_dir, settings)
+    return sensitivity.policy_loss_sensitivity(loans, policies, scenarios).drop("broken_rules")

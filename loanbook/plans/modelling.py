@@ -9,89 +9,116 @@ from loanbook.operators import drift
 from loanbook.operators.benchmark import grade_risk_benchmark
 from loanbook.operators.populations import is_graded
 from loanbook.plans.inputs import read_loans, read_scenarios
+from loanbook.settings import STANDARD, Settings
 from loanbook.sources.tables import read_table
 from loanbook.storage.scratch import scratch_folder
 
 
-def _new_run(spark: SparkSession, data_dir: str) -> training.ModelRun:
+def _new_run(spark: SparkSession, data_dir: str, settings: Settings) -> training.ModelRun:
     records = read_table(spark, data_dir, "raw_loans")
-    return training.ModelRun(records, scratch_folder(spark, "models"))
+    return training.ModelRun(records, scratch_folder(spark, "models"), settings.policy)
 
 
-def benchmark_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Discrimination and calibration per vintage of grade rates learned on early vintages."""
-    examples = labelled_examples(read_loans(spark, data_dir)).where(is_graded())
-    scores = GradeModel.fit(examples).score(examples).dropna(subset="pd")
+    examples = labelled_examples(read_loans(spark, data_dir, settings)).where(is_graded())
+    scores = GradeModel.fit(examples, settings.policy).score(examples).dropna(subset="pd")
     return evaluation.score_quality(scores, ["issue_year"])
 
 
-def population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """How far each later vintage's borrower mix has drifted from the training period."""
-    return drift.population_drift(read_loans(spark, data_dir))
+    return drift.population_drift(read_loans(spark, data_dir, settings))
 
 
-def pd_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_logistic_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every matured loan's PD from a logistic model trained on early vintages."""
-    return _new_run(spark, data_dir).scores("logistic").drop("issue_year")
+    return _new_run(spark, data_dir, settings).scores("logistic").drop("issue_year")
 
 
-def pd_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_logistic_coefficients(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """What the logistic model has learned: a coefficient and odds ratio per feature."""
-    return _new_run(spark, data_dir).logistic.coefficient_table(spark)
+    return _new_run(spark, data_dir, settings).logistic.coefficient_table(spark)
 
 
-def pd_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_tree_scores(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Every matured loan's PD from the random-forest challenger."""
-    return _new_run(spark, data_dir).scores("tree").drop("issue_year")
+    return _new_run(spark, data_dir, settings).scores("tree").drop("issue_year")
 
 
-def pd_calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_calibrated_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Later loans' logistic PD, raw and calibrated on the validation year."""
-    scores, _ = _new_run(spark, data_dir).calibrate()
+    scores, _ = _new_run(spark, data_dir, settings).calibrate()
     return scores.drop("issue_year")
 
 
-def pd_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_calibration_report(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Brier score and calibration gap before and after calibration, per period."""
-    _, report = _new_run(spark, data_dir).calibrate()
+    _, report = _new_run(spark, data_dir, settings).calibrate()
     return report
 
 
-def pd_reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_reliability_table(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Predicted against observed defaults by band of PD, and the calibration error they show."""
-    scores, _ = _new_run(spark, data_dir).calibrate()
+    scores, _ = _new_run(spark, data_dir, settings).calibrate()
     return evaluation.reliability_table(scores)
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The grade benchmark, the logistic model and the forest side by side in each period."""
-    return _new_run(spark, data_dir).compare()
+    return _new_run(spark, data_dir, settings).compare()
 
 
-def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_decile_lift(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The test defaults that each risk decile of the logistic model captures, and its lift."""
-    return evaluation.risk_decile_lift(_new_run(spark, data_dir).scores())
+    return evaluation.risk_decile_lift(_new_run(spark, data_dir, settings).scores())
 
 
-def review_capacity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_capacity_thresholds(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Score thresholds for fixed manual-review capacities, and what they catch later."""
-    return evaluation.review_capacity_thresholds(_new_run(spark, data_dir).scores())
+    return evaluation.review_capacity_thresholds(_new_run(spark, data_dir, settings).scores())
 
 
-def threshold_yearly_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_yearly_monitoring(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Whether review thresholds stay within their capacity, and what they catch, by vintage."""
-    return evaluation.threshold_monitoring(_new_run(spark, data_dir).scores())
+    return evaluation.threshold_monitoring(_new_run(spark, data_dir, settings).scores())
 
 
-def model_yearly_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_yearly_monitoring(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The logistic model by vintage: actual against predicted, ranking and score drift."""
-    return evaluation.yearly_monitoring(_new_run(spark, data_dir).scores())
+    return evaluation.yearly_monitoring(_new_run(spark, data_dir, settings).scores())
 
 
-def model_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_expected_loss(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Stressed expected loss with borrower-level PDs in place of the grade benchmark."""
     return training.model_expected_loss(
-        _new_run(spark, data_dir).score_open_book(),
-        grade_risk_benchmark(read_loans(spark, data_dir)),
-        read_scenarios(spark, data_dir),
+        _new_run(spark, data_dir, settings).score_open_book(),
+        grade_risk_benchmark(read_loans(spark, data_dir, settings), settings.policy),
+        read_scenarios(spark, data_dir, settings),
     )

@@ -4,67 +4,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.plans.inputs import read_loans, read_records, read_scenarios
+from loanbook.settings import STANDARD, Settings
 from loanbook.sources.deliveries import TableDeliveries
 from loanbook.sources.tables import read_table
 from loanbook.storage.scratch import scratch_folder
-from loanbook.warehouse.build import trial_build
+from loanbook.warehouse.build import headline_build, trial_build
 from loanbook.warehouse.extracts import reconcile_extracts
 from loanbook.warehouse.headlines import headlines
 from loanbook.warehouse.release import Release, release, release_from_files
 
 
-def _release(spark: SparkSession, data_dir: str, *outputs: str) -> Release:
+def _release(spark: SparkSession, data_dir: str, settings: Settings, *outputs: str) -> Release:
     return release(
         read_records(spark, data_dir),
         scratch_folder(spark, "release"),
-        scenarios=read_scenarios(spark, data_dir),
+        settings.policy,
+        scenarios=read_scenarios(spark, data_dir, settings),
         outputs=outputs,
     )
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Build all fourteen tables and the CSV extracts, and count the rows of each."""
-    return _release(spark, data_dir, "extracts").inventory()
+    return _release(spark, data_dir, settings, "extracts").inventory()
 
 
-def reconciliation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_checks(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The six control totals between a build's stored marts and its fact table."""
-    records, scenarios = read_records(spark, data_dir), read_scenarios(spark, data_dir)
-    return trial_build(records, scratch_folder(spark, "trial"), scenarios=scenarios)
+    records, scenarios = read_records(spark, data_dir), read_scenarios(spark, data_dir, settings)
+    return trial_build(records, scratch_folder(spark, "trial"), settings.policy, scenarios)
 
 
-def export_mart_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_mart_extracts(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every row of the published CSV extracts; none if a check has failed."""
-    return _release(spark, data_dir, "extracts").rows("extracts").drop("values")
+    return _release(spark, data_dir, settings, "extracts").rows("extracts").drop("values")
 
 
-def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The published breakdowns tied back to the loans, with what each leaves out."""
-    extracts = _release(spark, data_dir, "extracts").rows("extracts")
-    return reconcile_extracts(extracts, read_loans(spark, data_dir))
+    extracts = _release(spark, data_dir, settings, "extracts").rows("extracts")
+    return reconcile_extracts(extracts, read_loans(spark, data_dir, settings))
 
 
-def dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_bundle(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every row of the published JSON document; none unless all checks have passed."""
-    return _release(spark, data_dir, "bundle").rows("bundle")
+    return _release(spark, data_dir, settings, "bundle").rows("bundle")
 
 
-def executive_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_review(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every figure of the written credit review, with the statement that shows it."""
-    return _release(spark, data_dir, "review").rows("review")
+    return _release(spark, data_dir, settings, "review").rows("review")
 
 
-def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_headlines(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """One row with the figures of the dashboard's front page, from a build's marts."""
-    return headlines(_release(spark, data_dir).build)
+    records, scenarios = read_records(spark, data_dir), read_scenarios(spark, data_dir, settings)
+    folder = scratch_folder(spark, "headlines")
+    return headlines(headline_build(records, folder, settings.policy, scenarios))
 
 
-def gated_build_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_build_from_files(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """A whole run from delivered files: its checks, and what they let it publish."""
     result, _ = release_from_files(
         TableDeliveries(read_table(spark, data_dir, "source_files")),
         scratch_folder(spark, "release"),
-        scenarios=read_scenarios(spark, data_dir),
+        settings.policy,
+        scenarios=read_scenarios(spark, data_dir, settings),
     )
     return result.build.mart("reconciliation_checks").withColumns(
         {f"{output}_written": F.lit(output in result.written) for output in ("extracts", "bundle")}

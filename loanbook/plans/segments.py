@@ -5,56 +5,77 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.models import odds_ratios
 from loanbook.operators import economics, segment_risk
 from loanbook.plans.inputs import read_loans
+from loanbook.settings import STANDARD, Settings
 
 
-def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_performance(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Default risk and concentration across nine loan and borrower dimensions."""
-    return segment_risk.segment_performance(read_loans(spark, data_dir))
+    return segment_risk.segment_performance(read_loans(spark, data_dir, settings))
 
 
-def segment_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_economics(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Interest, recoveries, losses and returns by grade, term and purpose."""
-    return economics.segment_economics(read_loans(spark, data_dir))
+    return economics.segment_economics(read_loans(spark, data_dir, settings))
 
 
-def segment_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_drilldown(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Default risk by every two of the nine dimensions."""
-    return segment_risk.segment_drilldown(read_loans(spark, data_dir))
+    return segment_risk.segment_drilldown(read_loans(spark, data_dir, settings))
 
 
-def segment_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_risk_spread(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The safest against the riskiest sizeable segment of each main dimension."""
-    loans = read_loans(spark, data_dir)
+    loans = read_loans(spark, data_dir, settings)
     segments = segment_risk.segment_performance(loans, segment_risk.COMPARED_SEGMENTS)
     return segment_risk.segment_risk_spread(segments)
 
 
-def concentration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def concentration_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Segments sorted into large or small and risky or sound, with their excess defaults."""
-    return segment_risk.concentration_matrix(segment_performance(spark, data_dir))
+    return segment_risk.concentration_matrix(segment_performance(spark, data_dir, settings))
 
 
-def segment_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_confidence(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Bounds on each segment's default rate, and whether it really differs from the portfolio's."""
-    return segment_risk.segment_confidence(segment_performance(spark, data_dir))
+    return segment_risk.segment_confidence(segment_performance(spark, data_dir, settings))
 
 
-def tail_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_concentration(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The share of exposure in grades E to G beside their share of defaults."""
-    return segment_risk.tail_concentration(read_loans(spark, data_dir))
+    return segment_risk.tail_concentration(read_loans(spark, data_dir, settings))
 
 
-def top_default_contributor(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_default_contributor(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The loan purpose with the most defaults, beside its share of exposure."""
-    purposes = segment_risk.segment_performance(read_loans(spark, data_dir), ["purpose"])
+    purposes = segment_risk.segment_performance(read_loans(spark, data_dir, settings), ["purpose"])
     return segment_risk.top_default_contributor(purposes)
 
 
-def mix_adjusted_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def mix_adjusted_default_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Segment default rates after allowing for their mix of vintages and grades."""
-    return segment_risk.mix_adjusted_default_rates(read_loans(spark, data_dir))
+    return segment_risk.mix_adjusted_default_rates(read_loans(spark, data_dir, settings))
 
 
-def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_odds_ratios(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each segment's odds of default with the other dimensions held equal."""
-    return odds_ratios.adjusted_odds_ratios(read_loans(spark, data_dir))
+    return odds_ratios.adjusted_odds_ratios(read_loans(spark, data_dir, settings))

@@ -6,54 +6,71 @@ from loanbook.operators import bridge, migration, sketches, versions
 from loanbook.operators.benchmark import grade_risk_benchmark
 from loanbook.operators.fact import classify_loans
 from loanbook.plans.inputs import read_loans, read_scenarios, read_versions
+from loanbook.settings import STANDARD, Settings
 from loanbook.sources.tables import read_table
 from loanbook.storage.scratch import scratch_folder
 from loanbook.warehouse.intake import quarantine_updates
 
 
-def quarantine_loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_loan_updates(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The updates set aside by row-level controls, with every reason."""
     updates = read_table(spark, data_dir, "loan_updates")
-    screened = quarantine_updates(updates, scratch_folder(spark, "screened-feed"))
+    screened = quarantine_updates(updates, scratch_folder(spark, "screened-feed"), settings.policy)
     return screened.quarantined.select("update_id", "loan_id", "reasons", "deliveries")
 
 
-def open_book_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_book_by_month(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Open exposure and delinquency by grade on the first of each month."""
-    return migration.open_book_by_month(read_versions(spark, data_dir))
+    return migration.open_book_by_month(read_versions(spark, data_dir, settings), settings.policy)
 
 
-def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_roll_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """How open loans move between statuses each month, by count and by exposure."""
-    return migration.status_roll_rates(migration.monthly_moves(read_versions(spark, data_dir)))
+    moves = migration.monthly_moves(read_versions(spark, data_dir, settings), settings.policy)
+    return migration.status_roll_rates(moves)
 
 
-def roll_rate_lifetime_charge_off(spark: SparkSession, data_dir: str) -> DataFrame:
+def roll_rate_lifetime_charge_off(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The chance that a loan in each status ends charged off, if roll rates hold."""
-    moves = migration.monthly_moves(read_versions(spark, data_dir))
-    return migration.roll_rate_lifetime_charge_off(moves)
+    moves = migration.monthly_moves(read_versions(spark, data_dir, settings), settings.policy)
+    return migration.roll_rate_lifetime_charge_off(moves, settings.policy)
 
 
-def book_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_version_diff(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The loans added or changed since the extract, and the columns that changed."""
-    return versions.book_version_diff(read_versions(spark, data_dir))
+    return versions.book_version_diff(read_versions(spark, data_dir, settings), settings.policy)
 
 
-def expected_loss_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_loss_bridge(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The change in expected loss since the extract, by what happened to the loans."""
     return bridge.expected_loss_bridge(
-        read_versions(spark, data_dir),
-        grade_risk_benchmark(read_loans(spark, data_dir)),
-        read_scenarios(spark, data_dir),
+        read_versions(spark, data_dir, settings),
+        grade_risk_benchmark(read_loans(spark, data_dir, settings), settings.policy),
+        read_scenarios(spark, data_dir, settings),
     )
 
 
-def grade_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_migration(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The share of each grade that has kept it, been regraded or left since the extract."""
-    return bridge.grade_migration(read_versions(spark, data_dir))
+    return bridge.grade_migration(read_versions(spark, data_dir, settings), settings.policy)
 
 
-def approx_distinct_updated_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_updated_loans(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """About how many different loans the feed touches per month and state."""
-    updates = classify_loans(read_table(spark, data_dir, "loan_updates"), keep=["as_of_date"])
+    updates = read_table(spark, data_dir, "loan_updates")
+    updates = classify_loans(updates, settings.policy, keep=["as_of_date"])
     return sketches.approx_distinct_updated_loans(updates)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.settings import STANDARD, Settings
 from loanbook.storage.scratch import scratch_folder
 from loanbook.streaming.book import CurrentLoans, StatusHistory
 from loanbook.streaming.book_marts import OpenBookMonitor, SegmentLosses
@@ -12,70 +13,99 @@ from loanbook.streaming.job import StreamJob
 from loanbook.streaming.requests import SavedScenarios, ScenarioPricing
 
 
-def _backfill(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
-    return kind.from_tables(spark, data_dir, scratch_folder(spark, "stream")).backfill(data_dir)
+def _backfill(
+    spark: SparkSession, data_dir: str, settings: Settings, kind: type[StreamJob]
+) -> DataFrame:
+    job = kind.from_tables(spark, data_dir, scratch_folder(spark, "stream"), settings.policy)
+    return job.backfill(data_dir)
 
 
-def merge_loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_loan_updates(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The current loan table: the feed merged into the extract, batch by batch."""
-    return _backfill(spark, data_dir, CurrentLoans)
+    return _backfill(spark, data_dir, settings, CurrentLoans)
 
 
-def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_status_history(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each loan's status and grade as dated periods, corrected as late updates come."""
-    return _backfill(spark, data_dir, StatusHistory)
+    return _backfill(spark, data_dir, settings, StatusHistory)
 
 
-def refresh_segment_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_segment_losses(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Defaults and losses by segment, kept current from the feed without a rebuild."""
-    return _backfill(spark, data_dir, SegmentLosses)
+    return _backfill(spark, data_dir, settings, SegmentLosses)
 
 
-def saved_scenarios_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_scenarios_upsert(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The latest valid revision of each saved what-if scenario."""
-    return _backfill(spark, data_dir, SavedScenarios)
+    return _backfill(spark, data_dir, settings, SavedScenarios)
 
 
-def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_intake(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Arriving files by content: re-sent copies are counted, and loaded only once."""
-    return _backfill(spark, data_dir, FileIntake)
+    return _backfill(spark, data_dir, settings, FileIntake)
 
 
-def stream_loan_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loan_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Arriving records, typed, classified and stored exactly once."""
-    return _backfill(spark, data_dir, LoanIngest)
+    return _backfill(spark, data_dir, settings, LoanIngest)
 
 
-def stream_vintage_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vintage_performance(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Default rates by vintage, kept current while the extract arrives."""
-    return _backfill(spark, data_dir, VintageMonitor)
+    return _backfill(spark, data_dir, settings, VintageMonitor)
 
 
-def stream_open_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_book(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Open exposure by state and status, kept current from the feed."""
-    return _backfill(spark, data_dir, OpenBookMonitor)
+    return _backfill(spark, data_dir, settings, OpenBookMonitor)
 
 
-def stream_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_expected_loss(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each arriving update's expected loss under every scenario."""
-    return _backfill(spark, data_dir, UpdateScoring)
+    return _backfill(spark, data_dir, settings, UpdateScoring)
 
 
-def stream_feed_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_controls(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Replays, late rows, blank ids and cash breaks in the feed, by day of arrival."""
-    return _backfill(spark, data_dir, FeedControls)
+    return _backfill(spark, data_dir, settings, FeedControls)
 
 
-def stream_arrears_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrears_episodes(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each loan's episodes of arrears, with the worst status reached."""
-    return _backfill(spark, data_dir, ArrearsEpisodes)
+    return _backfill(spark, data_dir, settings, ArrearsEpisodes)
 
 
-def stream_charge_off_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_charge_off_windows(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Reported charge-offs by grade in sliding four-week windows."""
-    return _backfill(spark, data_dir, ChargeOffWindows)
+    return _backfill(spark, data_dir, settings, ChargeOffWindows)
 
 
-def stream_scenario_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scenario_pricing(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """An answer to each what-if request: its expected loss, or why it was refused."""
-    return _backfill(spark, data_dir, ScenarioPricing)
+    return _backfill(spark, data_dir, settings, ScenarioPricing)

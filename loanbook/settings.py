@@ -1,8 +1,11 @@
-"""Policy and scenarios from a TOML file; ``config/standard.toml`` shows every setting."""
+"""Policy, scenarios and paths from a TOML file; ``config/standard.toml`` shows every setting."""
 
 import tomllib
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
-from typing import Any, NamedTuple
+from typing import Any
+from urllib.parse import urlparse
 
 from loanbook.errors import InvalidSettings
 from loanbook.policy import (
@@ -14,15 +17,23 @@ from loanbook.policy import (
 )
 
 
-class Settings(NamedTuple):
+@dataclass(frozen=True)
+class Settings:
     policy: Policy = STANDARD_POLICY
     scenarios: tuple[Scenario, ...] = STANDARD_SCENARIOS
+    paths: Mapping[str, str] = field(default_factory=dict)
+    # Whether the scenarios were asked for, and so replace those of a data folder's own table.
+    lists_scenarios: bool = field(default=False, compare=False)
+
+
+STANDARD = Settings()
 
 
 def load_settings(path: str | Path) -> Settings:
     """Read and validate a settings file; whatever it leaves out keeps its standard value.
 
-    Each ``[scenarios.<key>]`` section is a scenario. Policy settings may be grouped under any
+    Each ``[scenarios.<key>]`` section is a scenario. ``[paths]`` holds defaults for the command
+    line, where relative ones start at the file's folder. Policy settings may be grouped under any
     other section names, or under none.
     """
     try:
@@ -30,13 +41,21 @@ def load_settings(path: str | Path) -> Settings:
     except (OSError, tomllib.TOMLDecodeError) as error:
         raise InvalidSettings(f"cannot read {path}: {error}") from error
 
+    folder = Path(path).resolve().parent
+    paths = {name: _path(folder, name, value) for name, value in document.pop("paths", {}).items()}
     listed = document.pop("scenarios", {})
     scenarios = tuple(_scenario(*entry) for entry in listed.items()) or STANDARD_SCENARIOS
     require_comparable(scenarios)
     values = {}
     for name, value in document.items():
         values.update(value if isinstance(value, dict) else {name: value})
-    return Settings(Policy.from_mapping(values), scenarios)
+    return Settings(Policy.from_mapping(values), scenarios, paths, bool(listed))
+
+
+def _path(folder: Path, name: str, value: Any) -> str:
+    if not isinstance(value, str):
+        raise InvalidSettings(f"the path {name!r} must be text")
+    return value if urlparse(value).scheme else str(folder / value)
 
 
 def _scenario(key: str, section: dict[str, Any]) -> Scenario:

@@ -10,6 +10,12 @@ from tests.builders import write_tables
 from tests.messy_book import SCENARIOS, messy_tables
 
 
+def samples_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = get_session(
@@ -52,7 +58,7 @@ def many_partitions(configure: Callable[[str, object], None]) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples_folder(), "sf0.01")
 
 
 @pytest.fixture(scope="session")

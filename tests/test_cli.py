@@ -13,6 +13,7 @@ from loanbook.schema import LOAN_COLUMNS
 from loanbook.storage.store import Store
 from loanbook.streaming.feed import FeedControls
 from tests.builders import csv_bytes, land, loan, six_loans, update, write_tables
+from tests.messy_book import SCENARIOS
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +44,9 @@ def test_validate(command, source, tmp_path):
     code, (result,), complaint = command("validate", tmp_path / "absent.csv")
     assert (code, len(result["missing_columns"])) == (1, 23)
     assert "absent.csv" in complaint
+    (tmp_path / "_bad.csv").write_text("junk")
+    code, (result,), complaint = command("validate", tmp_path / "_bad.csv")
+    assert (code, result["valid"]) == (1, False) and "_bad.csv" in complaint
 
 
 def test_verify(command, source, tmp_path):
@@ -98,7 +102,8 @@ def test_a_blocked_build_exits_with_the_names_of_its_checks(command, source, tmp
 def test_ingest_prints_the_rejected_files(command, source, tmp_path):
     (source.parent / "bad.csv").write_bytes(csv_bytes([], LOAN_COLUMNS[1:]))
     code, rejected, _ = command("ingest", source.parent, tmp_path / "raw")
-    assert (code, rejected) == (0, [{"file_path": "bad.csv", "missing_columns": ["id"]}])
+    reason = {"missing_columns": ["id"], "error": "required columns are missing"}
+    assert (code, rejected) == (0, [{"file_path": "bad.csv", **reason}])
 
 
 def test_stream_takes_in_only_new_files(spark, command, tmp_path):
@@ -126,8 +131,31 @@ def test_query(command, sample_dir, tmp_path):
     code, (funnel,), _ = command("query", "population_funnel", sample_dir)
     assert (code, funnel["raw_rows"]) == (0, 15_000)
     settings = tmp_path / "settings.toml"
-    settings.write_text("fallback_lgd = 0.5")
-    assert command("--settings", settings, "query", "population_funnel", sample_dir)[0] == 1
+    settings.write_text("snapshot_date = 2019-01-01\n[scenarios.baseline]\npd_multiplier = 2")
+    data = write_tables(tmp_path, raw_loans=six_loans(), stress_scenarios=SCENARIOS)
+    for options, matured, scenarios in [((), 3, len(SCENARIOS)), (("--settings", settings), 4, 1)]:
+        _, (funnel,), _ = command(*options, "query", "population_funnel", data)
+        assert funnel["matured_loans"] == matured
+        assert len(command(*options, "query", "expected_loss_summary", data)[1]) == scenarios
+
+
+def test_paths_come_from_the_settings_unless_they_are_typed(command, source, tmp_path):
+    settings = tmp_path / "settings.toml"
+    settings.write_text("[paths]\nsource = 'inbox/loans.csv'\nbuild = 'out'\nreview = 'a.md'")
+    assert command("--settings", settings, "build", "--publish")[0] == 0
+    assert command("--settings", settings, "review")[0] == 0
+    assert command("--settings", settings, "review", tmp_path / "b.md")[0] == 0
+    assert (tmp_path / "a.md").read_text() == (tmp_path / "b.md").read_text()
+    code, _, complaint = command("--settings", settings, "bundle")
+    assert code == 1 and "[paths]" in complaint
+
+
+def test_policies_names_and_stores_the_broken_rules(spark, command, messy_dir, tmp_path):
+    code, invalid, _ = command("policies", messy_dir, tmp_path / "losses")
+    assert code == 0
+    assert {"policy_key": "undated", "broken_rules": ["snapshot_date is set"]} in invalid
+    stored = spark.read.parquet(str(tmp_path / "losses"))
+    assert stored.where("valid != (size(broken_rules) = 0)").isEmpty()
 
 
 def test_a_saved_model_scores_the_open_loans_of_another_extract(spark, command, tmp_path):

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from loanbook.errors import InvalidSettings
-from loanbook.operators.scenarios import MAX_SCENARIOS, scenario_dimension, scenarios_from_table
+from loanbook.operators.scenarios import scenario_dimension, scenarios_from_table
 from loanbook.operators.sensitivity import validate_policies
 from loanbook.policy import STANDARD_SCENARIOS, Policy, Scenario, require_comparable
 from loanbook.settings import Settings, load_settings
@@ -26,7 +26,7 @@ def test_the_shipped_file_states_the_defaults():
 
 
 def test_a_file_changes_only_what_it_names(tmp_path):
-    policy, scenarios = settings_from(
+    settings = settings_from(
         tmp_path,
         """
         fallback_lgd = 0.5
@@ -36,8 +36,8 @@ def test_a_file_changes_only_what_it_names(tmp_path):
         pd_multiplier = 1
         """,
     )
-    assert policy == Policy(snapshot_date=date(2016, 6, 30), fallback_lgd=0.5)
-    assert scenarios == (Scenario("baseline", "baseline", 1.0),)
+    assert settings.policy == Policy(snapshot_date=date(2016, 6, 30), fallback_lgd=0.5)
+    assert settings.scenarios == (Scenario("baseline", "baseline", 1.0),)
 
 
 @pytest.mark.parametrize(
@@ -54,6 +54,7 @@ def test_a_file_changes_only_what_it_names(tmp_path):
         ("[scenarios.severe]\npd_multiplier = 2", "baseline"),
         ("[scenarios.baseline]\npd_multiplier = 0", "multiplier"),
         ("[scenarios.baseline]\ndisplay_name = 'Base'", "pd_multiplier"),
+        ("[paths]\nsource = 3", "must be text"),
         ("not toml", "cannot read"),
     ],
 )
@@ -79,12 +80,12 @@ def test_scenarios_survive_their_table(spark):
     assert scenarios_from_table(scenario_dimension(spark, ())) == ()
 
 
-def test_a_scenario_table_too_long_for_settings_is_refused(spark):
-    table = spark.range(MAX_SCENARIOS + 1).selectExpr(
-        "string(id) AS scenario_key", "'' AS scenario_name", "1D AS pd_multiplier"
+def test_a_long_scenario_table_is_used_whole(spark):
+    table = spark.range(5_000).selectExpr(
+        "string(id) AS scenario_key", "'\"é' AS scenario_name", "1 / (id + 3) AS pd_multiplier"
     )
-    with pytest.raises(InvalidSettings, match="more than"):
-        scenarios_from_table(table)
+    used = scenario_dimension(spark, scenarios_from_table(table))
+    assert set(used.collect()) == set(table.collect())
 
 
 def test_invalid_alternative_policies_name_the_rules_they_break(spark, messy_dir):
