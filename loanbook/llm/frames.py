@@ -1,5 +1,8 @@
 """DataFrame steps that several corpus-wide operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +11,8 @@ from loanbook.llm.arrays import occurrences
 from loanbook.llm.texts import utf8
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.session import default_settings
-from loanbook.storage.scratch import scratch_folder
+from loanbook.storage.files import passing_folder
+from loanbook.storage.scratch import scratch_folder, shared_folder
 
 # The columns that identify a document, and put documents in order; see ``keyed``.
 KEY = ["id", "variant"]
@@ -48,8 +52,19 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
     Nothing after this can need the shuffle files that led here, so they are released.
     """
+    return _store_in(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`store`, for a result that nothing reads after the block; its space is freed."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    with passing_folder(spark, shared_folder(spark), label) as folder:
+        yield _store_in(rows, folder)
+
+
+def _store_in(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
     with default_settings(spark, _RELEASE_SHUFFLES):
         rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

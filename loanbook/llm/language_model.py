@@ -71,7 +71,7 @@ def train_model(
     docs: DataFrame, folder: str, settings: ModelSettings = STANDARD_MODEL
 ) -> LanguageModel:
     """Learn from every row's ``text``, and save the model in a new ``folder``."""
-    return _train(word_blocks(docs, F.lit(False)), folder, settings)[0]
+    return _train(docs, F.lit(False), folder, settings)[0]
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -84,7 +84,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just its end. Rows with a null or repeated id count like any other, in
     training too, and other columns are ignored. A model that learned nothing scores everything 0.
     """
-    blocks = with_word_ids(word_blocks(docs, F.lit(True)), model.vocabulary)
+    with word_blocks(docs, F.lit(True)) as spelled:
+        blocks = with_word_ids(spelled, model.vocabulary)
     return _score(blocks, model).drop("held_out")
 
 
@@ -96,19 +97,21 @@ def train_and_score(
     The texts are read once. The result has the column ``held_out`` too, in which null is false.
     """
     folder = f"{scratch_folder(docs.sparkSession, 'language')}/model"
-    model, blocks = _train(word_blocks(docs, held_out), folder, settings)
+    model, blocks = _train(docs, held_out, folder, settings)
     return _score(blocks, model)
 
 
 def _train(
-    blocks: DataFrame, folder: str, settings: ModelSettings
+    docs: DataFrame, held_out: Column, folder: str, settings: ModelSettings
 ) -> tuple[LanguageModel, DataFrame]:
-    spark = blocks.sparkSession
+    spark = docs.sparkSession
     if files.list_names(spark, folder):
         raise InvalidSettings(f"{folder} is not empty; a model needs a folder of its own")
     files.write_note(spark, f"{folder}/_STARTED")
-    vocabulary = build_vocabulary(blocks, files.qualify(spark, folder), settings.shard_size // 2 + 1)
-    blocks = with_word_ids(blocks, vocabulary)
+    folder = files.qualify(spark, folder)
+    with word_blocks(docs, held_out) as spelled:
+        vocabulary = build_vocabulary(spelled, folder, settings.shard_size // 2 + 1)
+        blocks = with_word_ids(spelled, vocabulary)
     model = LanguageModel(vocabulary, vocabulary.tokens // settings.shard_size + 1, settings)
 
     def write_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

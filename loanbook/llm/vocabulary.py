@@ -5,6 +5,7 @@ back. No task sees more than one block or one shard, and nothing is broadcast.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm import arrays, varints
-from loanbook.llm.frames import store, with_every_shard
+from loanbook.llm.frames import store, stored_briefly, with_every_shard
 from loanbook.llm.mapped_files import map_arrays, write_arrays
 from loanbook.llm.texts import Words, sliced, utf8
 
@@ -38,14 +39,14 @@ class Vocabulary:
         return f"{self.folder}/words-{shard}.arrow"
 
 
-def word_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
+def word_blocks(docs: DataFrame, held_out: Column) -> AbstractContextManager[DataFrame]:
     """Rows of many texts: their ``docs``, ``lengths`` and ``tokens``, and the distinct ``words``."""
     doc = F.struct("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     texts = docs.select(doc.alias("doc"), utf8().alias("text"))
     schema = f"""docs array<{texts.schema["doc"].dataType.simpleString()}>, lengths binary,
         tokens binary, words binary, counts binary, n_words long, n_tokens long"""
     blocks = texts.mapInArrow(_number_words, schema)
-    return store(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    return stored_briefly(blocks.withColumn("block", F.monotonically_increasing_id()), "words")
 
 
 def build_vocabulary(blocks: DataFrame, folder: str, shard_size: int) -> Vocabulary:
