@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrays import occurrences
@@ -77,6 +77,13 @@ def with_every_shard(messages: DataFrame, shards: int) -> DataFrame:
     return messages.unionByName(blanks, allowMissingColumns=True)
 
 
+def by_shard(messages: DataFrame, shards: int) -> GroupedData:
+    """Deal shards to tasks in turn; hashing their numbers would give some tasks many, some none."""
+    tasks = min(shards, int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = messages.withColumn("shard", F.col("shard").cast("int"))
+    return numbered.repartitionById(tasks, "shard").groupBy("shard")
+
+
 def local_repeats(signatures: np.ndarray) -> np.ndarray:
     """The ``repeat`` column that :func:`shared_signatures` needs, for one slice of rows.
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from loanbook.errors import InvalidSettings
 from loanbook.llm import arrays, varints
-from loanbook.llm.frames import store, with_every_shard
+from loanbook.llm.frames import by_shard, store, with_every_shard
 from loanbook.llm.mapped_files import map_arrays, write_arrays
 from loanbook.llm.ngram_trie import PROBABILITIES, Trie
 from loanbook.llm.vocabulary import START, Vocabulary, build_vocabulary, with_word_ids, word_blocks
@@ -34,6 +34,8 @@ from loanbook.storage.scratch import scratch_folder
 
 _WORDS = ("first", "second", "third")
 _CODES = ("bigram", "backoff", "trigram")
+# Trigrams sorted at once, and searched at once; the latter fit in the processor's cache.
+_MERGED_TRIGRAMS, _SEARCHED_TRIGRAMS = 1 << 20, 1 << 16
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -119,20 +121,21 @@ def _train(
         yield pa.record_batch({"shard": [key[0].as_py()]})
 
     counted = with_every_shard(_trigrams_by_shard(blocks, model, training=True), model.shards)
-    store(counted.groupBy("shard").applyInArrow(write_shard, "shard long"), "shards")
+    store(by_shard(counted, model.shards).applyInArrow(write_shard, "shard long"), "shards")
     files.write_note(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     return model, blocks
 
 
 def _score(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     def look_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie.from_arrays([part.to_numpy() for part in map_arrays(model.file(key[0].as_py()))])
+        parts = map_arrays(model.file(key[0].as_py()))
+        trie = Trie.from_arrays([part.to_numpy() for part in parts])
         for batch in batches:
             yield from _answer(trie, batch)
 
-    schema = ", ".join(["shard long", "block long", *(f"{name} binary" for name in _CODES)])
+    schema = ", ".join(["shard int", "block long", *(f"{name} binary" for name in _CODES)])
     asked = _trigrams_by_shard(blocks, model, training=False)
-    answers = store(asked.groupBy("shard").applyInArrow(look_up, schema), "codes")
+    answers = store(by_shard(asked, model.shards).applyInArrow(look_up, schema), "codes")
     in_order = F.sort_array(F.collect_list(F.struct("shard", *_CODES)))
     answered = blocks.join(answers.groupBy("block").agg(in_order.alias("answers")), "block")
     schema = StructType([*blocks.schema["docs"].dataType.elementType, *StructType.fromDDL(_SCORES)])
@@ -152,7 +155,8 @@ class _Block:
         """The distinct (shard, u, v, w) in order, and for each token the one that ends in it."""
         first, second = np.roll(tokens, 2), np.roll(tokens, 1)
         hashes = arrays.mix(self.ids)
-        shard = ((hashes[first] * arrays.GOLDEN + hashes[second] >> 32) * shards >> 32).view(np.int64)
+        pair_hashes = hashes[first] * arrays.GOLDEN + hashes[second]
+        shard = ((pair_hashes >> 32) * shards >> 32).view(np.int64)
         chosen, which = arrays.distinct_rows(shard, first, second, tokens)
         return [column[chosen] for column in (shard, first, second, tokens)], which
 
@@ -191,16 +195,20 @@ def _build_trie(batches: Iterable[pa.RecordBatch], settings: ModelSettings) -> T
         np.maximum.at(merged[4], which, rows[4])
     firsts = arrays.run_offsets(merged[0])
     first_counts = np.repeat(np.maximum.reduceat(merged[4], firsts[:-1]), np.diff(firsts))
-    return Trie.build(merged[:3], merged[3], first_counts + settings.prior_strength, settings.discount)
+    totals = first_counts + settings.prior_strength
+    return Trie.build(merged[:3], merged[3], totals, settings.discount)
 
 
 def _answer(trie: Trie, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Look up a few requests at a time, so that the searches stay in the processor's cache."""
+    """Requests are merged into the trie's own order, so that searches move forward through it."""
     sizes = np.diff(varints.list_offsets(batch["first"]))
-    for part in arrays.runs_of_size(sizes, 1 << 15):
+    for part in arrays.runs_of_size(sizes, _MERGED_TRIGRAMS):
         asked, offsets = batch[part], arrays.offsets_of(sizes[part])
-        codes = trie.lookup([varints.unpack(asked[name]) for name in _WORDS])
-        packed = {name: arrays.binary_array(row, offsets) for name, row in zip(_CODES, codes)}
+        ngrams = [varints.unpack(asked[name]) for name in _WORDS]
+        chosen, which = arrays.distinct_rows(*ngrams)
+        strides = np.array_split(chosen, len(chosen) // _SEARCHED_TRIGRAMS + 1)
+        codes = np.hstack([trie.lookup([words[some] for words in ngrams]) for some in strides])
+        packed = {name: arrays.binary_array(at[which], offsets) for name, at in zip(_CODES, codes)}
         yield pa.record_batch({"shard": asked["shard"], "block": asked["block"], **packed})
 
 
