@@ -1,6 +1,6 @@
 """Probability of default (PD) and loss given default (LGD) per grade, from matured history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +66,26 @@ def grade_risk_benchmark(loans: DataFrame, policy: Policy = STANDARD_POLICY) ->
     )
 
 
+def pools_with_benchmarks(
+    loans: DataFrame, keys: Sequence[str], measures: Sequence[Column], policy: Policy
+) -> DataFrame:
+    """Some measures by grade and ``keys``, with the benchmarks estimated in the same aggregate."""
+    pools = (
+        loans.where(is_graded())
+        .withColumn("is_history", is_matured())
+        .groupBy("grade", *keys)
+        .agg(*measures, *_history(F.col("is_history")))
+        .withColumn("pooled", pooled_priors(total_over, F.lit(policy.fallback_lgd)))
+    )
+    totals = ("reference_loans", "defaults", _SHORTFALL, _LOSS)
+    return smooth_grades(
+        pools.withColumns({name: total_over(name, "grade") for name in totals}),
+        priors=F.col("pooled"),
+        pd_weight=F.lit(policy.pd_smoothing_observations),
+        lgd_weight=F.lit(policy.lgd_smoothing_exposure),
+    ).drop("pooled", *totals)
+
+
 def benchmark_rates(benchmark: DataFrame) -> DataFrame:
     """Just the columns of a benchmark that scoring needs."""
     return benchmark.select("grade", "benchmark_pd", "benchmark_lgd")

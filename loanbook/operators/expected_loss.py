@@ -20,12 +20,12 @@ from loanbook.functions.rates import (
     safe_rate,
     stressed_pd,
 )
-from loanbook.operators.benchmark import benchmark_rates
+from loanbook.operators.benchmark import benchmark_rates, pools_with_benchmarks
 from loanbook.operators.joins import broadcast_if_small
-from loanbook.operators.populations import open_loans
+from loanbook.operators.populations import is_open, open_loans
 from loanbook.operators.scenarios import SCENARIO, for_each_scenario
 from loanbook.operators.segments import SEGMENT, stack_segments
-from loanbook.policy import BASELINE, TAIL_GRADES, Scenario
+from loanbook.policy import BASELINE, STANDARD_POLICY, TAIL_GRADES, Policy, Scenario
 
 DETAIL_GRAIN = ("issue_year", "loan_status")
 LOSS_CAPACITY_PERCENTS = (15, 20, 30, 50, 75, 95)
@@ -80,6 +80,20 @@ def score_pools(
     return apply_scenarios(open_pools(loans, benchmark, by), scenarios)
 
 
+def score_book(
+    loans: DataFrame,
+    scenarios: Sequence[Scenario],
+    by: Sequence[str] = DETAIL_GRAIN,
+    policy: Policy = STANDARD_POLICY,
+) -> DataFrame:
+    """:func:`score_pools` at the book's own benchmarks, from a single scan of it."""
+    exposure = sum_exact(F.when(is_open(), to_exact("outstanding_principal")))
+    measures = named(loans=F.count_if(is_open()), exact_exposure=exposure)
+    pools = pools_with_benchmarks(loans, ["is_default_strict", *by], measures, policy)
+    pools = pools.where(F.col("loans") > 0).withColumn(_EXPOSURE, from_exact("exact_exposure"))
+    return apply_scenarios(pools, scenarios)
+
+
 def loss_totals() -> dict[str, Column]:
     """Aggregates over scored pools; exact, so that equal scenarios give equal totals."""
     return {

@@ -20,8 +20,8 @@ def _scored_pools(
     by: Sequence[str] = expected_loss.DETAIL_GRAIN,
 ) -> DataFrame:
     loans = read_loans(spark, data_dir, settings)
-    grades = benchmark.grade_risk_benchmark(loans, settings.policy)
-    return expected_loss.score_pools(loans, grades, read_scenarios(spark, data_dir, settings), by)
+    scenarios = read_scenarios(spark, data_dir, settings)
+    return expected_loss.score_book(loans, scenarios, by, settings.policy)
 
 
 def portfolio_priors(
