@@ -19,7 +19,12 @@ KEY = ["id", "variant"]
 KEY_SCHEMA = "id long, variant long"
 NULL_ID = 2**63 - 1
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For the jobs that store a result, unless the session says otherwise.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 # Rows may be megabytes long, so row groups are kept small and their size is checked often.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -65,11 +70,19 @@ def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 def _store_in(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    with default_settings(spark, _STEP_SETTINGS):
         rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_group_values(rows: DataFrame, per_group: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate of their groups, in a way that lets Spark split a hot group.
+
+    It would not if the aggregate ended in the stage of the join, so that is stored first.
+    """
+    return rows.join(store(per_group, key), key)
+
+
 def with_every_shard(messages: DataFrame, shards: int) -> DataFrame:
     """Add a row of empty binary values for each ``shard``, so that each gets its task."""
     empty = {name: F.lit(b"") for name, kind in messages.dtypes if kind == "binary"}

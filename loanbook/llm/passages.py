@@ -34,6 +34,7 @@ from loanbook.llm.frames import (
     local_repeats,
     shared_signatures,
     store,
+    with_group_values,
 )
 from loanbook.llm.texts import Words, sliced, text_udf
 from loanbook.operators.joins import broadcast_if_small
@@ -79,7 +80,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = STANDARD_PAS
     rows = keyed(docs)
     texts = distinct_documents(rows.select(*KEY, "text"))
     schema = f"{KEY_SCHEMA}, starts long, signature long, repeat short"
-    windows = store(shared_signatures(texts.mapInArrow(partial(_windows, rules), schema)), "windows")
+    windows = texts.mapInArrow(partial(_windows, rules), schema)
+    windows = store(shared_signatures(windows), "windows")
     candidates = store(_candidates(windows, rules), "candidates")
     repeats = broadcast_if_small(store(_verified(candidates, texts, rules), "repeats"))
     cut = text_udf(_cut, f"n_words long, spans {_SPANS}, text binary")
@@ -110,14 +112,13 @@ def _windows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _candidates(windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Pairs of a ``target`` and a ``source`` stretch: a document's key, a ``start`` and an ``end``."""
+    """Pairs of a ``target`` and a ``source`` stretch: a document's key, ``start`` and ``end``."""
     first = F.call_function("div", F.col("starts"), F.lit(rules.width))
     interval = F.struct(*KEY, *named(first=first, last=first + F.col("starts") % rules.width))
     earliest = windows.groupBy("signature").agg(F.min(interval).alias("source"))
     pair = [*KEY, "source_id", "source_variant"]
     paired = (
-        windows.select("signature", interval.alias("own"))
-        .join(earliest, "signature")
+        with_group_values(windows.select("signature", interval.alias("own")), earliest, "signature")
         .select("own.*", "source.*")
         .toDF(*KEY, "first", "last", *pair[2:], "source_first", "source_last")
         .where("id != source_id OR variant != source_variant")
@@ -159,7 +160,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> D
     shingles = involved.mapInArrow(
         partial(_stretch_shingles, rules), f"{KEY_SCHEMA}, start long, end long, shingles binary"
     )
-    shingles = store(shingles.select(F.struct(*KEY, "start", "end").alias("at"), "shingles"), "near")
+    shingles = store(shingles.select(F.struct(*KEY, "start", "end"), "shingles"), "stretches")
     compared = candidates.join(shingles.toDF("target", "own"), "target")
     compared = compared.join(shingles.toDF("source", "earlier"), "source")
     spans = text_udf(partial(_similar_spans, rules), _SPANS)("own", "earlier")
@@ -184,12 +185,13 @@ def _stretch_shingles(
             chosen = shingles[arrays.expand(offsets[row[part]] + start[part], lengths[part])]
             packed = arrays.binary_array(chosen.astype(np.uint32), arrays.offsets_of(lengths[part]))
             keys = {name: batch[name].take(row[part]) for name in KEY}
-            yield pa.record_batch({**keys, "start": start[part], "end": end[part], "shingles": packed})
+            ends = {"start": start[part], "end": end[part]}
+            yield pa.record_batch({**keys, **ends, "shingles": packed})
 
 
 def _similar_spans(rules: PassageRules, targets: pa.Array, sources: pa.Array) -> pa.ListArray:
-    pairs = zip(targets.to_pylist(), sources.to_pylist())
-    spans = [similar_spans(*(np.frombuffer(side, np.uint32) for side in pair), rules) for pair in pairs]
+    sides = ([np.frombuffer(each, np.uint32) for each in a.to_pylist()] for a in (targets, sources))
+    spans = [similar_spans(target, source, rules) for target, source in zip(*sides)]
     return pa.array(spans, _SPAN_LISTS)
 
 
@@ -243,7 +245,8 @@ def _cut(texts: pa.Array, repeats: pa.Array) -> pa.StructArray:
             bounds = np.array([[span["start"], span["end"]] for span in found])
             merged = np.column_stack(arrays.merge_ranges(*bounds.T))
             starts = words.starts[words.offsets[row] : words.offsets[row + 1]]
-            cuts = [0, *np.append(starts - words.text_offsets[row], len(text))[merged.ravel()], None]
+            starts = np.append(starts - words.text_offsets[row], len(text))
+            cuts = [0, *starts[merged.ravel()], None]
             text = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
         spans.append([tuple(span) for span in merged])
         kept.append(text)

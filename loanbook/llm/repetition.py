@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm import arrays
-from loanbook.llm.texts import Words, hash_spans, text_udf, utf8
+from loanbook.llm.texts import Words, hash_spans, is_among, text_udf, utf8
 
 SYMBOLS = b"#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -111,7 +111,7 @@ def _measure(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
         return chars_before[ends] - chars_before[firsts]
 
     firsts, ends = _repeated_lines(words, text_of)
-    symbols = np.flatnonzero(words.marks(SYMBOLS))
+    symbols = np.flatnonzero(is_among(words.data, SYMBOLS))
     counts = {
         "n_words": words.counts,
         "word_chars": np.diff(chars_before[words.offsets]),
@@ -137,7 +137,7 @@ def _measure(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
 
 def _repeated_lines(words: Words, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word ranges of lines that have a word and equal an earlier line of their text."""
-    bounds = np.append(0, np.flatnonzero(words.marks(b"\n")) + 1)
+    bounds = np.append(0, np.flatnonzero(is_among(words.data, b"\n")) + 1)
     first_words = np.searchsorted(words.starts, bounds)
     lines = np.flatnonzero(np.diff(first_words))
     hashes = hash_spans(words.data, bounds[lines], bounds[lines + 1])

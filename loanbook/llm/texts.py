@@ -49,13 +49,20 @@ def text_udf(
 ) -> Callable[..., Column]:
     """An Arrow UDF that hands ``compute`` a slice of texts, and of further columns, at a time."""
 
-    def by_slice(*columns: pa.Array) -> pa.Array:
-        parts = slices(columns[0], max_bytes)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+    def by_slice(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0], max_bytes):
+                yield compute(*(column[part] for column in columns))
 
     return F.arrow_udf(by_slice, schema)
 
 
+def is_among(data: bytes, wanted: bytes) -> np.ndarray:
+    """Whether each byte of ``data`` is one of the wanted ones."""
+    return np.frombuffer(data.translate(bytes(code in wanted for code in range(256))), bool)
+
+
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes. ``data`` must go on for eight bytes after the last."""
     chunks, lengths = eight_byte_view(data), ends - starts
@@ -84,16 +91,11 @@ class Words:
         self.data = data.lower() if lower else data
         self.separators = separators
         self.text_offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)
-        edges = np.flatnonzero(np.diff(self.marks(separators), prepend=True))
+        edges = np.flatnonzero(np.diff(is_among(self.data, separators), prepend=True))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.offsets = np.searchsorted(self.starts, self.text_offsets)
         self.counts = np.diff(self.offsets)
 
-    def marks(self, wanted: bytes) -> np.ndarray:
-        """Whether each byte of ``data`` is one of the wanted ones."""
-        table = bytes(code in wanted for code in range(256))
-        return np.frombuffer(self.data.translate(table), bool)
-
     def strings(self) -> pa.LargeBinaryArray:
         letters = pa.py_buffer(self.data.translate(None, self.separators))
         ends = pa.py_buffer(offsets_of(self.ends - self.starts))
