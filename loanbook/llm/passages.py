@@ -7,9 +7,11 @@
 3. Per document and source, the windows' intervals are joined. Where those of enough hash
    functions overlap, some passage has that many min-hashes in the source, and is a candidate.
 4. Only the shingles around candidates are shuffled, and their true Jaccard similarity decides.
+5. A passage whose min-hashes first occurred in scraps elsewhere has not met its true source. Those
+   few that are left unproven are grouped by their whole content, which finds their exact copies.
 
-Nothing is removed without that proof. A repeat can be missed if too few of its min-hashes agree,
-or if most of them first occurred in other documents that hold only scraps of it.
+Nothing is removed without proof. An edited copy can be missed, if too few of its min-hashes lead to
+its source.
 """
 
 from collections.abc import Iterable, Iterator
@@ -39,6 +41,9 @@ from loanbook.llm.frames import (
 from loanbook.llm.texts import Words, sliced, text_udf
 from loanbook.operators.joins import broadcast_if_small
 
+_SOURCE = [f"source_{name}" for name in KEY]
+# Between two passages, 32 bits are enough to tell shingles apart.
+_SHINGLE = np.dtype(np.uint32)
 _SPANS = "array<struct<start: int, end: int>>"
 _SPAN_LISTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 # Passages compared at once, which bounds the memory for a very long repeat.
@@ -82,8 +87,15 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = STANDARD_PAS
     schema = f"{KEY_SCHEMA}, starts long, signature long, repeat short"
     windows = texts.mapInArrow(partial(_windows, rules), schema)
     windows = store(shared_signatures(windows), "windows")
-    candidates = store(_candidates(windows, rules), "candidates")
-    repeats = broadcast_if_small(store(_verified(candidates, texts, rules), "repeats"))
+    paired = store(_with_sources(windows, rules), "paired")
+    candidates = store(_candidates(paired, rules), "candidates")
+    proven = store(_verified(candidates, texts, rules), "proven")
+    repeats = proven.union(_exact_copies(_contested(paired, proven, rules), texts, rules))
+    repeats = repeats.groupBy(*KEY).agg(
+        F.collect_list(F.struct("start", "end")).alias("spans"),
+        F.sort_array(F.collect_set(F.nullif("source_id", F.lit(NULL_ID)))).alias("source_ids"),
+    )
+    repeats = broadcast_if_small(store(repeats, "repeats"))
     cut = text_udf(_cut, f"n_words long, spans {_SPANS}, text binary")
     return (
         rows.join(repeats, KEY, "left")
@@ -111,19 +123,22 @@ def _windows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({**keys, "starts": starts, **marks})
 
 
-def _candidates(windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Pairs of a ``target`` and a ``source`` stretch: a document's key, ``start`` and ``end``."""
+def _with_sources(windows: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each window beside the earliest one of its min-hash, if that is in another document."""
     first = F.call_function("div", F.col("starts"), F.lit(rules.width))
     interval = F.struct(*KEY, *named(first=first, last=first + F.col("starts") % rules.width))
     earliest = windows.groupBy("signature").agg(F.min(interval).alias("source"))
-    pair = [*KEY, "source_id", "source_variant"]
-    paired = (
+    return (
         with_group_values(windows.select("signature", interval.alias("own")), earliest, "signature")
         .select("own.*", "source.*")
-        .toDF(*KEY, "first", "last", *pair[2:], "source_first", "source_last")
+        .toDF(*KEY, "first", "last", *_SOURCE, "source_first", "source_last")
         .where("id != source_id OR variant != source_variant")
     )
 
+
+def _candidates(paired: DataFrame, rules: PassageRules) -> DataFrame:
+    """Pairs of a ``target`` and a ``source`` stretch: a document's key, ``start`` and ``end``."""
+    pair = [*KEY, *_SOURCE]
     in_order = Window.partitionBy(*pair).orderBy("first", "last")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     chained = paired.withColumn("apart", F.col("first") > reach + rules.width)
@@ -148,34 +163,71 @@ def _candidates(windows: DataFrame, rules: PassageRules) -> DataFrame:
 
     return chains.where(F.exists(F.transform("lasts", agree), lambda agreed: agreed)).select(
         stretch(KEY, F.array_min("firsts"), F.array_max("lasts")).alias("target"),
-        stretch(pair[2:], F.col("source_first"), F.col("source_last")).alias("source"),
+        stretch(_SOURCE, F.col("source_first"), F.col("source_last")).alias("source"),
     )
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document with a proven repeat: its ``spans``, which may overlap, and ``source_ids``."""
+    """Proven repeats, which may overlap: a document's key, ``start``, ``end`` and ``source_id``."""
     stretches = candidates.select(F.inline(F.array("target", "source"))).distinct()
-    wanted = stretches.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
-    involved = texts.join(broadcast_if_small(wanted), KEY)
-    shingles = involved.mapInArrow(
-        partial(_stretch_shingles, rules), f"{KEY_SCHEMA}, start long, end long, shingles binary"
-    )
-    shingles = store(shingles.select(F.struct(*KEY, "start", "end"), "shingles"), "stretches")
+    shingles = _shingles_of(stretches, texts, rules)
+    shingles = shingles.select(F.struct(*KEY, "start", "end"), "shingles")
     compared = candidates.join(shingles.toDF("target", "own"), "target")
     compared = compared.join(shingles.toDF("source", "earlier"), "source")
     spans = text_udf(partial(_similar_spans, rules), _SPANS)("own", "earlier")
     proven = compared.select("target", "source", F.inline(spans))
-    span = named({end: F.col("target.start") + F.col(end) for end in ("start", "end")})
-    return proven.groupBy("target.id", "target.variant").agg(
-        F.collect_list(F.struct(*span)).alias("spans"),
-        F.sort_array(F.collect_set(F.nullif("source.id", F.lit(NULL_ID)))).alias("source_ids"),
+    span = {end: F.col("target.start") + F.col(end) for end in ("start", "end")}
+    return proven.select("target.id", "target.variant", *named(span, source_id="source.id"))
+
+
+def _contested(paired: DataFrame, proven: DataFrame, rules: PassageRules) -> DataFrame:
+    """Stretches of the unproven passages with too few min-hashes of their own to attract a copy."""
+
+    def steps(start: Column, stop: Column, votes: int) -> Column:
+        ends = [named(start=start, change=F.lit(votes)), named(start=stop, change=F.lit(-votes))]
+        return F.inline(F.array(*[F.struct(*end) for end in ends]))
+
+    taken = steps(F.col("first"), F.col("last") + 1, 1)
+    settled = steps(F.col("start"), F.col("end") - rules.min_words + 1, -rules.hash_functions)
+    in_order = Window.partitionBy(*KEY).orderBy("start")
+    sweep = named(stop=F.lead("start").over(in_order), taken=F.sum("change").over(in_order))
+    return (
+        paired.select(*KEY, taken)
+        .union(proven.select(*KEY, settled))
+        .select(*KEY, "start", *sweep)
+        .where(f"stop > start AND taken > {rules.hash_functions - rules.min_agreeing}")
+        .select(*KEY, "start", (F.col("stop") + rules.width - 1).alias("end"))
     )
 
 
+def _exact_copies(stretches: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Like :func:`_verified`, for the passages in some stretches that an earlier one has too."""
+    skip, size = F.col("skip"), _SHINGLE.itemsize
+    last = F.floor(F.octet_length("shingles") / size) - rules.width
+    content = F.substring("shingles", skip.cast("int") * size + 1, rules.width * size)
+    passages = (
+        _shingles_of(stretches, texts, rules)
+        .withColumn("skip", F.explode(F.sequence(F.lit(0), last)))
+        .select(*KEY, *named(start=F.col("start") + skip, content=F.unhex(F.md5(content))))
+    )
+    holders = named(source=F.min(F.struct(*KEY)), latest=F.max(F.struct(*KEY)))
+    copied = passages.groupBy("content").agg(*holders).where("source != latest").drop("latest")
+    copies = with_group_values(passages, copied, "content").where(F.struct(*KEY) != F.col("source"))
+    end = F.col("start") + rules.min_words
+    return copies.select(*KEY, "start", *named(end=end, source_id="source.id"))
+
+
+def _shingles_of(stretches: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The stretches with their ``shingles``, from one pass over the documents that have any."""
+    wanted = stretches.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
+    involved = texts.join(broadcast_if_small(store(wanted, "wanted")), KEY)
+    schema = f"{KEY_SCHEMA}, start long, end long, shingles binary"
+    return store(involved.mapInArrow(partial(_stretch_shingles, rules), schema), "stretches")
+
+
 def _stretch_shingles(
     rules: PassageRules, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Within one pair of stretches, 32 bits are enough to tell shingles apart."""
     for batch in sliced(batches):
         shingles, offsets = Words(batch["text"], lower=True).shingles(rules.shingle_words)
         row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["wanted"]).to_numpy())
@@ -183,14 +235,14 @@ def _stretch_shingles(
         lengths = np.minimum(end, np.diff(offsets)[row]) - start
         for part in arrays.runs_of_size(lengths, len(shingles)):
             chosen = shingles[arrays.expand(offsets[row[part]] + start[part], lengths[part])]
-            packed = arrays.binary_array(chosen.astype(np.uint32), arrays.offsets_of(lengths[part]))
+            packed = arrays.binary_array(chosen.astype(_SHINGLE), arrays.offsets_of(lengths[part]))
             keys = {name: batch[name].take(row[part]) for name in KEY}
             ends = {"start": start[part], "end": end[part]}
             yield pa.record_batch({**keys, **ends, "shingles": packed})
 
 
 def _similar_spans(rules: PassageRules, targets: pa.Array, sources: pa.Array) -> pa.ListArray:
-    sides = ([np.frombuffer(each, np.uint32) for each in a.to_pylist()] for a in (targets, sources))
+    sides = ([np.frombuffer(each, _SHINGLE) for each in a.to_pylist()] for a in (targets, sources))
     spans = [similar_spans(target, source, rules) for target, source in zip(*sides)]
     return pa.array(spans, _SPAN_LISTS)
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loanbook.llm import arrays, queries
 from loanbook.llm.compact_windows import compact_windows
@@ -41,14 +42,28 @@ def test_exact_repeats_go_to_the_word_and_everything_else_stays(spark):
             doc_id = size * 20 + copy
             before, after = filler(copy * 9, f"b{doc_id}"), filler(copy % 3 * 40, f"a{doc_id}")
             text = f"{before}\n{prose(size, size)} {after}"
-            result = [(copy * 9, copy * 9 + size)], f"{before}\n{after}", [size * 20]
+            result = [(copy * 9, copy * 9 + size)], f"{before}\n{after}", size * 20
             rows.append((doc_id, text))
             untouched = copy == 0 or size < 50
-            expected.append((doc_id, len(words_of(text)), *(([], text, []) if untouched else result)))
-    expected += [(n, len(words_of(text)), [], text or "", []) for n, text in odd_rows()]
+            result = ([], text, None) if untouched else result
+            expected.append((doc_id, len(words_of(text)), *result))
+    expected += [(n, len(words_of(text)), [], text or "", None) for n, text in odd_rows()]
     copies = [(9106, dict(odd_rows())[9006]), (9107, dict(odd_rows())[9007])] * 2
-    expected += [(n, len(t.split()), [(0, len(t.split()))], "", [n - 100]) for n, t in copies]
-    assert_rows(remove_repeated_passages(documents(spark, rows + odd_rows() + copies)), expected)
+    expected += [(n, len(t.split()), [(0, len(t.split()))], "", n - 100) for n, t in copies]
+    result = remove_repeated_passages(documents(spark, rows + odd_rows() + copies))
+    assert_rows(result.withColumn("source_ids", F.array_min("source_ids")), expected)
+    assert result.where("array_max(source_ids) >= doc_id").isEmpty()
+
+
+def test_earlier_scraps_of_a_passage_do_not_hide_its_copies(spark):
+    rows, expected = [], []
+    for n in range(30):
+        words = filler(55, f"p{n}").split()
+        parts = [words[:40], words[8:48], words[15:], words, words, words]
+        for doc_id, part in enumerate(parts, 10 * n):
+            rows.append((doc_id, " ".join([filler(60, doc_id), *part, filler(60, -doc_id - 1)])))
+            expected.append((doc_id, [(60, 115)] if doc_id % 10 > 3 else []))
+    assert_rows(remove_repeated_passages(documents(spark, rows))["doc_id", "spans"], expected)
 
 
 def test_lightly_edited_passages_go_and_heavily_edited_ones_stay(spark):
