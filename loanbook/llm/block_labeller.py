@@ -40,7 +40,7 @@ def main_text_probabilities(weights: lstm.Weights, pages: Sequence[Sequence[Bloc
     return lstm.sigmoid(lstm.logits(weights, _embed(weights, vectors), vectors.offsets)[0])
 
 
-def fit_labeller(examples: Sequence[Example], steps: int = 300, seed: int = 0) -> lstm.Weights:
+def fit_labeller(examples: Sequence[Example], steps: int = 400, seed: int = 0) -> lstm.Weights:
     """Minimise the cross-entropy with Adam, at a learning rate that falls to zero."""
     random = np.random.default_rng(seed)
     weights = {
@@ -92,7 +92,7 @@ def _vectors(pages: Sequence[Sequence[Block]]) -> _Vectors:
     cells = arrays.owners(words.offsets) * WORD_BUCKETS + bucket
     bags = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     sizes = np.reshape([(block.closed, block.opened) for block in blocks], (-1, 2))
-    flags = np.reshape([(block.link_share, block.text[-1] in ".!?", 1) for block in blocks], (-1, 3))
+    flags = np.reshape([(each.link_share, each.text[-1] in ".!?", 1) for each in blocks], (-1, 3))
     # Sizes level off, so that an extreme page looks like a large one and not like nothing known.
     levelled = np.column_stack([words.counts / (words.counts + 20), sizes.clip(0, 6) / 6])
     content = np.hstack([bags / (words.counts[:, None] + 5), levelled, flags], dtype=np.float32)

@@ -4,8 +4,9 @@ The labeller is fitted on a bounded sample, and its few hundred kilobytes of wei
 tasks. Every page is then parsed and labelled whole where it is read; nothing is shuffled.
 """
 
+from collections.abc import Sequence
 from functools import partial
-from itertools import compress, islice
+from itertools import compress, cycle, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,12 +38,18 @@ def train_extractor(
     """
     draw = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1)))
     small = pages.select(utf8("html").alias("html")).where(F.length("html") <= sample_page_bytes)
-    chosen = small.where(draw < 2 * sample_pages).distinct().orderBy(draw, "html").limit(sample_pages)
-    sample = [row["html"].decode(errors="replace") for row in chosen.collect()]
+    drawn = small.where(draw < 2 * sample_pages).distinct()
+    chosen = drawn.orderBy(draw, "html").limit(sample_pages)
+    return _fit([row["html"].decode(errors="replace") for row in chosen.collect()], practice_pages)
+
+
+def _fit(sample: Sequence[str], practice_pages: int = PRACTICE_PAGES) -> Weights:
+    """However few the sample's own examples are, they make up a fifth of the training."""
     texts = (" ".join(block.text for block in parse_blocks(page)) for page in sample)
     words = [word for text in texts for word in text.split()[:_WORDS_PER_PAGE]]
     marked = [example for page in sample if (example := labelled_by_markup(page))]
-    return fit_labeller(marked + practice_examples(words, practice_pages))
+    repeated = islice(cycle(marked), max(len(marked), practice_pages // 4))
+    return fit_labeller([*repeated, *practice_examples(words, practice_pages)])
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
@@ -56,7 +63,8 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """
     names = ("text", "n_blocks", "n_main_blocks")
     extract = text_udf(partial(_extract, weights), "text string, n_blocks long, n_main_blocks long")
-    rows = pages.drop(*names).select(F.struct("*").alias("row"), extract(utf8("html")).alias("main"))
+    main = extract(utf8("html")).alias("main")
+    rows = pages.drop(*names).select(F.struct("*").alias("row"), main)
     return rows.select("row.*", "main.*")
 
 

@@ -8,8 +8,8 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 BLOCK_TAGS = """address article aside blockquote body br button caption center dd details dialog div
-    dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr label legend li main menu
-    nav ol option p pre section select summary table tbody td tfoot th thead tr ul""".split()
+    dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr label legend li main
+    menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul""".split()
 # Words in an element's class, id or role are hashed into this many places.
 NAME_BUCKETS = 2048
 PATH_FEATURES = len(BLOCK_TAGS) + NAME_BUCKETS
@@ -41,7 +41,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 class Block(NamedTuple):
     text: str
-    # A bit for each tag and each name on the path from the root; and the same for the leaf's parent.
+    # A bit for each tag and each name on the path from the root, and the same for just the parent.
     path: int
     parent: int
     link_share: float

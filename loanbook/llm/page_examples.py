@@ -31,7 +31,7 @@ _MAIN = "\ue000"
 
 
 def labelled_by_markup(page: str) -> Example | None:
-    """Label a page by its ``article`` or else ``main`` element; None if it has no text in either."""
+    """Label a page by its ``article`` or else ``main`` element; None if neither has text."""
     aside = tag_bit("aside")
     marked = parse_blocks(page, lambda name: aside if name.lower() in _PART_NAMES else 0)
     boilerplate = sum(map(tag_bit, ("aside", "nav", "footer", "form", "dialog", "button")))
@@ -54,7 +54,7 @@ def practice_examples(words: Sequence[str], count: int, seed: int = 0) -> list[E
 
 class _PageWriter:
     def __init__(self, words: Sequence[str], chance: random.Random) -> None:
-        self.words = [html.escape(word) for word in words if _MAIN not in word] or ["lorem", "ipsum"]
+        self.words = [html.escape(word) for word in words if _MAIN not in word] or ["lorem"]
         self.words *= 1 + 400 // len(self.words)
         self.chance, self.telling = chance, 1.0
 
@@ -65,7 +65,8 @@ class _PageWriter:
         middle += self.some(advert=0.2, comments=0.5, form=0.2, sidebar=0.4)
         middle = self.chance.choice([middle, f"<main>{middle}</main>", self.wrapped(middle)])
         body = self.wrapped(before + middle + self.some(form=0.2, footer=0.8, notice=0.2))
-        return self.maybe(0.9, "<body>") + (self.maybe(0.85, body) or self.wrapped(self.article()))
+        layouts = [body, self.wrapped(self.article()), self.main_block(), _MAIN + self.prose(8)]
+        return self.maybe(0.9, "<body>") + self.chance.choices(layouts, [32, 6, 2, 1])[0]
 
     def article(self) -> str:
         heading = self.chance.choice(["h1", "h1", "h2"])
@@ -74,7 +75,8 @@ class _PageWriter:
         for _ in range(self.chance.choice([1, 1, 2, 3, 5, 8, 14, 25])):
             body.append(self.main_block())
             if self.chance.random() < 0.08 * self.telling:
-                body.append(self.part(self.chance.choice(["advert", "sidebar", "form", "notice"]), 1))
+                kind = self.chance.choice(["advert", "sidebar", "form", "notice"])
+                body.append(self.part(kind, telling=1))
         if self.chance.random() < 0.2 * self.telling:
             body.append(self.part(self.chance.choice(["comments", "footer", "menu"]), 1))
         tag = self.chance.choice(["article", "article", "main"])
@@ -85,6 +87,10 @@ class _PageWriter:
         rarer = [
             f"<h2>{short}</h2>",
             f"<h3>{short}</h3>",
+            f"<h4>{short}</h4>",
+            f"<p><a>{short}</a></p>",
+            f"<figure><figcaption>{short}</figcaption></figure>",
+            f"<dl><dt>{short}<dd>{prose}</dl>",
             f"<ul><li>{short}<li>{prose}<li>{short}</ul>",
             f"<ol><li>{short}<li>{short}</ol>",
             f"<blockquote><p>{prose}</blockquote>",
@@ -103,10 +109,12 @@ class _PageWriter:
         if kind == "menu":
             inside = self.links()
         elif kind == "header":
-            inside = self.chance.choice([f"<h1>{self.link()}</h1>", f"<div>{self.text(1, 4)}</div>"])
+            logo = self.chance.choice([self.link(), self.text(1, 4)])
+            inside = self.chance.choice([f"<h1>{logo}</h1>", f"<div>{logo}</div>"])
             inside += self.maybe(0.3, line) + self.maybe(0.5, self.links())
         elif kind in ("footer", "sidebar"):
-            inside = self.chance.choice([line, heading + self.links(), heading + line + self.links()])
+            links = self.links()
+            inside = self.chance.choice([line, heading + links, heading + line + links])
         elif kind == "comments":
             inside = heading + "".join(self.comment() for _ in range(self.chance.randint(1, 5)))
         elif kind == "form":

@@ -79,7 +79,8 @@ def test_unseen_layouts_are_labelled_better_in_context_than_block_by_block(weigh
     labels = np.concatenate([example.labels for example in examples])
     whole = [example.blocks for example in examples]
     alone = [[block] for page in whole for block in page]
-    right = [((main_text_probabilities(weights, p) >= 0.5) == labels).mean() for p in (whole, alone)]
+    verdicts = [main_text_probabilities(weights, pages) >= 0.5 for pages in (whole, alone)]
+    right = [(each == labels).mean() for each in verdicts]
     assert right[0] > 0.97 and right[0] > right[1] + 0.02
 
 
@@ -97,8 +98,8 @@ def test_odd_pages(spark, weights):
     cases = [
         (1, NEWS, NEWS_TEXT),
         (1, NEWS, NEWS_TEXT),
-        (2, NEWS.replace("<article>", '<div class="post">').replace("</article", "</div"), NEWS_TEXT),
-        (3, f"<body><article><p>{'<p>'.join(lines)}</article><footer>Bye</footer>", " ".join(lines)),
+        (2, NEWS.replace("<article>", "<div class=post>").replace("</article", "</div"), NEWS_TEXT),
+        (3, f"<body><article><p>{'<p>'.join(lines)}</article><footer>Bye", " ".join(lines)),
         (4, f"<body><article>{'<div>' * 20_000}<p>{PARAGRAPHS[0]}", PARAGRAPHS[0]),
         (5, "<body><nav><a>Home</a></nav><footer>Nothing else here.</footer>", ""),
         (6, "", ""),
