@@ -8,7 +8,7 @@ from loanbook.storage.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` in the two columns of ``links``, the smallest one it reaches: ``component``.
+    """Each ``node`` in the two columns of ``links``, with the smallest it reaches as ``component``.
 
     Nodes that are their component's smallest get no row. In each step a node's link to its parent,
     its smallest neighbour, moves on to the grandparent, and every other link moves to the parents
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = named(node=F.greatest(*links.columns), lower=F.least(*links.columns))
     edges = links.select(*ends).where("node != lower")
     while True:
-        parents = edges.groupBy("node").agg(F.min("lower").alias("parent"))
+        parents = materialize(edges.groupBy("node").agg(F.min("lower").alias("parent")))
         joined = edges.join(parents, "node").join(parents.toDF("lower", "above"), "lower", "left")
         to_parent = F.col("lower") == F.col("parent")
         one = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))

@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import named
 from loanbook.llm import arrays, one_permutation
 from loanbook.llm.components import connected_components
-from loanbook.llm.frames import KEY, distinct_documents, keyed, store
+from loanbook.llm.frames import KEY, distinct_documents, keyed, store, with_group_values
 from loanbook.llm.texts import text_udf
 from loanbook.operators.joins import broadcast_if_small
-from loanbook.storage.scratch import materialize
 
 # A node's id has its serial number in these low bits; the bits above make central nodes small.
 _SERIAL_BITS = 56
@@ -90,19 +89,20 @@ def _groups(rows: DataFrame, settings: MinHash) -> DataFrame:
     stars = _star_edges(sets)
     nodes = stars.select("node").distinct()
     nodes = nodes.join(sets, F.col("node") % (1 << _SERIAL_BITS) == F.col("serial"))
-    nodes = store(nodes.select("node", "fingerprint", "first"), "nodes")
+    nodes = store(nodes.select("node", "size", "first"), "nodes")
     shingles = _shingles_of(nodes, rows, settings)
     edges = stars.where("node != centre")
     links = store(_confirmed(edges, shingles, settings), "links")
-    more = store(_links_between_members(edges, links, shingles, settings), "links")
+    more = store(_links_between_members(edges, nodes, links, shingles, settings), "links")
 
     linked = nodes.join(connected_components(links.union(more)), "node", "left")
     linked = linked.withColumn("component", F.coalesce("component", "node"))
-    heads = linked.join(linked.groupBy("component").agg(F.min("first").alias("head")), "component")
+    heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+    heads = with_group_values(linked, heads, "component").select("first", "head")
+    by_set = sets.select("fingerprint", "first").join(heads, "first", "left")
     return (
         sketches.drop("buckets")
-        .join(sets.select("fingerprint", "first"), "fingerprint", "left")
-        .join(heads.select("first", "head"), "first", "left")
+        .join(by_set, "fingerprint", "left")
         .withColumn("head", F.coalesce("head", "first", document))
         .withColumn("kept", F.col("head") == document)
     )
@@ -122,19 +122,19 @@ def _sketch(settings: MinHash, texts: pa.Array) -> pa.StructArray:
 
 
 def _star_edges(sets: DataFrame) -> DataFrame:
-    """Distinct (``node``, ``size``, ``centre``) over all shared buckets; centres list themselves.
+    """Distinct (``node``, ``centre``) over all shared buckets; centres list themselves.
 
     The centre is the member with the most bucket mates over all bands. Among edited copies that is
     the one nearest to the original, which confirms the most edges.
     """
-    members = sets.select("serial", "size", F.explode("buckets").alias("bucket"))
+    members = sets.select("serial", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     mates = F.sum("count").over(Window.partitionBy("serial"))
     node = F.shiftleft(127 - F.floor(3 * F.log2(mates)), _SERIAL_BITS) + F.col("serial")
-    ranked = members.join(shared, "bucket").select("bucket", node.alias("node"), "size")
+    ranked = with_group_values(members, shared, "bucket").select("bucket", node.alias("node"))
     ranked = store(ranked, "members")
     centres = ranked.groupBy("bucket").agg(F.min("node").alias("centre"))
-    return store(ranked.join(centres, "bucket").drop("bucket").distinct(), "stars")
+    return store(with_group_values(ranked, centres, "bucket").drop("bucket").distinct(), "stars")
 
 
 def _shingles_of(nodes: DataFrame, rows: DataFrame, settings: MinHash) -> DataFrame:
@@ -158,19 +158,19 @@ def _confirmed(edges: DataFrame, shingles: DataFrame, settings: MinHash) -> Data
 
 
 def _links_between_members(
-    edges: DataFrame, links: DataFrame, shingles: DataFrame, settings: MinHash
+    edges: DataFrame, nodes: DataFrame, links: DataFrame, shingles: DataFrame, settings: MinHash
 ) -> DataFrame:
     """Links that connect the members of each star as far as all their similar pairs would.
 
     Nodes with the same ``label``, their smallest confirmed centre, are connected already. Only a
     member labelled otherwise than its centre is ``loose``, and needs comparing with the others.
     """
-    labels = links.groupBy("node").agg(F.min("centre").alias("label"))
+    label = F.min(F.coalesce("centre", "node")).alias("label")
+    labels = store(nodes.join(links, "node", "left").groupBy("node", "size").agg(label), "labels")
     members = (
-        edges.join(labels, "node", "left")
-        .join(labels.toDF("centre", "centre_label"), "centre", "left")
-        .withColumn("label", F.coalesce("label", "node"))
-        .withColumn("loose", F.col("label") != F.coalesce("centre_label", "centre"))
+        edges.join(labels, "node")
+        .join(labels.drop("size").toDF("centre", "centre_label"), "centre")
+        .withColumn("loose", F.col("label") != F.col("centre_label"))
     )
     members, loose = store(members, "members"), F.col("loose")
 
@@ -185,7 +185,7 @@ def _links_between_members(
     block = block.otherwise(loose_blocks + F.pmod(spread, "firm_blocks"))
     partners = loose_blocks + F.when(loose, F.col("firm_blocks")).otherwise(0)
     tiled = (
-        members.join(unsettled, "centre")
+        with_group_values(members, unsettled, "centre")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
