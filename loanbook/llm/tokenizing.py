@@ -1,5 +1,6 @@
 """Turn documents into pieces of token ids that each fit one training sequence."""
 
+import string
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from loanbook.llm import arrays
-from loanbook.llm.texts import Words, sliced, utf8
+from loanbook.llm.texts import Words, is_among, sliced, utf8
 from loanbook.storage.files import read_note
 
 TOKEN = np.dtype("<u4")
@@ -20,21 +21,22 @@ _SLICE_BYTES = 4 << 20
 # Words whose ids a task remembers. It forgets them all when there are more, and learns them anew.
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
+_LETTERS, _PUNCTUATION = string.ascii_lowercase.encode(), b".,;:!?)\"#$%&*"
 
 
 def tokenize_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, by_word: bool = False
 ) -> DataFrame:
-    """One row per piece of each row's ``text``: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
+    """Per piece of each row's ``text``: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     A document is its token ids followed by ``end_id``. Only one longer than ``capacity`` is cut,
-    into full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty
-    text is just the end id; rows with a null or repeated id all get their pieces; other columns
-    are ignored.
+    into full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit numbers. A null or
+    empty text is just the end id; rows with a null or repeated id all get their pieces; other
+    columns are ignored.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. If that tokenizer splits at
-    white space and drops it, ``by_word`` gives the same ids several times faster, by encoding each
-    distinct word once.
+    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. ``by_word`` encodes each
+    distinct word once, which is several times faster. It gives the same ids if the tokenizer splits
+    at white space and drops it, and parts a letter from the punctuation after it.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_note(spark, tokenizer_file))
@@ -85,6 +87,19 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate(encoded), arrays.offsets_of([len(ids) for ids in encoded])
 
 
+def _words_and_punctuation(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words, with trailing punctuation as a word of its own; and offsets by text."""
+    words = Words(texts)
+    joined = words.data.translate(None, words.separators)
+    word_starts = arrays.offsets_of(words.ends - words.starts)
+    is_start = np.zeros(len(joined) + 1, bool)
+    is_start[1:-1] = is_among(joined, _LETTERS)[:-1] & is_among(joined, _PUNCTUATION)[1:]
+    is_start[word_starts] = True
+    starts = np.flatnonzero(is_start)
+    pieces = arrays.binary_array(np.frombuffer(joined, np.uint8), starts)
+    return pieces, np.searchsorted(starts, word_starts[words.offsets])
+
+
 class _WordEncoder:
     """Encodes texts by looking up their words, and asks the tokenizer only about new ones."""
 
@@ -95,14 +110,14 @@ class _WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        coded = words.strings().dictionary_encode()
+        words, firsts = _words_and_punctuation(texts)
+        coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
         self._learn([word for word in distinct if word not in self.known])
         ids = pa.array([self.known[word] for word in distinct], pa.binary()).take(coded.indices)
-        offsets = arrays.offsets_of(pc.binary_length(ids).to_numpy())[words.offsets]
+        offsets = arrays.offsets_of(pc.binary_length(ids).to_numpy())[firsts]
         offsets //= TOKEN.itemsize
         return np.frombuffer(ids.buffers()[2] or b"", TOKEN, offsets[-1]), offsets
 

@@ -71,6 +71,7 @@ def test_the_histogram_plan_packs_like_one_piece_at_a_time(seed):
 )
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     parts = ["It's", " ", "\n", "́", "e", "ΟΔΟΣ", "<|endoftext|>", " ", "\x1c", "42", "!?"]
+    parts += [".", ",", "'", "T", "I", "\u0307", "J\u030c", "É", "&"]
     rng = random.Random(0)
     rows = [(n, "".join(rng.choices(parts, k=n))) for n in range(100)] + odd_rows()
     pieces = tokenize_pieces(documents(spark, rows), tokenizer_file(name), 64, by_word=by_word)
@@ -92,7 +93,7 @@ def test_sequences_give_back_every_piece(spark):
 
 def test_sample_manifest(spark, sample_dir):
     manifest = queries.packed_pieces(spark, sample_dir)
-    pieces = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces_of(sample_rows(sample_dir), 2048)]
+    pieces = [(*place, zlib.crc32(ids)) for *place, ids in pieces_of(sample_rows(sample_dir), 2048)]
     assert_rows(manifest.drop("sequence_id", "offset"), pieces)
     fills = gapless_fills(manifest.select("sequence_id", "offset", "length").collect())
     assert fills == packed_one_by_one([piece[3] for piece in pieces], 2048)
