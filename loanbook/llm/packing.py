@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from loanbook.errors import InvalidSource
 from loanbook.llm.frames import store
 
-# The pieces of one length are ranked in this many parts, so that no length fills a task.
-SALTS = 4096
-
 
 class Slots(NamedTuple):
     """Places for ``pieces`` pieces of one length: ``per_sequence`` each in successive sequences."""
@@ -149,14 +146,19 @@ class _Plan:
 
 
 def _rank_by_length(pieces: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Each ``row`` with its ``length`` and its ``rank``, from 0, among the rows of that length."""
+    """Each ``row`` with its ``length`` and its ``rank``, from 0, among the rows of that length.
+
+    A length is ranked in as many parts as there are tasks, so that a common one fills none of them.
+    """
+    salts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = pieces.select(
         F.struct("*").alias("row"),
         F.col("length").cast("long"),
-        F.pmod(F.xxhash64(*identity), F.lit(SALTS)).alias("salt"),
+        F.pmod(F.xxhash64(*identity), F.lit(salts)).alias("salt"),
     )
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     parts = salted.groupBy("length", "salt").count().withColumn("earlier", earlier)
     within = Window.partitionBy("length", "salt").orderBy(*[F.col("row")[key] for key in identity])
-    ranked = salted.withColumn("within", F.row_number().over(within)).join(parts, ["length", "salt"])
+    ranked = salted.withColumn("within", F.row_number().over(within))
+    ranked = ranked.join(parts, ["length", "salt"])
     return ranked.select("row", "length", (F.col("earlier") + F.col("within") - 1).alias("rank"))
