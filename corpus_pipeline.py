@@ -44,8 +44,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence. A null text is one end token."""
-    return packing_manifest(docs)
+    """Give each piece of each document, with its token ``ids``, its place in a sequence.
+
+    A null text is one end token. ``packing.assemble_sequences`` makes one row of each sequence.
+    """
+    return packing_manifest(docs, with_ids=True)
 
 
 STAGES = [

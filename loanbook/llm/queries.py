@@ -48,7 +48,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page, its article without menus, adverts, comments and other boilerplate."""
     pages = read(spark, data_dir, "pages")
     extracted = extraction.extract_main_text(pages, extraction.train_extractor(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its group of near duplicates by pairs of words, and whether it is the one kept."""
+    """Per document, its group of near duplicates by pairs of words, and whether it is kept."""
     return near_duplicates.near_duplicate_groups(read(spark, data_dir), WORD_PAIRS)
 
 
@@ -102,7 +103,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the certain personal data, and the spans of all."""
     found = pii.find_personal_data(read(spark, data_dir), seed_model(spark))
     certain = F.filter("spans", lambda span: span["certain"])
-    return _span_report(found.withColumn("base", certain), "spans", ["email", "ip", "card", "phone"])
+    kinds = ["email", "ip", "card", "phone"]
+    return _span_report(found.withColumn("base", certain), "spans", kinds)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read(spark, data_dir))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_manifest(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
     """Tokenize and pack ``docs``. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     if tokenizer_dir is None:
         if "TOKENIZER_DIR" not in os.environ:
@@ -118,8 +122,9 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
         tokenizer_dir = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     tokenizer_file = f"{tokenizer_dir}/{TOKENIZER_FILE}"
     pieces = tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, by_word=True)
-    listed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(listed, SEQUENCE_TOKENS)
+    listed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    packed = packing.pack_pieces(listed if with_ids else listed.drop("ids"), SEQUENCE_TOKENS)
+    return packed.select(sorted(packed.columns, key=lambda name: name == "ids"))
 
 
 def _removal_counts() -> list[Column]:

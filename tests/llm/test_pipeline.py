@@ -3,7 +3,7 @@
 import zlib
 
 import corpus_pipeline
-from tests.llm.corpus import assert_rows, documents, edited, odd_rows, prose
+from tests.llm.corpus import assert_rows, documents, edited, odd_rows, prose, words_of
 from tests.llm.test_packing import gapless_fills, pieces_of
 
 QUESTION = prose(30, "question")
@@ -41,9 +41,9 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, monkeyp
     assert ["".join(str(row.doc_id) for row in ids) for ids in first_ids] == (
         "12345 1245 145 15 15".split()
     )
-    sound = [row for row in set(odd_rows()) if row[1] and row[0] not in (9003, 9004, 9005, 9007, 9008)]
+    sound = [(n, text) for n, text in set(odd_rows()) if len(set(words_of(text))) >= 20]
     pieces = pieces_of([rows[0], (5, f"{prose(100, 5)} [EMAIL]"), *sound], 2048)
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
+    expected = [(*place, zlib.crc32(ids), ids) for *place, ids in pieces]
     assert_rows(manifest.drop("sequence_id", "offset"), expected)
     assert max(gapless_fills(manifest.select("sequence_id", "offset", "length").collect())) <= 2048
 
