@@ -57,7 +57,8 @@ def segments(texts: list[bytes], window: int) -> Segments:
 
 def _anchor_runs(data: np.ndarray, first: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """In one stride of windows: where the anchor moves, and the hash of the new one."""
-    hashes, width = arrays.mix(arrays.eight_byte_view(data[first : first + _STRIDE + window - 1])), 8
+    stride = data[first : first + _STRIDE + window - 1]
+    hashes, width = arrays.mix(arrays.eight_byte_view(stride)), 8
     while 4 * width <= window:
         hashes = hashes[:-width] * (arrays.GOLDEN + np.uint64(width)) + hashes[width:]
         width *= 2

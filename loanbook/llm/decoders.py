@@ -125,7 +125,8 @@ def _decode_base64(layer: Layer) -> Iterator[Layer]:
     for match in re.finditer(_BASE64, layer.text):
         for first in range(match.start(), match.start() + 4):
             digits = layer.text[first : match.end()]
-            data = base64.urlsafe_b64decode((digits[:-1] if len(digits) % 4 == 1 else digits) + "==")
+            whole = digits[:-1] if len(digits) % 4 == 1 else digits
+            data = base64.urlsafe_b64decode(whole + "==")
             yield Layer(data.decode("latin-1"), "base64", layer, partial(_base64_span, first))
 
 

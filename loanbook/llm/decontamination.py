@@ -147,7 +147,7 @@ def _search_shard(block: Broadcast, texts: pa.Array) -> pa.StructArray:
     ids, offsets = _closed_by_zeros(known, words.offsets)
     order, text_of = suffix_array(ids), arrays.owners(offsets)
 
-    # Per position: the longest window and the longest match that start there, and the latter's test.
+    # Per position: the longest window and longest match that start there, and the latter's test.
     window_at, longest_at, test_at = np.zeros((3, len(ids)), np.int64)
     item_ids = [set() for _ in range(len(texts))]
     for length, tests, low, high in search(ids, order, items.ids):

@@ -46,7 +46,7 @@ class EliasFano(NamedTuple):
         return bucket << self.shape[0] | self._low_bits(places)
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first value that is not below each wanted one, and whether it is equal."""
+        """The place of the first value not below each wanted one, and whether it is equal."""
         width, buckets = self.shape
         bucket, low_bits = np.minimum(wanted >> width, buckets), wanted & (1 << width) - 1
         begin, end = (self._select(each, ones=False) - each for each in (bucket, bucket + 1))
@@ -61,7 +61,8 @@ class EliasFano(NamedTuple):
             left, right = np.where(below, middle + 1, left), np.where(below, right, middle)
             begin[unsettled] = left
             still = np.flatnonzero(left < right)
-            unsettled, left, right, low_bits = (a[still] for a in (unsettled, left, right, low_bits))
+            unsettled, low_bits = unsettled[still], low_bits[still]
+            left, right = left[still], right[still]
         return begin, equal
 
     def _low_bits(self, places: np.ndarray) -> np.ndarray:
@@ -80,4 +81,5 @@ class EliasFano(NamedTuple):
         up_to_byte = np.bitwise_count(bits.view(np.uint8)).view("<u8") * _EACH_BYTE
         shift = np.bitwise_count((rest * _EACH_BYTE | _TOP_BITS) - up_to_byte & _TOP_BITS) * 8
         rest -= up_to_byte << 8 >> shift & 0xFF
-        return 64 * word + shift + _SET_BITS.take(((bits >> shift & 0xFF) * 8 + rest).view(np.int64))
+        in_byte = _SET_BITS.take(((bits >> shift & 0xFF) * 8 + rest).view(np.int64))
+        return 64 * word + shift + in_byte

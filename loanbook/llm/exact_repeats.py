@@ -77,7 +77,7 @@ def remove_exact_repeats(
     repeats = suspects.join(originals, KEY, "left").select(*KEY, F.sort_array(rest).alias("edges"))
     repeats = broadcast_if_small(store(repeats.where(F.size("edges") > 0), "repeats"))
 
-    cut = text_udf(partial(_cut, window), "spans array<struct<start: long, end: long>>, kept binary")
+    cut = text_udf(partial(_cut, window), "spans array<struct<start long, end long>>, kept binary")
     return (
         rows.join(repeats, KEY, "left")
         .withColumn("cut", cut("text", "edges"))
@@ -132,7 +132,7 @@ def _earliest(segments: DataFrame) -> DataFrame:
 
 
 def _split_hot(segments: DataFrame, window: int, hot_segments: int) -> DataFrame:
-    """Break up the segments of an anchor with very many contexts into windows, routed by content."""
+    """Break the segments of an anchor with very many contexts into windows, routed by content."""
     counts = segments.groupBy("signature").count()
     hot = broadcast_if_small(counts.where(F.col("count") > hot_segments).drop("count"))
     skip = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - window))

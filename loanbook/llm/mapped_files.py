@@ -5,12 +5,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+
+from loanbook.storage.task_files import locate
 
 
 def write_arrays(uri: str, parts: Sequence[np.ndarray | pa.Array]) -> None:
     """Write an Arrow file under a name of its own first, so a failed task leaves no half file."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     columns = [pa.LargeListArray.from_arrays([0, len(part)], part) for part in parts]
     batch = pa.record_batch(columns, names=[str(number) for number in range(len(parts))])
     draft = f"{path}.{uuid.uuid4().hex}"
@@ -21,13 +22,6 @@ def write_arrays(uri: str, parts: Sequence[np.ndarray | pa.Array]) -> None:
 
 def map_arrays(uri: str) -> list[pa.Array]:
     """The arrays of a file: views of its pages if it is mounted, or else of one copy in memory."""
-    system, path = _locate(uri)
+    system, path = locate(uri, memory_map=True)
     with system.open_input_file(path) as source:
         return [column.values for column in pa.ipc.open_file(source).get_batch(0).columns]
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, path = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(use_mmap=True), "/" + path.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else uri)

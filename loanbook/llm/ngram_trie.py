@@ -43,7 +43,8 @@ class Level(NamedTuple):
 
         by_context = arrays.run_offsets(contexts)
         begin, end = (self.pointers.get(contexts[by_context[:-1]] + step) for step in (0, 1))
-        base, begin, end = np.repeat([self.words.get(begin), begin, end], np.diff(by_context), axis=1)
+        per_context = [self.words.get(begin), begin, end]
+        base, begin, end = np.repeat(per_context, np.diff(by_context), axis=1)
         place, equal = self.words.successor(base + words)
         nodes[asked] = np.where(equal & (begin < place) & (place <= end), place - 1, -1)
         return np.repeat(nodes, np.diff(runs))

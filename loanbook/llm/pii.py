@@ -32,7 +32,8 @@ def find_personal_data(
     """
     spans = with_reach(
         sort_by(
-            _selected(model, thresholds), lambda span: [span["start"], -span["end"], ~span["certain"]]
+            _selected(model, thresholds),
+            lambda span: [span["start"], -span["end"], ~span["certain"]],
         )
     )
     outermost = F.filter(spans, lambda span: span["certain"] | (span["end"] > span["reach"]))

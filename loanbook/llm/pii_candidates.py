@@ -23,7 +23,7 @@ CUES = {
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
 }
 # Words that announce a number that is not about a person.
-COUNTER_CUES = ("order", "invoice", "serial", "version", "isbn", "tracking", "sku", "total", "build")
+COUNTER_CUES = tuple("order invoice serial version isbn tracking sku total build".split())
 KINDS = tuple(CUES)
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -111,7 +111,9 @@ GENERATORS = {
         r"(?<![0-9])(?:\([0-9]{2,5}\)|[0-9]{2})(?:[ ./-]?[0-9]){5,13}+(?![0-9])",
         _is_phone,
     ),
-    "ssn": Generator("ssn", "[0-9]", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])", _is_ssn),
+    "ssn": Generator(
+        "ssn", "[0-9]", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])", _is_ssn
+    ),
     "iban": Generator(
         "iban", "[0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", _is_iban
     ),

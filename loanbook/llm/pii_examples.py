@@ -86,7 +86,8 @@ def seed_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
         .select("id", F.inline(F.array(draw(F.array(*formats), 5))))
         .withColumn("context", one_of((_AGAINST, _NEUTRAL, _NEUTRAL, _ANNOUNCED), 6))
         .withColumn("lead", F.when(in_path, "GET /items/").otherwise(lead))
-        .withColumn("value", F.concat_ws("", F.transform(F.split(draw(F.col("shapes"), 7), ""), fill)))
+        .withColumn("shape", draw(F.col("shapes"), 7))
+        .withColumn("value", F.concat_ws("", F.transform(F.split("shape", ""), fill)))
         .withColumn(
             "value", F.when(value.contains("??"), F.filter(completions, passes)[0]).otherwise(value)
         )

@@ -81,7 +81,9 @@ def fit_pii_model(
     if proposals.select("label", "held_out").distinct().count() < 4:
         raise InvalidSource("too few examples with, or without, personal data to fit a model")
 
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=0)
+    boosting = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=0
+    )
     training = proposals.where("NOT held_out").withColumn("features", array_to_vector("features"))
     fitted, nodes = boosting.fit(training), []
     roots = [

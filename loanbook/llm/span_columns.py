@@ -80,7 +80,8 @@ def with_reach(spans: Column) -> Column:
     def add(bound: Column) -> Column:
         ends = F.array_prepend(running(bound["end"], F.greatest), 0)
         return let(
-            ends, lambda upto: F.transform(bound, lambda span, at: span.withField("reach", upto[at]))
+            ends,
+            lambda upto: F.transform(bound, lambda span, at: span.withField("reach", upto[at])),
         )
 
     return let(spans, add)

@@ -8,7 +8,7 @@ from loanbook.llm import arrays
 
 
 def pack(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.BinaryArray:
-    """One binary value per list, or one for all ``values``. A set high bit says that more follows."""
+    """One binary value per list, or one for all ``values``. A high bit says that more follows."""
     sizes = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
         sizes += values >= 1 << bits

@@ -40,7 +40,7 @@ class Vocabulary:
 
 
 def word_blocks(docs: DataFrame, held_out: Column) -> AbstractContextManager[DataFrame]:
-    """Rows of many texts: their ``docs``, ``lengths`` and ``tokens``, and the distinct ``words``."""
+    """Rows of many texts: their ``docs``, ``lengths``, ``tokens`` and distinct ``words``."""
     doc = F.struct("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     texts = docs.select(doc.alias("doc"), utf8().alias("text"))
     schema = f"""docs array<{texts.schema["doc"].dataType.simpleString()}>, lengths binary,
@@ -66,7 +66,8 @@ def build_vocabulary(blocks: DataFrame, folder: str, shard_size: int) -> Vocabul
         real = seen["count"].filter(pc.not_equal(seen["word"], _MARKERS[START])).to_numpy()
         yield pa.record_batch({"tokens": [real.sum()], "words": [len(real)]})
 
-    shards = with_every_shard(_words_by_shard(blocks, vocabulary).drop("numbers"), vocabulary.shards)
+    counted = _words_by_shard(blocks, vocabulary).drop("numbers")
+    shards = with_every_shard(counted, vocabulary.shards)
     written = shards.groupBy("shard").applyInArrow(write_shard, "tokens long, words long")
     return Vocabulary(folder, vocabulary.shards, *written.groupBy().sum().first())
 

@@ -82,7 +82,7 @@ def plain(value):
 
 
 def assert_rows(result, expected):
-    actual, expected = (sorted(plain(list(rows)), key=repr) for rows in (result.collect(), expected))
+    actual, expected = (sorted(map(plain, rows), key=repr) for rows in (result.collect(), expected))
     assert len(actual) == len(expected), f"{len(actual)} rows should be {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert got == wanted, f"{got!r:.500} should be {wanted!r:.500}"

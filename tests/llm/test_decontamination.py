@@ -60,7 +60,8 @@ def test_hits_and_longest_matches_in_blocks_of_any_size(spark, block_bytes):
     for doc_id, longest in result.where("doc_id BETWEEN 1 AND 200")["doc_id", "longest"].collect():
         words, size = words_of(dict(rows)[doc_id]), longest.words
         sources = [words_of(text) for item_id, text in items if str(item_id) == longest.item_id]
-        assert words[longest.word :][:size] in [each[longest.item_word :][:size] for each in sources]
+        there = [each[longest.item_word :][:size] for each in sources]
+        assert words[longest.word :][:size] in there
         longer = [" ".join(words[at : at + size + 1]) for at in range(len(words) - size)]
         assert not any(f" {run} " in everything for run in longer)
 
@@ -70,7 +71,10 @@ def test_sample_report(spark, sample_dir):
     result = queries.benchmark_contamination(spark, sample_dir)
     assert_rows(
         result.select(result.columns[:6]),
-        [(n, size, len(at), len(ids), sha256(",".join(ids)), bad) for n, size, at, ids, bad in found],
+        [
+            (doc_id, size, len(hits), len(ids), sha256(",".join(ids)), contaminated)
+            for doc_id, size, hits, ids, contaminated in found
+        ],
     )
 
 

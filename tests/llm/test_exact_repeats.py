@@ -45,7 +45,7 @@ def test_two_stage_order_and_common_prefixes(alphabet, depth):
 @pytest.mark.parametrize("window", [8, 33, 100])
 def test_segments_cover_each_window_once_and_agree_on_equal_ones(window):
     text = prose(6000, 0).encode()
-    texts = [b"", text, text[:window], text[1 : window], b"ab" * 3000, text[777:], b"b" + b"ab" * 99]
+    texts = [b"", text, text[:window], text[1:window], b"ab" * 3000, text[777:], b"b" + b"ab" * 99]
     covered, signatures = [], defaultdict(set)
     for number, start, stop, signature, _ in zip(*anchors.segments(texts, window)):
         for at in range(start, stop):

@@ -66,7 +66,8 @@ def assert_scores(result, expected):
     def key(row):
         return repr(row[:-2]), row[-1]
 
-    for got, wanted in zip(sorted(result.collect(), key=key), sorted(expected, key=key), strict=True):
+    rows = sorted(result.collect(), key=key)
+    for got, wanted in zip(rows, sorted(expected, key=key), strict=True):
         assert got[:-2] == wanted[:-2] and got[-2:] == pytest.approx(wanted[-2:], rel=1e-9)
 
 

@@ -47,7 +47,7 @@ def model(spark):
 
 
 def test_certain_spans_match_their_patterns(spark, model):
-    pieces = ["a@b.c", "@", "_", ".", "1.2", ".255", ".0256", "00", "+1", " ", "-", "(", "4111", "😀"]
+    pieces = [" ", *"a@b.c @ _ . 1.2 .255 .0256 00 +1 - ( 4111 😀".split()]
     rng = random.Random(0)
     weights = [[rng.random() ** 3 for _ in pieces] for _ in range(600)]
     texts = ["".join(rng.choices(pieces, each, k=50)) for each in weights]
