@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import re
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.errors import InvalidSettings, LoanBookError, PublicationBlocked
@@ -258,4 +260,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     except LoanBookError as error:
         print(f"loanbook: {error}", file=sys.stderr)
         return 1
+    except StreamingQueryException as error:
+        refusal = re.search(r"loanbook\.errors\.\w+: (.*)", str(error))
+        if not refusal:
+            raise
+        print(f"loanbook: {refusal[1]}", file=sys.stderr)
+        return 1
     return 0

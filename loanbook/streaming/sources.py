@@ -33,7 +33,7 @@ def watch_folder(
     """
     if not files.is_folder(spark, folder):
         raise InvalidSource(f"{folder} is not a folder that new files can land in")
-    if any(name[0] not in "._" for name in files.list_names(spark, folder)):
+    if not spark.read.schema(table_schema(table)).parquet(folder).isEmpty():
         read_parquet(spark, folder, table)
     return _refuse_missing_columns(_stream(spark, folder, table, files_per_batch), table)
 

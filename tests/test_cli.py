@@ -4,6 +4,7 @@ import hashlib
 import json
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from loanbook.cli import main
@@ -113,6 +114,9 @@ def test_stream_takes_in_only_new_files(spark, command, tmp_path):
         assert command("stream", "feed-controls", feed.parent, tmp_path / "job")[0] == 0
     assert FeedControls(spark, str(tmp_path / "job")).result().first().deliveries == 2
     assert command("screen-feed", feed, tmp_path / "screened")[0] == 0
+    pq.write_table(pq.read_table(feed / "part-0.parquet").drop_columns("dti"), feed / "z.parquet")
+    code, _, complaint = command("stream", "feed-controls", feed.parent, tmp_path / "job")
+    assert code == 1 and "z.parquet lacks dti" in complaint
 
 
 def test_fact(spark, command, source, tmp_path):
