@@ -24,15 +24,7 @@ from pyspark.sql import functions as F
 
 from loanbook.errors import InvalidSettings
 from loanbook.llm import anchors, arrays
-from loanbook.llm.frames import (
-    KEY,
-    KEY_SCHEMA,
-    distinct_documents,
-    keyed,
-    local_repeats,
-    shared_signatures,
-    store,
-)
+from loanbook.llm.frames import KEY, KEY_SCHEMA, distinct_documents, keyed, shared_marks, store
 from loanbook.llm.texts import sliced, text_udf
 from loanbook.llm.two_stage_sort import adjacent_common_prefixes, suffix_array
 from loanbook.operators.joins import broadcast_if_small
@@ -61,10 +53,10 @@ def remove_exact_repeats(
         raise InvalidSettings(f"window must be from {anchors.MIN_WINDOW} to {anchors.MAX_WINDOW}")
     rows = keyed(docs)
     texts = distinct_documents(rows.select(*KEY, "text"))
-    marks = texts.mapInArrow(partial(_marks, window), f"{_RANGES}, signature long, repeat short")
-    suspects = broadcast_if_small(store(_edges(shared_signatures(marks), "suspect"), "suspects"))
+    marks = shared_marks(texts, partial(_marks, window), "start int, stop int")
+    suspects = store(_edges(marks, "suspect"), "suspects")
 
-    segments = texts.join(suspects, KEY).mapInArrow(
+    segments = texts.join(broadcast_if_small(suspects), KEY).mapInArrow(
         partial(_suspect_segments, window), f"{KEY_SCHEMA}, start int, signature long, bytes binary"
     )
     distinct = _split_hot(store(_earliest(segments), "segments"), window, hot_segments)
@@ -92,13 +84,10 @@ def _edges(ranges: DataFrame, name: str) -> DataFrame:
     return lists.select(*KEY, F.sort_array(flips).alias(name))
 
 
-def _marks(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
-        found = anchors.segments(batch["text"].to_pylist(), window)
-        repeat = np.maximum(local_repeats(found.signature), found.periodic)
-        ends = {"start": found.start.astype(np.int32), "stop": found.stop.astype(np.int32)}
-        keys = {name: batch[name].take(found.text) for name in KEY}
-        yield pa.record_batch({**keys, **ends, "signature": found.signature, "repeat": repeat})
+def _marks(window: int, texts: pa.Array) -> dict[str, np.ndarray]:
+    text, start, stop, signature, periodic = anchors.segments(texts.to_pylist(), window)
+    ends = {"start": start.astype(np.int32), "stop": stop.astype(np.int32)}
+    return {"text": text, "signature": signature, **ends, "shared": periodic}
 
 
 def _suspect_segments(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

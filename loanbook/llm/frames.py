@@ -1,14 +1,15 @@
 """DataFrame steps that several corpus-wide operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrays import occurrences
-from loanbook.llm.texts import utf8
+from loanbook.llm.texts import sliced, utf8
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.session import default_settings
 from loanbook.storage.files import passing_folder
@@ -19,6 +20,7 @@ KEY = ["id", "variant"]
 KEY_SCHEMA = "id long, variant long"
 NULL_ID = 2**63 - 1
 
+_MARKS_COMBINED = 1 << 20
 # For the jobs that store a result, unless the session says otherwise.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -97,22 +99,39 @@ def by_shard(messages: DataFrame, shards: int) -> GroupedData:
     return numbered.repartitionById(tasks, "shard").groupBy("shard")
 
 
-def local_repeats(signatures: np.ndarray) -> np.ndarray:
-    """The ``repeat`` column that :func:`shared_signatures` needs, for one slice of rows.
+def shared_marks(
+    texts: DataFrame, mark: Callable[[pa.Array], Mapping[str, np.ndarray]], schema: str
+) -> DataFrame:
+    """Those marks in :func:`keyed` texts whose ``signature`` occurs twice, by a single shuffle.
 
-    It is 0 for a signature that is alone in the slice and 1 for the first of several. The others
-    are known to be shared already; they get a salt above 1, which sends them anywhere.
+    For a slice of texts, ``mark`` gives the number of each mark's ``text``, its ``signature``, the
+    columns of ``schema``, and whether it is ``shared`` with itself. A task sends only one mark per
+    signature to meet those of other tasks. The rest are known to be shared already, and are salted
+    to go anywhere, so a group stays small however hot its signature is.
     """
-    counts, first = occurrences(signatures)
-    return np.where(first, counts > 1, 2 + np.arange(len(first)) % 32_000).astype(np.int16)
 
+    def marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in sliced(batches):
+            found = dict(mark(batch["text"]))
+            keys = batch.select(KEY).take(found.pop("text"))
+            pending.append(pa.record_batch({**dict(zip(KEY, keys.columns)), **found}))
+            if sum(map(len, pending)) >= _MARKS_COMBINED:
+                yield _salted(pa.concat_batches(pending))
+                pending = []
+        if pending:
+            yield _salted(pa.concat_batches(pending))
+
+    salted = texts.mapInArrow(
+        marks, f"{KEY_SCHEMA}, signature long, {schema}, shared boolean, salt short"
+    )
+    together = F.count("*").over(Window.partitionBy("signature", "salt"))
+    flagged = salted.withColumn("shared", F.col("shared") | (together > 1))
+    return flagged.where("shared").drop("shared", "salt")
 
-def shared_signatures(marks: DataFrame) -> DataFrame:
-    """The rows whose ``signature`` also occurs in another row, found with a single shuffle.
 
-    Thanks to ``repeat``, a group holds one row per slice of input, however hot its signature is.
-    """
-    salted = marks.withColumn("salt", F.greatest("repeat", F.lit(1)))
-    together = F.count("*").over(Window.partitionBy("signature", "salt"))
-    flagged = salted.withColumn("shared", (together > 1) | (F.col("repeat") > 0))
-    return flagged.where("shared").drop("shared", "salt", "repeat")
+def _salted(marks: pa.RecordBatch) -> pa.RecordBatch:
+    counts, first = occurrences(marks["signature"].to_numpy())
+    shared = np.array(marks["shared"]) | (counts > 1)
+    salt = np.where(first, 0, 1 + np.arange(len(marks)) % 32_000).astype(np.int16)
+    return marks.drop_columns("shared").append_column("shared", shared).append_column("salt", salt)

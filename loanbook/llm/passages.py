@@ -33,8 +33,7 @@ from loanbook.llm.frames import (
     NULL_ID,
     distinct_documents,
     keyed,
-    local_repeats,
-    shared_signatures,
+    shared_marks,
     store,
     with_group_values,
 )
@@ -84,9 +83,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = STANDARD_PAS
     """
     rows = keyed(docs)
     texts = distinct_documents(rows.select(*KEY, "text"))
-    schema = f"{KEY_SCHEMA}, starts long, signature long, repeat short"
-    windows = texts.mapInArrow(partial(_windows, rules), schema)
-    windows = store(shared_signatures(windows), "windows")
+    windows = store(shared_marks(texts, partial(_windows, rules), "starts long"), "windows")
     paired = store(_with_sources(windows, rules), "paired")
     candidates = store(_candidates(paired, rules), "candidates")
     proven = store(_verified(candidates, texts, rules), "proven")
@@ -105,22 +102,19 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = STANDARD_PAS
     )
 
 
-def _windows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(rules: PassageRules, texts: pa.Array) -> dict[str, np.ndarray]:
     """A window is sent as the first and last start of its shortest passages, in one number."""
-    for batch in sliced(batches):
-        shingles, offsets = Words(batch["text"], lower=True).shingles(rules.shingle_words)
-        found = []
-        for seed in arrays.mix(np.arange(1, rules.hash_functions + 1)):
-            hashes = (shingles ^ seed) * (seed | 1)
-            text, left, centre, right = compact_windows(hashes, offsets, rules.width)
-            first = np.maximum(left, centre - rules.width + 1)
-            last = np.minimum(centre, right - rules.width)
-            starts = (first - offsets[text]) * rules.width + last - first
-            found.append([text, starts, hashes[centre].view(np.int64)])
-        text, starts, signature = np.concatenate(found, axis=1)
-        keys = {name: batch[name].take(text) for name in KEY}
-        marks = {"signature": signature, "repeat": local_repeats(signature)}
-        yield pa.record_batch({**keys, "starts": starts, **marks})
+    shingles, offsets = Words(texts, lower=True).shingles(rules.shingle_words)
+    found = []
+    for seed in arrays.mix(np.arange(1, rules.hash_functions + 1)):
+        hashes = (shingles ^ seed) * (seed | 1)
+        text, left, centre, right = compact_windows(hashes, offsets, rules.width)
+        first = np.maximum(left, centre - rules.width + 1)
+        last = np.minimum(centre, right - rules.width)
+        starts = (first - offsets[text]) * rules.width + last - first
+        found.append([text, hashes[centre].view(np.int64), starts])
+    windows = dict(zip(("text", "signature", "starts"), np.concatenate(found, axis=1)))
+    return {**windows, "shared": np.zeros(len(windows["text"]), bool)}
 
 
 def _with_sources(windows: DataFrame, rules: PassageRules) -> DataFrame:

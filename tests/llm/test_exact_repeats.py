@@ -55,7 +55,7 @@ def test_segments_cover_each_window_once_and_agree_on_equal_ones(window):
     assert all(len(each) == 1 for each in signatures.values())
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("window", "hot_segments"), [(100, 3), (12, 2048)])
 def test_odd_periodic_and_hot_repeats(spark, configure, window, hot_segments):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)

@@ -112,7 +112,7 @@ def test_the_smoothed_probabilities_add_up_to_one():
         assert total == pytest.approx(1)
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_over_many_blocks_and_shards(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows = [(n, edited(prose(80, n % 5), n % 9, n)) for n in range(60)] + odd_rows()

@@ -65,7 +65,7 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark):
     assert_rows(found, [(node, head) for node, head in expected if node != head])
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("as_if_large")
 def test_chains_and_crowds_around_the_threshold_in_small_tiles(spark):
     texts = [edited(prose(200, "crowd"), 2 + n % 16, n) for n in range(120)]
     texts.append(prose(150, "chain"))

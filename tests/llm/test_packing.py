@@ -78,7 +78,7 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     assert_rows(pieces, pieces_of(rows, 64, name))
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("as_if_large")
 def test_sequences_give_back_every_piece(spark):
     rows = [(n, prose(n % 40, n % 50)) for n in range(300)] + [(7, "same")] * 150 + [(None, None)]
     pieces = tokenize_pieces(documents(spark, rows), tokenizer_file(), 96, by_word=True)

@@ -34,7 +34,7 @@ def filler(words, name):
     return " ".join(f"{name}.{n}" for n in range(words))
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("as_if_large")
 def test_exact_repeats_go_to_the_word_and_everything_else_stays(spark):
     rows, expected = [], []
     for size in (20, 49, 50, 51, 300):
