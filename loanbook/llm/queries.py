@@ -96,7 +96,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near duplicates by pairs of words, and whether it is kept."""
-    return near_duplicates.near_duplicate_groups(read(spark, data_dir), WORD_PAIRS)
+    groups = near_duplicates.near_duplicate_groups(read(spark, data_dir), WORD_PAIRS)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), "kept"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
