@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import named
-from loanbook.storage.scratch import materialize
+from loanbook.llm.frames import store_small
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,15 +18,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = named(node=F.greatest(*links.columns), lower=F.least(*links.columns))
     edges = links.select(*ends).where("node != lower")
     while True:
-        parents = materialize(edges.groupBy("node").agg(F.min("lower").alias("parent")))
+        parents = store_small(edges.groupBy("node").agg(F.min("lower").alias("parent")), "parents")
         joined = edges.join(parents, "node").join(parents.toDF("lower", "above"), "lower", "left")
         to_parent = F.col("lower") == F.col("parent")
         one = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
         other = F.coalesce("above", "lower")
-        edges = materialize(
+        edges = store_small(
             joined.where(one != other)
             .groupBy(*named(node=F.greatest(one, other), lower=F.least(one, other)))
-            .agg(F.bool_or(~to_parent | F.col("above").isNotNull()).alias("moved"))
+            .agg(F.bool_or(~to_parent | F.col("above").isNotNull()).alias("moved")),
+            "edges",
         )
         if not edges.where("moved").count():
             return edges.select("node", F.col("lower").alias("component"))

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from loanbook.errors import InvalidSettings
 from loanbook.llm import anchors, arrays
-from loanbook.llm.frames import KEY, KEY_SCHEMA, distinct_documents, keyed, shared_marks, store
+from loanbook.llm.frames import (
+    KEY,
+    KEY_SCHEMA,
+    distinct_documents,
+    keyed,
+    shared_marks,
+    store,
+    store_small,
+)
 from loanbook.llm.texts import sliced, text_udf
 from loanbook.llm.two_stage_sort import adjacent_common_prefixes, suffix_array
 from loanbook.operators.joins import broadcast_if_small
@@ -54,7 +62,7 @@ def remove_exact_repeats(
     rows = keyed(docs)
     texts = distinct_documents(rows.select(*KEY, "text"))
     marks = shared_marks(texts, partial(_marks, window), "start int, stop int")
-    suspects = store(_edges(marks, "suspect"), "suspects")
+    suspects = store_small(_edges(marks, "suspect"), "suspects")
 
     segments = texts.join(broadcast_if_small(suspects), KEY).mapInArrow(
         partial(_suspect_segments, window), f"{KEY_SCHEMA}, start int, signature long, bytes binary"
@@ -67,7 +75,7 @@ def remove_exact_repeats(
     original = F.coalesce("original", F.array())
     rest = F.concat(F.array_except("suspect", original), F.array_except(original, "suspect"))
     repeats = suspects.join(originals, KEY, "left").select(*KEY, F.sort_array(rest).alias("edges"))
-    repeats = broadcast_if_small(store(repeats.where(F.size("edges") > 0), "repeats"))
+    repeats = broadcast_if_small(store_small(repeats.where(F.size("edges") > 0), "repeats"))
 
     cut = text_udf(partial(_cut, window), "spans array<struct<start long, end long>>, kept binary")
     return (
@@ -122,8 +130,8 @@ def _earliest(segments: DataFrame) -> DataFrame:
 
 def _split_hot(segments: DataFrame, window: int, hot_segments: int) -> DataFrame:
     """Break the segments of an anchor with very many contexts into windows, routed by content."""
-    counts = segments.groupBy("signature").count()
-    hot = broadcast_if_small(counts.where(F.col("count") > hot_segments).drop("count"))
+    hot = segments.groupBy("signature").count().where(F.col("count") > hot_segments)
+    hot = broadcast_if_small(store_small(hot.drop("count"), "hot"))
     skip = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - window))
     windows = (
         segments.join(hot, "signature")

@@ -44,7 +44,8 @@ def keyed(docs: DataFrame) -> DataFrame:
         utf8().alias("text"),
         F.struct("*").alias("row"),
     )
-    repeated = broadcast_if_small(rows.groupBy("id").count().where(F.col("count") > 1))
+    repeated = rows.groupBy("id").count().where(F.col("count") > 1)
+    repeated = broadcast_if_small(_one_part_per_core(repeated))
     variant = F.when(F.col("count").isNull(), 0).otherwise(F.xxhash64("text").bitwiseOR(1))
     return rows.join(repeated, "id", "left").withColumn("variant", variant).drop("count")
 
@@ -62,6 +63,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return _store_in(rows, scratch_folder(rows.sparkSession, label))
 
 
+def store_small(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`store` for a result far smaller than the corpus: a file per core, not per task."""
+    return store(_one_part_per_core(rows), label)
+
+
+def _one_part_per_core(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`store`, for a result that nothing reads after the block; its space is freed."""
@@ -82,7 +92,7 @@ def with_group_values(rows: DataFrame, per_group: DataFrame, key: str) -> DataFr
 
     It would not if the aggregate ended in the stage of the join, so that is stored first.
     """
-    return rows.join(store(per_group, key), key)
+    return rows.join(store_small(per_group, key), key)
 
 
 def with_every_shard(messages: DataFrame, shards: int) -> DataFrame:

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import named
 from loanbook.llm import arrays, one_permutation
 from loanbook.llm.components import connected_components
-from loanbook.llm.frames import KEY, distinct_documents, keyed, store, with_group_values
+from loanbook.llm.frames import (
+    KEY,
+    distinct_documents,
+    keyed,
+    store,
+    store_small,
+    with_group_values,
+)
 from loanbook.llm.texts import text_udf
 from loanbook.operators.joins import broadcast_if_small
 
@@ -71,6 +78,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = STANDARD_MINHASH)
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns."""
     rows = keyed(docs)
     losers = _groups(rows, settings).where(~F.col("kept")).select(*KEY)
+    losers = store_small(losers, "duplicates")
     kept = rows.select(*KEY, "row").join(broadcast_if_small(losers), KEY, "left_anti")
     return distinct_documents(kept).select("row.*")
 
@@ -89,11 +97,11 @@ def _groups(rows: DataFrame, settings: MinHash) -> DataFrame:
     stars = _star_edges(sets)
     nodes = stars.select("node").distinct()
     nodes = nodes.join(sets, F.col("node") % (1 << _SERIAL_BITS) == F.col("serial"))
-    nodes = store(nodes.select("node", "size", "first"), "nodes")
+    nodes = store_small(nodes.select("node", "size", "first"), "nodes")
     shingles = _shingles_of(nodes, rows, settings)
     edges = stars.where("node != centre")
-    links = store(_confirmed(edges, shingles, settings), "links")
-    more = store(_links_between_members(edges, nodes, links, shingles, settings), "links")
+    links = store_small(_confirmed(edges, shingles, settings), "links")
+    more = store_small(_links_between_members(edges, nodes, links, shingles, settings), "links")
 
     linked = nodes.join(connected_components(links.union(more)), "node", "left")
     linked = linked.withColumn("component", F.coalesce("component", "node"))
@@ -132,9 +140,10 @@ def _star_edges(sets: DataFrame) -> DataFrame:
     mates = F.sum("count").over(Window.partitionBy("serial"))
     node = F.shiftleft(127 - F.floor(3 * F.log2(mates)), _SERIAL_BITS) + F.col("serial")
     ranked = with_group_values(members, shared, "bucket").select("bucket", node.alias("node"))
-    ranked = store(ranked, "members")
+    ranked = store_small(ranked, "members")
     centres = ranked.groupBy("bucket").agg(F.min("node").alias("centre"))
-    return store(with_group_values(ranked, centres, "bucket").drop("bucket").distinct(), "stars")
+    stars = with_group_values(ranked, centres, "bucket").drop("bucket").distinct()
+    return store_small(stars, "stars")
 
 
 def _shingles_of(nodes: DataFrame, rows: DataFrame, settings: MinHash) -> DataFrame:
@@ -166,13 +175,14 @@ def _links_between_members(
     member labelled otherwise than its centre is ``loose``, and needs comparing with the others.
     """
     label = F.min(F.coalesce("centre", "node")).alias("label")
-    labels = store(nodes.join(links, "node", "left").groupBy("node", "size").agg(label), "labels")
+    labels = nodes.join(links, "node", "left").groupBy("node", "size").agg(label)
+    labels = store_small(labels, "labels")
     members = (
         edges.join(labels, "node")
         .join(labels.drop("size").toDF("centre", "centre_label"), "centre")
         .withColumn("loose", F.col("label") != F.col("centre_label"))
     )
-    members, loose = store(members, "members"), F.col("loose")
+    members, loose = store_small(members, "members"), F.col("loose")
 
     def blocks(chosen: Column) -> Column:
         weight = F.when(chosen, F.greatest("size", F.lit(_LEAST_WEIGHT))).otherwise(0)

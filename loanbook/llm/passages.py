@@ -35,6 +35,7 @@ from loanbook.llm.frames import (
     keyed,
     shared_marks,
     store,
+    store_small,
     with_group_values,
 )
 from loanbook.llm.texts import Words, sliced, text_udf
@@ -85,14 +86,14 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = STANDARD_PAS
     texts = distinct_documents(rows.select(*KEY, "text"))
     windows = store(shared_marks(texts, partial(_windows, rules), "starts long"), "windows")
     paired = store(_with_sources(windows, rules), "paired")
-    candidates = store(_candidates(paired, rules), "candidates")
-    proven = store(_verified(candidates, texts, rules), "proven")
+    candidates = store_small(_candidates(paired, rules), "candidates")
+    proven = store_small(_verified(candidates, texts, rules), "proven")
     repeats = proven.union(_exact_copies(_contested(paired, proven, rules), texts, rules))
     repeats = repeats.groupBy(*KEY).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"),
         F.sort_array(F.collect_set(F.nullif("source_id", F.lit(NULL_ID)))).alias("source_ids"),
     )
-    repeats = broadcast_if_small(store(repeats, "repeats"))
+    repeats = broadcast_if_small(store_small(repeats, "repeats"))
     cut = text_udf(_cut, f"n_words long, spans {_SPANS}, text binary")
     return (
         rows.join(repeats, KEY, "left")
@@ -214,7 +215,7 @@ def _exact_copies(stretches: DataFrame, texts: DataFrame, rules: PassageRules) -
 def _shingles_of(stretches: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """The stretches with their ``shingles``, from one pass over the documents that have any."""
     wanted = stretches.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
-    involved = texts.join(broadcast_if_small(store(wanted, "wanted")), KEY)
+    involved = texts.join(broadcast_if_small(store_small(wanted, "wanted")), KEY)
     schema = f"{KEY_SCHEMA}, start long, end long, shingles binary"
     return store(involved.mapInArrow(partial(_stretch_shingles, rules), schema), "stretches")
 
