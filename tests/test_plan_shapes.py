@@ -32,8 +32,6 @@ ONE_SCAN = {
     "segment_drilldown": 2,
     "open_book_segments": 2,
     "grade_risk_benchmark": 2,
-    "expected_loss_summary": 2,
-    "expected_loss_scenarios": 2,
     "column_parse_profile": 2,
     "observation_month_audit": 2,
     "vintage_loss_curves": 2,
