@@ -7,41 +7,47 @@
 3. Per document and source, the windows' intervals are joined. Where those of enough hash
    functions overlap, some passage has that many min-hashes in the source, and is a candidate.
 4. Only the shingles around candidates are shuffled, and their true Jaccard similarity decides.
-5. A passage whose min-hashes first occurred in scraps elsewhere has not met its true source. Those
-   few that are left unproven are grouped by their whole content, which finds their exact copies.
+5. A passage whose min-hashes first occurred in scraps elsewhere has not met its true source. So the
+   windows left unproven are paired once more, by two min-hashes at a time, and verified likewise.
+6. Unproven passages are also grouped by their whole content, which finds their exact copies.
 
-Nothing is removed without proof. An edited copy can be missed, if too few of its min-hashes lead to
-its source.
+Nothing is removed without proof. An edited copy can be missed if it agrees with its source in too
+few min-hashes, if longer scraps have all those together, or if the source is itself a removed copy.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import named
 from loanbook.llm import arrays
-from loanbook.llm.compact_windows import compact_windows
 from loanbook.llm.frames import (
     KEY,
     KEY_SCHEMA,
     NULL_ID,
     distinct_documents,
     keyed,
-    shared_marks,
     store,
     store_small,
     with_group_values,
 )
+from loanbook.llm.passage_candidates import (
+    PassageRules,
+    agreeing_stretches,
+    contested_stretches,
+    joint_windows,
+    shared_windows,
+    unproven_windows,
+    with_sources,
+)
 from loanbook.llm.texts import Words, sliced, text_udf
 from loanbook.operators.joins import broadcast_if_small
 
-_SOURCE = [f"source_{name}" for name in KEY]
 # Between two passages, 32 bits are enough to tell shingles apart.
 _SHINGLE = np.dtype(np.uint32)
 _SPANS = "array<struct<start: int, end: int>>"
@@ -49,24 +55,6 @@ _SPAN_LISTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 # Passages compared at once, which bounds the memory for a very long repeat.
 _PASSAGES_AT_ONCE = 1 << 14
 
-
-@dataclass(frozen=True)
-class PassageRules:
-    """Passages of ``min_words`` repeat if their shingles' similarity reaches ``min_percent``."""
-
-    min_words: int = 50
-    shingle_words: int = 5
-    min_percent: int = 80
-    # A passage at a similarity of 0.8 agrees in fewer than 2 of 6 min-hashes once in 625 times.
-    hash_functions: int = 6
-    min_agreeing: int = 2
-
-    @property
-    def width(self) -> int:
-        """The shingles in a passage of the least length."""
-        return self.min_words - self.shingle_words + 1
-
-
 STANDARD_PASSAGES = PassageRules()
 
 
@@ -84,11 +72,12 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = STANDARD_PAS
     """
     rows = keyed(docs)
     texts = distinct_documents(rows.select(*KEY, "text"))
-    windows = store(shared_marks(texts, partial(_windows, rules), "starts long"), "windows")
-    paired = store(_with_sources(windows, rules), "paired")
-    candidates = store_small(_candidates(paired, rules), "candidates")
-    proven = store_small(_verified(candidates, texts, rules), "proven")
-    repeats = proven.union(_exact_copies(_contested(paired, proven, rules), texts, rules))
+    paired = store(with_sources(shared_windows(texts, rules)), "paired")
+    candidates = agreeing_stretches(paired, rules.width, rules.min_agreeing)
+    candidates = store_small(candidates, "candidates")
+    shingles = _shingles_of(_both_sides(candidates), texts, rules)
+    proven = store_small(_verified(candidates, shingles, rules), "proven")
+    repeats = proven.union(_behind_scraps(paired, proven, texts, rules))
     repeats = repeats.groupBy(*KEY).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"),
         F.sort_array(F.collect_set(F.nullif("source_id", F.lit(NULL_ID)))).alias("source_ids"),
@@ -103,69 +92,25 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = STANDARD_PAS
     )
 
 
-def _windows(rules: PassageRules, texts: pa.Array) -> dict[str, np.ndarray]:
-    """A window is sent as the first and last start of its shortest passages, in one number."""
-    shingles, offsets = Words(texts, lower=True).shingles(rules.shingle_words)
-    found = []
-    for seed in arrays.mix(np.arange(1, rules.hash_functions + 1)):
-        hashes = (shingles ^ seed) * (seed | 1)
-        text, left, centre, right = compact_windows(hashes, offsets, rules.width)
-        first = np.maximum(left, centre - rules.width + 1)
-        last = np.minimum(centre, right - rules.width)
-        starts = (first - offsets[text]) * rules.width + last - first
-        found.append([text, hashes[centre].view(np.int64), starts])
-    windows = dict(zip(("text", "signature", "starts"), np.concatenate(found, axis=1)))
-    return {**windows, "shared": np.zeros(len(windows["text"]), bool)}
-
-
-def _with_sources(windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each window beside the earliest one of its min-hash, if that is in another document."""
-    first = F.call_function("div", F.col("starts"), F.lit(rules.width))
-    interval = F.struct(*KEY, *named(first=first, last=first + F.col("starts") % rules.width))
-    earliest = windows.groupBy("signature").agg(F.min(interval).alias("source"))
-    return (
-        with_group_values(windows.select("signature", interval.alias("own")), earliest, "signature")
-        .select("own.*", "source.*")
-        .toDF(*KEY, "first", "last", *_SOURCE, "source_first", "source_last")
-        .where("id != source_id OR variant != source_variant")
-    )
+def _behind_scraps(
+    paired: DataFrame, proven: DataFrame, texts: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Like :func:`_verified`, for the passages that single min-hashes led astray."""
+    unproven = store_small(unproven_windows(paired, proven, rules), "unproven")
+    joint = store_small(joint_windows(unproven, rules.width), "joint")
+    candidates = store_small(agreeing_stretches(with_sources(joint), rules.width, 1), "candidates")
+    contested = store_small(contested_stretches(unproven, proven, rules), "contested")
+    shingles = _shingles_of(_both_sides(candidates).union(contested), texts, rules)
+    copies = _exact_copies(shingles.join(contested, contested.columns, "left_semi"), rules)
+    return _verified(candidates, shingles, rules).union(copies)
 
 
-def _candidates(paired: DataFrame, rules: PassageRules) -> DataFrame:
-    """Pairs of a ``target`` and a ``source`` stretch: a document's key, ``start`` and ``end``."""
-    pair = [*KEY, *_SOURCE]
-    in_order = Window.partitionBy(*pair).orderBy("first", "last")
-    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chained = paired.withColumn("apart", F.col("first") > reach + rules.width)
-    chains = chained.withColumn("chain", F.count_if("apart").over(in_order)).groupBy(*pair, "chain")
-    chains = chains.agg(
-        *named(
-            firsts=F.sort_array(F.collect_list("first")),
-            lasts=F.sort_array(F.collect_list("last")),
-            source_first=F.min("source_first"),
-            source_last=F.max("source_last"),
-        )
-    )
-
-    # The intervals of one hash function are disjoint. So k functions agree somewhere exactly if,
-    # for some i, the (i + k - 1)th interval opens before the ith closes.
-    def agree(last: Column, at: Column) -> Column:
-        return F.get("firsts", at + rules.min_agreeing - 1) <= last
+def _both_sides(candidates: DataFrame) -> DataFrame:
+    return candidates.select(F.inline(F.array("target", "source")))
 
-    def stretch(key: list[str], first: Column, last: Column) -> Column:
-        margins = named(start=F.greatest(first - rules.width, F.lit(0)), end=last + 2 * rules.width)
-        return F.struct(*named(dict(zip(KEY, key))), *margins)
 
-    return chains.where(F.exists(F.transform("lasts", agree), lambda agreed: agreed)).select(
-        stretch(KEY, F.array_min("firsts"), F.array_max("lasts")).alias("target"),
-        stretch(_SOURCE, F.col("source_first"), F.col("source_last")).alias("source"),
-    )
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+def _verified(candidates: DataFrame, shingles: DataFrame, rules: PassageRules) -> DataFrame:
     """Proven repeats, which may overlap: a document's key, ``start``, ``end`` and ``source_id``."""
-    stretches = candidates.select(F.inline(F.array("target", "source"))).distinct()
-    shingles = _shingles_of(stretches, texts, rules)
     shingles = shingles.select(F.struct(*KEY, "start", "end"), "shingles")
     compared = candidates.join(shingles.toDF("target", "own"), "target")
     compared = compared.join(shingles.toDF("source", "earlier"), "source")
@@ -175,35 +120,13 @@ def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> D
     return proven.select("target.id", "target.variant", *named(span, source_id="source.id"))
 
 
-def _contested(paired: DataFrame, proven: DataFrame, rules: PassageRules) -> DataFrame:
-    """Stretches of the unproven passages with too few min-hashes of their own to attract a copy."""
-
-    def steps(start: Column, stop: Column, votes: int) -> Column:
-        ends = [named(start=start, change=F.lit(votes)), named(start=stop, change=F.lit(-votes))]
-        return F.inline(F.array(*[F.struct(*end) for end in ends]))
-
-    taken = steps(F.col("first"), F.col("last") + 1, 1)
-    settled = steps(F.col("start"), F.col("end") - rules.min_words + 1, -rules.hash_functions)
-    in_order = Window.partitionBy(*KEY).orderBy("start")
-    sweep = named(stop=F.lead("start").over(in_order), taken=F.sum("change").over(in_order))
-    return (
-        paired.select(*KEY, taken)
-        .union(proven.select(*KEY, settled))
-        .select(*KEY, "start", *sweep)
-        .where(f"stop > start AND taken > {rules.hash_functions - rules.min_agreeing}")
-        .select(*KEY, "start", (F.col("stop") + rules.width - 1).alias("end"))
-    )
-
-
-def _exact_copies(stretches: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+def _exact_copies(shingles: DataFrame, rules: PassageRules) -> DataFrame:
     """Like :func:`_verified`, for the passages in some stretches that an earlier one has too."""
     skip, size = F.col("skip"), _SHINGLE.itemsize
     last = F.floor(F.octet_length("shingles") / size) - rules.width
     content = F.substring("shingles", skip.cast("int") * size + 1, rules.width * size)
-    passages = (
-        _shingles_of(stretches, texts, rules)
-        .withColumn("skip", F.explode(F.sequence(F.lit(0), last)))
-        .select(*KEY, *named(start=F.col("start") + skip, content=F.unhex(F.md5(content))))
+    passages = shingles.withColumn("skip", F.explode(F.sequence(F.lit(0), last))).select(
+        *KEY, *named(start=F.col("start") + skip, content=F.unhex(F.md5(content)))
     )
     holders = named(source=F.min(F.struct(*KEY)), latest=F.max(F.struct(*KEY)))
     copied = passages.groupBy("content").agg(*holders).where("source != latest").drop("latest")
@@ -213,8 +136,8 @@ def _exact_copies(stretches: DataFrame, texts: DataFrame, rules: PassageRules) -
 
 
 def _shingles_of(stretches: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The stretches with their ``shingles``, from one pass over the documents that have any."""
-    wanted = stretches.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
+    """The distinct stretches with their ``shingles``, from one pass over their documents."""
+    wanted = stretches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("wanted"))
     involved = texts.join(broadcast_if_small(store_small(wanted, "wanted")), KEY)
     schema = f"{KEY_SCHEMA}, start long, end long, shingles binary"
     return store(involved.mapInArrow(partial(_stretch_shingles, rules), schema), "stretches")

@@ -66,6 +66,28 @@ def test_earlier_scraps_of_a_passage_do_not_hide_its_copies(spark):
     assert_rows(remove_repeated_passages(documents(spark, rows))["doc_id", "spans"], expected)
 
 
+def made_of_known_phrases(passages):
+    """Per passage: all its shingles in short scraps, then itself, then an edited copy of it."""
+    for n in range(passages):
+        words = filler(149, f"p{n}").split()
+        scraps = [words[at : at + 6] for at in range(0, len(words), 2)]
+        copy = [f"edit{n}.{at}" if at % 50 == 49 else word for at, word in enumerate(words)]
+        for doc_id, part in [*enumerate([*scraps, words], 100 * n), (100 * n + 99, copy)]:
+            yield doc_id, " ".join([filler(30, doc_id), *part, filler(30, -doc_id - 1)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_edited_copy_goes_although_all_its_phrases_are_older_than_its_source(spark):
+    result = remove_repeated_passages(documents(spark, list(made_of_known_phrases(40))))
+    cut = result.where("size(spans) > 0").collect()
+    assert {row.doc_id: row.source_ids for row in cut} == {
+        100 * n + 99: [100 * n + 75] for n in range(40)
+    }
+    spans = [span for row in cut for span in row.spans]
+    assert all(30 <= start and end <= 179 for start, end in spans)
+    assert sum(end - start for start, end in spans) > 0.99 * 40 * 149
+
+
 def test_lightly_edited_passages_go_and_heavily_edited_ones_stay(spark):
     rows = [(n, f"{filler(30, n)} {prose(240, n)}") for n in range(40)]
     rows += [(100 + n, f"{edited(prose(240, n), 3, n)} {filler(70, 100 + n)}") for n in range(40)]
