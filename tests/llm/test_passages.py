@@ -67,13 +67,14 @@ def test_earlier_scraps_of_a_passage_do_not_hide_its_copies(spark):
 
 
 def made_of_known_phrases(passages):
-    """Per passage: all its shingles in short scraps, then itself, then an edited copy of it."""
+    """Per passage: texts that each chant six of its words, then itself, then an edited copy."""
     for n in range(passages):
         words = filler(149, f"p{n}").split()
-        scraps = [words[at : at + 6] for at in range(0, len(words), 2)]
+        scraps = [" ".join(words[at : at + 6] * 10) for at in range(0, len(words), 2)]
+        yield from enumerate(scraps, 100 * n)
         copy = [f"edit{n}.{at}" if at % 50 == 49 else word for at, word in enumerate(words)]
-        for doc_id, part in [*enumerate([*scraps, words], 100 * n), (100 * n + 99, copy)]:
-            yield doc_id, " ".join([filler(30, doc_id), *part, filler(30, -doc_id - 1)])
+        for doc_id, part in [(100 * n + 75, words), (100 * n + 99, copy)]:
+            yield doc_id, " ".join([filler(30, doc_id), *part, filler(30, -doc_id)])
 
 
 @pytest.mark.usefixtures("as_if_large")
