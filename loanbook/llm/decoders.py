@@ -5,6 +5,7 @@ Decoded bytes are held as Latin-1 text, so that every decoder applies to every l
 
 import base64
 import bz2
+import html
 import lzma
 import re
 import zlib
@@ -25,13 +26,21 @@ _UNICODE = "|".join(
     [
         r"&#([0-9]{1,6});",
         r"&#[xX]([0-9A-Fa-f]{1,5});",
+        r"&(?:amp|apos|colon|equals|lowbar|percnt|period|plus|quot|sol);",
         r"[\\%]u([0-9A-Fa-f]{4})",
+        r"\\u\{([0-9A-Fa-f]{1,5})\}",
         r"\\U000([0-9A-Fa-f]{5})",
         r"\\x([0-9A-Fa-f]{2})",
         r"""\\["'/]""",
         f"[{_INVISIBLE}{_FULL_WIDTH}]",
     ]
 )
+# The same invisible and full-width characters as UTF-8, which is how decoded bytes hold them.
+_UTF8 = "|".join(
+    [*(each.encode().decode("latin-1") for each in _INVISIBLE), r"\xef[\xbc\xbd][\x80-\xbf]"]
+)
+# ASCII in UTF-16 of either byte order has a zero between its characters.
+_UTF16 = r"(?:[\t-~]\x00){15,}[\t-~]"
 _DIGIT64 = "[A-Za-z0-9+/_-]"
 # 22 digits hold 16 bytes, which is the shortest secret.
 _BASE64 = _DIGIT64 + "{22,}"
@@ -53,7 +62,10 @@ _COMPRESSED = {
 _CORRUPT = (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError)
 
 # A text that matches none of these has no layer inside it.
-DECODABLE = (_BASE64, "|".join([_PERCENT, _UNICODE, *(magic for magic, _ in _COMPRESSED.values())]))
+DECODABLE = (
+    _BASE64,
+    "|".join([_PERCENT, _UNICODE, _UTF8, _UTF16, *(magic for magic, _ in _COMPRESSED.values())]),
+)
 
 
 @dataclass(frozen=True)
@@ -85,7 +97,9 @@ def unwrap(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
     """The layers one step down. Decompression stops just beyond the current ``allowance``."""
     yield from _unescape(layer, "url", _PERCENT, lambda match: chr(int(match[1], 16)))
     yield from _unescape(layer, "unicode", _UNICODE, _plain_character)
+    yield from _unescape(layer, "utf8", _UTF8, lambda match: match[0].encode("latin-1").decode())
     yield from _unescape(layer, "folded", _FOLD, lambda match: "")
+    yield from _decode_utf16(layer)
     yield from _decode_base64(layer)
     yield from _decompress(layer, allowance)
 
@@ -93,6 +107,8 @@ def unwrap(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
 def _plain_character(match: re.Match) -> str:
     if match.lastindex:
         return chr(int(match[match.lastindex], 10 if match.lastindex == 1 else 16))
+    if match[0].startswith("&"):
+        return html.unescape(match[0])
     if match[0].startswith("\\"):
         return match[0][1]
     return "" if match[0] in _INVISIBLE else chr(ord(match[0]) - _FULL_WIDTH_SHIFT)
@@ -120,6 +136,16 @@ def _unescape(
         yield Layer(text, encoding, layer, in_outer)
 
 
+def _decode_utf16(layer: Layer) -> Iterator[Layer]:
+    if "\0" in layer.text:
+        for match in re.finditer(_UTF16, layer.text):
+            yield Layer(match[0][::2], "utf16", layer, partial(_utf16_span, match.start()))
+
+
+def _utf16_span(first: int, start: int, end: int) -> Span:
+    return first + 2 * start, first + 2 * end - 1
+
+
 def _decode_base64(layer: Layer) -> Iterator[Layer]:
     """Other characters may be glued to the front of a run, so all four alignments are tried."""
     for match in re.finditer(_BASE64, layer.text):

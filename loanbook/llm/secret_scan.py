@@ -7,7 +7,7 @@ the layers to the characters of the original text. Nothing is shuffled.
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanbook.llm.decoders import DECODABLE, Layer, unwrap
+from loanbook.llm.span_columns import replace_spans
 from loanbook.llm.texts import text_udf, utf8
 
 # Per kind: its pattern, and the least length of the value in the pattern's group.
@@ -59,8 +61,24 @@ def find_secrets(docs: DataFrame, work_limit: int = WORK_LIMIT) -> DataFrame:
     texts of any length are scanned whole. A text may decode to ``work_limit`` characters plus 64
     times its own length; what is still wrapped then, such as a zip bomb, is reported as opaque.
     """
-    findings = text_udf(partial(_scan_slice, work_limit), _FINDINGS)(utf8())
-    return docs.select("doc_id", findings.alias("findings"))
+    return docs.select("doc_id", _findings(work_limit).alias("findings"))
+
+
+def redact_secrets(
+    docs: DataFrame, kinds: Sequence[str] = KINDS, work_limit: int = WORK_LIMIT
+) -> DataFrame:
+    """All rows and columns, with the findings of some ``kinds`` in ``text`` as ``[SECRET]``.
+
+    An encoded secret loses the characters that encode it, and overlapping findings go together. A
+    text without findings stays as it is, also a null one.
+    """
+    chosen = F.filter(_findings(work_limit), lambda finding: finding["kind"].isin(*kinds))
+    text = F.col("text").cast("string")
+    return docs.withColumn("text", replace_spans(text, chosen, lambda _: F.lit("[SECRET]")))
+
+
+def _findings(work_limit: int) -> Column:
+    return text_udf(partial(_scan_slice, work_limit), _FINDINGS)(utf8())
 
 
 def scan(text: str, work_limit: int = WORK_LIMIT) -> list[Finding]:

@@ -15,7 +15,7 @@ import zstandard
 
 from loanbook.llm import queries, secret_scan
 from loanbook.llm.decoders import Layer
-from loanbook.llm.secret_scan import find_secrets, scan
+from loanbook.llm.secret_scan import find_secrets, redact_secrets, scan
 from tests.llm.corpus import assert_rows, documents, listing, odd_rows, sample_rows, sha256
 
 ACCESS_KEY = "AKIA" + "MADEUPFORTEST234"
@@ -32,9 +32,10 @@ def in_base64(compress):
 
 
 WRAPPERS = {
-    "url": lambda text: "".join(f"%{ord(letter):02X}" for letter in text),
+    "url": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     "unicode": lambda text: "".join(f"\\u{ord(letter):04X}" for letter in text),
     "base64": in_base64(bytes),
+    "full_width": lambda text: text.translate({code: code + 0xFEE0 for code in range(33, 127)}),
     "gzip": in_base64(gzip.compress),
     "zlib": in_base64(zlib.compress),
     "bzip2": in_base64(bz2.compress),
@@ -91,6 +92,9 @@ def test_any_three_layers_are_unwrapped_and_mapped_back(spark):
         (quote(quote("password=made/up/for/test")), ("url", "url")),
         (f"&#65;K​ＩA{ACCESS_KEY[4:]}\\x35", ("unicode",)),
         (base64.b64encode(f"{ACCESS_KEY}5".encode()).decode(), ("base64",)),
+        ("token&quot;&colon; &quot;made&lowbar;up/for/tes\\u{74}", ("unicode",)),
+        (quote(f"Ａ\u200bKIA{ACCESS_KEY[4:]}"), ("url", "utf8", "unicode")),
+        ("\0".join(ACCESS_KEY), ("utf16",)),
     ],
 )
 def test_a_span_covers_exactly_the_encoded_secret(hidden, encodings):
@@ -102,6 +106,22 @@ def test_a_secret_across_folded_lines_is_found():
     assert (finding.kind, finding.encodings) == ("access", ("folded", "base64"))
 
 
+@pytest.mark.parametrize("codec", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_a_secret_in_wide_characters_is_found_under_base64(codec):
+    (finding,) = scan(base64.b64encode(ACCESS_KEY.encode(codec)).decode())
+    assert (finding.kind, finding.encodings) == ("access", ("base64", "utf16"))
+
+
+def test_redaction_leaves_nothing_to_find_and_changes_nothing_else(spark):
+    hidden = [ACCESS_KEY, f"token={ACCESS_KEY}", "\0".join(ACCESS_KEY)]
+    hidden += [wrap(f"{ACCESS_KEY}5").rstrip("=") for wrap in WRAPPERS.values()]
+    rows = [(n, f"😀 {text} and {text}") for n, text in enumerate(hidden)]
+    expected = [(n, "😀 [SECRET] and [SECRET]") for n, _ in rows]
+    docs = documents(spark, rows + odd_rows())
+    assert_rows(redact_secrets(docs), documents(spark, expected + odd_rows()).collect())
+    assert_rows(redact_secrets(docs, kinds=["hex"]), docs.collect())
+
+
 def test_depth_is_not_limited():
     text = f"%{'25' * 300}41{ACCESS_KEY[1:]}"
     assert ("access", 0, len(text), ("url",) * 301) in scan(text)
@@ -122,3 +142,4 @@ def test_a_bomb_is_reported_and_hides_nothing_beside_it():
 
 def test_empty_table(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
+    assert redact_secrets(documents(spark, [])).isEmpty()
