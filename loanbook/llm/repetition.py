@@ -38,6 +38,8 @@ class QualityRules:
     max_dup_ngram_share: Mapping[int, float] = field(
         default_factory=lambda: {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
     )
+    # Off unless set, since code and tables are rich in symbols too. For prose, 0.1 is usual.
+    max_symbols_per_word: float | None = None
 
     def share_limits(self) -> dict[str, float]:
         """Each limit by the name of the column that it applies to."""
@@ -56,7 +58,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = STANDARD_RULES) -> Dat
 
     Returns ``doc_id``; the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words``; ``base_failed`` (too few words, or too many repeated); ``kept``;
-    ``exceeded`` (names of the shares above their limits); and the shares themselves.
+    ``exceeded`` (names of the measures above their limits); and the shares themselves.
 
     A null or empty text has zero counts and shares, and is too short. Rows with a null or repeated
     id are judged like any other. Texts of any length are measured whole.
@@ -85,6 +87,9 @@ def _base_failed(signals: Column, rules: QualityRules) -> Column:
 
 def _exceeded(signals: Column, rules: QualityRules) -> Column:
     names = [F.when(signals[name] > limit, name) for name, limit in rules.share_limits().items()]
+    if rules.max_symbols_per_word is not None:
+        allowed = rules.max_symbols_per_word * signals["n_words"]
+        names.append(F.when(signals["n_symbols"] > allowed, "n_symbols"))
     return F.array_compact(F.array(*names))
 
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 
 from loanbook.llm import queries
-from loanbook.llm.repetition import STANDARD_RULES, assess_quality, drop_low_quality
+from loanbook.llm.repetition import STANDARD_RULES, QualityRules, assess_quality, drop_low_quality
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose, sample_rows, words_of
 
 
@@ -64,5 +64,13 @@ def test_limits_hold_exactly_and_kept_rows_are_unchanged(spark):
     assert_rows(drop_low_quality(docs), docs.where("doc_id IN (1, 3)").collect())
 
 
+def test_symbols_count_against_a_text_only_where_a_limit_is_set(spark):
+    docs = documents(spark, [(1, f"{prose(20, 0)}#&"), (2, f"{prose(20, 0)}#&|"), (3, None)])
+    strict = assess_quality(docs, QualityRules(max_symbols_per_word=0.1))
+    verdicts = [(1, True, []), (2, False, ["n_symbols"]), (3, False, [])]
+    assert_rows(strict.select("doc_id", "kept", "exceeded"), verdicts)
+    assert_rows(drop_low_quality(docs).select("doc_id"), [(1,), (2,)])
+
+
 def test_empty_table(spark):
     assert assess_quality(documents(spark, [])).isEmpty()
