@@ -14,7 +14,8 @@ from loanbook.policy import STANDARD_POLICY, Policy
 _SHORTFALL, _LOSS = "gross_principal_shortfall", "net_credit_loss"
 
 
-def _history(among: Column) -> list[Column]:
+def history_totals(among: Column) -> list[Column]:
+    """Aggregates for all that a benchmark needs to know about some loans."""
     return named(
         {
             "reference_loans": F.count_if(among),
@@ -45,7 +46,7 @@ def smooth_grades(
 
 def portfolio_priors(loans: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """One row with the PD and LGD that all grades are pulled toward, and the totals behind them."""
-    history = benchmark_loans(loans).agg(*_history(F.lit(True)))
+    history = benchmark_loans(loans).agg(*history_totals(F.lit(True)))
     priors = pooled_priors(F.col, F.lit(policy.fallback_lgd))
     return history.withColumn("priors", priors).select(*history.columns, "priors.*")
 
@@ -56,8 +57,18 @@ def grade_risk_benchmark(loans: DataFrame, policy: Policy = STANDARD_POLICY) ->
         loans.where(is_graded())
         .withColumn("is_history", is_matured())
         .groupBy("grade")
-        .agg(*_history(F.col("is_history")))
+        .agg(*history_totals(F.col("is_history")))
     )
+    return _smooth_by_policy(grades, policy)
+
+
+def benchmark_from_pools(pools: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """:func:`grade_risk_benchmark` from groups of graded loans with their matured history."""
+    totals = {name: F.sum(name) for name in ("reference_loans", "defaults", _SHORTFALL, _LOSS)}
+    return _smooth_by_policy(pools.groupBy("grade").agg(*named(totals)), policy)
+
+
+def _smooth_by_policy(grades: DataFrame, policy: Policy) -> DataFrame:
     return smooth_grades(
         grades,
         priors=pooled_priors(total_over, F.lit(policy.fallback_lgd)),

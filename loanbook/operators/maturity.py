@@ -19,7 +19,7 @@ from loanbook.functions.rates import (
     safe_rate,
 )
 from loanbook.operators.joins import side_by_side, stack
-from loanbook.operators.populations import default_measures, resolved_loans
+from loanbook.operators.populations import default_measures, is_matured, is_resolved, resolved_loans
 
 MIN_VINTAGE_LOANS = 100
 _RATES = ("resolved_default_rate", "matured_default_rate")
@@ -50,13 +50,27 @@ def executive_summary(loans: DataFrame) -> DataFrame:
     )
 
 
-def population_funnel(quality: DataFrame, summary: DataFrame) -> DataFrame:
-    """How many records remain resolved and matured, from the quality and executive summaries."""
+def population_funnel(loans: DataFrame) -> DataFrame:
+    """One row that tells how many records remain resolved and matured."""
+    counts = named(
+        raw_rows=F.count("*"),
+        resolved_loans=F.count_if(is_resolved()),
+        matured_loans=F.count_if(is_matured()),
+    )
+    return _with_funnel_shares(loans.agg(*counts))
+
+
+def funnel_from_marts(quality: DataFrame, summary: DataFrame) -> DataFrame:
+    """:func:`population_funnel` from the stored quality and executive summaries."""
     raw = quality.where(F.col("metric") == "raw_rows")
     counts = side_by_side(
         raw.select(F.col("value").cast("long").alias("raw_rows")),
         summary.select("resolved_loans", "matured_loans"),
     )
+    return _with_funnel_shares(counts)
+
+
+def _with_funnel_shares(counts: DataFrame) -> DataFrame:
     return counts.withColumns(
         {
             "resolved_share": safe_rate("resolved_loans", "raw_rows"),

@@ -1,7 +1,5 @@
 """Data-quality profiles of an extract."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from loanbook.policy import STANDARD_POLICY, Policy
 from loanbook.schema import LOAN_COLUMNS, LOAN_FIELDS, require_columns, typed_record
 
 
-def data_quality_summary(loans: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
-    """Counts of valid, reconciled and population rows: all eight, or the ``metrics`` named."""
+def data_quality_summary(loans: DataFrame) -> DataFrame:
+    """Counts of valid, reconciled and population rows."""
     eligible = F.col("is_model_eligible")
     conditions = {
         "raw_rows": F.lit(True),
@@ -28,7 +26,7 @@ def data_quality_summary(loans: DataFrame, metrics: Sequence[str] | None = None)
         "open_book_rows": is_open(),
         "delinquent_rows": F.col("is_delinquent"),
     }
-    counts = {name: F.count_if(conditions[name]).cast("double") for name in metrics or conditions}
+    counts = {name: F.count_if(holds).cast("double") for name, holds in conditions.items()}
     return loans.agg(*named(counts)).unpivot([], list(counts), "metric", "value")
 
 

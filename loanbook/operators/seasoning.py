@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from loanbook.functions.aggregates import total_over
 from loanbook.functions.columns import clamp, named, or_zero
 from loanbook.functions.dates import calendar_months
+from loanbook.functions.exact import from_exact, sum_exact, to_exact
 from loanbook.functions.rates import expected_loss, safe_rate, stressed_pd
-from loanbook.operators.expected_loss import apply_scenarios, loss_totals, open_pools
-from loanbook.operators.populations import is_graded, is_open, is_resolved
-from loanbook.policy import Scenario
+from loanbook.operators.benchmark import benchmark_from_pools, benchmark_rates, history_totals
+from loanbook.operators.expected_loss import apply_scenarios, loss_totals
+from loanbook.operators.populations import is_graded, is_matured, is_open, is_resolved
+from loanbook.policy import STANDARD_POLICY, Policy, Scenario
+from loanbook.storage.scratch import materialize
+
+_LIFE_COHORT = ("grade", "term_months")
 
 
 def _within_term(months: Column) -> Column:
@@ -85,24 +90,34 @@ def remaining_life_pd(loans: DataFrame) -> DataFrame:
     Open loans are at risk up to their age and then leave the table unobserved. ``remaining_pd``
     is the chance that a loan which reaches an age defaults at that age or later.
     """
-    cohort = ("grade", "term_months")
-    has_ended = F.col("has_ended")
-    observed = loans.withColumn("has_ended", is_resolved()).where(
-        is_graded() & _has_schedule() & (has_ended | is_open())
-    )
+    observed = loans.withColumn("has_ended", is_resolved()).where(is_graded() & _is_observed())
+    return _life_table(observed.withColumns({"final_age": _final_age(), "loans": F.lit(1)}))
+
+
+def _is_observed() -> Column:
+    return _has_schedule() & (F.col("has_ended") | is_open())
+
+
+def _final_age() -> Column:
     age_now = _within_term(F.col("months_on_book"))
+    return F.when(F.col("has_ended"), _age_at_last_payment()).otherwise(age_now)
+
+
+def _life_table(observed: DataFrame) -> DataFrame:
+    """Each row stands for some ``loans`` that leave the table at their ``final_age``."""
+    has_ended, defaulted, loans = F.col("has_ended"), F.col("is_default_strict"), F.col("loans")
     ages = _by_every_age(
         observed,
-        cohort,
-        age=F.when(has_ended, _age_at_last_payment()).otherwise(age_now),
-        leaving=F.count("*"),
-        defaults=F.count_if(has_ended & F.col("is_default_strict")),
-        payoffs=F.count_if(has_ended & ~F.col("is_default_strict")),
+        _LIFE_COHORT,
+        age=F.col("final_age"),
+        leaving=F.sum(loans),
+        defaults=F.sum(F.when(has_ended & defaulted, loans)),
+        payoffs=F.sum(F.when(has_ended & ~defaulted, loans)),
     )
-    from_term_down = Window.partitionBy(*cohort).orderBy(F.desc("age_months"))
+    from_term_down = Window.partitionBy(*_LIFE_COHORT).orderBy(F.desc("age_months"))
     at_risk = or_zero(F.sum("leaving").over(from_term_down))
     table = ages.select(
-        *cohort,
+        *_LIFE_COHORT,
         "age_months",
         *named(
             at_risk=at_risk,
@@ -125,17 +140,38 @@ def remaining_life_pd(loans: DataFrame) -> DataFrame:
     )
 
 
+def _pools_by_age(loans: DataFrame) -> DataFrame:
+    """Graded loans, added up as far as benchmarks, life table and open book together allow."""
+    is_aging = is_open() & _has_schedule()
+    ages = named(
+        final_age=F.when(_is_observed(), _final_age()),
+        age_months=F.when(is_aging, _within_term(F.col("months_on_book"))),
+    )
+    exposure = sum_exact(to_exact(F.when(is_open(), F.col("outstanding_principal"))))
+    totals = named(loans=F.count("*"), exact_exposure=exposure)
+    return (
+        loans.where(is_graded())
+        .withColumns({"has_ended": is_resolved(), "is_history": is_matured()})
+        .groupBy(*_LIFE_COHORT, *ages, "has_ended", "is_default_strict", is_open())
+        .agg(*totals, *history_totals(F.col("is_history")))
+    )
+
+
 def remaining_life_expected_loss(
-    loans: DataFrame, benchmark: DataFrame, life_table: DataFrame, scenarios: Sequence[Scenario]
+    loans: DataFrame, scenarios: Sequence[Scenario], policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Expected loss per scenario and grade with the PDs of :func:`remaining_life_pd`.
 
     A loan without a term or issue month has no place in the table and keeps its lifetime PD.
+    The loans are read once.
     """
-    place = ["term_months", "age_months"]
-    age = F.when(_has_schedule(), _within_term(F.col("months_on_book")))
-    pools = open_pools(loans.withColumn("age_months", age), benchmark, by=place).join(
-        life_table.select("grade", *place, "remaining_pd"), ["grade", *place], "left"
+    book, place = materialize(_pools_by_age(loans)), [*_LIFE_COHORT, "age_months"]
+    life_table = _life_table(book.where("final_age IS NOT NULL"))
+    pools = (
+        book.where(is_open())
+        .withColumn("exposure_at_default", from_exact("exact_exposure"))
+        .join(benchmark_rates(benchmark_from_pools(book, policy)), "grade")
+        .join(life_table.select(*place, "remaining_pd"), place, "left")
     )
     unstressed = F.coalesce("remaining_pd", "benchmark_pd")
     pd = stressed_pd(unstressed, "pd_multiplier", "is_default_strict")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.operators import (
     economics,
     maturity,
-    quality,
     raking,
     sampling,
     seasoning,
@@ -30,9 +29,7 @@ def population_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD
 ) -> DataFrame:
     """How many records remain as resolved and as matured loans."""
-    loans = read_loans(spark, data_dir, settings)
-    raw_rows = quality.data_quality_summary(loans, metrics=["raw_rows"])
-    return maturity.population_funnel(raw_rows, maturity.executive_summary(loans))
+    return maturity.population_funnel(read_loans(spark, data_dir, settings))
 
 
 def exposure_rate_shift(

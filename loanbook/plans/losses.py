@@ -114,12 +114,8 @@ def remaining_life_expected_loss(
 ) -> DataFrame:
     """Expected loss when lifetime PD gives way to PD for each loan's remaining life."""
     loans = read_loans(spark, data_dir, settings)
-    return seasoning.remaining_life_expected_loss(
-        loans,
-        benchmark.grade_risk_benchmark(loans, settings.policy),
-        seasoning.remaining_life_pd(loans),
-        read_scenarios(spark, data_dir, settings),
-    )
+    scenarios = read_scenarios(spark, data_dir, settings)
+    return seasoning.remaining_life_expected_loss(loans, scenarios, settings.policy)
 
 
 def saved_scenario_losses(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.columns import named
 from loanbook.operators.joins import stack
-from loanbook.operators.maturity import exposure_rate_shift, population_funnel
+from loanbook.operators.maturity import exposure_rate_shift, funnel_from_marts
 from loanbook.operators.open_book import delinquency_spread
 from loanbook.operators.segment_risk import (
     MIN_SEGMENT_LOANS,
@@ -182,7 +182,7 @@ def executive_findings(build: Build, min_loans: int = MIN_SEGMENT_LOANS) -> Data
     losses = build.mart("expected_loss_summary")
     spreads = segment_risk_spread(segments, min_loans).selectExpr("*", "segment_type AS dimension")
     results = {
-        "population_funnel": population_funnel(build.mart("data_quality_summary"), summary),
+        "population_funnel": funnel_from_marts(build.mart("data_quality_summary"), summary),
         "executive_summary": summary,
         "exposure_rate_shift": exposure_rate_shift(summary),
         "credit_economics_summary": build.mart("credit_economics_summary"),

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from loanbook.operators import seasoning
 from loanbook.operators.fact import fact_loan
 from loanbook.operators.feed import screen_updates
 from loanbook.operators.maturity import executive_summary
@@ -11,6 +12,7 @@ from loanbook.plans.catalog import QUERIES
 from loanbook.sources.deliveries import TableDeliveries, loan_records
 from loanbook.sources.large_csv import read_extract
 from loanbook.sources.tables import read_table
+from loanbook.storage.scratch import materialize
 from loanbook.warehouse.build import write_fact_table
 from tests.builders import csv_bytes, loan
 
@@ -23,6 +25,7 @@ ONE_SCAN = {
     "score_open_loans": 0,
     "data_quality_summary": 1,
     "executive_summary": 1,
+    "population_funnel": 1,
     "vintage_performance": 1,
     "credit_economics_summary": 1,
     "segment_economics": 1,
@@ -91,6 +94,18 @@ def test_a_hot_key_is_cut_down_before_the_shuffle(spark, sample_dir, name):
     assert operators[operators.index("Exchange") - 1] == "WindowGroupLimit"
 
 
+def test_remaining_life_loss_is_worked_out_from_one_aggregate(spark, sample_dir, monkeypatch):
+    stored = []
+
+    def record(rows):
+        stored.append(steps(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(seasoning, "materialize", record)
+    assert "Scan parquet" not in steps(QUERIES["remaining_life_expected_loss"](spark, sample_dir))
+    assert [(plan.count("Scan parquet"), plan.count("Exchange")) for plan in stored] == [(1, 1)]
+
+
 def test_wide_tables_are_scanned_once(spark, sample_dir):
     files = TableDeliveries(read_table(spark, sample_dir, "source_files"))
     for rows in (files.entries(), files.entries(files.describe()), loan_records(files.files)):
