@@ -18,8 +18,8 @@ from loanbook.storage.files import read_note
 
 TOKEN = np.dtype("<u4")
 _SLICE_BYTES = 4 << 20
-# Words whose ids a task remembers. It forgets them all when there are more, and learns them anew.
-_REMEMBERED_WORDS = 1_000_000
+# Room for the words whose ids a task remembers. When it is full, the half met last is forgotten.
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
 _LETTERS, _PUNCTUATION = string.ascii_lowercase.encode(), b".,;:!?)\"#$%&*"
 
@@ -107,24 +107,34 @@ class _WordEncoder:
         # No word holds a line feed, so as a token of its own it can part the words of one call.
         tokenizer.add_special_tokens(["\n"])
         self.tokenizer, self.separator = tokenizer, tokenizer.token_to_id("\n")
-        self.known: dict[bytes, bytes] = {}
+        self.words = self.ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, firsts = _words_and_punctuation(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn([word for word in distinct if word not in self.known])
-        ids = pa.array([self.known[word] for word in distinct], pa.binary()).take(coded.indices)
+        places = self._places_of(coded.dictionary)
+        ids = self.ids.take(places).take(coded.indices)
         offsets = arrays.offsets_of(pc.binary_length(ids).to_numpy())[firsts]
         offsets //= TOKEN.itemsize
         return np.frombuffer(ids.buffers()[2] or b"", TOKEN, offsets[-1]), offsets
 
-    def _learn(self, words: list[bytes]) -> None:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            ids = _encode(self.tokenizer, b"\n".join([*some, b""]))
-            data, ends = ids.tobytes(), np.flatnonzero(ids == self.separator) * TOKEN.itemsize
-            starts = [0, *(ends + TOKEN.itemsize).tolist()]
-            self.known.update(zip(some, [data[a:b] for a, b in zip(starts, ends.tolist())]))
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, once the new ones have been learned."""
+        while self.words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
+            self.words, self.ids = (each[: len(each) // 2] for each in (self.words, self.ids))
+        # Searched this way round, the hash table is built over the smaller side.
+        found = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, self._encode_each(new.to_pylist())])
+        return places
+
+    def _encode_each(self, words: list[bytes]) -> pa.BinaryArray:
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        encoded = [_encode(self.tokenizer, b"\n".join([*some, b""])) for some in calls]
+        ids = np.concatenate([np.empty(0, TOKEN), *encoded])
+        ends = np.flatnonzero(ids == self.separator)
+        return arrays.binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))

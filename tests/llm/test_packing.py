@@ -6,11 +6,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from loanbook.errors import InvalidSource
-from loanbook.llm import queries
+from loanbook.llm import queries, tokenizing
 from loanbook.llm.packing import assemble_sequences, pack_pieces, plan_slots
 from loanbook.llm.tokenizing import tokenize_pieces
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose, sample_rows
@@ -53,6 +54,16 @@ def gapless_fills(places):
     return sorted(fills.values())
 
 
+def test_forgetting_words_bounds_the_memory_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 10_000)
+    encoder = tokenizing._WordEncoder(Tokenizer.from_file(tokenizer_file()))
+    rows = list(enumerate(["", *(prose(100, seed % 25) for seed in range(50)), ""]))
+    for (_, text), (*_, expected) in zip(rows, pieces_of(rows, 10**6), strict=True):
+        ids, _ = encoder(pa.array([text], pa.binary()))
+        assert ids.tobytes() == expected[:-4]
+        assert encoder.words.nbytes + encoder.ids.nbytes < 20_000
+
+
 @pytest.mark.parametrize("seed", range(60))
 def test_the_histogram_plan_packs_like_one_piece_at_a_time(seed):
     rng = random.Random(seed)
