@@ -1,6 +1,7 @@
 """Compact windows against all subsequences, and passage removal against planted repeats."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm import arrays, queries
 from loanbook.llm.compact_windows import compact_windows
-from loanbook.llm.passages import remove_repeated_passages
+from loanbook.llm.passages import STANDARD_PASSAGES, remove_repeated_passages, similar_spans
 from tests.llm import corpus
 from tests.llm.corpus import assert_rows, documents, edited, odd_rows, prose, words_of
 
@@ -104,6 +105,33 @@ def test_lightly_edited_passages_go_and_heavily_edited_ones_stay(spark):
     assert removed[1] > 0.85 * 40 * 240
 
 
+def similarity(one, other):
+    one, other = ({tuple(w[at : at + 5]) for at in range(len(w) - 4)} for w in (one, other))
+    return len(one & other) / len(one | other)
+
+
+def test_a_long_passage_goes_although_none_of_its_shortest_ones_is_similar(spark):
+    # Made-up passages, with two words in the middle replaced by two or three others.
+    rows, expected = [], []
+    for n, (size, inserted) in enumerate(product((56, 58, 60, 70, 80, 90, 100), (2, 3))):
+        words = filler(size, f"p{n}").split()
+        copy = words.copy()
+        copy[size // 2 - 1 : size // 2 + 1] = filler(inserted, f"e{n}").split()
+        for doc_id, part in enumerate([words, copy], 2 * n):
+            rows.append((doc_id, " ".join([filler(30, doc_id), *part, filler(30, -doc_id - 1)])))
+        removed = ([(30, 30 + len(copy))], [2 * n]) if similarity(words, copy) >= 0.8 else ([], [])
+        expected += [(2 * n, [], []), (2 * n + 1, *removed)]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert_rows(result["doc_id", "spans", "source_ids"], expected)
+
+
+def test_a_stray_match_in_line_with_a_long_passage_does_not_hide_it():
+    source, target = np.arange(150), np.arange(1000, 1150)
+    for kept in (slice(0, 35), slice(41, 76), slice(140, 142)):
+        target[kept] = source[kept]
+    assert similar_spans(target, source, STANDARD_PASSAGES) == [(0, 80)]
+
+
 def test_sample_loses_its_repeats_and_nothing_new(spark, sample_dir):
     spans = dict(queries.repeated_passages(spark, sample_dir).select("doc_id", "spans").collect())
     seen, repeated, missed = set(), 0, 0
