@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import named
 from loanbook.llm import arrays
 from loanbook.llm.compact_windows import compact_windows
-from loanbook.llm.frames import KEY, shared_marks, store, with_group_values
+from loanbook.llm.frames import KEY, shared_marks, store, store_small, with_group_values
 from loanbook.llm.texts import Words
 
 _PLACE = [*KEY, "first", "last"]
@@ -119,7 +119,15 @@ def joint_windows(paired: DataFrame, width: int) -> DataFrame:
     seldom occur there together. A min-hash is known here by its earliest window, and those take
     part too. A window opens inside one per other hash function at most, so pairs stay few.
     """
-    windows = paired.union(paired.select("source.*", "source").distinct())
+    return _overlaps(_with_earliest(paired), width).where("NOT together").drop("together")
+
+
+def _with_earliest(paired: DataFrame) -> DataFrame:
+    return paired.union(paired.select("source.*", "source").distinct())
+
+
+def _overlaps(windows: DataFrame, width: int) -> DataFrame:
+    """All joint windows; ``together`` says that both min-hashes first occur in one passage."""
     own, other = F.struct("first", "last", "source"), F.col("other")
     nearby = Window.partitionBy(*KEY).orderBy("first").rangeBetween(-width, 0)
     overlaps = (
@@ -129,9 +137,42 @@ def joint_windows(paired: DataFrame, width: int) -> DataFrame:
     )
     one, two = F.least("source", other["source"]), F.greatest("source", other["source"])
     same_document = (one["id"] == two["id"]) & (one["variant"] == two["variant"])
-    led_to_one_passage = same_document & (two["first"] <= one["last"])
+    together = same_document & (two["first"] <= one["last"])
     joint = named(signature=F.xxhash64(one, two), last=F.least("last", other["last"]))
-    return overlaps.where(~led_to_one_passage).select(*KEY, "first", *joint)
+    return overlaps.select(*KEY, "first", *joint, together.alias("together"))
+
+
+def unsettled_stretches(paired: DataFrame, proven: DataFrame, rules: PassageRules) -> DataFrame:
+    """Disjoint stretches around unproven windows, and all earlier windows that agree with one.
+
+    The earlier ones may be proven themselves: a removed copy can be the source of a further one.
+    """
+    sources = unproven_windows(paired, proven, rules).select("source").distinct()
+    mates = with_group_values(paired, sources, "source")
+    windows = _with_earliest(mates.select(paired.columns))
+    if rules.min_agreeing > 1:
+        windows = _overlaps(windows, rules.width).drop("together")
+    else:
+        windows = windows.select(*_PLACE, F.xxhash64("source").alias("signature"))
+    windows = store_small(windows, "mates")
+
+    latest = unproven_windows(windows, proven, rules).groupBy("signature").agg(F.max("id"))
+    buckets = windows.groupBy("signature").agg(F.min("id"), F.bool_or(F.col("variant") != 0))
+    buckets = buckets.join(latest, "signature").toDF("signature", "earliest", "varied", "latest")
+    buckets = buckets.where("earliest < latest OR varied").select("signature", "latest")
+    members = with_group_values(windows, buckets, "signature").where("id <= latest")
+
+    start, end = F.greatest(F.col("first") - rules.width, F.lit(0)), F.col("last") + 2 * rules.width
+    in_order = Window.partitionBy(*KEY).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        members.select(*KEY, *named(start=start, end=end))
+        .withColumn("apart", F.col("start") > reach)
+        .withColumn("chain", F.count_if("apart").over(in_order))
+        .groupBy(*KEY, "chain")
+        .agg(*named(start=F.min("start"), end=F.max("end")))
+        .drop("chain")
+    )
 
 
 def contested_stretches(paired: DataFrame, proven: DataFrame, rules: PassageRules) -> DataFrame:

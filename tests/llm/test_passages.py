@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from loanbook.llm import arrays, queries
 from loanbook.llm.compact_windows import compact_windows
-from loanbook.llm.passages import STANDARD_PASSAGES, remove_repeated_passages, similar_spans
+from loanbook.llm.passage_similarity import similar_spans
+from loanbook.llm.passages import STANDARD_PASSAGES, remove_repeated_passages
 from tests.llm import corpus
 from tests.llm.corpus import assert_rows, documents, edited, odd_rows, prose, words_of
 
@@ -132,6 +133,23 @@ def test_a_stray_match_in_line_with_a_long_passage_does_not_hide_it():
     assert similar_spans(target, source, STANDARD_PASSAGES) == [(0, 80)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_chains_of_revisions_match_comparing_all_pairs(spark):
+    # Made-up revisions: each changes one more word, and is similar to the one before it only.
+    passages = []
+    for n in range(30):
+        passages.append(filler(60, f"p{n}").split())
+        for at in (20, 40, 30, 10):
+            passages.append([*passages[-1][:at], f"edit{n}.{at}", *passages[-1][at + 1 :]])
+    rows, expected = [], []
+    for doc_id, words in enumerate(passages):
+        rows.append((doc_id, " ".join([filler(30, doc_id), *words, filler(30, -doc_id - 1)])))
+        sources = [n for n in range(doc_id) if similarity(words, passages[n]) >= 0.8]
+        expected.append((doc_id, [(30, 90)] if sources else [], sources))
+    result = remove_repeated_passages(documents(spark, rows))
+    assert_rows(result["doc_id", "spans", "source_ids"], expected)
+
+
 def test_sample_loses_its_repeats_and_nothing_new(spark, sample_dir):
     spans = dict(queries.repeated_passages(spark, sample_dir).select("doc_id", "spans").collect())
     seen, repeated, missed = set(), 0, 0
