@@ -47,18 +47,28 @@ _BASE64 = _DIGIT64 + "{22,}"
 _FOLD = rf"\n(?<={_DIGIT64}{{60}}\n)(?={_DIGIT64})|\r\n(?<={_DIGIT64}{{60}}\r\n)(?={_DIGIT64})"
 
 
-def _read_zstd(data: memoryview, limit: int) -> bytes:
-    return zstandard.ZstdDecompressor().stream_reader(data).read(limit)
+def _read_zstd(data: memoryview, size: int) -> Iterator[bytes]:
+    return iter(partial(zstandard.ZstdDecompressor().stream_reader(data).read, size), b"")
 
 
-# Per compression format: the bytes that begin it, and how to read it up to some length.
+def _read(new_decompressor: Callable, data: memoryview, size: int) -> Iterator[bytes]:
+    decompressor = new_decompressor()
+    while not decompressor.eof and (piece := decompressor.decompress(data, size)):
+        yield piece
+        # Only zlib hands back the input that it has not used yet.
+        data = getattr(decompressor, "unconsumed_tail", b"")
+
+
+# Per compression format: the bytes that begin it, and how to read it in pieces of some size.
 _COMPRESSED = {
-    "gzip": (r"\x1f\x8b\x08", lambda data, limit: zlib.decompressobj(31).decompress(data, limit)),
-    "zlib": (r"x[\x01^\x9c\xda]", lambda data, limit: zlib.decompressobj().decompress(data, limit)),
-    "bzip2": (r"BZh[1-9]1AY", lambda data, limit: bz2.BZ2Decompressor().decompress(data, limit)),
-    "xz": (r"\xfd7zXZ\x00", lambda data, limit: lzma.LZMADecompressor().decompress(data, limit)),
+    "gzip": (r"\x1f\x8b\x08", partial(_read, partial(zlib.decompressobj, 31))),
+    "zlib": (r"x[\x01^\x9c\xda]", partial(_read, zlib.decompressobj)),
+    "bzip2": (r"BZh[1-9]1AY", partial(_read, bz2.BZ2Decompressor)),
+    "xz": (r"\xfd7zXZ\x00", partial(_read, lzma.LZMADecompressor)),
     "zstd": (r"\x28\xb5\x2f\xfd", _read_zstd),
 }
+_CHUNK_BYTES = 1 << 20
+_OVERLAP_BYTES = 1 << 18
 _CORRUPT = (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError)
 
 # A text that matches none of these has no layer inside it.
@@ -70,12 +80,29 @@ DECODABLE = (
 
 @dataclass(frozen=True)
 class Layer:
-    """A text, and for a decoded one: its encoding, and where its spans lie in the outer layer."""
+    """A text, and for a decoded one: its encoding, and where its spans lie in the outer layer.
+
+    A decompressed text may be only the beginning of what ``stream`` gives in pieces of some size.
+    """
 
     text: str
     encoding: str | None = None
     outer: "Layer | None" = None
     in_outer: Callable[[int, int], Span] | None = None
+    stream: Callable[[int], Iterator[bytes]] | None = None
+
+    def chunks(self) -> Iterator["Layer"]:
+        """The whole content; that of a stream in overlapping chunks, as far as it is sound."""
+        if self.stream is None:
+            yield self
+            return
+        text = ""
+        try:
+            for piece in self.stream(_CHUNK_BYTES):
+                text = text[-_OVERLAP_BYTES:] + piece.decode("latin-1")
+                yield Layer(text, self.encoding, self.outer, self.in_outer)
+        except _CORRUPT:
+            yield self
 
     def _outwards(self) -> Iterator["Layer"]:
         layer = self
@@ -165,10 +192,11 @@ def _decompress(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
     data = memoryview(layer.text.encode("latin-1", errors="replace"))
     for encoding, (magic, read) in _COMPRESSED.items():
         for match in re.finditer(magic, layer.text):
+            pieces = partial(read, data[match.start() :])
             try:
-                content = read(data[match.start() :], allowance() + 1)
+                content = next(pieces(allowance() + 1), b"").decode("latin-1")
             except _CORRUPT:
                 continue
             if content:
                 stream = match.start(), len(data)
-                yield Layer(content.decode("latin-1"), encoding, layer, lambda *_, at=stream: at)
+                yield Layer(content, encoding, layer, lambda *_, at=stream: at, pieces)

@@ -7,7 +7,7 @@ the layers to the characters of the original text. Nothing is shuffled.
 
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ DETECTORS = {
     "access": (r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"([0-9a-f]{16,})", 16),
 }
-# Content that expands beyond the work limit is itself reported, rather than passed unread.
+# Content that expands beyond the work limit is read in chunks, and is itself reported too.
 OPAQUE = "opaque"
 KINDS = (*DETECTORS, OPAQUE)
 WORK_LIMIT = 1 << 24
@@ -59,7 +59,9 @@ def find_secrets(docs: DataFrame, work_limit: int = WORK_LIMIT) -> DataFrame:
 
     A null or empty text has none. Rows with a null or repeated id are scanned like any other, and
     texts of any length are scanned whole. A text may decode to ``work_limit`` characters plus 64
-    times its own length; what is still wrapped then, such as a zip bomb, is reported as opaque.
+    times its own length at once. A layer beyond that, such as a zip bomb, is scanned to its end in
+    overlapping chunks. It is also reported as opaque, since a long encoded run across two chunks,
+    or one inside a further bomb, may stay wrapped.
     """
     return docs.select("doc_id", _findings(work_limit).alias("findings"))
 
@@ -83,12 +85,36 @@ def _findings(work_limit: int) -> Column:
 
 def scan(text: str, work_limit: int = WORK_LIMIT) -> list[Finding]:
     """All findings of one text. One that shows in several layers counts at the outermost."""
-    allowance = work_limit + 64 * len(text)
-    worklist, seen, found = deque([Layer(text)]), set(), {}
+    found, oversized = {}, []
+
+    def record(layers: Iterable[Layer]) -> None:
+        for layer in layers:
+            for kind, start, end in _detect(layer.text):
+                found.setdefault((kind, *layer.in_original(start, end)), layer.encodings)
+
+    def opaque_chunks(layer: Layer) -> Iterator[Layer]:
+        found.setdefault((OPAQUE, *layer.in_original(0, len(layer.text))), layer.encodings)
+        return layer.chunks()
+
+    record(_layers(Layer(text), work_limit, oversized))
+    for layer in oversized:
+        for chunk in opaque_chunks(layer):
+            nested = []
+            record(_layers(chunk, work_limit, nested))
+            # Bombs within bombs need not end, so these are read but not unwrapped any further.
+            for bomb in nested:
+                record(opaque_chunks(bomb))
+    findings = (Finding(*span, encodings) for span, encodings in found.items())
+    return sorted(findings, key=lambda each: (each.start, KINDS.index(each.kind), each.end))
+
+
+def _layers(outermost: Layer, work_limit: int, oversized: list[Layer]) -> Iterator[Layer]:
+    """A layer and all inside it, outer ones first. Those too large to hold go to ``oversized``."""
+    allowance = work_limit + 64 * len(outermost.text)
+    worklist, seen = deque([outermost]), set()
     while worklist:
         layer = worklist.popleft()
-        for kind, start, end in _detect(layer.text):
-            found.setdefault((kind, *layer.in_original(start, end)), layer.encodings)
+        yield layer
         for inner in unwrap(layer, lambda: allowance):
             place = inner.in_original(0, len(inner.text))
             # The same content from the same place is a cycle, or another order of the same steps.
@@ -97,12 +123,10 @@ def scan(text: str, work_limit: int = WORK_LIMIT) -> list[Finding]:
                 continue
             seen.add(identity)
             if len(inner.text) > allowance:
-                found.setdefault((OPAQUE, *place), inner.encodings)
+                oversized.append(inner)
             else:
                 worklist.append(inner)
             allowance -= min(len(inner.text), allowance // 2)
-    findings = (Finding(*span, encodings) for span, encodings in found.items())
-    return sorted(findings, key=lambda each: (each.start, KINDS.index(each.kind), each.end))
 
 
 def _detect(text: str) -> Iterator[tuple[str, int, int]]:

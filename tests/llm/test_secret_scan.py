@@ -140,6 +140,14 @@ def test_a_bomb_is_reported_and_hides_nothing_beside_it():
     assert [finding.kind for finding in scan(text, work_limit=1000)] == ["opaque", "access"]
 
 
+@pytest.mark.parametrize("packing", ["gzip", "zlib", "bzip2", "xz", "zstd"])
+def test_an_oversized_stream_is_scanned_to_its_end(packing):
+    # A made-up log: one secret lies across the first two chunks, and an encoded one at the end.
+    log = f"{' ' * (2**20 - 9)}{ACCESS_KEY}{' ' * 2**20}{WRAPPERS['url']('token=made/up/for/test')}"
+    findings = scan(WRAPPERS[packing](log), work_limit=1000)
+    assert {finding.kind for finding in findings} == {"assign", "access", "opaque"}
+
+
 def test_empty_table(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
     assert redact_secrets(documents(spark, [])).isEmpty()
