@@ -2,18 +2,20 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrays import occurrences
 from loanbook.llm.texts import sliced, utf8
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.session import default_settings
-from loanbook.storage.files import passing_folder
-from loanbook.storage.scratch import scratch_folder, shared_folder
+from loanbook.storage.files import make_temporary_folder, passing_folder
+from loanbook.storage.scratch import shared_folder
 
 # The columns that identify a document, and put documents in order; see ``keyed``.
 KEY = ["id", "variant"]
@@ -29,6 +31,7 @@ _STEP_SETTINGS = {
 }
 # Rows may be megabytes long, so row groups are kept small and their size is checked often.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -60,7 +63,23 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
     Nothing after this can need the shuffle files that led here, so they are released.
     """
-    return _store_in(rows, scratch_folder(rows.sparkSession, label))
+    return _store_in(rows, _new_folder(rows.sparkSession, label))
+
+
+def _new_folder(spark: SparkSession, label: str) -> str:
+    return make_temporary_folder(spark, _STEP_FOLDER.get() or shared_folder(spark), label)
+
+
+@contextmanager
+def step(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all that a block stores, but for the one result that it hands to the given function."""
+    keep = partial(_store_in, folder=_new_folder(spark, label))
+    with passing_folder(spark, shared_folder(spark), "step") as folder:
+        outer = _STEP_FOLDER.set(folder)
+        try:
+            yield keep
+        finally:
+            _STEP_FOLDER.reset(outer)
 
 
 def store_small(rows: DataFrame, label: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The true similarity of the passages in two stretches, which are given as arrays of shingles."""
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from loanbook.llm import arrays
 from loanbook.llm.passage_candidates import PassageRules
@@ -9,6 +10,8 @@ Span = tuple[int, int]
 
 # Passages compared at once, which bounds the memory for a very long repeat.
 _PASSAGES_AT_ONCE = 1 << 14
+# The most cells that are worth filling in for a closer upper bound.
+_BOUND_CELLS = 1 << 20
 
 
 def similar_spans(target: np.ndarray, source: np.ndarray, rules: PassageRules) -> list[Span]:
@@ -46,7 +49,8 @@ def _shortest_passages(
     before = np.searchsorted(shared, np.arange(len(target) + 1))
     starts = np.flatnonzero(100 * (before[width:] - before[:-width]) >= rules.min_percent * width)
     first, last = before[starts], before[starts + width] - 1
-    similar = np.zeros(len(starts), bool)
+    alignment = np.cumsum(arrays.run_starts(shift))
+    similar = (last - first + 1 == width) & (alignment[first] == alignment[last])
     for anchor in (first, last):
         opposite = np.clip(starts + shift[anchor], 0, len(source) - width)
         unproven = np.flatnonzero(~similar)
@@ -117,9 +121,7 @@ class _SetSizes:
     """Counts the distinct shingles in ranges of a stretch, and those that another stretch has."""
 
     def __init__(self, shingles: np.ndarray, others: np.ndarray) -> None:
-        order = np.argsort(shingles, kind="stable")
-        self._previous = np.empty(len(shingles), np.int64)
-        self._previous[order] = np.where(arrays.run_starts(shingles[order]), -1, np.roll(order, 1))
+        self._previous = previous_places(shingles)
         self._shared = np.isin(shingles, others)
 
     def between(self, start: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +139,49 @@ def possible_spans(shared: np.ndarray, rules: PassageRules) -> list[Span]:
     return merged_spans(shared[is_long], last[is_long] + rules.shingle_words)
 
 
+def previous_places(shingles: np.ndarray) -> np.ndarray:
+    """Where each shingle last occurred before; -1 if it has not."""
+    order = np.argsort(shingles, kind="stable")
+    previous = np.empty(len(shingles), np.int64)
+    previous[order] = np.where(arrays.run_starts(shingles[order]), -1, np.roll(order, 1))
+    return previous
+
+
+def possible_by_sets(
+    span: Span, shared: np.ndarray, previous: np.ndarray, rules: PassageRules
+) -> list[Span]:
+    """What remains of one of the :func:`possible_spans` when a repeated shingle counts once.
+
+    In a repetitive text a single shingle fills most places, yet is a small part of a passage's set.
+    ``previous`` are the :func:`previous_places` of the whole stretch.
+    """
+    width, percent, low, high = rules.width, rules.min_percent, *span
+    high -= rules.shingle_words - 1
+    if 100 * np.count_nonzero(previous[low:high] < low) >= percent * (high - low):
+        return [span]
+    low, high = max(low - width, 0), min(high + width, len(previous))
+    shared, previous = shared[(low <= shared) & (shared < high)] - low, previous[low:high] - low
+    runs = arrays.run_offsets(shared - np.arange(len(shared)))
+    if max(len(runs), width) * len(previous) > _BOUND_CELLS:
+        return [span]
+    places, worth = np.arange(len(previous)), np.full(len(previous), -percent)
+    worth[shared] = 100 - percent
+
+    shortest = sliding_window_view(places, width)
+    by_sets = np.sum(worth[shortest] * (previous[shortest] < shortest[:, :1]), axis=1) >= 0
+    first, beyond = np.searchsorted(shared, np.flatnonzero(by_sets) + [[0], [width]])
+    dense = 100 * (beyond - first) >= max(percent * width, 1)
+
+    starts, ends = shared[runs[:-1], None], shared[runs[1:] - 1]
+    surplus = np.cumsum(worth * ((previous < starts) & (places >= starts)), axis=1)[:, ends]
+    longest = np.where((surplus >= 0) & (ends - starts + 1 >= width), ends, -1).max(axis=1)
+
+    starts = np.append(shared[first[dense]], starts[longest >= 0]) + low
+    ends = np.append(shared[beyond[dense] - 1], longest[longest >= 0]) + low + rules.shingle_words
+    spans = merged_spans(np.clip(starts, *span), np.clip(ends, *span))
+    return [(start, end) for start, end in spans if end - start >= rules.min_words]
+
+
 def uncovered(spans: list[Span], maximal: list[Span]) -> list[Span]:
     return [
         (start, end)

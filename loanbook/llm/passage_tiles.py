@@ -2,6 +2,8 @@
 
 A common line puts thousands of stretches into one bucket. So each stretch names a few rare shingles
 as its probes, of which a source must have one to prove anything new, and meets only their holders.
+A probe with many holders is tried on its earliest one first. That usually proves all that it can,
+and the probe is dropped; otherwise it meets all its holders like any other.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,128 +15,184 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.columns import named
+from loanbook.functions.columns import or_zero
 from loanbook.llm import arrays
-from loanbook.llm.frames import KEY, KEY_SCHEMA, store, store_small, with_group_values
+from loanbook.llm.frames import KEY, KEY_SCHEMA, step, store, store_small, with_group_values
 from loanbook.llm.passage_candidates import PassageRules
 from loanbook.llm.passage_similarity import (
     Span,
     merged_spans,
+    possible_by_sets,
     possible_spans,
+    previous_places,
     similar_spans,
     uncovered,
 )
-from loanbook.llm.texts import text_udf
+from loanbook.llm.shingle_counts import STRETCH, WIDE_SHINGLE, ShingleCounts, unpacked
+from loanbook.operators.joins import stack
 
-# Shingles are told apart across the whole corpus here, which takes all their bits.
-WIDE_SHINGLE = np.dtype(np.int64)
-
-_STRETCH = [*KEY, "start", "end"]
+_NUMBERS = pa.list_(pa.int64())
 _PROBES = pa.schema(
-    dict(crowd=pa.int64(), probes=pa.list_(pa.int64()), settled=pa.list_(pa.list_(pa.int64())))
+    dict(crowd=pa.int64(), probes=_NUMBERS, common=_NUMBERS, settled=pa.list_(_NUMBERS))
 )
-_REPEATS = pa.schema(dict.fromkeys([*_STRETCH, "source_id"], pa.int64()))
+_BOUNDS = pa.schema(dict.fromkeys(STRETCH, pa.int64()))
+_REPEATS = pa.schema(dict.fromkeys([*STRETCH, "source_id"], pa.int64()))
 # The shingles on either side of a tile, and the size of the matrices that a task works on.
 _TARGET_SHINGLES = 1 << 15
 _SOURCE_SHINGLES = 1 << 17
 _CELLS_AT_ONCE = 1 << 17
+# A probe with more holders than this is common.
+_FEW_HOLDERS = 32
+# The least number of shingles that is worth a wave of tiles of its own.
+_WAVE_SHINGLES = 1 << 24
 
 
 def remaining_repeats(stretches: DataFrame, proven: DataFrame, rules: PassageRules) -> DataFrame:
-    """The repeats among some stretches with ``shingles`` that add words to the ``proven`` ones."""
-    listed = text_udf(_as_lists, "array<long>")("shingles")
-    places = stretches.select(*_STRETCH, F.posexplode(listed).alias("at", "shingle"))
-    holders = places.groupBy("shingle").agg(*named(holders=F.count("*"), earliest=F.min("id")))
-    places = store(with_group_values(places, holders.where("holders > 1"), "shingle"), "places")
+    """The repeats among some stretches that add words to the ``proven`` ones.
+
+    The stretches are stored, with their ``lot`` and ``shingles``.
+    """
+    counts = ShingleCounts(stretches)
+    known = store(counts.known(max(-(-rules.min_percent * rules.width // 100), 1)), "known")
+    targets = store_small(_with_probes(known, proven, rules), "probes")
+    holders = store(counts.holders(targets.select(F.explode("probes").alias("shingle"))), "holders")
+    first = F.min(F.struct(*STRETCH, "held")).alias("first")
+    distinct = holders.groupBy(F.md5("shingles")).agg(first).select("first.*")
+    places = store(distinct.select(*STRETCH, F.explode("held").alias("shingle")), "places")
+    compared = partial(_compared, holders, max(counts.total // 2, _WAVE_SHINGLES), rules)
+
+    earliest = places.groupBy("shingle").agg(F.min(F.struct(*STRETCH)).alias("first"))
+    crowded = targets.where("size(common) > 0")
+    tried = crowded.withColumn("probes", F.col("common"))
+    found = compared(tried, earliest.select("first.*", "shingle"))
+    known = known.join(crowded.select(*STRETCH, F.col("probes").alias("among")), STRETCH)
+    left = store_small(_with_probes(known, proven.union(found), rules), "probes")
+    return found.union(compared(targets.where("size(common) = 0").union(left), places))
+
+
+def _compared(
+    stretches: DataFrame, at_once: int, rules: PassageRules, targets: DataFrame, places: DataFrame
+) -> DataFrame:
+    """The repeats that ``targets`` have in the stretches that are among the ``places`` of a probe.
+
+    A stretch can be in many tiles, so these are filled in waves of about ``at_once`` shingles.
+    """
+    spark = stretches.sparkSession
+    with step(spark, "tiles") as keep:
+        members = keep(_tile_members(targets, places))
+    size = members.agg(or_zero(F.sum(F.col("end") - F.col("start")))).first()[0]
+    waves = size // at_once + 1
+    # Tiles are much work for few bytes, so Spark must not merge their tasks by size.
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _TARGET_SHINGLES + 1)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _tile_repeats(tile, rules)
 
-    targets = store_small(_with_probes(places, proven, rules), "probes")
+    def repeats_in(wave: int) -> DataFrame:
+        due = members.where(F.pmod(F.xxhash64("party", "block"), F.lit(waves)) == wave)
+        filled = due.join(stretches.select(*STRETCH, "shingles"), STRETCH)
+        tiles = filled.repartition(tasks, "party", "block").groupBy("party", "block")
+        schema = f"{KEY_SCHEMA}, start long, end long, source_id long"
+        return store_small(tiles.applyInArrow(compare, schema), "repeats")
+
+    return stack(map(repeats_in, range(waves)))
+
+
+def _tile_members(targets: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of each tile: a ``party`` of targets and a ``block`` of their possible sources."""
     targets = _in_blocks(targets, "crowd", _TARGET_SHINGLES)
-    targets = targets.select(F.xxhash64("crowd", "block").alias("party"), *_STRETCH, *_PROBES.names)
-    targets = store_small(targets.drop("crowd"), "targets")
+    party = F.xxhash64("crowd", "block").alias("party")
+    targets = store_small(targets.select(party, *STRETCH, "probes", "settled"), "targets")
 
-    distinct = stretches.groupBy(F.md5("shingles")).agg(F.min(F.struct(*_STRETCH)).alias("first"))
-    wanted = targets.select("party", F.explode("probes").alias("shingle")).distinct()
-    sources = with_group_values(places, wanted, "shingle").select("party", *_STRETCH).distinct()
-    sources = store_small(sources.join(distinct.select("first.*"), _STRETCH), "sources")
+    wanted = targets.select("party", "id", F.explode("probes").alias("shingle"))
+    wanted = wanted.groupBy("party", "shingle").agg(F.max("id").alias("latest"))
+    sources = with_group_values(places, wanted, "shingle").where("id <= latest")
+    sources = store_small(sources.select("party", *STRETCH).distinct(), "sources")
     sources = _in_blocks(sources, "party", _SOURCE_SHINGLES)
 
     targets = targets.join(sources.select("party", "block").distinct(), "party")
-    tiled = targets.unionByName(sources, allowMissingColumns=True).join(stretches, _STRETCH)
-    # Tiles are much work for few bytes, so Spark must not merge their tasks by size.
-    tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiled = tiled.repartition(tasks, "party", "block")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _tile_repeats(tile, rules)
-
-    schema = f"{KEY_SCHEMA}, start long, end long, source_id long"
-    return tiled.groupBy("party", "block").applyInArrow(compare, schema)
+    return targets.unionByName(sources, allowMissingColumns=True)
 
 
 def _in_blocks(stretches: DataFrame, group: str, shingles: int) -> DataFrame:
     """Deal the stretches of each group to a ``block`` of about so many shingles."""
     blocks = F.ceil(F.sum(F.col("end") - F.col("start")) / shingles).alias("blocks")
     counted = with_group_values(stretches, stretches.groupBy(group).agg(blocks), group)
-    return counted.withColumn("block", F.pmod(F.xxhash64(*_STRETCH), "blocks")).drop("blocks")
-
-
-def _unpacked(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = pc.binary_length(packed).to_numpy() // WIDE_SHINGLE.itemsize
-    return np.frombuffer(b"".join(packed.to_pylist()), WIDE_SHINGLE), arrays.offsets_of(lengths)
+    return counted.withColumn("block", F.pmod(F.xxhash64(*STRETCH), "blocks")).drop("blocks")
 
 
-def _as_lists(packed: pa.Array) -> pa.ListArray:
-    return arrays.list_array(*_unpacked(packed))
+def _with_probes(known: DataFrame, proven: DataFrame, rules: PassageRules) -> DataFrame:
+    """The stretches with ``probes``; the commonest names their ``crowd``, whose sources overlap.
 
-
-def _with_probes(places: DataFrame, proven: DataFrame, rules: PassageRules) -> DataFrame:
-    """The stretches with ``probes``; the commonest names their ``crowd``, whose sources overlap."""
-    in_order = F.sort_array(F.collect_list(F.struct("at", "holders", "shingle"))).alias("known")
-    known = places.where("earliest < id OR variant != 0").groupBy(*_STRETCH).agg(in_order)
-    known = known.where(100 * F.size("known").cast("long") >= rules.min_percent * rules.width)
+    Stretches that had probes before, when less was proven, may choose ``among`` those.
+    """
     settled = proven.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("settled"))
-    added = "crowd long, probes array<long>, settled array<array<long>>"
+    added = "crowd long, probes array<long>, common array<long>, settled array<array<long>>"
     schema = f"{KEY_SCHEMA}, start long, end long, {added}"
     return known.join(settled, KEY, "left").mapInArrow(partial(_probes, rules), schema)
 
 
 def _probes(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        stretches, found = batch.select(_STRETCH), []
-        for stretch, known, proven in zip(stretches.to_pylist(), batch["known"], batch["settled"]):
-            at, holders, shingles = (field.to_numpy() for field in known.values.flatten())
-            ranges = [(each["start"], each["end"]) for each in proven.as_py() or []]
-            settled = merged_spans(*np.array(ranges, np.int64).reshape(-1, 2).T - stretch["start"])
-            chosen = _decisive(at.astype(np.int64), holders, settled, rules)
+        found = []
+        for row in batch.to_pylist():
+            at, holders, stretch = (
+                np.frombuffer(row[name], np.int64) for name in ("at", "holders", "shingles")
+            )
+            ranges = [(each["start"], each["end"]) for each in row["settled"] or []]
+            settled = merged_spans(*np.array(ranges, np.int64).reshape(-1, 2).T - row["start"])
+            shingles = stretch[at]
+            eligible = np.isin(shingles, row["among"]) if "among" in row else np.ones(len(at), bool)
+            chosen = _decisive(stretch, at, holders, eligible, settled, rules)
             if chosen.any():
                 probes, first = np.unique(shingles[chosen], return_index=True)
-                crowd = probes[holders[chosen][first].argmax()]
-                found.append(stretch | {"crowd": crowd, "probes": probes, "settled": settled})
-        yield pa.RecordBatch.from_pylist(found, pa.schema([*stretches.schema, *_PROBES]))
+                held_by = holders[chosen][first]
+                crowd, common = probes[held_by.argmax()], probes[held_by > _FEW_HOLDERS]
+                found.append(row | dict(crowd=crowd, probes=probes, common=common, settled=settled))
+        yield pa.RecordBatch.from_pylist(found, pa.schema([*_BOUNDS, *_PROBES]))
 
 
 def _decisive(
-    places: np.ndarray, holders: np.ndarray, settled: list[Span], rules: PassageRules
+    stretch: np.ndarray,
+    places: np.ndarray,
+    holders: np.ndarray,
+    eligible: np.ndarray,
+    settled: list[Span],
+    rules: PassageRules,
 ) -> np.ndarray:
-    """Choose shingles, rarest first, until the others could prove no word beyond ``settled``."""
+    """Choose shingles, rarest first, until the others could prove no word beyond ``settled``.
+
+    Only ``eligible`` ones are chosen, and all of those together must be enough.
+    """
     # Among shingles that are about as rare, gaps at this distance already rule a passage out.
     stride = max(99 // max(100 - rules.min_percent, 1), 1)
     turns = np.log2(holders).astype(np.int64) * stride + places % stride
-    chosen = np.zeros(len(places), bool)
-    while spans := uncovered(possible_spans(places[~chosen], rules), settled):
+    shingles, previous = stretch[places], previous_places(stretch)
+    chosen, repeats = np.zeros(len(places), bool), (previous[places] >= 0).any()
+
+    def unsettled(shared: np.ndarray) -> list[Span]:
+        spans = uncovered(possible_spans(shared, rules), settled)
+        parts = [part for span in spans for part in possible_by_sets(span, shared, previous, rules)]
+        return uncovered(parts, settled)
+
+    while spans := unsettled(places[~chosen]):
         starts, ends = np.transpose(spans)
         inside = np.searchsorted(starts, places, "right") > np.searchsorted(ends, places, "right")
-        inside &= ~chosen
+        inside &= eligible & ~chosen
+        if not inside.any():
+            return eligible
         chosen |= inside & (turns == turns[inside].min())
+        if repeats:
+            chosen = np.isin(shingles, shingles[chosen])
     return chosen
 
 
 def _tile_repeats(tile: pa.Table, rules: PassageRules) -> pa.Table:
     """Compare each target with the earlier holders of its probes, for as long as any adds words."""
-    tile = tile.sort_by([(name, "ascending") for name in _STRETCH])
+    tile = tile.sort_by([(name, "ascending") for name in STRETCH])
     is_source = pc.is_null(tile["probes"])
     ids, variants = (tile[name].filter(is_source).to_numpy() for name in KEY)
-    sources, found = _Sources(*_unpacked(tile["shingles"].filter(is_source))), []
+    sources, found = _Sources(*unpacked(tile["shingles"].filter(is_source))), []
     for row in tile.filter(pc.invert(is_source)).to_pylist():
         target, settled = np.frombuffer(row["shingles"], WIDE_SHINGLE), row["settled"]
         earlier = (ids < row["id"]) | (ids == row["id"]) & (variants < row["variant"])

@@ -23,6 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from loanbook.llm.frames import (
     NULL_ID,
     distinct_documents,
     keyed,
+    step,
     store,
     store_small,
     with_group_values,
@@ -49,7 +51,8 @@ from loanbook.llm.passage_candidates import (
     with_sources,
 )
 from loanbook.llm.passage_similarity import similar_spans
-from loanbook.llm.passage_tiles import WIDE_SHINGLE, remaining_repeats
+from loanbook.llm.passage_tiles import remaining_repeats
+from loanbook.llm.shingle_counts import LOT_SHINGLES, WIDE_SHINGLE
 from loanbook.llm.texts import Words, sliced, text_udf
 from loanbook.operators.joins import broadcast_if_small
 
@@ -73,16 +76,22 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = STANDARD_PAS
     treated as in ``frames.keyed``: repeated rows get the same result. Other columns are ignored,
     and an empty table gives no rows.
     """
-    rows = keyed(docs)
+    spark, rows = docs.sparkSession, keyed(docs)
     texts = distinct_documents(rows.select(*KEY, "text"))
-    paired = store(with_sources(shared_windows(texts, rules)), "paired")
-    candidates = agreeing_stretches(paired, rules.width, rules.min_agreeing)
-    candidates = store_small(candidates, "candidates")
-    shingles = _shingles_of(_both_sides(candidates), texts, rules)
-    proven = store_small(_verified(candidates, shingles, rules), "proven")
-    proven = proven.union(store_small(_behind_scraps(paired, proven, texts, rules), "proven"))
-    unsettled = _shingles_of(unsettled_stretches(paired, proven, rules), texts, rules, WIDE_SHINGLE)
-    repeats = proven.union(remaining_repeats(unsettled, proven, rules))
+    with step(spark, "paired") as keep:
+        paired = keep(with_sources(shared_windows(texts, rules)))
+    with step(spark, "proven") as keep:
+        candidates = agreeing_stretches(paired, rules.width, rules.min_agreeing)
+        candidates = store_small(candidates, "candidates")
+        shingles = _shingles_of(_both_sides(candidates), texts, rules)
+        proven = keep(_verified(candidates, shingles, rules))
+    with step(spark, "proven") as keep:
+        proven = proven.union(keep(_behind_scraps(paired, proven, texts, rules)))
+    with step(spark, "unsettled") as keep:
+        unsettled = keep(unsettled_stretches(paired, proven, rules))
+    with step(spark, "proven") as keep:
+        shingles = _shingles_of(unsettled, texts, rules, WIDE_SHINGLE)
+        repeats = proven.union(keep(remaining_repeats(shingles, proven, rules)))
     repeats = repeats.groupBy(*KEY).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"),
         F.sort_array(F.collect_set(F.nullif("source_id", F.lit(NULL_ID)))).alias("source_ids"),
@@ -143,27 +152,33 @@ def _exact_copies(shingles: DataFrame, rules: PassageRules) -> DataFrame:
 def _shingles_of(
     stretches: DataFrame, texts: DataFrame, rules: PassageRules, kind: np.dtype = _SHINGLE
 ) -> DataFrame:
-    """The distinct stretches with their ``shingles``, from one pass over their documents."""
+    """The distinct stretches with their ``shingles``, from one pass over their documents.
+
+    Neighbouring rows share a ``lot``, which holds a bounded number of shingles.
+    """
     wanted = stretches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("wanted"))
     involved = texts.join(broadcast_if_small(store_small(wanted, "wanted")), KEY)
-    schema = f"{KEY_SCHEMA}, start long, end long, shingles binary"
+    schema = f"{KEY_SCHEMA}, start long, end long, lot long, shingles binary"
     return store(involved.mapInArrow(partial(_stretch_shingles, rules, kind), schema), "stretches")
 
 
 def _stretch_shingles(
     rules: PassageRules, kind: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    first_lot, done = TaskContext.get().partitionId() << 32, 0
     for batch in sliced(batches):
         shingles, offsets = Words(batch["text"], lower=True).shingles(rules.shingle_words)
         row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["wanted"]).to_numpy())
         start, end = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
         lengths = np.minimum(end, np.diff(offsets)[row]) - start
+        before = done + arrays.offsets_of(lengths)
+        lots, done = first_lot + before[:-1] // LOT_SHINGLES, before[-1]
         for part in arrays.runs_of_size(lengths, len(shingles)):
             chosen = shingles[arrays.expand(offsets[row[part]] + start[part], lengths[part])]
             packed = arrays.binary_array(chosen.astype(kind), arrays.offsets_of(lengths[part]))
             keys = {name: batch[name].take(row[part]) for name in KEY}
             ends = {"start": start[part], "end": end[part]}
-            yield pa.record_batch({**keys, **ends, "shingles": packed})
+            yield pa.record_batch({**keys, **ends, "lot": lots[part], "shingles": packed})
 
 
 def _similar_spans(rules: PassageRules, targets: pa.Array, sources: pa.Array) -> pa.ListArray:

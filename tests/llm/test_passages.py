@@ -2,15 +2,17 @@
 
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanbook.llm import arrays, queries
+from loanbook.llm import arrays, passage_similarity, passage_tiles, queries
 from loanbook.llm.compact_windows import compact_windows
 from loanbook.llm.passage_similarity import similar_spans
 from loanbook.llm.passages import STANDARD_PASSAGES, remove_repeated_passages
+from loanbook.storage.scratch import shared_folder
 from tests.llm import corpus
 from tests.llm.corpus import assert_rows, documents, edited, odd_rows, prose, words_of
 
@@ -150,6 +152,47 @@ def test_chains_of_revisions_match_comparing_all_pairs(spark):
     assert_rows(result["doc_id", "spans", "source_ids"], expected)
 
 
+def test_the_bound_by_sets_keeps_all_that_a_repetitive_source_proves():
+    rng, rules, narrowed = np.random.default_rng(0), STANDARD_PASSAGES, 0
+
+    def chant(words):
+        text = np.repeat(words, rng.choice([1, 1, 3, 8, 25, 60], len(words)))
+        return np.convolve(np.pad(text, 25), 8 ** np.arange(5), "valid")
+
+    for _ in range(500):
+        words = rng.integers(8, size=14)
+        target, source = chant(words), chant(np.where(rng.random(14) < 0.2, 7, words))
+        shared = np.flatnonzero(np.isin(target, source))
+        previous = passage_similarity.previous_places(target)
+        loose = passage_similarity.possible_spans(shared, rules)
+        close = [passage_similarity.possible_by_sets(s, shared, previous, rules) for s in loose]
+        proven = similar_spans(target, source, rules)
+        assert not passage_similarity.uncovered(proven, sum(close, []))
+        narrowed += bool(proven) and sum(close, []) != loose
+    assert narrowed > 50
+
+
+def test_a_crowd_of_chants_needs_few_sources_and_leaves_no_shingles_on_disk(spark, monkeypatch):
+    # Made-up spam: all texts chant one word, too briefly to make them similar. Two are copies.
+    rows = [(n, f"{filler(30, n)} {'buy ' * 30}now{n} {'buy ' * 30}") for n in range(200)]
+    rows += [(200, rows[7][1]), (201, rows[8][1])]
+    expected = [(n, [(0, 91)] if n >= 200 else []) for n in range(202)]
+    in_blocks, sources = passage_tiles._in_blocks, []
+
+    def counted(stretches, group, shingles):
+        if group == "party":
+            sources.append(stretches.count())
+        return in_blocks(stretches, group, shingles)
+
+    monkeypatch.setattr(passage_tiles, "_in_blocks", counted)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    assert_rows(remove_repeated_passages(documents(spark, rows))["doc_id", "spans"], expected)
+    assert sources and sum(sources) < 30
+    left_over = {path.name.partition("-")[0] for path in set(shared.iterdir()) - before}
+    assert not left_over & {"windows", "stretches", "places", "step"}
+
+
 def test_sample_loses_its_repeats_and_nothing_new(spark, sample_dir):
     spans = dict(queries.repeated_passages(spark, sample_dir).select("doc_id", "spans").collect())
     seen, repeated, missed = set(), 0, 0
