@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanbook.errors import MissingOutput
+from loanbook.functions.columns import or_zero
 from loanbook.operators.joins import broadcast_if_small
 from loanbook.storage import files
 from loanbook.storage.store import Store, Version
@@ -29,10 +30,10 @@ class _Layout:
 class KeyedTable:
     """A table in which a version replaces all the rows of the keys it writes.
 
-    Rows lie in hash buckets of their key, sorted by it. A batch reads only the buckets of its keys
-    and stores only its changes. Once a bucket has ``compact_after`` of those, that bucket alone is
-    copied anew. The number of buckets is fixed by the first write: ``spark.loanbook.keyBuckets``,
-    or else one per core.
+    Rows lie in hash buckets of their key, in files sorted by it. A batch reads only the buckets of
+    its keys and stores only its changes. Once a bucket has ``compact_after`` of those, that bucket
+    alone is copied anew. The number of buckets is fixed by the first write:
+    ``spark.loanbook.keyBuckets``, or else one per core.
     """
 
     def __init__(self, store: Store, name: str, key: str, compact_after: int = 50) -> None:
@@ -101,10 +102,12 @@ class KeyedTable:
         return spark.read.schema(rows.schema).parquet(version.path(table)).drop(_BUCKET)
 
     def _write(self, version: Version, layout: _Layout, table: str, rows: DataFrame) -> None:
-        """Write one sorted file per bucket that has rows, and add those to the layout."""
+        """Write sorted files for each bucket that has rows, and add those to the layout.
+
+        Spark splits a large bucket over several tasks and files, so no sort grows with the table.
+        """
         path = version.path(table)
-        placed = rows.withColumn(_BUCKET, self._bucket(layout))
-        placed = placed.repartitionById(len(layout.folders), _BUCKET)
+        placed = rows.withColumn(_BUCKET, self._bucket(layout)).hint("rebalance", _BUCKET)
         placed.sortWithinPartitions(_BUCKET, self._key).write.partitionBy(_BUCKET).parquet(path)
         for name in files.list_names(self._store.spark, path):
             if name.startswith(f"{_BUCKET}="):
@@ -116,6 +119,11 @@ class KeyedTable:
         return reader.parquet(*[f"{self._store.root}/{folder}" for folder in folders])
 
     def _current(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+        """The rows that no later version has replaced.
+
+        The others are found from the keys alone and noted as a bit each, by their place in their
+        file. That can be broadcast long after the changed keys could not, so rows stay in place.
+        """
         histories = [layout.folders[bucket] for bucket in buckets]
         rows = self._read(layout, [folder for history in histories for folder in history])
         changed = [folder for history in histories for folder in history[1:]]
@@ -123,8 +131,17 @@ class KeyedTable:
             return rows
         changes = self._read(layout, changed)
         newest = changes.groupBy(self._key).agg(F.max(_WRITTEN_IN).alias("_newest"))
+        index = F.col("_metadata.row_index")
+        place = {
+            "_file": F.xxhash64("_metadata.file_path"),
+            "_run": F.shiftright(index, 6),
+            "_bit": F.call_function("shiftleft", F.lit(1).cast("long"), (index % 64).cast("int")),
+        }
+        rows = rows.withColumns(place)
+        replaced = rows.join(newest, self._key).where(F.col(_WRITTEN_IN) < F.col("_newest"))
+        replaced = replaced.groupBy("_file", "_run").agg(F.bit_or("_bit").alias("_replaced"))
         return (
-            rows.join(broadcast_if_small(newest), self._key, "left")
-            .where(F.col(_WRITTEN_IN) == F.coalesce("_newest", _WRITTEN_IN))
-            .drop("_newest")
+            rows.join(broadcast_if_small(replaced), ["_file", "_run"], "left")
+            .where(or_zero(F.col("_replaced")).bitwiseAND(F.col("_bit")) == 0)
+            .select(self._key, *changes.drop(self._key).columns)
         )

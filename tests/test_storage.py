@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from loanbook.errors import InvalidSettings, MissingOutput
+from loanbook.operators.joins import BROADCAST_LIMIT_SETTING
 from loanbook.storage.files import publish_file, write_note
 from loanbook.storage.keyed import BUCKETS_SETTING, KeyedTable
 from loanbook.storage.scratch import scratch_folder, shared_folder
@@ -71,6 +72,34 @@ def test_one_key_costs_one_bucket_to_read_and_to_compact(spark, tmp_path, config
     }
 
 
+def test_rows_stay_in_place_when_too_many_keys_changed_to_broadcast(spark, tmp_path, configure):
+    configure(BROADCAST_LIMIT_SETTING, 20_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable(store, "rows", key="id")
+    for every in (1, 2, 3):
+        batch = spark.range(0, 9_000, every).selectExpr("id", f"{every} AS batch")
+        with store.new_version() as version:
+            table.upsert(version, batch)
+    rows = table.read()
+    expected = [(n, max(every for every in (1, 2, 3) if n % every == 0)) for n in range(9_000)]
+    assert sorted(rows.collect()) == expected
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_bucket_is_sorted_by_several_tasks(spark, tmp_path, configure):
+    configure(BUCKETS_SETTING, 1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable(store, "rows", key="id")
+    with store.new_version() as version:
+        table.replace(version, spark.range(100_000, numPartitions=4).selectExpr("id", "0 AS batch"))
+    assert len(table.read().inputFiles()) > 1
+    with store.new_version() as version:
+        table.upsert(version, spark.range(0, 100_000, 10).selectExpr("id", "1 AS batch"))
+    assert dict(table.read().groupBy("batch").count().collect()) == {0: 90_000, 1: 10_000}
+
+
 def test_a_published_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
     target = tmp_path / "out" / "numbers.csv"
 
