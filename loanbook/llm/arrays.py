@@ -1,5 +1,7 @@
 """NumPy idioms for ragged data: many short lists held as one flat array and their offsets."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -114,6 +116,16 @@ def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[first], keys
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; a worker outlives its task and would keep its peak.
+
+    Arrow has a pool of its own, while NumPy and other native code share that of the C library.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 

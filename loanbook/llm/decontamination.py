@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm import arrays
 from loanbook.llm.frames import store
-from loanbook.llm.texts import NOT_ALPHANUMERIC, Words, text_udf, utf8
+from loanbook.llm.texts import NOT_ALPHANUMERIC, SLICE_BYTES, Words, text_udf, utf8
 from loanbook.llm.word_suffix_array import search, suffix_array
 from loanbook.operators.ordering import running_totals
 
@@ -101,7 +101,9 @@ def _search_blocks(
     combine = {"hit_words": F.array_union, "item_ids": F.array_union, "longest": F.greatest}
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
         items = rows.sparkSession.sparkContext.broadcast(tuple(_index_items(block, window)))
-        find = text_udf(partial(_search_shard, items), f"n_words long, {_OVERLAP}", SHARD_BYTES)
+        # A shard takes many times its size in memory, which only searching a large block repays.
+        shard_bytes = min(max(8 * block.nbytes, SLICE_BYTES), SHARD_BYTES)
+        find = text_udf(partial(_search_shard, items), f"n_words long, {_OVERLAP}", shard_bytes)
         found = find(utf8("row.text"))
         if number == 0:
             rows = rows.select("row", found.alias("found")).select("row", "found.*")

@@ -11,11 +11,17 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.errors import InvalidSource
 from loanbook.llm.frames import store
+from loanbook.session import default_settings
+
+# Pieces are tokenized as they are stored, and each batch of texts is held several times off heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 
 class Slots(NamedTuple):
@@ -47,13 +53,15 @@ def pack_pieces(
     are kept, except earlier ones named like the two added. A length that is null or not between 1
     and ``capacity`` is refused. No pieces give no rows.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
+    with default_settings(pieces.sparkSession, _SMALL_BATCHES):
+        pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:
         raise InvalidSource(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-    schema = ", ".join(f"{name} long" for name in Slots._fields)
-    slots = pieces.sparkSession.createDataFrame(plan_slots(histogram, capacity), schema)
+    # Handed over as a list, the plan would start a second pool of Python workers on an executor.
+    plan = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
+    slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Slots._fields, plan.T))))
 
     # Each length splits few runs of sequences, and each use of a run halves its gap or ends that
     # length, so the plan has O(capacity * log(capacity)) rows at any size of corpus.

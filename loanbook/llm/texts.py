@@ -9,7 +9,15 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanbook.llm.arrays import GOLDEN, eight_byte_view, expand, mix, offsets_of, runs_of_size
+from loanbook.llm.arrays import (
+    GOLDEN,
+    eight_byte_view,
+    expand,
+    mix,
+    offsets_of,
+    release_memory,
+    runs_of_size,
+)
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -42,6 +50,7 @@ def sliced(
     for batch in batches:
         for part in slices(batch["text"], max_bytes):
             yield batch[part]
+        release_memory()
 
 
 def text_udf(
@@ -54,6 +63,7 @@ def text_udf(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(columns[0], max_bytes):
                 yield compute(*(column[part] for column in columns))
+            release_memory()
 
     return F.arrow_udf(by_slice, schema)
 

@@ -17,7 +17,7 @@ from loanbook.llm.texts import Words, is_among, sliced, utf8
 from loanbook.storage.files import read_note
 
 TOKEN = np.dtype("<u4")
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 # Room for the words whose ids a task remembers. When it is full, the half met last is forgotten.
 _REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
@@ -73,6 +73,8 @@ def _cut_pieces(
                 "ids": arrays.binary_array(ids, arrays.offsets_of(length)),
             }
         )
+    del tokenizer, encode
+    arrays.release_memory()
 
 
 def _encode(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
@@ -106,6 +108,9 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         # No word holds a line feed, so as a token of its own it can part the words of one call.
         tokenizer.add_special_tokens(["\n"])
+        # The model's own cache of words adds nothing here, and is not freed with the tokenizer.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         self.tokenizer, self.separator = tokenizer, tokenizer.token_to_id("\n")
         self.words = self.ids = pa.array([], pa.binary())
 

@@ -2,8 +2,13 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +69,24 @@ def test_forgetting_words_bounds_the_memory_and_changes_no_id(monkeypatch):
         assert encoder.words.nbytes + encoder.ids.nbytes < 20_000
 
 
+def megabytes_kept_after_tokenizing():
+    def resident():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    definition = SimpleNamespace(value=Path(tokenizer_file()).read_text())
+    texts = [" ".join(f"w{n}x{at % 50}" for at in range(1500)).encode() for n in range(300)]
+    batch = pa.record_batch({"doc_id": range(300), "text": texts})
+    before = resident()
+    for _ in range(3):
+        assert sum(map(len, tokenizing._cut_pieces(definition, 2048, 0, True, [batch]))) > 300
+    return resident() - before
+
+
+def test_a_worker_gives_back_the_memory_of_its_tokenizing_tasks():
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        assert worker.submit(megabytes_kept_after_tokenizing).result() < 25
+
+
 @pytest.mark.parametrize("seed", range(60))
 def test_the_histogram_plan_packs_like_one_piece_at_a_time(seed):
     rng = random.Random(seed)
