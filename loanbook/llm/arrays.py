@@ -94,14 +94,6 @@ def occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return counts, first
 
 
-def occurrence_numbers(keys: np.ndarray) -> np.ndarray:
-    """For each key, how often it has occurred before."""
-    order = np.argsort(keys, kind="stable")
-    numbers = np.empty(len(keys), np.int64)
-    numbers[order] = np.arange(len(keys)) - np.searchsorted(keys[order], keys[order])
-    return numbers
-
-
 def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One of each row of non-negative integers, in sorted order; and which of them each row is."""
     keys = np.zeros(len(columns[0]), np.int64)

@@ -4,6 +4,7 @@ A window is a document's key, a ``signature``, and the ``first`` and ``last`` st
 passages that have this signature. A stretch is a document's key with a ``start`` and an ``end``.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,14 +12,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from loanbook.functions.columns import named
+from loanbook.functions.columns import named, or_zero
 from loanbook.llm import arrays
 from loanbook.llm.compact_windows import compact_windows
-from loanbook.llm.frames import KEY, shared_marks, store, store_small, with_group_values
-from loanbook.llm.texts import Words
+from loanbook.llm.frames import KEY, KEY_SCHEMA, by_shard, store, store_small, with_group_values
+from loanbook.llm.shingle_counts import unpacked
+from loanbook.llm.texts import Words, sliced
+
+_Columns = dict[str, np.ndarray]
 
 _PLACE = [*KEY, "first", "last"]
+_SOURCE_KEY = [f"source_{name}" for name in KEY]
+# A window's first and last start are sent in one number.
+_WINDOW = ["signature", *KEY, "starts"]
+_SOURCE = [*_SOURCE_KEY, "source_starts"]
+_SENT = pa.schema(dict(shard=pa.int64(), role=pa.int64()) | dict.fromkeys(_WINDOW, pa.binary()))
+_MET = pa.schema(dict.fromkeys([*_WINDOW, *_SOURCE], pa.int64()))
+# The windows that a task sends off at a time, and about the most that meet in a shard.
+_LOT_WINDOWS = 1 << 19
+_SHARD_WINDOWS = 1 << 20
+# More windows of one signature in a lot are a crowd: its earliest one leads, and the others wait.
+_FEW_WINDOWS = 4
+_ROLES = _PLAIN, _LEADING, _WAITING = range(3)
 
 
 @dataclass(frozen=True)
@@ -38,27 +55,83 @@ class PassageRules:
         return self.min_words - self.shingle_words + 1
 
 
-def shared_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The compact windows whose min-hash, their signature, occurs twice."""
-    marks = store(shared_marks(texts, partial(_windows, rules), "starts long"), "windows")
-    first = F.call_function("div", F.col("starts"), F.lit(rules.width))
-    ends = named(first=first, last=first + F.col("starts") % rules.width)
-    return marks.select(*KEY, "signature", *ends)
+def paired_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The compact windows of all texts, :func:`with_sources`; their signature is their min-hash.
+
+    Most are unique, so they meet in shards by signature, packed into a row per lot and shard. A
+    crowd sends only its earliest window there. The others are paired by a join that Spark can
+    split, so a shard stays small however hot a signature is.
+    """
+    size = texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
+    shards = size * rules.hash_functions // (rules.width * _SHARD_WINDOWS) + 1
+    sent = texts.mapInArrow(partial(_sent_windows, rules, shards), from_arrow_schema(_SENT))
+    met = store(by_shard(sent, shards).applyInArrow(_met, from_arrow_schema(_MET)), "windows")
+
+    def place(names: list[str]) -> list[Column]:
+        *key, starts = map(F.col, names)
+        first = F.call_function("div", starts, F.lit(rules.width))
+        return named(dict(zip(KEY, key)), first=first, last=first + starts % rules.width)
 
+    own, source = place(_WINDOW[1:]), F.struct(*place(_SOURCE)).alias("source")
+    crowds = met.where("signature IS NOT NULL").select("signature", *own)
+    return met.where("signature IS NULL").select(*own, source).union(with_sources(crowds))
 
-def _windows(rules: PassageRules, texts: pa.Array) -> dict[str, np.ndarray]:
-    """A window's first and last start are sent in one number."""
-    shingles, offsets = Words(texts, lower=True).shingles(rules.shingle_words)
-    found = []
+
+def _windows(rules: PassageRules, texts: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Per hash function, a matrix with a column for each window."""
+    shingles, offsets = Words(texts["text"], lower=True).shingles(rules.shingle_words)
+    ids, variants = (texts[name].to_numpy() for name in KEY)
     for seed in arrays.mix(np.arange(1, rules.hash_functions + 1)):
         hashes = (shingles ^ seed) * (seed | 1)
         text, left, centre, right = compact_windows(hashes, offsets, rules.width)
         first = np.maximum(left, centre - rules.width + 1)
         last = np.minimum(centre, right - rules.width)
         starts = (first - offsets[text]) * rules.width + last - first
-        found.append([text, hashes[centre].view(np.int64), starts])
-    windows = dict(zip(("text", "signature", "starts"), np.concatenate(found, axis=1)))
-    return {**windows, "shared": np.zeros(len(windows["text"]), bool)}
+        yield np.stack([hashes[centre].view(np.int64), ids[text], variants[text], starts])
+
+
+def _sent_windows(
+    rules: PassageRules, shards: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    lot = []
+    for batch in sliced(batches):
+        lot.extend(_windows(rules, batch))
+        if sum(part.shape[1] for part in lot) >= _LOT_WINDOWS:
+            yield _packed(np.hstack(lot), shards)
+            lot = []
+    if lot:
+        yield _packed(np.hstack(lot), shards)
+
+
+def _packed(windows: np.ndarray, shards: int) -> pa.RecordBatch:
+    signatures = windows[0]
+    crowds = np.flatnonzero(arrays.occurrences(signatures)[0] > _FEW_WINDOWS)
+    crowds = crowds[np.lexsort(windows[::-1, crowds])]
+    role = np.full(len(signatures), _PLAIN)
+    role[crowds] = np.where(arrays.run_starts(signatures[crowds]), _LEADING, _WAITING)
+    shard = np.where(role == _WAITING, signatures + np.arange(len(role)), signatures) % shards
+    row = (shard * len(_ROLES) + role).astype(np.min_scalar_type(shards * len(_ROLES)))
+    order = np.argsort(row, kind="stable")
+    runs = arrays.run_offsets(row[order])
+    packed = [arrays.binary_array(each[order], runs) for each in windows]
+    return pa.record_batch([shard[order[runs[:-1]]], role[order[runs[:-1]]], *packed], _SENT)
+
+
+def _met(sent: pa.Table) -> pa.Table:
+    """The paired windows of a shard. Only waiting ones, and their sources, keep their signature."""
+    values, offsets = zip(*(unpacked(sent[name]) for name in _WINDOW))
+    role = np.repeat(sent["role"].to_numpy(), np.diff(offsets[0]))
+    shared = (arrays.occurrences(values[0])[0] > 1) | (role != _PLAIN)
+    windows = np.stack([each[shared] for each in (*values, role)])
+    signatures, ids, variants, starts, role = windows[:, np.lexsort(windows[::-1])]
+
+    runs = arrays.run_offsets(signatures)
+    source = runs[arrays.owners(runs)]
+    unpaired = role == _WAITING
+    unpaired[source[role == _LEADING]] = True
+    own = [pa.array(signatures, mask=~unpaired), ids, variants, starts]
+    rows = pa.table([*own, ids[source], variants[source], starts[source]], _MET)
+    return rows.filter(unpaired | (ids != ids[source]) | (variants != variants[source]))
 
 
 def with_sources(windows: DataFrame) -> DataFrame:
@@ -68,105 +141,151 @@ def with_sources(windows: DataFrame) -> DataFrame:
     return paired.where("id != source.id OR variant != source.variant")
 
 
+def _by_document(
+    paired: DataFrame, order: list[str], compute: Callable[[_Columns], _Columns], schema: str
+) -> DataFrame:
+    """Hand ``compute`` the ordered windows of some whole documents at a time, with flat sources."""
+
+    def computed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(parts)
+        return pa.record_batch(compute({name: rows[name].to_numpy() for name in rows.column_names}))
+
+    def whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = []
+        for batch in filter(len, batches):
+            if last := arrays.run_offsets(*(batch[name].to_numpy() for name in KEY))[-2]:
+                yield computed([*begun, batch[:last]])
+                begun = []
+            begun.append(batch[last:])
+        if begun:
+            yield computed(begun)
+
+    flat = paired.withColumns({f"source_{name}": F.col("source")[name] for name in _PLACE})
+    ordered = flat.drop("source").repartition(*KEY).sortWithinPartitions(*KEY, *order)
+    return ordered.mapInArrow(whole_documents, f"{KEY_SCHEMA}, first long, last long, {schema}")
+
+
 def agreeing_stretches(paired: DataFrame, width: int, min_agreeing: int) -> DataFrame:
     """Pairs of a ``target`` and a ``source`` stretch, around windows of which enough overlap."""
-    pair = [*KEY, "source_id", "source_variant"]
-    paired = paired.withColumns({f"source_{name}": F.col("source")[name] for name in KEY})
-    in_order = Window.partitionBy(*pair).orderBy("first", "last")
-    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chained = paired.withColumn("apart", F.col("first") > reach + width)
-    chains = chained.withColumn("chain", F.count_if("apart").over(in_order)).groupBy(*pair, "chain")
-    chains = chains.agg(
-        *named(
-            firsts=F.sort_array(F.collect_list("first")),
-            lasts=F.sort_array(F.collect_list("last")),
-            source_first=F.min("source.first"),
-            source_last=F.max("source.last"),
-        )
-    )
-
-    # The intervals of one hash function are disjoint. So k functions agree somewhere exactly if,
-    # for some i, the (i + k - 1)th interval opens before the ith closes.
-    def agree(last: Column, at: Column) -> Column:
-        return F.get("firsts", at + min_agreeing - 1) <= last
 
-    def stretch(key: list[str], first: Column, last: Column) -> Column:
+    def stretch(prefix: str) -> Column:
+        *key, first, last = (F.col(prefix + name) for name in _PLACE)
         margins = named(start=F.greatest(first - width, F.lit(0)), end=last + 2 * width)
         return F.struct(*named(dict(zip(KEY, key))), *margins)
 
-    return chains.where(F.exists(F.transform("lasts", agree), lambda agreed: agreed)).select(
-        stretch(pair[:2], F.array_min("firsts"), F.array_max("lasts")).alias("target"),
-        stretch(pair[2:], F.col("source_first"), F.col("source_last")).alias("source"),
-    )
+    agreeing = partial(_agreeing_chains, width, min_agreeing)
+    schema = ", ".join(f"source_{name} long" for name in _PLACE)
+    windows = paired.select(*_PLACE, "source")
+    chains = _by_document(windows, [*_SOURCE_KEY, "first"], agreeing, schema)
+    return chains.select(*named(target=stretch(""), source=stretch("source_")))
+
+
+def _agreeing_chains(width: int, min_agreeing: int, windows: _Columns) -> _Columns:
+    """Chain the nearby windows of each document and source, and give the ends of agreeing ones."""
+    pair = arrays.run_starts(*(windows[name] for name in [*KEY, *_SOURCE_KEY])).cumsum() << 32
+    reach = np.maximum.accumulate(pair + windows["last"])
+    apart = np.append(True, (pair + windows["first"])[1:] > reach[:-1] + width)
+    chain = apart.cumsum() - 1
+    # The intervals of one hash function are disjoint. So k functions agree somewhere exactly if,
+    # for some i, the (i + k - 1)th interval opens before the ith closes.
+    opens = ((chain << 32) + windows["first"])[min_agreeing - 1 :]
+    closes = np.sort((chain << 32) + windows["last"])[: len(opens)]
+    agreeing = np.unique(chain[np.flatnonzero(opens <= closes)])
+    ends = {name: np.maximum if name.endswith("last") else np.minimum for name in windows}
+    starts = np.flatnonzero(apart)
+    return {name: end.reduceat(windows[name], starts)[agreeing] for name, end in ends.items()}
 
 
 def unproven_windows(paired: DataFrame, proven: DataFrame, rules: PassageRules) -> DataFrame:
     """The paired windows that have a passage outside the ``proven`` word ranges."""
+    return _with_settled(paired, proven, rules).where("last > settled").drop("settled")
+
+
+def _with_settled(windows: DataFrame, proven: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each window with the start up to which its passages are ``settled`` by a proven range."""
     settled = proven.select(*KEY, *named(first="start", settled=F.col("end") - rules.min_words))
     reach = F.max("settled").over(Window.partitionBy(*KEY).orderBy("first"))
     return (
-        paired.unionByName(settled, allowMissingColumns=True)
+        windows.unionByName(settled, allowMissingColumns=True)
         .withColumn("settled", F.coalesce(reach, F.lit(-1)))
-        .where("last > settled")
-        .drop("settled")
+        .where("last IS NOT NULL")
     )
 
 
-def joint_windows(paired: DataFrame, width: int) -> DataFrame:
+def joint_windows(paired: DataFrame) -> DataFrame:
     """Where two windows of a document overlap, a window with both min-hashes as its signature.
 
     In a large corpus, most single shingles first occur in unrelated texts, but two given ones
     seldom occur there together. A min-hash is known here by its earliest window, and those take
     part too. A window opens inside one per other hash function at most, so pairs stay few.
     """
-    return _overlaps(_with_earliest(paired), width).where("NOT together").drop("together")
-
-
-def _with_earliest(paired: DataFrame) -> DataFrame:
-    return paired.union(paired.select("source.*", "source").distinct())
+    windows = paired.union(paired.select("source.*", "source").distinct())
+    return _overlaps(windows).where("NOT together").drop("together")
 
 
-def _overlaps(windows: DataFrame, width: int) -> DataFrame:
-    """All joint windows; ``together`` says that both min-hashes first occur in one passage."""
-    own, other = F.struct("first", "last", "source"), F.col("other")
-    nearby = Window.partitionBy(*KEY).orderBy("first").rangeBetween(-width, 0)
-    overlaps = (
-        windows.withColumn("others", F.collect_list(own).over(nearby))
-        .withColumn("other", F.explode("others"))
-        .where((other < own) & (other["last"] >= F.col("first")))
-    )
-    one, two = F.least("source", other["source"]), F.greatest("source", other["source"])
-    same_document = (one["id"] == two["id"]) & (one["variant"] == two["variant"])
-    together = same_document & (two["first"] <= one["last"])
-    joint = named(signature=F.xxhash64(one, two), last=F.least("last", other["last"]))
-    return overlaps.select(*KEY, "first", *joint, together.alias("together"))
-
+def _overlaps(windows: DataFrame, *keep: str) -> DataFrame:
+    """All joint windows; ``together`` says that both min-hashes first occur in one passage.
 
-def unsettled_stretches(paired: DataFrame, proven: DataFrame, rules: PassageRules) -> DataFrame:
-    """Disjoint stretches around unproven windows, and all earlier windows that agree with one.
+    The numbers to ``keep`` are those of the window that opens later.
+    """
+    schema = ", ".join(["signature long, together boolean", *(f"{name} long" for name in keep)])
+    return _by_document(windows, ["first"], partial(_joint, keep), schema)
+
+
+def _joint(keep: Iterable[str], windows: _Columns) -> _Columns:
+    document = arrays.run_starts(*(windows[name] for name in KEY)).cumsum() << 32
+    first, last = document + windows["first"], document + windows["last"]
+    sources, mark = [windows[f"source_{name}"] for name in _PLACE], np.uint64(0)
+    for field in sources:
+        mark = arrays.mix(field.view(np.uint64) + mark + arrays.GOLDEN)
+
+    numbers = np.arange(len(first))
+    inside = first.searchsorted(last, "right") - numbers - 1
+    one, two = np.repeat(numbers, inside), arrays.expand(numbers + 1, inside)
+    distinct = (mark[one] != mark[two]) | (first[one] != first[two]) | (last[one] != last[two])
+    one, two = one[distinct], two[distinct]
+    ids, variants, firsts, lasts = sources
+    same_document = (ids[one] == ids[two]) & (variants[one] == variants[two])
+    return {
+        **{name: windows[name][two] for name in [*KEY, "first"]},
+        "last": np.minimum(windows["last"][one], windows["last"][two]),
+        "signature": (mark[one] + mark[two]).view(np.int64),
+        "together": same_document & (firsts[one] <= lasts[two]) & (firsts[two] <= lasts[one]),
+        **{name: windows[name][two] for name in keep},
+    }
+
+
+def unsettled_stretches(
+    paired: DataFrame, unproven: DataFrame, proven: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Disjoint stretches around ``unproven`` windows, and all earlier windows that agree with one.
 
     The earlier ones may be proven themselves: a removed copy can be the source of a further one.
     """
-    sources = unproven_windows(paired, proven, rules).select("source").distinct()
-    mates = with_group_values(paired, sources, "source")
-    windows = _with_earliest(mates.select(paired.columns))
+    sources = store_small(unproven.groupBy("source").agg(F.max("id").alias("latest")), "sources")
+    mates = paired.join(sources, "source").where("id <= latest OR variant != 0").drop("latest")
+    windows = _with_settled(mates.unionByName(sources.select("source.*", "source")), proven, rules)
     if rules.min_agreeing > 1:
-        windows = _overlaps(windows, rules.width).drop("together")
+        windows = _overlaps(windows, "settled")
     else:
-        windows = windows.select(*_PLACE, F.xxhash64("source").alias("signature"))
-    windows = store_small(windows, "mates")
+        windows = windows.withColumn("signature", F.xxhash64("source"))
+    is_open = (F.col("last") > F.col("settled")).alias("open")
+    windows = store(windows.select(*_PLACE, "signature", is_open), "mates")
 
-    latest = unproven_windows(windows, proven, rules).groupBy("signature").agg(F.max("id"))
-    buckets = windows.groupBy("signature").agg(F.min("id"), F.bool_or(F.col("variant") != 0))
-    buckets = buckets.join(latest, "signature").toDF("signature", "earliest", "varied", "latest")
+    latest = F.max(F.when(F.col("open"), F.col("id")))
+    holders = named(earliest=F.min("id"), varied=F.bool_or(F.col("variant") != 0), latest=latest)
+    buckets = windows.groupBy("signature").agg(*holders).where("latest IS NOT NULL")
     buckets = buckets.where("earliest < latest OR varied").select("signature", "latest")
     members = with_group_values(windows, buckets, "signature").where("id <= latest")
 
     start, end = F.greatest(F.col("first") - rules.width, F.lit(0)), F.col("last") + 2 * rules.width
+    # The stretches around windows of one cell all overlap, so they are joined without a sort.
+    cell = F.floor(F.col("first") / (3 * rules.width))
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        members.select(*KEY, *named(start=start, end=end))
+        members.groupBy(*KEY, cell)
+        .agg(*named(start=F.min(start), end=F.max(end)))
         .withColumn("apart", F.col("start") > reach)
         .withColumn("chain", F.count_if("apart").over(in_order))
         .groupBy(*KEY, "chain")

@@ -1,5 +1,7 @@
 """The true similarity of the passages in two stretches, which are given as arrays of shingles."""
 
+from itertools import groupby
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -23,51 +25,98 @@ def similar_spans(target: np.ndarray, source: np.ndarray, rules: PassageRules) -
     """
     if np.array_equal(target, source):
         return [(0, len(target) + rules.shingle_words - 1)]
-    by_value = np.argsort(source, kind="stable")
-    low, high = (np.searchsorted(source[by_value], target, side) for side in ("left", "right"))
-    shared = np.flatnonzero(low < high)
-    if 100 * len(shared) < rules.min_percent * rules.width:
+    own_order, by_value = target.argsort(kind="stable"), source.argsort(kind="stable")
+    own_values, values = target[own_order], source[by_value]
+    low = values.searchsorted(own_values)
+    copies = values.searchsorted(own_values, "right") - low
+    if 100 * np.count_nonzero(copies) < rules.min_percent * rules.width:
         return []
 
-    nth = arrays.occurrence_numbers(target[shared])
-    shift = by_value[low[shared] + nth % (high - low)[shared]] - shared
-    spans = _shortest_passages(target, source, shared, shift, rules)
+    in_target = own_values.take(own_values.searchsorted(values), mode="clip") == values
+    own, other = _Stretch(target, own_order, copies > 0), _Stretch(source, by_value, in_target)
+    nth = np.arange(len(target)) - own_values.searchsorted(own_values)
+    opposite = np.empty(len(target), np.int64)
+    opposite[own_order] = by_value.take(low + nth % np.maximum(copies, 1), mode="clip")
+    (shared,) = own.is_shared.nonzero()
+    shift = opposite[shared] - shared
+    spans = _shortest_passages(own, other, shared, shift, rules)
     if uncovered(possible_spans(shared, rules), spans):
-        spans = _with_longer_passages(spans, target, source, shared, shift, rules)
+        spans = _with_longer_passages(spans, own, other, shared, shift, rules)
     return spans
 
 
+class _Stretch:
+    """Counts the distinct shingles in ranges of a stretch, and those that another stretch has."""
+
+    def __init__(self, shingles: np.ndarray, order: np.ndarray, is_shared: np.ndarray) -> None:
+        """``is_shared`` follows ``order``, which sorts the shingles stably."""
+        self.shingles, self._previous = shingles, previous_places(shingles, order)
+        self.is_shared = np.empty(len(shingles), bool)
+        self.is_shared[order] = is_shared
+
+    def between(self, start: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        part, last = slice(start, ends.max()), ends - (start + 1)
+        new = self._previous[part] < start
+        return new.cumsum()[last], (new & self.is_shared[part]).cumsum()[last]
+
+    def repeats(
+        self, starts: np.ndarray, width: int, among: np.ndarray | bool = True
+    ) -> np.ndarray:
+        """Per passage, how many places ``among`` some have a shingle that it has had before."""
+        (places,) = ((self._previous >= 0) & among).nonzero()
+        places = places[places - self._previous[places] < width]
+        before = np.sort(self._previous[places])
+        return places.searchsorted(starts + width) - before.searchsorted(starts)
+
+
+def _needed(own_size: np.ndarray, other_size: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """How many shingles two sets of these sizes must have in common to be similar."""
+    return -(-rules.min_percent * (own_size + other_size) // (100 + rules.min_percent))
+
+
 def _shortest_passages(
-    target: np.ndarray,
-    source: np.ndarray,
-    shared: np.ndarray,
-    shift: np.ndarray,
-    rules: PassageRules,
+    own: _Stretch, other: _Stretch, shared: np.ndarray, shift: np.ndarray, rules: PassageRules
 ) -> list[Span]:
-    """What similar passages of the least length cover; ``shared + shift`` are in the source."""
-    width = rules.width
-    before = np.searchsorted(shared, np.arange(len(target) + 1))
-    starts = np.flatnonzero(100 * (before[width:] - before[:-width]) >= rules.min_percent * width)
+    """What similar passages of the least length cover; ``shared + shift`` are in the source.
+
+    Counting settles a passage whose shared shingles are too few, or all lie opposite their match.
+    Only the others are sorted together with their counterpart.
+    """
+    target, source, width = own.shingles, other.shingles, rules.width
+    before = arrays.offsets_of(own.is_shared)
+    (starts,) = (100 * (before[width:] - before[:-width]) >= rules.min_percent * width).nonzero()
+    if not len(starts):
+        return []
     first, last = before[starts], before[starts + width] - 1
-    alignment = np.cumsum(arrays.run_starts(shift))
-    similar = (last - first + 1 == width) & (alignment[first] == alignment[last])
+    alignment = arrays.run_starts(shift).cumsum()
+    in_line = alignment[first] == alignment[last]
+    own_size = width - own.repeats(starts, width)
+    own_shared = last - first + 1 - own.repeats(starts, width, own.is_shared)
+    similar, untried = np.zeros(len(starts), bool), np.ones(len(starts), bool)
     for anchor in (first, last):
-        opposite = np.clip(starts + shift[anchor], 0, len(source) - width)
-        unproven = np.flatnonzero(~similar)
+        laid = starts + shift[anchor]
+        opposite = np.minimum(np.maximum(laid, 0), len(source) - width)
+        other_size = width - other.repeats(opposite, width)
+        needed = _needed(own_size, other_size, rules)
+        hopeful = untried & (own_shared >= needed)
+        similar |= hopeful & in_line & (laid == opposite)
+        (unproven,) = (hopeful & ~similar).nonzero()
         for at in range(0, len(unproven), _PASSAGES_AT_ONCE):
             some, steps = unproven[at : at + _PASSAGES_AT_ONCE], np.arange(width)
-            own, other = target[starts[some, None] + steps], source[opposite[some, None] + steps]
-            union = _set_sizes(np.hstack([own, other]))
-            common = _set_sizes(own) + _set_sizes(other) - union
-            similar[some] = 100 * common >= rules.min_percent * union
+            sides = target[starts[some, None] + steps], source[opposite[some, None] + steps]
+            common = own_size[some] + other_size[some] - _set_sizes(np.hstack(sides))
+            similar[some] = common >= needed[some]
+        untried = ~similar & (shift[first] != shift[last])
+        if not untried.any():
+            break
     spans = merged_spans(shared[first[similar]], shared[last[similar]] + rules.shingle_words)
     return [(start, end) for start, end in spans if end - start >= rules.min_words]
 
 
 def _with_longer_passages(
     spans: list[Span],
-    target: np.ndarray,
-    source: np.ndarray,
+    own: _Stretch,
+    other: _Stretch,
     shared: np.ndarray,
     shift: np.ndarray,
     rules: PassageRules,
@@ -77,27 +126,28 @@ def _with_longer_passages(
     Following a run to its ends never lowers the similarity, so other bounds need no trial. The two
     runs may differ in their shift, as they do where words were inserted or left out.
     """
+    target, source, percent = own.shingles, other.shingles, rules.min_percent
     starts, ends, shifts = _matching_runs(target, source, shared, shift)
-    shared_before, shared_to_end = np.searchsorted(shared, [starts, ends])
-    own, other = _SetSizes(target, source), _SetSizes(source, target)
-    last_words = ends + rules.shingle_words - 1
-    for start, opposite, before in zip(starts, starts + shifts, shared_before):
+    at_start, at_end = (100 * shared.searchsorted(at) - percent * at for at in (starts, ends))
+    last_words, other_ends = ends + rules.shingle_words - 1, ends + shifts
+    furthest = last_words.max()
+    for start, opposite, surplus in np.transpose([starts, starts + shifts, at_start]).tolist():
         reached = max((end for begin, end in spans if begin <= start), default=0)
-        tried = np.flatnonzero(
-            (last_words >= max(reached + 1, start + rules.min_words))
-            & (ends + shifts > opposite)
-            & (100 * (shared_to_end - before) >= rules.min_percent * (ends - start))
-        )
+        least = max(reached + 1, start + rules.min_words)
+        if least > furthest:
+            break
+        (tried,) = ((last_words >= least) & (other_ends > opposite) & (at_end >= surplus)).nonzero()
         if not len(tried):
             continue
         own_size, own_shared = own.between(start, ends[tried])
-        other_size, other_shared = other.between(opposite, (ends + shifts)[tried])
-        needed = -(-rules.min_percent * (own_size + other_size) // (100 + rules.min_percent))
-        hopeful = np.flatnonzero(np.minimum(own_shared, other_shared) >= needed)
-        for at in hopeful[np.argsort(-ends[tried[hopeful]])]:
+        other_size, other_shared = other.between(opposite, other_ends[tried])
+        needed = _needed(own_size, other_size, rules)
+        (hopeful,) = (np.minimum(own_shared, other_shared) >= needed).nonzero()
+        for at in hopeful[(-ends[tried[hopeful]]).argsort()]:
             run = tried[at]
-            sides = target[start : ends[run]], source[opposite : ends[run] + shifts[run]]
-            if len(np.intersect1d(*sides)) >= needed[at]:
+            sides = target[start : ends[run]], source[opposite : other_ends[run]]
+            union = np.count_nonzero(arrays.run_starts(np.sort(np.concatenate(sides))))
+            if own_size[at] + other_size[at] - union >= needed[at]:
                 spans = merged_spans(*np.transpose([*spans, (start, last_words[run])]))
                 break
     return spans
@@ -107,29 +157,17 @@ def _matching_runs(
     target: np.ndarray, source: np.ndarray, shared: np.ndarray, shift: np.ndarray
 ) -> np.ndarray:
     """Start, end and shift of the maximal runs of equal shingles through the shared ones."""
-    runs = set()
-    for by in np.unique(shift).tolist():
+    apart = arrays.run_starts(shared - np.arange(len(shared)), shift)
+    matches, runs = sorted(zip(shift[apart].tolist(), shared[apart].tolist())), set()
+    for by, in_line in groupby(matches, lambda match: match[0]):
         low, high = max(0, -by), min(len(target), len(source) - by)
-        unequal = low + np.flatnonzero(target[low:high] != source[low + by : high + by])
-        bounds = np.concatenate([[low - 1], unequal, [high]])
-        following = np.unique(np.searchsorted(bounds, shared[shift == by]))
-        runs.update((bounds[at - 1] + 1, bounds[at], by) for at in following)
+        equal = (target[low:high] == source[low + by : high + by]).tobytes() + b"\0"
+        for _, place in in_line:
+            start, end = equal.rfind(0, 0, place - low) + 1, equal.find(0, place - low)
+            runs.add((low + start, low + end, by))
     return np.transpose(sorted(runs))
 
 
-class _SetSizes:
-    """Counts the distinct shingles in ranges of a stretch, and those that another stretch has."""
-
-    def __init__(self, shingles: np.ndarray, others: np.ndarray) -> None:
-        self._previous = previous_places(shingles)
-        self._shared = np.isin(shingles, others)
-
-    def between(self, start: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        part, last = slice(start, ends.max()), ends - start - 1
-        new = self._previous[part] < start
-        return np.cumsum(new)[last], np.cumsum(new & self._shared[part])[last]
-
-
 def possible_spans(shared: np.ndarray, rules: PassageRules) -> list[Span]:
     """The words that similar passages can cover at most, given the places of shared shingles."""
     surplus = 100 * np.arange(len(shared)) - rules.min_percent * shared
@@ -139,11 +177,12 @@ def possible_spans(shared: np.ndarray, rules: PassageRules) -> list[Span]:
     return merged_spans(shared[is_long], last[is_long] + rules.shingle_words)
 
 
-def previous_places(shingles: np.ndarray) -> np.ndarray:
-    """Where each shingle last occurred before; -1 if it has not."""
-    order = np.argsort(shingles, kind="stable")
-    previous = np.empty(len(shingles), np.int64)
-    previous[order] = np.where(arrays.run_starts(shingles[order]), -1, np.roll(order, 1))
+def previous_places(shingles: np.ndarray, order: np.ndarray | None = None) -> np.ndarray:
+    """Where each shingle last occurred before; -1 if it has not. ``order`` sorts them stably."""
+    order = shingles.argsort(kind="stable") if order is None else order
+    values, previous = shingles[order], np.full(len(shingles), -1)
+    (again,) = (values[1:] == values[:-1]).nonzero()
+    previous[order[again + 1]] = order[again]
     return previous
 
 

@@ -29,7 +29,7 @@ from loanbook.llm.passage_similarity import (
     uncovered,
 )
 from loanbook.llm.shingle_counts import STRETCH, WIDE_SHINGLE, ShingleCounts, unpacked
-from loanbook.operators.joins import stack
+from loanbook.operators.joins import broadcast_if_small, stack
 
 _NUMBERS = pa.list_(pa.int64())
 _PROBES = pa.schema(
@@ -65,7 +65,8 @@ def remaining_repeats(stretches: DataFrame, proven: DataFrame, rules: PassageRul
     crowded = targets.where("size(common) > 0")
     tried = crowded.withColumn("probes", F.col("common"))
     found = compared(tried, earliest.select("first.*", "shingle"))
-    known = known.join(crowded.select(*STRETCH, F.col("probes").alias("among")), STRETCH)
+    among = crowded.select(*STRETCH, F.col("probes").alias("among"))
+    known = _only(known, among).join(among, STRETCH)
     left = store_small(_with_probes(known, proven.union(found), rules), "probes")
     return found.union(compared(targets.where("size(common) = 0").union(left), places))
 
@@ -84,13 +85,14 @@ def _compared(
     waves = size // at_once + 1
     # Tiles are much work for few bytes, so Spark must not merge their tasks by size.
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _TARGET_SHINGLES + 1)
+    tasks = max(tasks // waves, min(tasks, 3 * spark.sparkContext.defaultParallelism))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_repeats(tile, rules)
 
     def repeats_in(wave: int) -> DataFrame:
         due = members.where(F.pmod(F.xxhash64("party", "block"), F.lit(waves)) == wave)
-        filled = due.join(stretches.select(*STRETCH, "shingles"), STRETCH)
+        filled = due.join(_only(stretches, due).select(*STRETCH, "shingles"), STRETCH)
         tiles = filled.repartition(tasks, "party", "block").groupBy("party", "block")
         schema = f"{KEY_SCHEMA}, start long, end long, source_id long"
         return store_small(tiles.applyInArrow(compare, schema), "repeats")
@@ -98,6 +100,11 @@ def _compared(
     return stack(map(repeats_in, range(waves)))
 
 
+def _only(stretches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted stretches, so that a join need not shuffle the shingles of the others."""
+    return stretches.join(broadcast_if_small(wanted.select(STRETCH)), STRETCH, "left_semi")
+
+
 def _tile_members(targets: DataFrame, places: DataFrame) -> DataFrame:
     """The rows of each tile: a ``party`` of targets and a ``block`` of their possible sources."""
     targets = _in_blocks(targets, "crowd", _TARGET_SHINGLES)

@@ -45,7 +45,7 @@ from loanbook.llm.passage_candidates import (
     agreeing_stretches,
     contested_stretches,
     joint_windows,
-    shared_windows,
+    paired_windows,
     unproven_windows,
     unsettled_stretches,
     with_sources,
@@ -79,16 +79,18 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = STANDARD_PAS
     spark, rows = docs.sparkSession, keyed(docs)
     texts = distinct_documents(rows.select(*KEY, "text"))
     with step(spark, "paired") as keep:
-        paired = keep(with_sources(shared_windows(texts, rules)))
+        paired = keep(paired_windows(texts, rules))
     with step(spark, "proven") as keep:
         candidates = agreeing_stretches(paired, rules.width, rules.min_agreeing)
         candidates = store_small(candidates, "candidates")
         shingles = _shingles_of(_both_sides(candidates), texts, rules)
         proven = keep(_verified(candidates, shingles, rules))
+    unproven = store_small(unproven_windows(paired, proven, rules), "unproven")
     with step(spark, "proven") as keep:
-        proven = proven.union(keep(_behind_scraps(paired, proven, texts, rules)))
+        proven = proven.union(keep(_behind_scraps(unproven, proven, texts, rules)))
     with step(spark, "unsettled") as keep:
-        unsettled = keep(unsettled_stretches(paired, proven, rules))
+        unproven = unproven_windows(unproven, proven, rules)
+        unsettled = keep(unsettled_stretches(paired, unproven, proven, rules))
     with step(spark, "proven") as keep:
         shingles = _shingles_of(unsettled, texts, rules, WIDE_SHINGLE)
         repeats = proven.union(keep(remaining_repeats(shingles, proven, rules)))
@@ -107,11 +109,10 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = STANDARD_PAS
 
 
 def _behind_scraps(
-    paired: DataFrame, proven: DataFrame, texts: DataFrame, rules: PassageRules
+    unproven: DataFrame, proven: DataFrame, texts: DataFrame, rules: PassageRules
 ) -> DataFrame:
     """Like :func:`_verified`, for the passages that single min-hashes led astray."""
-    unproven = store_small(unproven_windows(paired, proven, rules), "unproven")
-    joint = store_small(joint_windows(unproven, rules.width), "joint")
+    joint = store_small(joint_windows(unproven), "joint")
     candidates = store_small(agreeing_stretches(with_sources(joint), rules.width, 1), "candidates")
     contested = store_small(contested_stretches(unproven, proven, rules), "contested")
     shingles = _shingles_of(_both_sides(candidates).union(contested), texts, rules)

@@ -30,6 +30,8 @@ _SHARD_SHINGLES = 1 << 19
 # Many shards are served in a few turns, so that only a part of the shingles is shuffled at a time.
 _SHARDS_PER_TURN = 64
 _MOST_TURNS = 4
+# Starting a task takes about as long as serving a shard or a lot.
+_SHARDS_PER_TASK = 4
 
 
 def _schema(numbers: list[str], packed: list[str]) -> pa.Schema:
@@ -79,7 +81,9 @@ class ShingleCounts:
         return store(self._by(sent, "shard").applyInArrow(_shard_tallies, schema), "tallies")
 
     def _by(self, rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartition(self._shards, key).groupBy(key)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(self._shards // _SHARDS_PER_TASK, min(self._shards, cores))
+        return rows.repartition(tasks, key).groupBy(key)
 
 
 def unpacked(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

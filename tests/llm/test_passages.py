@@ -5,10 +5,11 @@ from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loanbook.llm import arrays, passage_similarity, passage_tiles, queries
+from loanbook.llm import arrays, passage_candidates, passage_similarity, passage_tiles, queries
 from loanbook.llm.compact_windows import compact_windows
 from loanbook.llm.passage_similarity import similar_spans
 from loanbook.llm.passages import STANDARD_PASSAGES, remove_repeated_passages
@@ -59,6 +60,33 @@ def test_exact_repeats_go_to_the_word_and_everything_else_stays(spark):
     assert result.where("array_max(source_ids) >= doc_id").isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_packed_windows_meet_the_same_sources_as_single_rows(spark, monkeypatch):
+    monkeypatch.setattr(passage_candidates, "_SHARD_WINDOWS", 2_000)
+    rules = STANDARD_PASSAGES
+    rows = [
+        dict(id=-n // 2, variant=n % 2, text=f"{prose(60, 0)} {prose(70, n % 40)}".encode())
+        for n in range(100)
+    ]
+    batch = pa.RecordBatch.from_pylist(rows)
+    windows, earliest, expected = np.hstack([*passage_candidates._windows(rules, batch)]), {}, []
+    for signature, *key, starts in sorted(windows.T.tolist()):
+        first, more = divmod(starts, rules.width)
+        source = earliest.setdefault(signature, (*key, first, first + more))
+        if list(source[:2]) != key:
+            expected.append((*key, first, first + more, source))
+    texts = spark.createDataFrame(pa.table(batch)).repartition(16)
+    assert Counter(passage_candidates.paired_windows(texts, rules).collect()) == Counter(expected)
+    assert len(passage_candidates._packed(windows, 8)) <= 24 < windows.shape[1] / 50
+
+
+def test_the_windows_of_a_hot_signature_go_to_all_shards():
+    windows = np.zeros((4, 8_000), np.int64)
+    windows[1] = np.arange(8_000)
+    sent = passage_candidates._packed(windows, 8)
+    assert max(len(ids) // 8 for ids in sent["id"].to_pylist()) <= 1_000
+
+
 def test_earlier_scraps_of_a_passage_do_not_hide_its_copies(spark):
     rows, expected = [], []
     for n in range(30):
@@ -128,6 +156,13 @@ def test_a_long_passage_goes_although_none_of_its_shortest_ones_is_similar(spark
     assert_rows(result["doc_id", "spans", "source_ids"], expected)
 
 
+def test_passages_in_line_with_their_source_are_settled_without_sorting(monkeypatch):
+    monkeypatch.setattr(passage_similarity, "_set_sizes", lambda rows: pytest.fail("sorted"))
+    source, target = np.arange(300), np.arange(300)
+    target[100:105] += 1000
+    assert similar_spans(target, source, STANDARD_PASSAGES) == [(0, 304)]
+
+
 def test_a_stray_match_in_line_with_a_long_passage_does_not_hide_it():
     source, target = np.arange(150), np.arange(1000, 1150)
     for kept in (slice(0, 35), slice(41, 76), slice(140, 142)):
